@@ -1,0 +1,22 @@
+"""Parquet files as a stream."""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# By default a file stream silently ignores files a week older than the newest one it has seen.
+KEEP_OLD_FILES = {"maxFileAge": "36500d"}
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int | None = None
+) -> DataFrame:
+    """Stream one Parquet file, or a folder that keeps receiving them."""
+    reader = spark.readStream.schema(schema).options(**KEEP_OLD_FILES)
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    # A file stream takes a plain path to be a folder; a pattern may match a single file too.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    literal_name = re.sub(r"([\\{}\[\]*?,])", r"\\\1", name)
+    return reader.parquet(f"{parent}{slash}{{{literal_name}}}")

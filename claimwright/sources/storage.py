@@ -1,0 +1,73 @@
+"""Folders on the cluster's shared file system, and scratch space that outlives any executor."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from claimwright.session import is_local
+
+
+class Folder:
+    """A folder on any file system that Spark can reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything is stored at this path."""
+        return self._files.exists(self._location)
+
+    def create(self) -> None:
+        """Make the folder, unless it is there."""
+        self._files.mkdirs(self._location)
+
+    def names(self) -> list[str]:
+        """The names of the entries, sorted; none if the folder is missing."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+
+    def size(self) -> int:
+        """Bytes stored below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def rename_to(self, target: "Folder") -> None:
+        """Give the folder a name that is not in use."""
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"Could not rename {self.path} to {target.path}")
+
+    def temporary_child(self, prefix: str) -> "Folder":
+        """Make a new, uniquely named subfolder that is removed when the application exits."""
+        child = self / f"{prefix}-{uuid4().hex}"
+        child.create()
+        child._files.deleteOnExit(child._location)
+        return child
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder inside `spark.checkpoint.dir` that lasts as long as the application."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not is_local(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="claimwright-"))
+        shared = context.getCheckpointDir()
+    return Folder(spark, shared).temporary_child("claimwright").path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into shared scratch space and read them back.
+
+    This cuts the lineage, survives the loss of executors and gives later joins true sizes.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

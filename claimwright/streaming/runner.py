@@ -1,0 +1,89 @@
+"""Running a stream until it has caught up, with sinks that a replay leaves unchanged."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+
+from claimwright.session import is_local
+from claimwright.sources.tables import KeyedTable, Table
+
+BatchHandler = Callable[[DataFrame, str], object]
+
+# No job drops late rows, so state grows with the data and belongs on disk rather than the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler, mode: str = "append") -> None:
+    """Process everything that has arrived since the checkpoint, then stop.
+
+    `handle` gets each micro-batch and a token that is the same when the batch is replayed. An
+    exception it raises reaches the caller as itself, and the batch stays pending.
+    """
+    failures: list[Exception] = []
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        try:
+            handle(batch, f"batch_{batch_id}")
+        except Exception as failure:
+            failures.append(failure)
+            raise
+
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(availableNow=True)
+    with _state_defaults(stream.sparkSession):
+        query = writer.option("checkpointLocation", checkpoint).start()
+    try:
+        query.awaitTermination()
+    except StreamingQueryException:
+        if failures:
+            raise failures[0] from None
+        raise
+
+
+def drain_into(
+    stream: DataFrame,
+    checkpoint: str,
+    table: Table,
+    mode: str = "update",
+    then: BatchHandler | None = None,
+) -> None:
+    """Drain a stream into a table: upserted if the table is keyed, appended otherwise.
+
+    `then` gets each batch's rows as stored, to maintain tables that are derived from this one.
+    """
+
+    def store(batch: DataFrame, token: str) -> None:
+        if table.has_write(token):
+            # Spark commits a batch's state only by computing it, also when it is a replay.
+            batch.write.format("noop").mode("append").save()
+        if isinstance(table, KeyedTable):
+            stored = table.upsert(batch, token, check_keys=False)
+        else:
+            stored = table.append(batch, token)
+        if then:
+            then(stored, token)
+
+    drain(stream, checkpoint, store, mode)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings the session leaves unset while a stream starts and copies them."""
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

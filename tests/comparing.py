@@ -1,0 +1,68 @@
+"""Comparing Spark results with the SQL specifications."""
+
+import math
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from claimwright.specs import spec_sql
+
+INPUT_TABLES = ("claims_bronze", "policy_raw", "claim_files", "policy_files", "claim_reviews")
+
+
+def run_sql(sql: str, folder: Path | str) -> pa.Table:
+    """The result of DuckDB SQL over the input tables found in `folder`."""
+    with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
+        for name in INPUT_TABLES:
+            table = Path(folder) / f"{name}.parquet"
+            if table.exists():
+                files = table / "*.parquet" if table.is_dir() else table
+                database.read_parquet(str(files)).create_view(name)
+        return database.sql(sql).to_arrow_table()
+
+
+def specified(name: str, folder: Path | str) -> pa.Table:
+    """What the specification `name` gives on the tables in `folder`."""
+    return run_sql(spec_sql(name), folder)
+
+
+def tuples(result: DataFrame | pa.Table) -> list[tuple]:
+    """The rows in a fixed order, with timestamps in UTC."""
+    table = _in_utc(result.toArrow() if isinstance(result, DataFrame) else result)
+    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    return sorted(rows, key=_sort_key)
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Same columns, types and rows in any order; doubles may differ in their last digits."""
+    actual, expected = (
+        _in_utc(side.toArrow() if isinstance(side, DataFrame) else side)
+        for side in (actual, expected)
+    )
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
+    for got, wanted in zip(tuples(actual), tuples(expected), strict=True):
+        assert got == wanted or all(map(_agree, got, wanted)), f"{got} != {wanted}"
+
+
+def _in_utc(table: pa.Table) -> pa.Table:
+    utc = pa.timestamp("us", "UTC")
+    fields = [(f.name, utc if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
+    return table.cast(pa.schema(fields))
+
+
+def _sort_key(row: tuple) -> tuple:
+    exact = [repr(value) for value in row if not isinstance(value, float)]
+    return exact, [value is None for value in row], [
+        float(f"{value:.9g}") for value in row if isinstance(value, float)
+    ]
+
+
+def _agree(got: object, wanted: object) -> bool:
+    if isinstance(got, float) and isinstance(wanted, float):
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
+    return got == wanted
