@@ -11,6 +11,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 AREAS = (
     "layers",
     "plans",
+    "quality",
+    "coverage",
+    "fraud",
+    "reporting",
 )
 
 

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Amounts that differ by no more than this are the same sum of money.
+HALF_A_CENT = 0.005
+
 _EXACT_TYPE = "decimal(28, 10)"
 
 

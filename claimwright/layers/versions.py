@@ -6,11 +6,11 @@ columns in table order, so the winner never depends on row order or partitioning
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.rules import is_usable_policy
-from claimwright.operators.latest import latest_per_key
+from claimwright.operators.latest import latest_per_key, latest_with_totals
 from claimwright.schemas import CLAIMS_BRONZE, POLICY_RAW
 
 
@@ -36,6 +36,14 @@ def newest_claim_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _newest(rows, keys, CLAIM_PRECEDENCE)
 
 
+def summarize_claim_rows(
+    bronze: DataFrame, keys: Sequence[str], wanted: Sequence[str], *totals: Column
+) -> DataFrame:
+    """Per key, at least the `wanted` columns of its newest row, and `totals` over all its rows."""
+    order = [name for name in deciding_columns(CLAIM_PRECEDENCE, wanted) if name not in keys]
+    return latest_with_totals(bronze, keys, order, *totals)
+
+
 def newest_policy_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One policy row per key, judged on the raw columns that are present."""
     return _newest(rows, keys, POLICY_PRECEDENCE)
@@ -59,6 +67,22 @@ def current_policies(policy_raw: DataFrame, *columns: str) -> DataFrame:
     return newest_policy_rows(versions, ["policy_id"]).select(wanted)
 
 
+def known_policies(policy_raw: DataFrame, *columns: str) -> DataFrame:
+    """Like `current_policies`, but also with the ids that have no usable version.
+
+    `is_usable` tells the two apart; `records` and `usable_records` count each id's raw rows.
+    """
+    deciding = deciding_columns(POLICY_PRECEDENCE, columns)
+    policies = latest_with_totals(
+        policy_raw.withColumn("is_usable", is_usable_policy()),
+        ["policy_id"],
+        ["is_usable", *(name for name in deciding if name != "policy_id")],
+        F.count("*").alias("records"),
+        F.count_if("is_usable").alias("usable_records"),
+    )
+    return policies.select("policy_id", *columns, "is_usable", "records", "usable_records")
+
+
 def _newest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     judged = set(rows.columns) - set(keys)
     return latest_per_key(rows, keys, [name for name in precedence if name in judged])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """
     ranking = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*map(F.desc_nulls_last, order))
     return rows.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1").drop("_rank")
+
+
+def latest_with_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column
+) -> DataFrame:
+    """The keys and `order` columns of `latest_per_key`, plus aggregates over all rows of the key.
+
+    Being an aggregation, this also runs on a stream, where it holds one row of state per key.
+    """
+    grouped = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    summary = grouped.agg(F.max(F.struct(*order)).alias("_latest"), *totals)
+    return summary.select("*", "_latest.*").drop("_hash", "_latest")
