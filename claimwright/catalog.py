@@ -15,6 +15,10 @@ AREAS = (
     "coverage",
     "fraud",
     "reporting",
+    "streaming",
+    "network",
+    "sketches",
+    "models",
 )
 
 

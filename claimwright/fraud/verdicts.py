@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.rules import NORMAL, STANDARD_RULES, FraudRules
+from claimwright.operators.joins import lookup
 from claimwright.operators.latest import latest_per_key
 
 RULE_NAMES = ("high_amount", "frequent", "outside_policy")
@@ -18,9 +19,11 @@ def verdicts(reviews: DataFrame) -> DataFrame:
     return latest.select("claim_id", "is_fraud")
 
 
-def confirmed_claims(reviews: DataFrame) -> DataFrame:
-    """The `claim_id` of each claim whose verdict is fraud."""
-    return verdicts(reviews).where("is_fraud").select("claim_id")
+def confirmed_customers(claims: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The distinct `customer_id` values of the `claims` whose verdict is fraud."""
+    named = claims.select("claim_id", "customer_id").where(F.isnotnull("customer_id"))
+    confirmed = lookup(named, verdicts(reviews).where("is_fraud"), ["claim_id"], "left_semi")
+    return confirmed.select("customer_id").distinct()
 
 
 def rule_overlap(gold: DataFrame, reviews: DataFrame) -> DataFrame:

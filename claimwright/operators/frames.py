@@ -14,6 +14,7 @@ def with_frame_totals(
     day: str,
     measures: Mapping[str, Column],
     frames: Mapping[str, tuple[int, int]],
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add a column `<measure>_<frame>` for each additive aggregate and each range of days.
 
@@ -22,9 +23,11 @@ def with_frame_totals(
 
     A window over the rows themselves would hand a whole key to one task. Here the rows are first
     reduced to one per key and day, so the largest window is bounded by the calendar, and the
-    totals are joined back on key and day.
+    totals are joined back on key and day. If `rows` only adds columns to a table that is cheaper
+    to read, pass that as the `source` to aggregate.
     """
-    daily = rows.groupBy(*keys, day).agg(*(total.alias(name) for name, total in measures.items()))
+    by_key_and_day = (rows if source is None else source).groupBy(*keys, day)
+    daily = by_key_and_day.agg(*(total.alias(name) for name, total in measures.items()))
     daily = daily.withColumns({"_hash": F.xxhash64(*keys), "_day": F.unix_date(day).cast("long")})
     by_day = Window.partitionBy("_hash", *keys).orderBy("_day")
     totals = [

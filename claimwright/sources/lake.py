@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimwright import schemas
-from claimwright.sources.storage import scratch_folder
+from claimwright.sources.storage import Folder, scratch_folder
 from claimwright.sources.tables import KeyedTable, Table
 
 
@@ -42,6 +42,16 @@ class Lake:
         """Where a stream keeps its progress and state."""
         return self.path(f"checkpoints/{stream_name}")
 
+    def model_paths(self, name: str) -> list[str]:
+        """The saved versions of a model, oldest first."""
+        folder = Folder(self.spark, self.path(f"models/{name}"))
+        return [f"{folder.path}/{version}" for version in folder.names()]
+
+    def new_model_path(self, name: str) -> str:
+        """Where to save the next version of a model; earlier ones are kept."""
+        newest = [int(path.rpartition("/")[2]) for path in self.model_paths(name)]
+        return self.path(f"models/{name}/{max(newest, default=0) + 1:06d}")
+
     def table(self, name: str, schema: StructType) -> Table:
         """A table that is appended to or replaced."""
         return Table(self.spark, self.path(name), schema)
