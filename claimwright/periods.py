@@ -1,4 +1,4 @@
-"""Run times. Nothing in the library reads the wall clock, so every run can be repeated."""
+"""Run times. Jobs are told their time instead of reading the clock, so runs can be repeated."""
 
 from datetime import UTC, date, datetime
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimwright import schemas
 from claimwright.sources.landing import DeliveryTable
 from claimwright.sources.parquet import stream_parquet
+from claimwright.sources.tables import Table
 
 _SCHEMAS = {
     "claims_bronze": schemas.CLAIMS_BRONZE,
@@ -14,7 +15,10 @@ _SCHEMAS = {
 
 
 class Dataset:
-    """Read-only input tables, each a Parquet file or folder named `<table>.parquet`."""
+    """Read-only input tables, each a Parquet file or folder named `<table>.parquet`.
+
+    The root of a lake will do as well: a table that the pipeline maintains there takes precedence.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -45,12 +49,20 @@ class Dataset:
         """The landing zone of policy JSON files."""
         return DeliveryTable(self.spark, self._path("policy_files"))
 
-    def stream(self, table: str, max_batch_bytes: int | None = None) -> DataFrame:
+    def stream(self, table: str) -> DataFrame:
         """A table as a stream of its files."""
-        return stream_parquet(self.spark, self._path(table), _SCHEMAS[table], max_batch_bytes)
+        if maintained := self._maintained(table):
+            return maintained.stream()
+        return stream_parquet(self.spark, self._path(table), _SCHEMAS[table])
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def _read(self, table: str) -> DataFrame:
+        if maintained := self._maintained(table):
+            return maintained.read()
         return self.spark.read.schema(_SCHEMAS[table]).parquet(self._path(table))
+
+    def _maintained(self, table: str) -> Table | None:
+        stored = Table(self.spark, f"{self.folder}/{table}", _SCHEMAS[table])
+        return stored if stored.folder.exists() else None

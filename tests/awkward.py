@@ -1,0 +1,181 @@
+"""Small input tables that are as awkward as possible.
+
+Values come from tiny ranges, so ties, repeats and boundary cases are everywhere, and one value
+of each key holds about a third of the rows. Everything here, the deliberately corrupted file
+texts included, is made up for the tests.
+"""
+
+import json
+from datetime import date, timedelta
+from random import Random
+
+from tests.rows import HEADER, at, delivery
+
+# The last two sort one way by code point and the other way in UTF-16.
+_ODD_IDS = [None, "", " ", "～", "\U0001f600"]
+_AMOUNTS = [None, 0.0, -0.0, -5.0, 0.25, 49.0, 50.0, 51.0, 98.0, 100.0, 102.0, 900.0, 40000.0]
+_ODD_DAYS = [None, date(1969, 12, 31), date(1970, 1, 1), date(2025, 12, 31), date(2026, 1, 1)]
+_LANDINGS = [
+    at(text)
+    for text in (
+        "2025-03-31 23:50",
+        "2025-04-01 00:00",
+        "2025-09-30 23:50",
+        "2025-10-01 00:00",
+        "2025-10-20 12:00",
+        "2025-11-02 04:00",
+        "2025-11-30 23:50",
+        "2025-12-01 00:00",
+        "2025-12-31 00:00",
+    )
+]
+_AMOUNT_TEXTS = ["12", " 12.50 ", "-3", "+.5", "1.2e+03", "1e999", "NaN", "12d", '"1,200"', '""', " "]
+_DATE_TEXTS = ["2025-10-05", " 2025-10-06", "2025-02-30", "2025-1-5", "2025", "31/12/2025", ""]
+_TIME_TEXTS = [
+    "2025-10-07 10:00:00",
+    "2025-10-07T10:00:00Z",
+    "2025-10-07T10:00:00.25-03:30",
+    "2025-03-09 02:30:00",
+    "2025-10-07 24:00:00",
+    "2025-10-07 10:00",
+    "",
+]
+
+
+def awkward_tables(seed: int) -> dict[str, list[dict]]:
+    """The five input tables."""
+    random = Random(seed)
+    claims = [_claim(random) for _ in range(900)]
+    policies = [_policy(random) for _ in range(250)]
+    return {
+        "claims_bronze": claims + random.choices(claims, k=80) + claims[:1] * 20,
+        "policy_raw": policies + random.choices(policies, k=20),
+        "claim_files": _claim_files(random),
+        "policy_files": _policy_files(random),
+        "claim_reviews": [_review(random, number) for number in range(250)],
+    }
+
+
+def _id(random: Random, prefix: str, count: int) -> str | None:
+    plain = f"{prefix}{random.randrange(count)}"
+    choices = [f"{prefix}0", plain, plain.lower(), f"{plain} ", random.choice(_ODD_IDS)]
+    return random.choices(choices, weights=[30, 56, 3, 3, 8])[0]
+
+
+def _instant(random: Random):
+    offset = timedelta(hours=12 * random.randrange(150), microseconds=random.choice([0, 0, 1, -1]))
+    return at("2025-09-01 00:00") + offset
+
+
+def _claim(random: Random) -> dict:
+    day = date(2025, 9, 1) + timedelta(days=random.choice([random.randrange(70), 28, 29, 32]))
+    landing = random.randrange(len(_LANDINGS))
+    instants = [_instant(random), None, at("1969-12-31 23:55")]
+    return {
+        "claim_id": _id(random, "C", 500),
+        "policy_id": _id(random, "P", 70),
+        "customer_id": _id(random, "U", 40),
+        "claim_amount": random.choice([*_AMOUNTS, *[100.0] * 6]),
+        "claim_date": random.choice([day] * 9 + [random.choice(_ODD_DAYS)]),
+        "claim_type": random.choice(["DENTAL"] * 6 + ["SURGERY", " dental", "déntal", None]),
+        "hospital_id": _id(random, "H", 6),
+        "diagnosis_code": _id(random, "D", 2),
+        "created_timestamp": random.choices(instants, weights=[92, 6, 2])[0],
+        "source_file": f"claims/{min(landing, random.choice([8, 8, 8, 6]))}.csv",
+        "landed_at": _LANDINGS[landing],
+    }
+
+
+def _policy(random: Random) -> dict:
+    start = date(2025, 12, 1) - timedelta(days=31 * random.randrange(6))
+    end = start + timedelta(days=31 * random.randrange(-1, 7) - random.choice([1, 1, 1, 2, 0]))
+    return {
+        "policy_id": _id(random, "P", 60),
+        "customer_id": _id(random, "U", 25),
+        "policy_start_date": random.choice([start] * 20 + [None, date(1969, 12, 1)]),
+        "policy_end_date": random.choice([end] * 20 + [None, date(2040, 1, 1), date(9999, 12, 31)]),
+        "sum_insured": random.choice([None, 0.0, -1.0, *[100.0, 500.0, 50000.0] * 5]),
+        "ingestion_date": random.choice(_LANDINGS),
+        "source_file": f"policy/ingestion_20251231/{random.randrange(3)}.json",
+    }
+
+
+def _review(random: Random, number: int) -> dict:
+    return {
+        "review_id": number,
+        "claim_id": _id(random, "C", 550) or "",
+        "reviewed_at": _instant(random),
+        "is_fraud": random.choices([True, False, None], weights=[1, 8, 2])[0],
+    }
+
+
+def _file_text(random: Random, lines: list[str]) -> str:
+    line_end = random.choice(["\n", "\r\n"])
+    for blank in random.choices(["", "  "], k=2):
+        lines.insert(random.choice([0, random.randrange(len(lines) + 1)]), blank)
+    return line_end.join(lines) + random.choice(["", line_end])
+
+
+def _claim_line(random: Random) -> str:
+    fields = [
+        *(_id(random, prefix, 50) or "" for prefix in "CPU"),
+        random.choice(_AMOUNT_TEXTS),
+        random.choice(_DATE_TEXTS),
+        "DENTAL",
+        random.choice(["7", "-8", "1234567890123456789"]),
+        random.choice(["D1", '"a, b"', " "]),
+        random.choice(_TIME_TEXTS),
+        "surplus",
+    ]
+    return ",".join(fields[: random.choice([9, 9, 9, 9, 10, 4])])
+
+
+def _claim_files(random: Random) -> list[dict]:
+    changed = [
+        HEADER + ",channel,,channel",
+        HEADER + ",claim_id",
+        HEADER.upper(),
+        HEADER.replace("hospital_id,", ""),
+        HEADER.replace("policy_id,customer_id", "customer_id,policy_id"),
+    ]
+    texts = [
+        _file_text(random, [header, *(_claim_line(random) for _ in range(random.choice([1, 25])))])
+        for header in [HEADER] * 10 + changed
+    ]
+    texts += ["", "", " \r\n", HEADER, f"{HEADER}\n{HEADER}\n", *texts[:3]]
+    random.shuffle(texts)
+    files = [delivery(n, f"claims/{random.randrange(6, 45)}.csv", t) for n, t in enumerate(texts)]
+    return [files[0] | {"file_id": 99}, *files]
+
+
+def _policy_line(random: Random) -> str:
+    members = {
+        "policy_id": random.choice([_id(random, "P", 80), 17]),
+        "customer_id": _id(random, "U", 25),
+        "policy_start_date": random.choice([*_DATE_TEXTS, *["2025-01-01"] * 9, None, 20250101]),
+        "policy_end_date": random.choice(["2025-12-30", "2025-12-31", "2026-06-30", "open"]),
+        "sum_insured": random.choice([*_AMOUNT_TEXTS, *[5000, 1e22, 0.5] * 4, True, {"a": [1]}]),
+        "Policy_Id": "ignored",
+        "rider": {"policy_id": "nested"},
+    }
+    line = json.dumps(dict(random.sample(list(members.items()), random.choice([7, 7, 7, 5]))))
+    broken = [line[:30], f"{line} x", line * 2, f"[{line}]", "null", "7", "{}", "export stopped"]
+    return random.choice([line] * 4 + [random.choice(broken)])
+
+
+def _policy_files(random: Random) -> list[dict]:
+    folders = ["ingestion_20251231"] * 8 + [
+        "ingestion_20251230",
+        "ingestion_20250230",
+        "ingestion_20251231/late",
+        "old_ingestion_20251229",
+        "manual",
+    ]
+    return [
+        delivery(
+            number,
+            f"policy/{folder}/{random.randrange(2, 9)}.json",
+            _file_text(random, [_policy_line(random) for _ in range(random.choice([0, 20, 20]))]),
+        )
+        for number, folder in enumerate(folders)
+    ]

@@ -1,0 +1,117 @@
+"""Builders of small tables. All claims, policies and findings here are made up for the tests."""
+
+import json
+from datetime import UTC, date, datetime
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from claimwright import schemas
+
+HEADER = ",".join(schemas.CLAIM_RECORD.names)
+
+SCHEMAS = {
+    "claims_bronze": schemas.CLAIMS_BRONZE,
+    "policy_raw": schemas.POLICY_RAW,
+    "claim_files": schemas.DELIVERIES,
+    "policy_files": schemas.DELIVERIES,
+    "claim_reviews": schemas.CLAIM_REVIEWS,
+}
+
+
+def at(text: str) -> datetime:
+    """A UTC instant."""
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
+
+
+def claim(claim_id: str | None = "c1", **changes) -> dict:
+    """A valid bronze row that `policy()` covers."""
+    return {
+        "claim_id": claim_id,
+        "policy_id": "p1",
+        "customer_id": "u1",
+        "claim_amount": 100.0,
+        "claim_date": date(2025, 6, 1),
+        "claim_type": "DENTAL",
+        "hospital_id": "h1",
+        "diagnosis_code": "d1",
+        "created_timestamp": at("2025-06-02 10:00"),
+        "source_file": "a.csv",
+        "landed_at": at("2025-06-02 11:00"),
+    } | changes
+
+
+def policy(policy_id: str | None = "p1", **changes) -> dict:
+    """A usable raw policy row for all of 2025."""
+    return {
+        "policy_id": policy_id,
+        "customer_id": "u1",
+        "policy_start_date": date(2025, 1, 1),
+        "policy_end_date": date(2025, 12, 31),
+        "sum_insured": 1000.0,
+        "ingestion_date": at("2025-01-01 06:00"),
+        "source_file": "a.json",
+    } | changes
+
+
+def csv_text(*claims: dict, header: str = HEADER) -> str:
+    """A claim file."""
+    names = schemas.CLAIM_RECORD.names
+    lines = [",".join("" if row[n] is None else str(row[n]) for n in names) for row in claims]
+    return "\n".join([header, *lines]) + "\n"
+
+
+def json_text(*policies: dict) -> str:
+    """A policy file."""
+    names = schemas.POLICY_RECORD.names
+    return "".join(json.dumps({n: row[n] for n in names}, default=str) + "\n" for row in policies)
+
+
+def delivery(file_id: int, file_path: str, file_text: str) -> dict:
+    """A row of a delivery table."""
+    landed_at = at("2025-12-31 12:00")
+    return dict(file_id=file_id, file_path=file_path, landed_at=landed_at, file_text=file_text)
+
+
+def land(path: Path, text: str) -> None:
+    """Put a real file into a landing folder."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+
+
+def frame(spark: SparkSession, rows: list, schema: StructType | str) -> DataFrame:
+    """A DataFrame of dicts or tuples."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
+def claims_frame(spark: SparkSession, *rows: dict) -> DataFrame:
+    """Bronze rows."""
+    return frame(spark, list(rows), schemas.CLAIMS_BRONZE)
+
+
+def policies_frame(spark: SparkSession, *rows: dict) -> DataFrame:
+    """Raw policy rows."""
+    return frame(spark, list(rows), schemas.POLICY_RAW)
+
+
+def write_rows(path: Path, rows: list, schema: StructType) -> None:
+    """Write one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(rows, schema), path)
+
+
+def write_dataset(folder: Path, **tables: list[dict]) -> str:
+    """Write all input tables; those not given are empty."""
+    for name, schema in SCHEMAS.items():
+        write_rows(folder / f"{name}.parquet", tables.get(name, []), schema)
+    return str(folder)
+
+
+def _arrow_table(rows: list, schema: StructType) -> pa.Table:
+    named = [r if isinstance(r, dict) else dict(zip(schema.names, r, strict=True)) for r in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
