@@ -56,8 +56,11 @@ def renewal_chains(policies: DataFrame) -> DataFrame:
 def exposure_by_day(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """For each day with claims: the policies and sums in force, and claims per 1,000 policies."""
     days = claims.where(F.isnotnull("claim_date")).groupBy("claim_date").count()
-    exposure = {"policies": (F.sum, F.lit(1)), "total_insured": (F.sum, F.col("sum_insured"))}
-    in_force = aggregate_covering(days, policies, [], "claim_date", PERIOD, exposure)
+    periods = policies.groupBy(*PERIOD).agg(
+        F.count("*").alias("policies"), F.sum("sum_insured").alias("total_insured")
+    )
+    exposure = {name: (F.sum, F.col(name)) for name in ("policies", "total_insured")}
+    in_force = aggregate_covering(days, periods, [], "claim_date", PERIOD, exposure)
     return in_force.fillna(0, list(exposure)).select(
         "claim_date",
         *exposure,

@@ -7,8 +7,9 @@ from claimwright.functions.rules import coverage_columns, is_usable_policy
 from claimwright.functions.times import hours_between
 from claimwright.layers.policy_silver import POLICY_TERMS
 from claimwright.layers.versions import current_claims, newest_policy_rows
-from claimwright.operators.joins import heavy_keys, lookup
+from claimwright.operators.joins import lookup
 from claimwright.operators.running import accumulate, max_before
+from claimwright.operators.skew import HotKeys
 
 
 def version_history(policy_raw: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def policies_loaded_late(bronze: DataFrame, policy_raw: DataFrame) -> DataFrame:
     arrivals = bronze.where(F.isnotnull("policy_id")).groupBy("policy_id", "landed_at").count()
     is_early = F.isnull("first_loaded_at") | (F.col("landed_at") < F.col("first_loaded_at"))
     return (
-        lookup(arrivals, first_loads, ["policy_id"], heavy=heavy_keys(bronze, "policy_id"))
+        lookup(arrivals, first_loads, ["policy_id"], hot=HotKeys.of(bronze, "policy_id"))
         .where(is_early)
         .groupBy("policy_id")
         .agg(

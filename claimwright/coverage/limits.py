@@ -7,15 +7,16 @@ from claimwright.coverage.continuity import PERIOD
 from claimwright.functions.money import HALF_A_CENT
 from claimwright.functions.rules import is_covered
 from claimwright.layers.versions import current_claims, current_policies
-from claimwright.operators.joins import heavy_keys, lookup
+from claimwright.operators.joins import lookup
 from claimwright.operators.running import accumulate, total
+from claimwright.operators.skew import HotKeys
 
 
 def limit_usage(bronze: DataFrame, policy_raw: DataFrame) -> DataFrame:
     """Each covered claim with its policy's running total by date, and whether that is too much."""
     claims = current_claims(bronze, "policy_id", "claim_date", "claim_amount")
     policies = current_policies(policy_raw, *PERIOD, "sum_insured")
-    insured = lookup(claims, policies, ["policy_id"], "inner", heavy=heavy_keys(bronze, "policy_id"))
+    insured = lookup(claims, policies, ["policy_id"], "inner", hot=HotKeys.of(bronze, "policy_id"))
     used = accumulate(
         insured.where(is_covered() & (F.col("claim_amount") > 0)),
         ["policy_id"],

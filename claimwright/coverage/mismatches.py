@@ -1,6 +1,5 @@
 """Claims that do not fit the policy they name: why not, and which policy would."""
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,14 +12,15 @@ from claimwright.functions.text import canonical_code
 from claimwright.layers.policy_silver import INACTIVE, policy_status
 from claimwright.layers.versions import current_claims, current_policies, known_policies
 from claimwright.operators.intervals import aggregate_covering
-from claimwright.operators.joins import heavy_keys, lookup
-from claimwright.sources.storage import materialize
+from claimwright.operators.joins import lookup
+from claimwright.operators.skew import HotKeys
+from claimwright.storage import materialize
 
 
 def uncovered_causes(bronze: DataFrame, policy_raw: DataFrame, run_date: date) -> DataFrame:
     """Why each claim without active cover lacks it: a data fault, a real gap or a later expiry."""
     claims = current_claims(bronze, "policy_id", "claim_date")
-    joined = lookup(claims, known_policies(policy_raw, *PERIOD), ["policy_id"], heavy=_busy(bronze))
+    joined = lookup(claims, known_policies(policy_raw, *PERIOD), ["policy_id"], hot=_busy(bronze))
     causes = {
         "no_policy_id": F.isnull("policy_id"),
         "unknown_policy": F.isnull("is_usable"),
@@ -44,7 +44,7 @@ def owner_mismatches(bronze: DataFrame, policy_raw: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("claims"), sum_or_zero(positive_amount()).alias("claim_amount"))
     )
     holders = current_policies(policy_raw, "customer_id").toDF("policy_id", "holder_id")
-    held = lookup(usage, holders, ["policy_id"], "inner", heavy=_busy(bronze))
+    held = lookup(usage, holders, ["policy_id"], "inner", hot=_busy(bronze))
     former = policy_raw.groupBy("policy_id", claimant).agg(F.lit(True).alias("ever_holder"))
     return (
         held.where("claimant_id != holder_id")
@@ -62,7 +62,7 @@ def reassignments(bronze: DataFrame, policy_raw: DataFrame) -> DataFrame:
     policies = materialize(current_policies(policy_raw, "customer_id", *PERIOD))
     claims = current_claims(bronze, "policy_id", "customer_id", "claim_date")
     visit = ["customer_id", "claim_date"]
-    joined = lookup(claims, policies.drop("customer_id"), ["policy_id"], heavy=_busy(bronze))
+    joined = lookup(claims, policies.drop("customer_id"), ["policy_id"], hot=_busy(bronze))
     uncovered = materialize(joined.where(all_present(*visit) & ~is_covered()).drop(*PERIOD))
 
     preference = F.struct((-F.unix_date("policy_start_date")).alias("age"), "policy_id")
@@ -83,7 +83,7 @@ def id_repairs(bronze: DataFrame, policy_raw: DataFrame) -> DataFrame:
     """For claims whose policy id matches no policy, those it matches but for case and padding."""
     policies = policy_raw.where(is_usable_policy()).select("policy_id").distinct()
     claims = current_claims(bronze, "policy_id").where(F.isnotnull("policy_id"))
-    unmatched = lookup(claims, policies, ["policy_id"], "left_anti", heavy=_busy(bronze))
+    unmatched = lookup(claims, policies, ["policy_id"], "left_anti", hot=_busy(bronze))
     code = canonical_code("policy_id").alias("code")
     spellings = policies.groupBy(code).agg(
         F.count("*").alias("candidates"),
@@ -93,5 +93,5 @@ def id_repairs(bronze: DataFrame, policy_raw: DataFrame) -> DataFrame:
     return repairs.drop("code").fillna({"candidates": 0})
 
 
-def _busy(bronze: DataFrame) -> Collection:
-    return heavy_keys(bronze, "policy_id")
+def _busy(bronze: DataFrame) -> HotKeys:
+    return HotKeys.of(bronze, "policy_id")

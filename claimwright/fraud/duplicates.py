@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimwright.functions.rules import all_present
 from claimwright.operators.dominance import count_dominated
 from claimwright.operators.joins import lookup
-from claimwright.sources.storage import materialize
+from claimwright.storage import materialize
 
 _BILL = ["customer_id", "hospital_id", "claim_date", "claim_amount"]
 _CASE = ["customer_id", "hospital_id", "diagnosis_code"]

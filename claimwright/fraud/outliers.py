@@ -9,7 +9,7 @@ from claimwright.functions.money import HALF_A_CENT
 from claimwright.functions.rules import all_present
 from claimwright.operators.joins import lookup
 from claimwright.operators.quantiles import exact_quantiles
-from claimwright.sources.storage import materialize
+from claimwright.storage import materialize
 
 TREATMENT = ("diagnosis_code", "claim_type")
 _QUARTILES = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from claimwright.functions import rules
 from claimwright.functions.money import positive_amount, sum_or_zero
-from claimwright.operators.frames import with_frame_totals
+from claimwright.operators.frames import tally, with_frame_totals
 from claimwright.operators.joins import lookup
 from claimwright.operators.running import accumulate_in_blocks, total
-from claimwright.sources.storage import materialize
+from claimwright.operators.skew import HotKeys
+from claimwright.storage import materialize
 
 _RATE_BLOCKS = 4_096
 
@@ -58,17 +59,17 @@ def rank_hospitals(scored: DataFrame, min_claims: int) -> DataFrame:
     return lookup(hospitals, ranks, ["flagged_rate"])
 
 
-def rolling_metrics(claims: DataFrame, frame_days: Sequence[int]) -> DataFrame:
+def rolling_metrics(claims: DataFrame, frame_days: Sequence[int], hot: HotKeys) -> DataFrame:
     """Each claim's customer's claim count and mean positive amount over trailing frames."""
     measures = {
-        "claim_count": F.count("*"),
-        "billed": F.sum(positive_amount()),
-        "bills": F.count(positive_amount()),
+        "claim_count": F.lit(1),
+        "billed": positive_amount(),
+        "bills": tally(positive_amount()),
     }
     frames = {f"{days}d": (-days, 0) for days in frame_days}
     columns = ["claim_id", "customer_id", "claim_date"]
     for frame in frames:
         mean = F.try_divide(f"billed_{frame}", f"bills_{frame}")
         columns += [f"claim_count_{frame}", mean.alias(f"avg_amount_{frame}")]
-    totals = with_frame_totals(claims, ["customer_id"], "claim_date", measures, frames)
+    totals = with_frame_totals(claims, ["customer_id"], "claim_date", measures, frames, hot)
     return totals.select(columns)

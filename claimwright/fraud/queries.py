@@ -9,6 +9,7 @@ from claimwright.functions.rules import FULL_HISTORY_RULES, STANDARD_RULES, Frau
 from claimwright.layers.gold import with_fraud_flags
 from claimwright.layers.versions import current_claims
 from claimwright.layers.views import gold_view, unscored_view
+from claimwright.operators.skew import HotKeys
 from claimwright.periods import REPORT_TIME
 from claimwright.schemas import CLAIMS_GOLD
 from claimwright.sources.dataset import Dataset
@@ -22,7 +23,7 @@ def customer_rolling_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each claim's customer's claim count and mean amount over the last 7, 30 and 90 days."""
     bronze = Dataset(spark, sf_dir).claims_bronze
     claims = current_claims(bronze, "customer_id", "claim_amount", "claim_date")
-    return profiles.rolling_metrics(claims, (7, 30, 90))
+    return profiles.rolling_metrics(claims, (7, 30, 90), HotKeys.of(bronze, "customer_id"))
 
 
 def gold_full_history_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:

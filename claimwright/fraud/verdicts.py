@@ -30,7 +30,7 @@ def rule_overlap(gold: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per combination of rules that claims meet: how many, and how often fraud was confirmed."""
     rules = zip(RULE_NAMES, STANDARD_RULES.conditions().values(), strict=True)
     return (
-        gold.join(verdicts(reviews), "claim_id", "left")
+        lookup(gold, verdicts(reviews), ["claim_id"])
         .groupBy(*(condition.alias(name) for name, condition in rules))
         .agg(
             F.count("*").alias("claims"),
@@ -55,7 +55,7 @@ def back_test(gold: DataFrame, reviews: DataFrame, candidates: Sequence[FraudRul
             F.count_if(is_fraud & ~is_hit).alias("false_negatives"),
         )
 
-    judged = gold.join(verdicts(reviews), "claim_id", "left")
+    judged = lookup(gold, verdicts(reviews), ["claim_id"])
     outcomes = judged.agg(F.array(*map(outcome, candidates)).alias("outcomes"))
     caught = F.col("true_positives")
     return outcomes.select(F.inline("outcomes")).withColumns(

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.functions.rules import all_present, is_flagged
+from claimwright.operators.joins import lookup
 from claimwright.operators.running import accumulate_in_blocks, total
-from claimwright.sources.storage import materialize
+from claimwright.storage import materialize
 
 _LOT_BLOCK_BITS = 14
 
@@ -17,7 +18,7 @@ def daily_queue(gold: DataFrame, reviews: DataFrame, per_day: int) -> DataFrame:
         F.desc("risk_score"), F.desc_nulls_last("claim_amount"), "claim_id"
     )
     return (
-        flagged.join(reviews.select("claim_id").distinct(), "claim_id", "left_anti")
+        lookup(flagged, reviews.select("claim_id").distinct(), ["claim_id"], "left_anti")
         .select(
             "claim_date",
             F.row_number().over(riskiest_first).alias("position"),

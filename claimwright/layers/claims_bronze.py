@@ -12,8 +12,8 @@ from claimwright.operators.joins import lookup
 from claimwright.schemas import CLAIM_RECORD
 from claimwright.sources.lake import Lake
 from claimwright.sources.landing import Landing
-from claimwright.sources.storage import materialize
-from claimwright.streaming.runner import drain
+from claimwright.sources.streams import drain
+from claimwright.storage import materialize
 
 log = logging.getLogger(__name__)
 

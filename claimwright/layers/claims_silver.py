@@ -15,7 +15,7 @@ from claimwright.layers.versions import newest_claim_rows
 from claimwright.operators.caching import cached
 from claimwright.periods import in_utc
 from claimwright.sources.lake import Lake
-from claimwright.streaming.runner import drain
+from claimwright.sources.streams import drain
 
 ACROSS_DELIVERIES = ("customer_id", "claim_date")
 WITHIN_DELIVERY = ("source_file", *ACROSS_DELIVERIES)

@@ -1,7 +1,6 @@
 """Silver claims joined to their active policy, one row per claim id."""
 
 import logging
-from collections.abc import Collection
 from datetime import datetime
 from typing import NamedTuple
 
@@ -10,7 +9,8 @@ from pyspark.sql import functions as F
 
 from claimwright.functions.rules import coverage_columns
 from claimwright.layers.versions import newest_claim_rows
-from claimwright.operators.joins import heavy_keys, lookup
+from claimwright.operators.joins import lookup
+from claimwright.operators.skew import HotKeys
 from claimwright.periods import in_utc
 from claimwright.schemas import CLAIMS_ENRICHED
 from claimwright.sources.lake import Lake
@@ -25,10 +25,10 @@ class MergeCounts(NamedTuple):
     merged_rows: int
 
 
-def with_policy(claims: DataFrame, active: DataFrame, busy_policies: Collection = ()) -> DataFrame:
+def with_policy(claims: DataFrame, active: DataFrame, hot: HotKeys) -> DataFrame:
     """Add the terms of each claim's policy, whoever holds it, and the coverage they give.
 
-    Claims without an active policy stay. Those on `busy_policies` are spread over all tasks.
+    Claims without an active policy stay. Those on `hot` policies are spread over many tasks.
     """
     terms = active.select(
         "policy_id",
@@ -38,7 +38,7 @@ def with_policy(claims: DataFrame, active: DataFrame, busy_policies: Collection
         "policy_status",
         F.col("source_file").alias("policy_source_file"),
     )
-    return lookup(claims, terms, ["policy_id"], heavy=busy_policies).withColumns(coverage_columns())
+    return lookup(claims, terms, ["policy_id"], hot=hot).withColumns(coverage_columns())
 
 
 def enrich_claims(silver: DataFrame, active: DataFrame, run_time: datetime) -> DataFrame:
@@ -52,7 +52,7 @@ def enrich_claims(silver: DataFrame, active: DataFrame, run_time: datetime) -> D
         "claim_source_file": F.col("source_file"),
         "ingestion_time": F.lit(in_utc(run_time)),
     }
-    joined = with_policy(claims, active, heavy_keys(silver, "policy_id"))
+    joined = with_policy(claims, active, HotKeys.of(silver, "policy_id"))
     return joined.withColumns(audit_columns).select(CLAIMS_ENRICHED.names)
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.schemas import CLAIMS_GOLD, DAILY_KPI
-from claimwright.sources.storage import Folder
 from claimwright.sources.tables import Table
+from claimwright.storage import Folder
 
 
 class Export:

@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.rules import STANDARD_RULES, FraudRules, risk_score
-from claimwright.operators.frames import with_frame_totals
+from claimwright.operators.frames import tally, with_frame_totals
 from claimwright.operators.latest import latest_per_key
+from claimwright.operators.skew import HotKeys
 from claimwright.schemas import CLAIMS_GOLD
 from claimwright.sources.lake import Lake
 
 
-def with_customer_history(claims: DataFrame, frame_days: Iterable[int]) -> DataFrame:
+def with_customer_history(claims: DataFrame, frame_days: Iterable[int], hot: HotKeys) -> DataFrame:
     """Add the totals of each claim's customer over trailing frames of these lengths."""
     measures = {
-        "claims": F.count("claim_id"),
-        "billed": F.sum("claim_amount"),
-        "bills": F.count("claim_amount"),
+        "claims": tally("claim_id"),
+        "billed": F.col("claim_amount"),
+        "bills": tally("claim_amount"),
     }
     frames = {f"{days}d": (-days, 0) for days in frame_days}
-    return with_frame_totals(claims, ["customer_id"], "claim_date", measures, frames)
+    return with_frame_totals(claims, ["customer_id"], "claim_date", measures, frames, hot)
 
 
 def with_fraud_flags(claims: DataFrame, rules: FraudRules = STANDARD_RULES) -> DataFrame:
@@ -36,7 +37,8 @@ def with_fraud_flags(claims: DataFrame, rules: FraudRules = STANDARD_RULES) -> D
 
 def score_claims(enriched: DataFrame, rules: FraudRules = STANDARD_RULES) -> DataFrame:
     """One gold row per enriched row."""
-    history = with_customer_history(enriched, [rules.frame_days])
+    hot = HotKeys.of(enriched, "customer_id")
+    history = with_customer_history(enriched, [rules.frame_days], hot)
     return with_fraud_flags(history, rules).select(CLAIMS_GOLD.names)
 
 

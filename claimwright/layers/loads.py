@@ -8,7 +8,7 @@ from claimwright.functions.times import utc_date
 from claimwright.layers.versions import newest_claim_rows
 from claimwright.schemas import CLAIMS_BRONZE, schema_of
 from claimwright.sources.lake import Lake
-from claimwright.sources.storage import scratch_folder
+from claimwright.storage import scratch_folder
 
 _LOADED_CLAIMS = schema_of(CLAIMS_BRONZE, load_quarter=DateType())
 

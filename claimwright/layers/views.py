@@ -12,12 +12,24 @@ from claimwright.layers.enriched import with_policy
 from claimwright.layers.gold import with_customer_history, with_fraud_flags
 from claimwright.layers.policy_silver import active_policies
 from claimwright.layers.versions import CLAIM_PRECEDENCE, deciding_columns, newest_claim_rows
-from claimwright.operators.joins import heavy_keys
+from claimwright.operators.skew import HotKeys
 from claimwright.periods import in_utc, start_of
 
 _SCORING_INPUTS = ("claim_id", "policy_id", "customer_id", "claim_amount", "claim_date")
 
 
+def merged_view(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The claims that reach gold: valid survivors of their delivery, the newest per claim id.
+
+    Only the bronze columns that scoring needs, and those in `carry`, are read and shuffled.
+    """
+    wanted = [*_SCORING_INPUTS, *carry]
+    deciding = deciding_columns(CLAIM_PRECEDENCE, wanted)
+    delivered = bronze.select(*dict.fromkeys([*deciding, *WITHIN_DELIVERY]))
+    silver = newest_claim_rows(delivered, WITHIN_DELIVERY).where(is_valid_claim())
+    return newest_claim_rows(silver.select(deciding), ["claim_id"]).select(wanted)
+
+
 def unscored_view(
     bronze: DataFrame,
     policy_raw: DataFrame,
@@ -25,21 +37,11 @@ def unscored_view(
     frame_days: Sequence[int],
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The claims that reach gold, with their policy and history, ready for `with_fraud_flags`.
-
-    Only the bronze columns that scoring needs, and those in `carry`, are read and shuffled.
-    """
+    """`merged_view` with each claim's policy and history, ready for `with_fraud_flags`."""
     run_time = in_utc(run_time)
-    wanted = [*_SCORING_INPUTS, *carry]
-    deciding = deciding_columns(CLAIM_PRECEDENCE, wanted)
-    delivered = bronze.select(*dict.fromkeys([*deciding, *WITHIN_DELIVERY]))
-    silver = newest_claim_rows(delivered, WITHIN_DELIVERY).where(is_valid_claim())
-    claims = newest_claim_rows(silver.select(deciding), ["claim_id"]).select(wanted)
-    enriched = with_policy(
-        with_customer_history(claims, frame_days),
-        active_policies(policy_raw, run_time.date()),
-        heavy_keys(bronze, "policy_id"),
-    )
+    hot = HotKeys.of(bronze, "customer_id", "policy_id")
+    claims = with_customer_history(merged_view(bronze, carry), frame_days, hot)
+    enriched = with_policy(claims, active_policies(policy_raw, run_time.date()), hot)
     return enriched.withColumn("ingestion_time", F.lit(run_time))
 
 

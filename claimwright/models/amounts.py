@@ -18,7 +18,7 @@ from claimwright.functions.text import canonical_code
 from claimwright.operators.joins import lookup
 from claimwright.schemas import schema_of
 from claimwright.sources.lake import Lake
-from claimwright.sources.storage import materialize
+from claimwright.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -58,16 +58,16 @@ class AmountModel:
         """Add the `expected_amount`. Case and padding of the factors' values are ignored."""
         rows = claims.withColumn("expected_amount", F.lit(self.base))
         for factor, effects in self.effects.items():
-            joined = lookup(
-                rows.withColumn("value", canonical_code(factor)), effects, ["value"], nulls_match=True
-            )
+            coded = rows.withColumn("value", canonical_code(factor))
+            joined = lookup(coded, effects, ["value"], nulls_match=True)
             adjusted = F.col("expected_amount") + F.zeroifnull("effect")
             rows = joined.withColumn("expected_amount", adjusted).drop("value", "effect")
         return rows.withColumn("expected_amount", F.exp("expected_amount"))
 
     def save(self, lake: Lake, name: str) -> None:
         """Store the model as the table `name`."""
-        rows = lake.spark.range(1).select(F.lit(_BASE), F.lit(None).cast("string"), F.lit(self.base))
+        base = F.lit(_BASE), F.lit(None).cast("string"), F.lit(self.base)
+        rows = lake.spark.range(0, 1, numPartitions=1).select(*base)
         for factor, effects in self.effects.items():
             rows = rows.union(effects.select(F.lit(factor), "value", "effect"))
         lake.table(name, _EFFECTS).replace(rows.toDF(*_EFFECTS.names))

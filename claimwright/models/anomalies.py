@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.sources.storage import materialize
+from claimwright.storage import materialize
 
 # Features are counted in this many bins, from 0 up to the ceiling.
 _BINS = 100
@@ -27,7 +27,8 @@ def anomaly_scores(features: DataFrame) -> DataFrame:
         "sharing": F.when(F.col("claimants") > 1, 2 / F.col("claimants")).otherwise(0.0) * personal,
     }
     bins = [_bin(signal).alias(name) for name, signal in signals.items()]
-    claims = materialize(features.where("claim_amount > 0").select("claim_id", "claim_amount", *bins))
+    billed = features.where("claim_amount > 0")
+    claims = materialize(billed.select("claim_id", "claim_amount", *bins))
     surprises = _learn_surprises(claims, list(signals))
     score = sum(F.get(F.lit(surprises[name]), F.col(name)) for name in signals)
     return claims.select("claim_id", "claim_amount", score.alias("anomaly_score"))

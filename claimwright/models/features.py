@@ -9,9 +9,10 @@ from claimwright.functions.times import utc_date
 from claimwright.layers.versions import current_claims, current_policies
 from claimwright.models.amounts import AmountModel
 from claimwright.operators.frames import with_frame_totals
-from claimwright.operators.joins import heavy_keys, lookup
+from claimwright.operators.joins import lookup
+from claimwright.operators.skew import HotKeys
 from claimwright.schemas import CLAIM_RECORD, POLICY_RECORD
-from claimwright.sources.storage import materialize
+from claimwright.storage import materialize
 
 _BURST_DAYS = 7
 _USUAL_DAYS = 182
@@ -29,15 +30,16 @@ def behaviour_features(bronze: DataFrame) -> DataFrame:
     delay          log of the days from treatment until the claim was recorded
     """
     claims = materialize(current_claims(bronze, *CLAIM_RECORD.names[1:]))
-    count = {"claims": F.count("*")}
+    count = {"claims": F.lit(1)}
     frames = {"near": (-_BURST_DAYS, _BURST_DAYS), "usual": (-_USUAL_DAYS, _USUAL_DAYS)}
     repeat_frame = {"alike": (-_REPEAT_DAYS, _REPEAT_DAYS)}
     case = ["customer_id", "hospital_id", "diagnosis_code"]
     usage = claims.groupBy("policy_id").agg(F.count_distinct("customer_id").alias("claimants"))
 
-    rows = with_frame_totals(claims, ["customer_id"], "claim_date", count, frames)
-    rows = with_frame_totals(rows, case, "claim_date", count, repeat_frame, source=claims)
-    rows = lookup(rows, usage, ["policy_id"], heavy=heavy_keys(claims, "policy_id"))
+    hot = HotKeys.of(claims, "customer_id", case, "policy_id")
+    rows = with_frame_totals(claims, ["customer_id"], "claim_date", count, frames, hot)
+    rows = with_frame_totals(rows, case, "claim_date", count, repeat_frame, hot)
+    rows = lookup(rows, usage, ["policy_id"], hot=hot)
     rows = AmountModel.fit(claims, ("claim_type", "diagnosis_code")).predict(rows)
 
     expected_near = 1 + (F.col("claims_usual") - 1) * _BURST_DAYS / _USUAL_DAYS
@@ -63,7 +65,7 @@ def with_policy_features(claims: DataFrame, bronze: DataFrame, policy_raw: DataF
     """
     policies = current_policies(policy_raw, *POLICY_RECORD.names[1:])
     terms = policies.withColumnRenamed("customer_id", "holder_id")
-    rows = lookup(claims, terms, ["policy_id"], heavy=heavy_keys(bronze, "policy_id"))
+    rows = lookup(claims, terms, ["policy_id"], hot=HotKeys.of(bronze, "policy_id"))
     features = {
         "no_policy": F.isnull("holder_id"),
         "not_holder": F.col("holder_id") != F.col("customer_id"),

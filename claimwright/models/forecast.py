@@ -3,12 +3,12 @@
 from collections import Counter
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.text import canonical_code
 from claimwright.operators.joins import equi_join
-from claimwright.sources.storage import materialize
+from claimwright.storage import materialize
 
 # A day's weight in the current level halves with every this many days of age.
 _HALF_LIFE_DAYS = 14
@@ -31,9 +31,9 @@ def forecast_volumes(claims: DataFrame, start: date, cutoff: date, days_ahead: i
     factors = _weekday_factors(past, past_days)
 
     # Days without claims have no row, so the weights are summed over the calendar.
-    exposure = sum(0.5 ** ((cutoff - d).days / _HALF_LIFE_DAYS) * factors[d.weekday()] for d in past_days)
-    weight = F.pow(0.5, F.datediff(F.lit(cutoff), day) / _HALF_LIFE_DAYS)
-    levels = past.groupBy("claim_type").agg((F.sum(weight * F.col("claims")) / exposure).alias("level"))
+    exposure = sum(_weight((cutoff - d).days) * factors[d.weekday()] for d in past_days)
+    level = F.sum(_weight(F.datediff(F.lit(cutoff), day)) * F.col("claims")) / exposure
+    levels = past.groupBy("claim_type").agg(level.alias("level"))
 
     ahead = levels.withColumn("claim_date", F.explode(F.sequence(F.lit(cutoff), F.lit(last_day))))
     return equi_join(ahead, counts, ["claim_type", "claim_date"], "left", nulls_match=True).select(
@@ -44,6 +44,10 @@ def forecast_volumes(claims: DataFrame, start: date, cutoff: date, days_ahead: i
     )
 
 
+def _weight(age_in_days: Column | int) -> Column | float:
+    return 0.5 ** (age_in_days / _HALF_LIFE_DAYS)
+
+
 def _weekday_factors(past: DataFrame, past_days: list[date]) -> list[float]:
     """Mean claims on each weekday from Monday, with one added claim so that none is zero."""
     totals = dict(past.groupBy(F.weekday("claim_date")).agg(F.sum("claims")).collect())

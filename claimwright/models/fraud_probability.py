@@ -18,7 +18,7 @@ from claimwright.fraud.verdicts import verdicts
 from claimwright.models.evaluation import ranking_quality
 from claimwright.models.features import behaviour_features, with_policy_features
 from claimwright.sources.lake import Lake
-from claimwright.sources.storage import materialize
+from claimwright.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,9 @@ def score(model: PipelineModel, inputs: DataFrame) -> DataFrame:
     return model.transform(inputs).select("claim_id", probability.alias("fraud_probability"))
 
 
-def train_and_score(lake: Lake, inputs: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
+def train_and_score(
+    lake: Lake, inputs: DataFrame, reviews: DataFrame, cutoff: datetime
+) -> DataFrame:
     """Train on the reviews before `cutoff`, save the model and score all claims with it.
 
     Later reviews only judge the result, which is logged and kept in `fraud_model_quality`.

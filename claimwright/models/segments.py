@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.sources.lake import Lake
-from claimwright.sources.storage import materialize
+from claimwright.storage import materialize
 
 # A spread below this is the rounding error of equal values.
 _NO_SPREAD = 1e-12
@@ -22,7 +22,9 @@ def claiming_behaviour(claims: DataFrame) -> DataFrame:
     )
 
 
-def segment_customers(lake: Lake, behaviour: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+def segment_customers(
+    lake: Lake, behaviour: DataFrame, segments: int = 5, seed: int = 0
+) -> DataFrame:
     """Add each customer's k-means `segment`, and store the centres as `segment_centres`.
 
     Distances are taken between standardised logarithms, so that neither amounts nor the few very
@@ -37,7 +39,8 @@ def segment_customers(lake: Lake, behaviour: DataFrame, segments: int = 5, seed:
 
     point = F.array(*map(_standardised, axes, means, spreads))
     points = customers.withColumn("features", array_to_vector(point))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
+    model = k_means.fit(points)
 
     centres = F.posexplode(F.array(*map(F.lit, model.clusterCenters()))).alias("segment", "centre")
     scaling = F.lit(means).alias("means"), F.lit(spreads).alias("spreads")

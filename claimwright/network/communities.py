@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.network.sharing import shared_ties
-from claimwright.operators.joins import heavy_keys, lookup
-from claimwright.sources.storage import materialize
+from claimwright.operators.joins import lookup
+from claimwright.operators.skew import HotKeys
+from claimwright.storage import materialize
 
 # Sharing a policy is rare and deliberate, so it ties as strongly as this many claims at a hospital.
 SHARED_POLICY_WEIGHT = 4
 
+_SIDES = ("customer", "venue")
+
 
 def venue_edges(ties: DataFrame, visits: DataFrame) -> DataFrame:
     """Weighted edges from each `customer` to a `venue`, named `policy:<id>` or `hospital:<id>`."""
@@ -38,35 +41,45 @@ def find_communities(edges: DataFrame, max_turns: int = 10, min_gain: float = 0.
     so the result is repeatable.
     """
     edges = materialize(edges)
-    hubs = {side: heavy_keys(edges, side) for side in ("customer", "venue")}
+    hubs = HotKeys.of(edges, *_SIDES)
     total_weight = edges.agg(F.sum("weight")).first()[0] or 1
+    edges = materialize(_with_degrees(edges, hubs))
 
     def move(side: str, other_side: str, placed: DataFrame) -> DataFrame:
         neighbours = placed.select(other_side, "community")
-        ties = lookup(edges, neighbours, [other_side], "inner", heavy=hubs[other_side])
-        return materialize(_best_communities(ties, side, placed, total_weight))
+        ties = lookup(edges, neighbours, [other_side], "inner", hot=hubs)
+        return materialize(_best_moves(ties, side, placed, total_weight))
 
-    degrees = edges.groupBy("venue").agg(F.sum("weight").alias("degree"))
-    venues = materialize(degrees.withColumn("community", F.col("venue")))
-    modularity = float("-inf")
+    alone = edges.selectExpr("venue", "venue AS community", "venue_degree AS degree")
+    venues = materialize(alone.distinct())
+    gain = float("-inf")
     for _ in range(max_turns):
         customers = move("customer", "venue", venues)
         venues = move("venue", "customer", customers)
-        previous, modularity = modularity, (venues.agg(F.sum("gain")).first()[0] or 0) / total_weight
-        if modularity - previous < min_gain:
+        previous_gain, gain = gain, venues.agg(F.sum("gain")).first()[0] or 0
+        if gain - previous_gain < min_gain * total_weight:
             break
     return _describe(customers, venues)
 
 
-def _best_communities(ties: DataFrame, side: str, placed: DataFrame, total_weight: int) -> DataFrame:
+def _with_degrees(edges: DataFrame, hubs: HotKeys) -> DataFrame:
+    described = edges
+    for side in _SIDES:
+        degrees = edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree"))
+        described = lookup(described, degrees, [side], "inner", hot=hubs)
+    return described
+
+
+def _best_moves(ties: DataFrame, side: str, placed: DataFrame, total_weight: int) -> DataFrame:
     """Per node of `side`, the community where its ties most exceed what chance would give."""
-    degrees = ties.groupBy(side).agg(F.sum("weight").alias("degree"))
     volumes = placed.groupBy("community").agg(F.sum("degree").alias("volume"))
-    pulls = ties.groupBy(side, "community").agg(F.sum("weight").alias("inside"))
-    options = lookup(lookup(pulls, volumes, ["community"]), degrees, [side])
+    pulls = ties.groupBy(side, "community").agg(
+        F.sum("weight").alias("inside"), F.max(f"{side}_degree").alias("degree")
+    )
     expected = F.col("degree") * (F.col("volume") / total_weight)
     option = F.struct((expected - F.col("inside")).alias("loss"), "community", "inside", "degree")
-    best = options.groupBy(side).agg(F.min(option).alias("best"))
+    options = lookup(pulls, volumes, ["community"]).groupBy(F.xxhash64(side), side)
+    best = options.agg(F.min(option).alias("best"))
     return best.select(side, "best.*").withColumn("gain", -F.col("loss")).drop("loss")
 
 

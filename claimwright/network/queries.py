@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from claimwright.fraud.verdicts import confirmed_customers
 from claimwright.layers.versions import current_claims
 from claimwright.network import communities, sharing, visits
+from claimwright.operators.skew import HotKeys
 from claimwright.sources.dataset import Dataset
-from claimwright.sources.storage import materialize
+from claimwright.storage import materialize
 
 
 def shared_policy_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,7 +30,8 @@ def fraud_risk_propagation(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     claims = materialize(current_claims(data.claims_bronze, *visits.SIDES))
     suspects = confirmed_customers(claims, data.claim_reviews)
-    return visits.spread_suspicion(visits.visit_edges(claims), suspects)
+    hubs = HotKeys.of(claims, *visits.SIDES)
+    return visits.spread_suspicion(visits.visit_edges(claims), suspects, hubs)
 
 
 def collusion_core(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from claimwright.functions.rules import all_present
 from claimwright.operators.graph import connected_components
-from claimwright.operators.joins import heavy_keys, lookup
-from claimwright.sources.storage import materialize
+from claimwright.operators.joins import lookup
+from claimwright.operators.skew import HotKeys
+from claimwright.storage import materialize
 
 _TIE = ["customer_id", "policy_id"]
 
@@ -27,7 +28,7 @@ def shared_ties(ties: DataFrame) -> DataFrame:
         F.min("customer_id").alias("first_customer"), F.count("*").alias("customers")
     )
     shared = policies.where("customers > 1").select("policy_id", "first_customer")
-    return lookup(ties, shared, ["policy_id"], "inner", heavy=heavy_keys(ties, "policy_id"))
+    return lookup(ties, shared, ["policy_id"], "inner", hot=HotKeys.of(ties, "policy_id"))
 
 
 def clusters(ties: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def clusters(ties: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_customers"),
         F.sum("policies").alias("cluster_policies"),
     )
-    members = lookup(customers, sizes, ["component"], heavy=heavy_keys(customers, "component"))
+    members = lookup(customers, sizes, ["component"], hot=HotKeys.of(customers, "component"))
     return members.drop("component", "policies")
 
 

@@ -1,16 +1,18 @@
 """The network of customers and the hospitals they claim at."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.rules import all_present
-from claimwright.operators.joins import heavy_keys, lookup
-from claimwright.sources.storage import materialize
+from claimwright.operators.joins import lookup
+from claimwright.operators.skew import HotKeys
+from claimwright.storage import materialize
 
 SIDES = CUSTOMER, HOSPITAL = "customer_id", "hospital_id"
 
+# Steps in one plan share their shuffles of the edges; storing a step limits what a loss costs.
+_STEPS_PER_PLAN = 5
+
 
 def visit_edges(claims: DataFrame) -> DataFrame:
     """One edge per customer and hospital, with the number of `claims` that name both."""
@@ -23,12 +25,12 @@ def dense_core(edges: DataFrame, min_claims: int = 2, min_partners: int = 3) ->
     Those with too few partners are peeled off, one side after the other, until none is left.
     """
     core = materialize(edges.where(F.col("claims") >= min_claims))
-    hubs = {side: heavy_keys(core, side) for side in SIDES}
+    hubs = HotKeys.of(core, *SIDES)
     previous_size, size = None, core.count()
     while size != previous_size:
         for side in SIDES:
             members = core.groupBy(side).count().where(F.col("count") >= min_partners)
-            core = lookup(core, members, [side], "left_semi", heavy=hubs[side])
+            core = lookup(core, members, [side], "left_semi", hot=hubs)
         core = materialize(core)
         previous_size, size = size, core.count()
 
@@ -39,38 +41,38 @@ def dense_core(edges: DataFrame, min_claims: int = 2, min_partners: int = 3) ->
 
 
 def spread_suspicion(
-    edges: DataFrame, suspects: DataFrame, steps: int = 10, damping: float = 0.85
+    edges: DataFrame, suspects: DataFrame, hubs: HotKeys, steps: int = 10, damping: float = 0.85
 ) -> DataFrame:
     """Personalised PageRank after exactly `steps` updates, restarting at the `suspects`.
 
-    The score is a weighted sum of where a walk from the suspects stands after 0, 1, 2... steps.
-    Such a walk is always on one side of the network, so each step is a single join and
-    aggregation, half of what updating all scores at once would take.
+    Customers hear only from hospitals and hospitals only from customers. So one side's scores
+    `now` and after the `next` update give the other side's one update later, and a step is a single
+    join and aggregation, half of what updating all scores at once would take.
     """
-    edges = materialize(edges.select(*SIDES))
-    hubs = {side: heavy_keys(edges, side) for side in SIDES}
-    customers = materialize(
-        edges.groupBy(CUSTOMER)
-        .agg(F.count("*").alias("degree"))
-        .join(suspects.withColumn("is_source", F.lit(True)), CUSTOMER, "left")
-    )
-    start = F.when(F.col("is_source"), 1 / max(customers.where("is_source").count(), 1))
-    walk = customers.withColumn("mass", start.otherwise(0.0))
+    marked = suspects.withColumn("is_source", F.lit(True))
+    edges = materialize(lookup(edges.select(*SIDES), marked, [CUSTOMER], hot=hubs))
+    sources = edges.where("is_source").select(CUSTOMER).distinct().count()
+    base = F.when(F.bool_or("is_source"), 1 / max(sources, 1)).otherwise(0.0)
+    restart = {CUSTOMER: (1 - damping) * base, HOSPITAL: F.lit(0.0)}
+    degree = F.count("*").alias("degree")
+
+    def pass_on(scores: DataFrame, side: str, other_side: str) -> DataFrame:
+        updated = (
+            (restart[other_side] + damping * F.sum(F.col(score) / F.col("degree"))).alias(score)
+            for score in ("now", "next")
+        )
+        offers = lookup(edges, scores, [side], "inner", hot=hubs)
+        return offers.groupBy(other_side).agg(degree, *updated)
 
     side, other_side = SIDES
-    terms = []
-    for _ in range(steps):
-        terms.append(walk.select(*_node(side), (F.col("mass") * (1 - damping)).alias("score")))
-        shares = walk.select(side, (damping * F.col("mass") / F.col("degree")).alias("share"))
-        walk = materialize(
-            lookup(edges, shares, [side], "inner", heavy=hubs[side])
-            .groupBy(other_side)
-            .agg(F.sum("share").alias("mass"), F.count("*").alias("degree"))
-        )
+    scores = edges.groupBy(side).agg(degree, base.alias("now"), restart[side].alias("next"))
+    for steps_left in reversed(range(steps - 1)):
+        scores = pass_on(scores, side, other_side)
         side, other_side = other_side, side
-    terms.append(walk.select(*_node(side), F.col("mass").alias("score")))
-    by_node = reduce(DataFrame.union, terms).groupBy("node_type", "node_id")
-    return by_node.agg(F.sum("score").alias("score"))
+        if steps_left % _STEPS_PER_PLAN == 0:
+            scores = materialize(scores)
+    last = pass_on(scores, side, other_side).select(*_node(other_side), F.col("now").alias("score"))
+    return last.union(scores.select(*_node(side), "next"))
 
 
 def _node(side: str) -> tuple[Column, Column]:

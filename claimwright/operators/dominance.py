@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimwright.operators.joins import lookup
 from claimwright.operators.running import accumulate, min_before, total
-from claimwright.sources.storage import materialize
+from claimwright.storage import materialize
 
 
 def count_dominated(points: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:

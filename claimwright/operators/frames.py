@@ -5,7 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwright.operators.joins import lookup
+from claimwright.operators.skew import ROUTE, HotKeys
+
+
+def tally(value: Column | str) -> Column:
+    """1 where the value is present, else 0: a measure whose sum is a count."""
+    return F.isnotnull(value).cast("long")
 
 
 def with_frame_totals(
@@ -14,25 +19,32 @@ def with_frame_totals(
     day: str,
     measures: Mapping[str, Column],
     frames: Mapping[str, tuple[int, int]],
-    source: DataFrame | None = None,
+    hot: HotKeys,
 ) -> DataFrame:
-    """Add a column `<measure>_<frame>` for each additive aggregate and each range of days.
+    """Add a column `<measure>_<frame>` with the sum of each measure over each range of days.
 
     A frame of `(-30, 0)` holds the rows with the same keys, null being a value, dated from 30 days
     before the row through its own day. Undated rows see only each other.
 
-    A window over the rows themselves would hand a whole key to one task. Here the rows are first
-    reduced to one per key and day, so the largest window is bounded by the calendar, and the
-    totals are joined back on key and day. If `rows` only adds columns to a table that is cheaper
-    to read, pass that as the `source` to aggregate.
+    This is one range window after one shuffle. The rows of a `hot` key are spread over many
+    partitions of that window and count for nothing there. Each of those partitions gets the key's
+    daily sums instead, which the calendar keeps few, so every row still sees its whole frame.
     """
-    by_key_and_day = (rows if source is None else source).groupBy(*keys, day)
-    daily = by_key_and_day.agg(*(total.alias(name) for name, total in measures.items()))
-    daily = daily.withColumns({"_hash": F.xxhash64(*keys), "_day": F.unix_date(day).cast("long")})
-    by_day = Window.partitionBy("_hash", *keys).orderBy("_day")
+    is_hot = hot.parts(keys) > 1
+    values = {f"_{name}": value for name, value in measures.items()}
+    timeline = hot.route(rows, keys).withColumns(
+        {"_is_row": F.lit(True), **{name: F.when(~is_hot, value) for name, value in values.items()}}
+    )
+    if hot.has_any(keys):
+        hot_days = rows.where(is_hot).groupBy(*keys, day)
+        daily = hot_days.agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        timeline = timeline.unionByName(hot.route_copies(daily, keys), allowMissingColumns=True)
+
+    by_day = Window.partitionBy(ROUTE, *keys).orderBy("_day")
     totals = [
-        F.sum(measure).over(by_day.rangeBetween(first, last)).alias(f"{measure}_{frame}")
+        F.sum(f"_{measure}").over(by_day.rangeBetween(first, last)).alias(f"{measure}_{frame}")
         for frame, (first, last) in frames.items()
         for measure in measures
     ]
-    return lookup(rows, daily.select(*keys, day, *totals), [*keys, day], nulls_match=True)
+    dated = timeline.withColumn("_day", F.unix_date(day).cast("long"))
+    return dated.select(*rows.columns, "_is_row", *totals).where("_is_row").drop("_is_row")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.operators.joins import lookup
-from claimwright.sources.storage import materialize
+from claimwright.storage import materialize
 
 
 def follow_to_root(links: DataFrame) -> DataFrame:

@@ -1,26 +1,11 @@
 """Joins from many rows to few that do not pile one key onto one task."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_HEAVY_KEYS = 200
-_SKETCH_SIZE = 8_192
-_MIN_SALTS = 64
-
-
-def heavy_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key`, null included, that each hold at least 1/200 of `rows`.
-
-    One pass over one column fills a fixed-size sketch; at most 200 values come back. The answer
-    only steers how `lookup` spreads its work, so any table with a similar mix of keys will do.
-    """
-    frequent = F.call_function(
-        "approx_top_k", F.col(key), F.lit(_MAX_HEAVY_KEYS), F.lit(_SKETCH_SIZE)
-    )
-    items, total = rows.agg(frequent, F.count("*")).first()
-    return [value for value, count in items if count * _MAX_HEAVY_KEYS >= total]
+from claimwright.operators.skew import NO_HOT_KEYS, ROUTE, HotKeys
 
 
 def lookup(
@@ -29,28 +14,19 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
-    heavy: Collection = (),
+    hot: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
     """Join `facts` to a `dimension` that has few rows per key, keeping one copy of the keys.
 
-    `how` is left, inner, left_semi or left_anti. Facts whose first key is in `heavy` are salted
-    over all tasks, and only those keys' dimension rows are copied.
+    `how` is left, inner, left_semi or left_anti. Facts with a `hot` key are salted over many
+    tasks, and only those keys' dimension rows are copied.
 
     Other skew is split by adaptive execution. Spark can do that only for a join that sits directly
     on two shuffles, and joining on a computed route keeps it from reusing either side's earlier
     partitioning. Nothing is hinted: a side is broadcast only if Spark measures it to be small.
     """
-    fact_route = dimension_route = F.xxhash64(*keys)
-    if heavy:
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(_is_among(keys[0], heavy), max(partitions, _MIN_SALTS)).otherwise(1)
-        fact_route = fact_route.bitwiseXOR(F.pmod(F.xxhash64(*facts.columns), salts))
-        dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        dimension_route = dimension_route.bitwiseXOR(F.col("_salt"))
-
-    routed = dimension.withColumn("_route", dimension_route).drop("_salt")
-    left = facts.withColumn("_route", fact_route)
-    return equi_join(left, routed, ["_route", *keys], how, nulls_match).drop("_route")
+    left, right = hot.route(facts, keys), hot.route_copies(dimension, keys)
+    return equi_join(left, right, [ROUTE, *keys], how, nulls_match).drop(ROUTE)
 
 
 def equi_join(
@@ -63,8 +39,3 @@ def equi_join(
         for key, twin in twins.items()
     ]
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
-
-
-def _is_among(key: str, values: Collection) -> Column:
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return listed | F.col(key).isNull() if None in values else listed

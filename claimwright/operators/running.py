@@ -11,10 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.operators.joins import equi_join
-
-_MAX_CUTS = 16_384
-_CUTS_PER_TASK = 4
-_SAMPLE_ROWS_PER_CUT = 16
+from claimwright.operators.skew import SAMPLE_ROWS_PER_PART, size_sample
+from claimwright.storage import materialize
 
 
 class Running(NamedTuple):
@@ -53,15 +51,17 @@ def accumulate(
     Large keys are found and cut using a sample of `profile`, by default `rows`. The cuts affect
     only the balance of the work, so pass any cheaper table with similar keys and `order` columns.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    max_cuts = min(_CUTS_PER_TASK * partitions, _MAX_CUTS)
-    cuts = _cut_points(rows if profile is None else profile, keys, order, max_cuts)
+    cuts = materialize(_cut_points(rows if profile is None else profile, keys, order))
+    most_cuts = cuts.select(F.size("_cuts").alias("size")).orderBy(F.desc("size")).first()
+    if most_cuts is None:
+        return _run_through(rows, keys, order, columns)
+    # The cuts come from a sample of bounded size.
     placed = equi_join(rows, F.broadcast(cuts), keys, "left", nulls_match=True)
 
     # A binary search for the number of cuts up to the row. Keys without cuts get a null block.
     block = F.col("_found")
     placed = placed.withColumn("_found", F.when(F.isnotnull("_cuts"), 0))
-    for bit in reversed(range(max_cuts.bit_length())):
+    for bit in reversed(range(most_cuts.size.bit_length())):
         passed = F.get("_cuts", block + (1 << bit) - 1) <= F.struct(*order)
         placed = placed.withColumn("_found", block + F.when(passed, 1 << bit).otherwise(0))
     return accumulate_in_blocks(placed.drop("_cuts"), keys, order, columns, block).drop("_found")
@@ -81,16 +81,7 @@ def accumulate_in_blocks(
     """
     blocked = rows.withColumn("_block", block)
     place = [*keys, "_block"]
-
-    inside = Window.partitionBy("_hash", *place).orderBy(*order)
-    partial = blocked.withColumn("_hash", F.xxhash64(*place)).withColumns(
-        {
-            name: spec.aggregate(spec.value).over(
-                inside.rowsBetween(Window.unboundedPreceding, spec.last_row)
-            )
-            for name, spec in columns.items()
-        }
-    )
+    partial = _run_through(blocked, place, order, columns)
 
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     summaries = blocked.where(F.isnotnull("_block")).groupBy(place)
@@ -109,20 +100,24 @@ def accumulate_in_blocks(
     return joined.select(*rows.columns, *merged)
 
 
-def _cut_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_cuts: int
+def _run_through(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
-    """For each large key its sorted `_cuts`, at most `max_cuts` in all.
+    in_order = Window.partitionBy("_hash", *keys).orderBy(*order)
 
-    The sample is drawn by hashing values, so it is the same whenever a lost task is run again.
-    """
-    sample_size = max_cuts * _SAMPLE_ROWS_PER_CUT
-    spacing = rows.agg(F.floor(F.count("*") / sample_size) + 1).scalar()
-    draw = F.xxhash64(*keys, *order)
-    drawn = rows.select(*keys, *order).where(F.pmod(draw, spacing) == 0)
-    sample = drawn.distinct().orderBy(draw, *keys, *order).limit(sample_size)
+    def so_far(spec: Running) -> Column:
+        frame = in_order.rowsBetween(Window.unboundedPreceding, spec.last_row)
+        return spec.aggregate(spec.value).over(frame)
+
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    return hashed.withColumns({name: so_far(spec) for name, spec in columns.items()}).drop("_hash")
+
+
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each large key, the sorted `_cuts` that divide it into blocks of about one part."""
     cuts = F.filter(
         F.sort_array(F.collect_list(F.struct(*order))),
-        lambda _, at: (at + 1) % _SAMPLE_ROWS_PER_CUT == 0,
+        lambda _, at: (at + 1) % SAMPLE_ROWS_PER_PART == 0,
     )
+    sample = size_sample(rows.select(*keys, *order))
     return sample.groupBy(*keys).agg(cuts.alias("_cuts")).where(F.size("_cuts") > 0)

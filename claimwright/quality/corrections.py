@@ -7,6 +7,7 @@ from claimwright.functions.rules import all_matches, is_valid_claim
 from claimwright.functions.times import hours_between
 from claimwright.operators.joins import lookup
 from claimwright.operators.running import accumulate, max_before, total
+from claimwright.operators.skew import HotKeys
 from claimwright.schemas import CLAIM_RECORD
 
 _CONTENT = [name for name in CLAIM_RECORD.names if name not in ("claim_id", "created_timestamp")]
@@ -39,7 +40,7 @@ def recoveries(bronze: DataFrame) -> DataFrame:
     )
     arrivals = records.where(is_valid_claim()).select("claim_id", "landed_at")
     recovered = (
-        lookup(arrivals, rejected, ["claim_id"], "inner")
+        lookup(arrivals, rejected, ["claim_id"], "inner", hot=HotKeys.of(bronze, "claim_id"))
         .where(F.col("landed_at") > F.col("rejected_at"))
         .groupBy("claim_id")
         .agg(F.min("landed_at").alias("recovered_at"))

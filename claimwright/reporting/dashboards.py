@@ -23,7 +23,7 @@ def kpi_cube(scored: DataFrame) -> DataFrame:
     return cube.select("rolled_up", *dimensions, *measures)
 
 
-def unusual_days(kpi: DataFrame, weeks: int = 8, deviations: float = 3) -> DataFrame:
+def unusual_days(claims: DataFrame, weeks: int = 8, deviations: float = 3) -> DataFrame:
     """Each day's claim count against the same weekday of the previous `weeks`.
 
     Days without claims count as 0 in a baseline. One that does not vary marks nothing as unusual.
@@ -32,11 +32,13 @@ def unusual_days(kpi: DataFrame, weeks: int = 8, deviations: float = 3) -> DataF
     earlier = F.collect_list("total_claims").over(same_weekday.rangeBetween(-7 * weeks, -7))
     baseline = F.slice(F.concat(earlier, F.array_repeat(F.lit(0).cast("long"), weeks)), 1, weeks)
     mean, spread = F.col("baseline_mean"), F.col("baseline_stddev")
-    summed = F.aggregate("baseline", F.lit(0.0), lambda so_far, count: so_far + count)
-    squares = F.aggregate("baseline", F.lit(0.0), lambda so_far, count: so_far + (count - mean) ** 2)
+    summed = F.aggregate("baseline", F.lit(0.0), lambda so_far, n: so_far + n)
+    squares = F.aggregate("baseline", F.lit(0.0), lambda so_far, n: so_far + (n - mean) ** 2)
     is_far = F.abs(F.col("total_claims") - mean) > deviations * spread
     return (
-        kpi.where(F.isnotnull("claim_date"))
+        claims.where(F.isnotnull("claim_date"))
+        .groupBy("claim_date")
+        .agg(F.count("claim_id").alias("total_claims"))
         .select("claim_date", "total_claims", baseline.alias("baseline"))
         .withColumn("baseline_mean", summed / weeks)
         .withColumn("baseline_stddev", F.sqrt(squares / (weeks - 1)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.layers.kpi import daily_kpi
-from claimwright.layers.views import gold_view, gold_view_at_close
+from claimwright.layers.views import gold_view, gold_view_at_close, merged_view
 from claimwright.periods import PREVIOUS_CLOSE, REPORT_TIME
 from claimwright.reporting import dashboards, development, restatement
 from claimwright.sources.dataset import Dataset
@@ -19,9 +19,7 @@ def fraud_kpi_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def daily_kpi_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Days whose claim count departs from the same weekday's recent level."""
-    data = Dataset(spark, sf_dir)
-    gold = gold_view(data.claims_bronze, data.policy_raw, REPORT_TIME)
-    return dashboards.unusual_days(daily_kpi(gold))
+    return dashboards.unusual_days(merged_view(Dataset(spark, sf_dir).claims_bronze))
 
 
 def gold_flag_changes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimwright.functions.money import HALF_A_CENT
 from claimwright.functions.rules import first_match
+from claimwright.operators.joins import lookup
 from claimwright.schemas import DAILY_KPI
 from claimwright.sources.lake import Lake
 from claimwright.sources.tables import KeyedTable
@@ -24,7 +25,7 @@ def flag_changes(old_gold: DataFrame, new_gold: DataFrame) -> DataFrame:
         gold.select("claim_id", *(F.col(c).alias(f"{side}_{n}") for n, c in _JUDGEMENT.items()))
         for side, gold in zip(_SIDES, (old_gold, new_gold), strict=True)
     )
-    changed = old.join(new, "claim_id").where("old_flag != new_flag")
+    changed = lookup(old, new, ["claim_id"], "inner").where("old_flag != new_flag")
     return changed.select("claim_id", *(f"{side}_{name}" for name in _JUDGEMENT for side in _SIDES))
 
 

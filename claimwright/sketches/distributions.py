@@ -12,6 +12,9 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _RANK_ACCURACY = 10_000
 _TRACKED_VALUES = 4_096
 
+# The scan tasks' sketches are merged in this many groups first, so no task has to merge them all.
+_MERGE_GROUPS = 512
+
 
 def amount_quantiles(claims: DataFrame) -> DataFrame:
     """The median and tail of the positive amounts per claim type. Each is an amount that occurs."""
@@ -29,13 +32,19 @@ def amount_quantiles(claims: DataFrame) -> DataFrame:
 def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The non-null values of text `columns` estimated to fill at least `min_share` of all rows."""
 
+    def sketch(column: str) -> Column:
+        tracked = F.lit(_TRACKED_VALUES)
+        return F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias(column)
+
     def frequent(column: str) -> Column:
-        most = F.lit(ceil(1 / min_share) + 1)
-        return F.call_function("approx_top_k", F.col(column), most, F.lit(_TRACKED_VALUES))
+        merged = F.call_function("approx_top_k_combine", F.col(column), F.lit(_TRACKED_VALUES))
+        return F.call_function("approx_top_k_estimate", merged, F.lit(ceil(1 / min_share) + 1))
 
     by_column = F.map_from_arrays(F.lit(list(columns)), F.array(*map(frequent, columns)))
     return (
-        rows.agg(F.count("*").alias("total"), by_column.alias("by_column"))
+        rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.count("*").alias("rows"), *map(sketch, columns))
+        .agg(F.sum("rows").alias("total"), by_column.alias("by_column"))
         .select("total", F.explode("by_column").alias("column_name", "items"))
         .select("total", "column_name", F.inline("items"))
         .where(F.isnotnull("item") & (F.col("count") >= F.col("total") * min_share))

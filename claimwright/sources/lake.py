@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimwright import schemas
-from claimwright.sources.storage import Folder, scratch_folder
 from claimwright.sources.tables import KeyedTable, Table
+from claimwright.storage import Folder, scratch_folder
 
 
 class Lake:

@@ -14,7 +14,7 @@ from claimwright.functions.text import first_filled_line, is_blank, split_lines
 from claimwright.operators.joins import lookup
 from claimwright.schemas import DELIVERIES
 from claimwright.sources.parquet import KEEP_OLD_FILES, stream_parquet
-from claimwright.sources.storage import Folder
+from claimwright.storage import Folder
 
 
 class Landing(Protocol):

@@ -1,6 +1,7 @@
 """Running a stream until it has caught up, with sinks that a replay leaves unchanged."""
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future
 from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
@@ -24,14 +25,16 @@ _STATE_DEFAULTS = {
 def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler, mode: str = "append") -> None:
     """Process everything that has arrived since the checkpoint, then stop.
 
-    `handle` gets each micro-batch and a token that is the same when the batch is replayed. An
-    exception it raises reaches the caller as itself, and the batch stays pending.
+    `handle` gets each micro-batch and a token that only a replay of that batch shares, not even a
+    stream on a new checkpoint. An exception it raises reaches the caller as itself, and the batch
+    stays pending.
     """
+    stream_id: Future[str] = Future()
     failures: list[Exception] = []
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         try:
-            handle(batch, f"batch_{batch_id}")
+            handle(batch, f"{stream_id.result()}_{batch_id}")
         except Exception as failure:
             failures.append(failure)
             raise
@@ -39,6 +42,7 @@ def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler, mode: str =
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(availableNow=True)
     with _state_defaults(stream.sparkSession):
         query = writer.option("checkpointLocation", checkpoint).start()
+        stream_id.set_result(query.id)
     try:
         query.awaitTermination()
     except StreamingQueryException:

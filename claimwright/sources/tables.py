@@ -20,7 +20,7 @@ from pyspark.sql.types import BooleanType, StringType, StructType
 from claimwright.functions.rules import all_present
 from claimwright.operators.joins import lookup
 from claimwright.schemas import schema_of
-from claimwright.sources.storage import Folder
+from claimwright.storage import Folder
 
 _RESET, _FULL, _PART = "reset", "full", "part"
 

@@ -7,10 +7,10 @@ from pyspark.sql.types import ArrayType, DateType, LongType, StringType
 from claimwright.functions import rules
 from claimwright.functions.rules import STANDARD_RULES, FraudRules
 from claimwright.layers.enriched import with_policy
-from claimwright.operators.joins import heavy_keys
+from claimwright.operators.skew import HotKeys
 from claimwright.schemas import schema_of
 from claimwright.sources.lake import Lake
-from claimwright.streaming.runner import drain
+from claimwright.sources.streams import drain
 
 _CLAIM = ["customer_id", "claim_id"]
 _CLAIM_DATES = schema_of(
@@ -46,7 +46,7 @@ def alert_on_coverage(lake: Lake, records: DataFrame, active: DataFrame) -> Data
     }
 
     def check(batch: DataFrame, token: str) -> None:
-        insured = with_policy(batch, active, heavy_keys(batch, "policy_id"))
+        insured = with_policy(batch, active, HotKeys.of(batch, "policy_id"))
         checked = insured.withColumn("alert", rules.first_match(problems))
         alerts.append(checked.where(F.isnotnull("alert")), token)
 
@@ -102,8 +102,8 @@ def _adjust_steps(steps: DataFrame, changed: DataFrame, frame_days: int) -> Data
 def _steps_of(claims: DataFrame, dates: str, sign: int, frame_days: int) -> DataFrame:
     """A date stops counting when it leaves the frame or the same claim's next date takes over."""
 
-    def step(day: Column, change: int, claims: int) -> Column:
-        return F.struct(day.alias("day"), F.lit(change).alias("step"), F.lit(claims).alias("claims"))
+    def step(day: Column, by: int, dated: int) -> Column:
+        return F.struct(day.alias("day"), F.lit(by).alias("step"), F.lit(dated).alias("claims"))
 
     entry = F.col("entry")
     leaving = F.least(F.date_add(entry, frame_days + 1), F.get(dates, F.col("at") + 1))

@@ -9,7 +9,7 @@ from claimwright.operators.joins import lookup
 from claimwright.operators.running import accumulate_in_blocks, max_before
 from claimwright.schemas import schema_of
 from claimwright.sources.lake import Lake
-from claimwright.streaming.runner import drain
+from claimwright.sources.streams import drain
 
 _MARKS = schema_of(
     landed_at=TimestampType(), created_timestamp=TimestampType(), high_mark=TimestampType()

@@ -10,7 +10,7 @@ from claimwright.functions.rules import is_valid_claim
 from claimwright.layers.versions import summarize_claim_rows
 from claimwright.schemas import CLAIMS_BRONZE
 from claimwright.sources.lake import Lake
-from claimwright.streaming.runner import drain_into
+from claimwright.sources.streams import drain_into
 
 _COUNTED = ("claim_id", "policy_id", "claim_amount", "claim_date")
 

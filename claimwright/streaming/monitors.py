@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimwright.functions import rules
 from claimwright.functions.money import sum_or_zero
 from claimwright.sources.lake import Lake
-from claimwright.streaming.runner import drain_into
+from claimwright.sources.streams import drain_into
 
 
 def monitor_intake(lake: Lake, records: DataFrame, length: str = "10 minutes") -> DataFrame:

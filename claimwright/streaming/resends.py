@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimwright.schemas import CLAIM_RECORD
 from claimwright.sources.lake import Lake
-from claimwright.streaming.runner import drain_into
+from claimwright.sources.streams import drain_into
 
 
 def first_seen(stream: DataFrame) -> DataFrame:

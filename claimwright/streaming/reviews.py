@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from claimwright.functions.rules import all_present
 from claimwright.functions.times import MICROS_PER_HOUR, hours_between
 from claimwright.sources.lake import Lake
+from claimwright.sources.streams import drain_into
 from claimwright.streaming.resends import first_seen
-from claimwright.streaming.runner import drain_into
 
 _WEEK = 7 * 24 * MICROS_PER_HOUR
 

@@ -8,7 +8,7 @@ from claimwright.functions.rules import all_present
 from claimwright.functions.times import MICROS_PER_HOUR, utc_date
 from claimwright.operators.intervals import number_runs
 from claimwright.sources.lake import Lake
-from claimwright.streaming.runner import drain_into
+from claimwright.sources.streams import drain_into
 
 _SILENCE = 24 * MICROS_PER_HOUR
 

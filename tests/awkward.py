@@ -29,7 +29,8 @@ _LANDINGS = [
         "2025-12-31 00:00",
     )
 ]
-_AMOUNT_TEXTS = ["12", " 12.50 ", "-3", "+.5", "1.2e+03", "1e999", "NaN", "12d", '"1,200"', '""', " "]
+_READABLE_AMOUNTS = ["12", " 12.50 ", "-3", "+.5", "1.2e+03"]
+_AMOUNT_TEXTS = [*_READABLE_AMOUNTS, "1e999", "NaN", "12d", '"1,200"', '""', " "]
 _DATE_TEXTS = ["2025-10-05", " 2025-10-06", "2025-02-30", "2025-1-5", "2025", "31/12/2025", ""]
 _TIME_TEXTS = [
     "2025-10-07 10:00:00",
