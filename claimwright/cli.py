@@ -13,7 +13,7 @@ from claimwright.functions.rules import STANDARD_RULES, FraudRules
 from claimwright.layers.claims_bronze import HeaderChangedError, set_aside_refused
 from claimwright.layers.export import Export
 from claimwright.layers.freshness import StalePoliciesError
-from claimwright.plans.claims_run import run_claims
+from claimwright.plans.claims_run import run_claims, run_claims_incrementally
 from claimwright.plans.policy_run import run_policies
 from claimwright.session import build_session
 from claimwright.sources.lake import Lake
@@ -43,7 +43,8 @@ def _policy_run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _claims_run(spark: SparkSession, args: argparse.Namespace) -> None:
     rules = FraudRules(args.amount_factor, args.count_limit, args.frame_days)
     lake, export = Lake(spark, args.lake), Export(spark, args.export)
-    run_claims(lake, _landing(spark, args), export, args.run_time, rules, args.set_aside_changed)
+    run = run_claims_incrementally if args.incremental else run_claims
+    run(lake, _landing(spark, args), export, args.run_time, rules, args.set_aside_changed)
 
 
 def _set_aside(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
 
     claims = add("claims-run", parents=[a_run], help="carry new claim files through to the exports")
     claims.add_argument("--export", required=True, help="folder for the warehouse exports")
+    claims.add_argument("--incremental", action="store_true", help="redo only affected claims")
     claims.add_argument("--set-aside-changed", action="store_true", help="skip changed headers")
     claims.add_argument("--amount-factor", type=float, default=STANDARD_RULES.amount_factor)
     claims.add_argument("--count-limit", type=int, default=STANDARD_RULES.count_limit)

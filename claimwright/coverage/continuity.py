@@ -1,6 +1,6 @@
 """How long cover has run: unbroken spans, renewal chains and the policies in force on a day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.operators.graph import follow_to_root
@@ -31,6 +31,28 @@ def coverage_spans(policies: DataFrame) -> DataFrame:
     )
 
 
+def early_claims(claims: DataFrame, spans: DataFrame, waiting_days: int = 30) -> DataFrame:
+    """The positive claims dated in the first `waiting_days` of one of their customer's `spans`.
+
+    Renewals continue a span, so these follow a first policy or a lapse. Claims meet spans in
+    stretches of `waiting_days`, and only a few of a customer's spans can start near one stretch.
+    """
+
+    def stretch(day: Column | str) -> Column:
+        return F.floor(F.unix_date(day) / waiting_days)
+
+    last_day = F.least("span_end", F.date_add("span_start", waiting_days - 1))
+    stretches = F.sequence(stretch("span_start"), stretch(last_day))
+    beginnings = spans.withColumn("stretch", F.explode(stretches))
+    billed = claims.where("claim_amount > 0").withColumn("stretch", stretch("claim_date"))
+    return (
+        lookup(billed, beginnings, ["customer_id", "stretch"], "inner")
+        .where(F.col("claim_date").between(F.col("span_start"), last_day))
+        .withColumn("days_insured", F.datediff("claim_date", "span_start"))
+        .select(*claims.columns, "span_start", "days_insured", "lapse_days")
+    )
+
+
 def renewal_chains(policies: DataFrame) -> DataFrame:
     """For each policy, the one it renews and the first of its chain, however long.
 

@@ -34,6 +34,13 @@ def customer_coverage_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     return continuity.coverage_spans(policies)
 
 
+def claims_on_new_cover(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Claims in the first thirty days of new cover, which may have been bought for them."""
+    bronze = Dataset(spark, sf_dir).claims_bronze
+    claims = current_claims(bronze, "customer_id", "claim_date", "claim_amount")
+    return continuity.early_claims(claims, customer_coverage_spans(spark, sf_dir))
+
+
 def policy_renewal_chains(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Since when each policy's cover has run, following renewals through changing ids."""
     policies = current_policies(Dataset(spark, sf_dir).policy_raw, "customer_id", *PERIOD)

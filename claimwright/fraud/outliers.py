@@ -1,4 +1,4 @@
-"""Amounts far above those of like treatments."""
+"""Claims and hospitals whose amounts lie far above those of like treatments."""
 
 from fractions import Fraction
 
@@ -14,13 +14,47 @@ from claimwright.storage import materialize
 TREATMENT = ("diagnosis_code", "claim_type")
 _QUARTILES = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
 
+# A treatment whose log amounts vary less than this has a fixed tariff.
+_NO_VARIANCE = 1e-12
+
 
 def peer_outliers(claims: DataFrame, min_peers: int = 20, spreads: float = 3) -> DataFrame:
     """Claims more than `spreads` interquartile ranges above their treatment's upper quartile."""
-    comparable = claims.where(all_present(*TREATMENT) & (F.col("claim_amount") > 0))
-    billed = materialize(comparable.select("claim_id", *TREATMENT, "claim_amount"))
+    billed = _comparable(claims, "claim_id")
     quartiles = exact_quantiles(billed, TREATMENT, "claim_amount", _QUARTILES)
     norms = materialize(quartiles.where(F.col("size") >= min_peers))
     fence = F.col("q3") + spreads * (F.col("q3") - F.col("q1"))
     compared = lookup(billed, norms.withColumnRenamed("size", "peers"), TREATMENT, "inner")
     return compared.where(F.col("claim_amount") - fence > HALF_A_CENT)
+
+
+def price_levels(claims: DataFrame, min_peers: int = 20, max_z_score: float = 3) -> DataFrame:
+    """What each hospital charges relative to everyone's price for the same treatments.
+
+    A `price_level` of 1.2 means a fifth more, as a geometric mean. The `z_score` weighs that
+    against the hospital's number of claims and the usual spread of their treatments.
+    """
+    billed, log_amount = _comparable(claims, "hospital_id"), F.log("claim_amount")
+    prices = billed.groupBy(*TREATMENT).agg(
+        F.count("*").alias("peers"),
+        F.avg(log_amount).alias("usual"),
+        F.var_pop(log_amount).alias("variance"),
+    )
+    is_telling = (F.col("peers") >= min_peers) & (F.col("variance") > _NO_VARIANCE)
+    excess = log_amount - F.col("usual")
+    return (
+        lookup(billed, materialize(prices.where(is_telling)), TREATMENT, "inner")
+        .where(F.isnotnull("hospital_id"))
+        .groupBy("hospital_id")
+        .agg(
+            F.count("*").alias("claims"),
+            F.exp(F.avg(excess)).alias("price_level"),
+            (F.sum(excess) / F.sqrt(F.sum("variance"))).alias("z_score"),
+        )
+        .withColumn("is_overbilling", F.col("z_score") > max_z_score)
+    )
+
+
+def _comparable(claims: DataFrame, subject: str) -> DataFrame:
+    billed = claims.where(all_present(*TREATMENT) & (F.col("claim_amount") > 0))
+    return materialize(billed.select(subject, *TREATMENT, "claim_amount"))

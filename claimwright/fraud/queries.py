@@ -75,6 +75,12 @@ def diagnosis_amount_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return outliers.peer_outliers(current_claims(bronze, *outliers.TREATMENT, "claim_amount"))
 
 
+def hospital_price_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each hospital's prices against those of like treatments, to expose steady overbilling."""
+    columns = ("hospital_id", *outliers.TREATMENT, "claim_amount")
+    return outliers.price_levels(current_claims(Dataset(spark, sf_dir).claims_bronze, *columns))
+
+
 def duplicate_claim_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Treatments billed identically under several claim ids, and the amount at stake."""
     columns = ("customer_id", "hospital_id", "claim_date", "claim_amount")

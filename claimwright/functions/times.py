@@ -12,6 +12,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_month(instant: Column | str) -> Column:
+    """The first day of a timestamp's UTC calendar month."""
+    return F.trunc(utc_date(instant), "month")
+
+
 def utc_instant(day: Column | str, seconds: int = 0) -> Column:
     """The timestamp `seconds` after UTC midnight of a date."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY + seconds)

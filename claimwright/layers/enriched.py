@@ -25,12 +25,9 @@ class MergeCounts(NamedTuple):
     merged_rows: int
 
 
-def with_policy(claims: DataFrame, active: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add the terms of each claim's policy, whoever holds it, and the coverage they give.
-
-    Claims without an active policy stay. Those on `hot` policies are spread over many tasks.
-    """
-    terms = active.select(
+def policy_terms(active: DataFrame) -> DataFrame:
+    """The columns of a policy that its claims take over."""
+    return active.select(
         "policy_id",
         "policy_start_date",
         "policy_end_date",
@@ -38,7 +35,15 @@ def with_policy(claims: DataFrame, active: DataFrame, hot: HotKeys) -> DataFrame
         "policy_status",
         F.col("source_file").alias("policy_source_file"),
     )
-    return lookup(claims, terms, ["policy_id"], hot=hot).withColumns(coverage_columns())
+
+
+def with_policy(claims: DataFrame, active: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add the terms of each claim's policy, whoever holds it, and the coverage they give.
+
+    Claims without an active policy stay. Those on `hot` policies are spread over many tasks.
+    """
+    insured = lookup(claims, policy_terms(active), ["policy_id"], hot=hot)
+    return insured.withColumns(coverage_columns())
 
 
 def enrich_claims(silver: DataFrame, active: DataFrame, run_time: datetime) -> DataFrame:

@@ -1,5 +1,7 @@
 """Plain Parquet folders for a warehouse to load."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,21 +11,35 @@ from claimwright.storage import Folder
 
 
 class Export:
-    """The folders `claims_gold` and `claims_kpi` below an export location."""
+    """The folders `claims_gold`, `claims_gold_changes` and `claims_kpi` below a location."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        location = Folder(spark, root)
-        self._gold = Table(spark, (location / "claims_gold").path, CLAIMS_GOLD)
-        self._kpi = location / "claims_kpi"
+        self._root = Folder(spark, root)
+        self._gold = Table(spark, f"{self._root.path}/claims_gold", CLAIMS_GOLD)
+        self._gold_changes = Table(spark, f"{self._root.path}/claims_gold_changes", CLAIMS_GOLD)
+        self._kpi = self._root / "claims_kpi"
 
     def add_gold(self, gold: DataFrame, run_id: str) -> None:
         """Add a whole copy of gold in a subfolder of its own. A retried run adds nothing."""
         self._gold.append(gold, run_id)
 
+    def add_gold_changes(self, rescored: DataFrame, token: str) -> None:
+        """Add rows for the warehouse to merge by claim id, in the order of the subfolders."""
+        self._gold_changes.append(rescored, token)
+
     def replace_kpi(self, kpi: DataFrame) -> None:
-        """Replace the exported KPIs."""
-        kpi.select(DAILY_KPI.names).write.mode("overwrite").parquet(self._kpi.path)
+        """Overwrite the exported KPIs.
+
+        Spark's overwrite mode empties the folder before the job runs. Here the new files are
+        complete before they take its place, and the previous ones are kept in `_kpi_history`.
+        """
+        history = self._root / f"_kpi_history/{uuid4().hex}"
+        pending = history / "pending"
+        kpi.select(DAILY_KPI.names).write.parquet(pending.path)
+        if self._kpi.exists():
+            self._kpi.rename_to(history / "replaced")
+        pending.rename_to(self._kpi)
 
     def read_gold(self) -> DataFrame:
         """Every exported copy of gold."""

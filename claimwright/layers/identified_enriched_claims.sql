@@ -1,0 +1,2 @@
+-- The enriched claims that have an id.
+SELECT * FROM {{ claims_policy_merge }} WHERE claim_id IS NOT NULL

@@ -1,6 +1,6 @@
 """Each step of the pipeline, run on its own from a folder of input tables into a temporary lake."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,12 @@ from claimwright.layers.enriched import merge_enriched
 from claimwright.layers.export import Export
 from claimwright.layers.freshness import freshness_outlook
 from claimwright.layers.gold import store_gold
+from claimwright.layers.incremental import catch_up_gold
 from claimwright.layers.kpi import refresh_kpi
 from claimwright.layers.loads import apply_quarterly_loads
 from claimwright.layers.versions import current_policies
 from claimwright.layers.views import gold_view
-from claimwright.periods import PREVIOUS_CLOSE, REPORT_DATE, REPORT_TIME, run_id_of, start_of
+from claimwright.periods import PREVIOUS_CLOSE, REPORT_DATE, REPORT_TIME, end_of, run_id_of
 from claimwright.sources.dataset import Dataset
 from claimwright.sources.lake import Lake
 
@@ -73,7 +74,7 @@ def policy_silver_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 def policy_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The policy tables of the previous close, brought up to date, with each policy's change."""
     raw, lake = Dataset(spark, sf_dir).policy_raw, Lake.temporary(spark)
-    is_new = F.col("ingestion_date") >= start_of(PREVIOUS_CLOSE + timedelta(days=1))
+    is_new = F.col("ingestion_date") >= end_of(PREVIOUS_CLOSE)
     policy_silver.rebuild_policy_tables(lake, raw.where(~is_new), PREVIOUS_CLOSE)
     changes = policy_silver.update_policy_tables(lake, raw.where(is_new), REPORT_DATE, _RUN_ID)
     kinds = changes.select("policy_id", "change_kind")
@@ -112,6 +113,23 @@ def claims_gold_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     return gold
 
 
+def gold_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gold of the previous close, updated only where later claims and policies affect it."""
+    data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)
+    export, close = Export(spark, lake.path("export")), end_of(PREVIOUS_CLOSE)
+    silver = claims_silver.refine_claims(data.claims_bronze, REPORT_TIME).where("is_valid")
+
+    def run(accepted: DataFrame, policy_raw: DataFrame, run_date: date) -> None:
+        lake.policy_active.replace(policy_silver.active_policies(policy_raw, run_date))
+        lake.claims_silver.append(accepted)
+        catch_up_gold(lake, export, datetime.combine(run_date, REPORT_TIME.timetz()))
+
+    known_policies = data.policy_raw.where(F.col("ingestion_date") < close)
+    run(silver.where(F.col("landed_at") < close), known_policies, PREVIOUS_CLOSE)
+    run(silver.where(F.col("landed_at") >= close), data.policy_raw, REPORT_DATE)
+    return lake.claims_gold.read().drop("ingestion_time")
+
+
 def claims_daily_kpi(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exported claim count, amount and fraud cases per day of treatment."""
     data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)

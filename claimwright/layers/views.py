@@ -13,7 +13,7 @@ from claimwright.layers.gold import with_customer_history, with_fraud_flags
 from claimwright.layers.policy_silver import active_policies
 from claimwright.layers.versions import CLAIM_PRECEDENCE, deciding_columns, newest_claim_rows
 from claimwright.operators.skew import HotKeys
-from claimwright.periods import in_utc, start_of
+from claimwright.periods import end_of, in_utc
 
 _SCORING_INPUTS = ("claim_id", "policy_id", "customer_id", "claim_amount", "claim_date")
 
@@ -55,7 +55,7 @@ def gold_view(
 
 def gold_view_at_close(bronze: DataFrame, policy_raw: DataFrame, day: date) -> DataFrame:
     """`gold_view` as it stood at the end of `day`, from the rows known by then."""
-    cutoff = start_of(day + timedelta(days=1))
+    cutoff = end_of(day)
     return gold_view(
         bronze.where(F.col("landed_at") < cutoff),
         policy_raw.where(F.col("ingestion_date") < cutoff),

@@ -1,6 +1,6 @@
 """Run times. Jobs are told their time instead of reading the clock, so runs can be repeated."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 # The ready-made queries report on the last run of 2025 and compare it with November's close.
 REPORT_TIME = datetime(2025, 12, 31, 23, 50, tzinfo=UTC)
@@ -22,6 +22,11 @@ def start_of(day: date) -> datetime:
     return datetime(day.year, day.month, day.day, tzinfo=UTC)
 
 
+def end_of(day: date) -> datetime:
+    """Midnight UTC after `day`: the first instant that no longer belongs to it."""
+    return start_of(day + timedelta(days=1))
+
+
 def run_id_of(run_time: datetime) -> str:
     """The name under which a run's writes are recorded; a retry has the same one."""
     return in_utc(run_time).strftime("run_%Y%m%d_%H%M%S")

@@ -11,6 +11,7 @@ from claimwright.layers.enriched import merge_enriched
 from claimwright.layers.export import Export
 from claimwright.layers.freshness import require_fresh
 from claimwright.layers.gold import score_claims, store_gold
+from claimwright.layers.incremental import catch_up_gold
 from claimwright.layers.kpi import refresh_kpi
 from claimwright.periods import in_utc, run_id_of
 from claimwright.sources.lake import Lake
@@ -40,6 +41,22 @@ def run_claims(
     export.replace_kpi(refresh_kpi(lake))
 
 
+def run_claims_incrementally(
+    lake: Lake,
+    landing: Landing,
+    export: Export,
+    run_time: datetime,
+    rules: FraudRules = STANDARD_RULES,
+    set_aside_changed: bool = False,
+) -> None:
+    """Like `run_claims`, but rescore and export only the claims that something has affected."""
+    require_fresh(lake.policy_active.read(), in_utc(run_time).date())
+    ingest_claims(lake, landing, set_aside_changed)
+    stream_silver(lake, lake.claims_bronze.stream(), run_time)
+    catch_up_gold(lake, export, run_time, rules)
+    export.replace_kpi(lake.daily_kpi.read())
+
+
 def bronze_to_gold(
     lake: Lake,
     active: DataFrame,

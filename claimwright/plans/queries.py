@@ -1,7 +1,6 @@
 """The scheduled runs, from a folder of input tables into a temporary lake."""
 
 import logging
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from claimwright.layers.claims_bronze import import_history
 from claimwright.layers.export import Export
 from claimwright.layers.freshness import StalePoliciesError
 from claimwright.layers.policy_silver import active_policies, stored_policies
-from claimwright.periods import PREVIOUS_CLOSE, REPORT_DATE, REPORT_TIME, start_of
+from claimwright.periods import PREVIOUS_CLOSE, REPORT_DATE, REPORT_TIME, end_of
 from claimwright.plans.claims_run import run_claims
 from claimwright.plans.policy_run import run_policies
 from claimwright.plans.recovery import rehearse_restart
@@ -42,8 +41,7 @@ def claims_run_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gold after two runs on the same tables, the second stopped in mid-run and started again."""
     data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)
     active = lake.policy_active.replace(active_policies(data.policy_raw, REPORT_DATE))
-    cutoff = start_of(PREVIOUS_CLOSE + timedelta(days=1))
-    rehearse_restart(lake, data.claims_bronze, active, cutoff, REPORT_TIME)
+    rehearse_restart(lake, data.claims_bronze, active, end_of(PREVIOUS_CLOSE), REPORT_TIME)
     return lake.claims_gold.read().where(F.isnotnull("claim_id"))
 
 

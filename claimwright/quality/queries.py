@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimwright.layers.policy_silver import active_policies
 from claimwright.layers.views import gold_view
 from claimwright.periods import REPORT_DATE, REPORT_TIME
-from claimwright.quality import attrition, corrections, files, loads, records
+from claimwright.quality import attrition, corrections, feed, files, loads, records
 from claimwright.sources.dataset import Dataset
 from claimwright.sources.lake import Lake
 
@@ -55,6 +55,17 @@ def claims_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.profile_columns(Dataset(spark, sf_dir).claims_bronze)
 
 
+def claim_mix_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each month's mix of types, hospitals and diagnoses moved from the month before."""
+    columns = ["claim_type", "hospital_id", "diagnosis_code"]
+    return feed.mix_drift(Dataset(spark, sf_dir).claims_bronze, columns)
+
+
+def claim_arrival_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The typical and the worst time from recording to landing, per month of arrival."""
+    return feed.arrival_delays(Dataset(spark, sf_dir).claims_bronze)
+
+
 def delivery_quality_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Superseded, rejected and accepted records per delivered claim file."""
     return attrition.delivery_scorecard(Dataset(spark, sf_dir).claims_bronze)

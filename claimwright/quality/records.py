@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, TimestampType
 
 from claimwright.functions import rules
 from claimwright.functions.text import is_blank
-from claimwright.functions.times import utc_date
+from claimwright.functions.times import utc_month
 from claimwright.operators.joins import lookup
 from claimwright.schemas import CLAIM_RECORD
 
@@ -39,7 +39,7 @@ def profile_columns(bronze: DataFrame) -> DataFrame:
     All columns go through one shuffle, keyed by value, so no month or column is a task of its own.
     """
     cells = bronze.select(
-        F.trunc(utc_date("landed_at"), "month").alias("landed_month"),
+        utc_month("landed_at").alias("landed_month"),
         F.posexplode(F.array(*map(_as_text, CLAIM_RECORD))).alias("at", "value"),
     )
     value, rows = F.col("value"), F.col("count")

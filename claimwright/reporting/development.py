@@ -1,10 +1,13 @@
-"""How a month's claims build up as they are reported."""
+"""How a month's claims build up as they are reported, and what is still to come."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.functions.times import calendar_months_between, utc_date
 from claimwright.layers.versions import summarize_claim_rows
+from claimwright.storage import materialize
 
 
 def development_triangle(bronze: DataFrame) -> DataFrame:
@@ -23,3 +26,36 @@ def development_triangle(bronze: DataFrame) -> DataFrame:
     return cells.withColumn(
         "cumulative_amount", F.sum("claim_amount").over(month.orderBy("lag_months"))
     ).withColumn("reported_share", cumulative / F.max(cumulative).over(month))
+
+
+def reserve_estimates(triangle: DataFrame, first_month: date, valued_on: date) -> DataFrame:
+    """The amount still to be reported for each month of treatment, by the chain-ladder method.
+
+    The months that have reached a lag show by how much amounts grow at that lag. A younger month
+    is expected to grow likewise at every lag it has yet to reach. Months before `first_month` and
+    reports after the month of `valued_on` are left out.
+    """
+    amount, lag, age = F.col("claim_amount"), F.col("lag"), F.col("age_months")
+    months = calendar_months_between("claim_month", F.lit(valued_on))
+    recent = triangle.where(F.col("claim_month") >= first_month).withColumn("age_months", months)
+    cells = materialize(recent.where(F.col("lag_months") <= age))
+
+    added = F.sum(F.when(F.col("lag_months") == lag, amount))
+    known = F.sum(F.when(F.col("lag_months") < lag, amount))
+    still_to_grow = (
+        cells.withColumn("lag", F.explode(F.sequence("lag_months", age)))
+        .where(lag > 0)
+        .groupBy(lag)
+        .agg((1 + F.zeroifnull(added / known)).alias("growth"))
+        .withColumn("age_months", F.explode(F.sequence(F.lit(0), lag - 1)))
+        .groupBy(age)
+        .agg(F.product("growth").alias("development_factor"))
+    )
+    reported, factor = F.col("reported_amount"), F.coalesce("development_factor", F.lit(1.0))
+    so_far = cells.groupBy("claim_month", age).agg(F.sum(amount).alias("reported_amount"))
+    return so_far.join(still_to_grow, "age_months", "left").select(
+        *so_far.columns,
+        factor.alias("development_factor"),
+        (reported * factor).alias("ultimate_amount"),
+        (reported * (factor - 1)).alias("reserve"),
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.layers.kpi import daily_kpi
 from claimwright.layers.views import gold_view, gold_view_at_close, merged_view
-from claimwright.periods import PREVIOUS_CLOSE, REPORT_TIME
+from claimwright.periods import PREVIOUS_CLOSE, REPORT_DATE, REPORT_TIME
 from claimwright.reporting import dashboards, development, restatement
 from claimwright.sources.dataset import Dataset
 from claimwright.sources.lake import Lake
@@ -40,6 +40,13 @@ def claim_development_triangle(spark: SparkSession, sf_dir: str) -> DataFrame:
     return development.development_triangle(Dataset(spark, sf_dir).claims_bronze)
 
 
+def claim_reserve_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The amount to hold back for this year's treatments that have not been reported yet."""
+    new_year = REPORT_DATE.replace(month=1, day=1)
+    triangle = claim_development_triangle(spark, sf_dir)
+    return development.reserve_estimates(triangle, new_year, REPORT_DATE)
+
+
 def _gold_then_and_now(data: Dataset) -> tuple[DataFrame, DataFrame]:
     return (
         gold_view_at_close(data.claims_bronze, data.policy_raw, PREVIOUS_CLOSE),

@@ -32,7 +32,9 @@ CLAIM_RECORD = schema_of(
     created_timestamp=TimestampType(),
 )
 
-CLAIMS_BRONZE = schema_of(CLAIM_RECORD, source_file=StringType(), landed_at=TimestampType())
+CLAIM_DELIVERED = schema_of(CLAIM_RECORD, source_file=StringType())
+
+CLAIMS_BRONZE = schema_of(CLAIM_DELIVERED, landed_at=TimestampType())
 
 CLAIMS_SILVER = schema_of(
     CLAIMS_BRONZE, ingestion_time=TimestampType(), is_valid=BooleanType(), error_reason=StringType()

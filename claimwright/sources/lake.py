@@ -24,6 +24,7 @@ class Lake:
         self.claims_bronze = self.table("claims_bronze", schemas.CLAIMS_BRONZE)
         self.claims_silver = self.table("claims_silver", schemas.CLAIMS_SILVER)
         self.claims_rejects = self.table("claims_rejects", schemas.CLAIMS_SILVER)
+        self.claims_to_rejudge = self.table("claims_to_rejudge", schemas.CLAIM_DELIVERED)
         self.claims_enriched = self.keyed("claims_enriched", schemas.CLAIMS_ENRICHED, ["claim_id"])
         self.claims_gold = self.keyed("claims_gold", schemas.CLAIMS_GOLD, ["claim_id"])
         self.gold_snapshot = self.table("gold_snapshot", schemas.CLAIMS_GOLD)

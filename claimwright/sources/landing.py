@@ -136,6 +136,7 @@ class LandingFolder:
 
     @staticmethod
     def _with_position(arrivals: DataFrame) -> DataFrame:
-        # One task reads a block from start to end, so the ids rise in line order within it.
+        # One task reads a block from start to end, so the ids rise in line order within it. A
+        # micro-batch has fixed partitions, so each pass over it, or retry, gives the same ids.
         line_id = F.monotonically_increasing_id().alias("line_id")
         return arrivals.withColumn("position", F.struct("block_start", line_id))

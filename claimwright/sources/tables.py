@@ -76,6 +76,10 @@ class Table:
         """Empty the table."""
         (self.folder / self._next_write(_RESET, None).name).create()
 
+    def version(self) -> int:
+        """A number that rises with every write; 0 for a table that was never written."""
+        return max((write.number for write in self._writes()), default=0)
+
     def has_write(self, token: str) -> bool:
         """Whether a write with this token has been completed."""
         return self._find(token) is not None
@@ -110,8 +114,7 @@ class Table:
         return live
 
     def _next_write(self, kind: str, token: str | None) -> _Write:
-        number = max((write.number for write in self._writes()), default=0) + 1
-        return _Write(number, kind, token or uuid4().hex)
+        return _Write(self.version() + 1, kind, token or uuid4().hex)
 
     def _path(self, write: _Write) -> str:
         return f"{self.folder.path}/{write.name}"
@@ -163,7 +166,7 @@ class KeyedTable(Table):
         return self._resolve(self._live_writes(before))
 
     def read_matching(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
-        """Like `read`, but only the rows that agree with a row of `wanted` on its key columns."""
+        """Like `read`, but only the rows that agree with a row of `wanted` in all its columns."""
         return self._resolve(self._live_writes(before), wanted)
 
     def upsert(
@@ -195,22 +198,22 @@ class KeyedTable(Table):
     def _can_match(self) -> Column:
         return F.lit(True) if self.nulls_match else all_present(*self.keys)
 
-    def _changes(self, writes: Sequence[_Write], wanted: DataFrame | None) -> DataFrame:
+    def _changes(self, writes: Sequence[_Write]) -> DataFrame:
         schema = schema_of(self.schema, is_removal=BooleanType(), write=StringType())
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        rows = reader.parquet(*map(self._path, writes))
-        if wanted is None:
-            return rows
-        return lookup(rows, wanted, wanted.columns, "left_semi", self.nulls_match)
+        return reader.parquet(*map(self._path, writes))
 
     def _resolve(self, writes: Sequence[_Write], wanted: DataFrame | None = None) -> DataFrame:
         if not writes:
             return self._scan([])
-        rows = self._changes(writes[:1], wanted)
+        rows = _matching(self._changes(writes[:1]), wanted)
         if len(writes) > 1:
-            later = self._changes(writes[1:], wanted)
+            # A change that no longer matches must still hide the row that it replaces.
+            is_by_key = wanted is not None and set(wanted.columns) <= set(self.keys)
+            later = _matching(self._changes(writes[1:]), wanted if is_by_key else None)
             kept = lookup(rows, later.select(self.keys), self.keys, "left_anti", self.nulls_match)
-            rows = kept.unionByName(self._newest(later) if len(writes) > 2 else later)
+            newest = self._newest(later) if len(writes) > 2 else later
+            rows = kept.unionByName(newest if is_by_key else _matching(newest, wanted))
         return rows.where(F.col("is_removal").isNull()).select(self.schema.names)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
@@ -231,3 +234,9 @@ class KeyedTable(Table):
         too_heavy = sum(changes) > max(base, self.MIN_BYTES_TO_FOLD)
         if too_heavy or len(changes) > self.MAX_CHANGE_WRITES:
             self.replace(self.read())
+
+
+def _matching(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    if wanted is None:
+        return rows
+    return lookup(rows, wanted, wanted.columns, "left_semi", nulls_match=True)
