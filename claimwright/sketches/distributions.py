@@ -44,6 +44,8 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_share: float) ->
     return (
         rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.count("*").alias("rows"), *map(sketch, columns))
+        # Spark cannot combine zero sketches; with a group, an empty table just gives no row.
+        .groupBy(F.lit("all"))
         .agg(F.sum("rows").alias("total"), by_column.alias("by_column"))
         .select("total", F.explode("by_column").alias("column_name", "items"))
         .select("total", "column_name", F.inline("items"))

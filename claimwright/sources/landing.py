@@ -5,6 +5,7 @@ whole file per row. Both kinds hand the loaders the same thing, non-blank lines,
 reading a record exist once. In both, only the first delivery of a path counts.
 """
 
+import logging
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from claimwright.schemas import DELIVERIES
 from claimwright.sources.parquet import KEEP_OLD_FILES, stream_parquet
 from claimwright.storage import Folder
 
+log = logging.getLogger(__name__)
+
 
 class Landing(Protocol):
     """What the loaders need from a landing zone."""
@@ -98,9 +101,11 @@ class LandingFolder:
         self.root = Folder(spark, path)
 
     def read(self, folder: str | None = None) -> DataFrame:
-        """All lines, or those below the named subfolder, which need not exist."""
+        """All lines, or those below the named direct subfolder, which need not exist."""
         source = self.root if folder is None else self.root / folder
         paths = [source.path] if folder is None or source.exists() else []
+        if not paths:
+            log.warning("Nothing to load: there is no folder %s", source.path)
         return self._with_origin(self.spark.read.options(**self._OPTIONS).text(paths))
 
     def stream(self) -> DataFrame:

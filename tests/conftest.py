@@ -1,22 +1,23 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from claimwright.session import build_session
 from claimwright.sources.lake import Lake
-from tests.awkward import awkward_tables
-from tests.rows import write_dataset
+from tests.support.awkward import awkward_tables
+from tests.support.rows import write_dataset
 
 
 @pytest.fixture(scope="session")
 def spark():
     """A session in a time zone with a half-hour offset and summer time, to expose any reliance."""
     settings = {
-        "spark.master": "local[4]",
-        "spark.driver.memory": "4g",
+        "spark.master": "local[8]",
+        "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -38,7 +39,7 @@ def configured(spark):
             spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:
@@ -51,25 +52,45 @@ def lake(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def folders(tmp_path_factory):
+    """Folders of input tables by name: three sizes, awkward rows, and no rows at all."""
+    given = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "small": str(given / "sf0.001"),
+        "medium": str(given / "sf0.01"),
+        "large": str(given / "sf0.1"),
+        "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
+        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def workers():
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="session")
-def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+@pytest.fixture
+def in_parallel(request, spark, workers):
+    """A function that returns `work(session, **parameters)` for the current test case.
 
+    Small jobs spend their time being planned, on one core. So the first case of a test starts the
+    work of all its selected cases, each in a session of its own.
+    """
+    pool, started = workers
 
-@pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+    def result_of(work):
+        if request.node not in started:
+            for case in request.session.items:
+                if case.function is request.function:
+                    started[case] = pool.submit(work, spark.newSession(), **case.callspec.params)
+        return started.pop(request.node).result()
 
+    return result_of
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+@pytest.fixture
+def result(in_parallel, folders):
+    """A function that returns a query's rows on the folder named by the parameter `tables`."""
+    return lambda query: in_parallel(lambda spark, tables: query(spark, folders[tables]).toArrow())

@@ -9,7 +9,7 @@ import json
 from datetime import date, timedelta
 from random import Random
 
-from tests.rows import HEADER, at, delivery
+from tests.support.rows import HEADER, at, delivery
 
 # The last two sort one way by code point and the other way in UTF-16.
 _ODD_IDS = [None, "", " ", "～", "\U0001f600"]

@@ -1,6 +1,7 @@
 """Comparing Spark results with the SQL specifications."""
 
 import math
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -31,17 +32,27 @@ def specified(name: str, folder: Path | str) -> pa.Table:
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, with timestamps in UTC."""
-    table = _in_utc(result.toArrow() if isinstance(result, DataFrame) else result)
+    table = _in_utc(result)
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
     return sorted(rows, key=_sort_key)
 
 
+def column(result: DataFrame | pa.Table, name: str) -> list:
+    """The values of one column in a fixed order."""
+    return [value for (value,) in tuples(result.select([name]))]
+
+
+def by_key(result: DataFrame | pa.Table, *keys: str) -> dict:
+    """The rows as dicts by their key, which must be unique."""
+    rows = _in_utc(result).to_pylist()
+    keyed = dict(zip(map(itemgetter(*keys), rows), rows, strict=True))
+    assert len(keyed) == len(rows), f"{keys} is not a key"
+    return keyed
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ in their last digits."""
-    actual, expected = (
-        _in_utc(side.toArrow() if isinstance(side, DataFrame) else side)
-        for side in (actual, expected)
-    )
+    actual, expected = _in_utc(actual), _in_utc(expected)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
@@ -49,7 +60,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert got == wanted or all(map(_agree, got, wanted)), f"{got} != {wanted}"
 
 
-def _in_utc(table: pa.Table) -> pa.Table:
+def _in_utc(result: DataFrame | pa.Table) -> pa.Table:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     utc = pa.timestamp("us", "UTC")
     fields = [(f.name, utc if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
     return table.cast(pa.schema(fields))
@@ -57,9 +69,8 @@ def _in_utc(table: pa.Table) -> pa.Table:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value is None for value in row], [
-        float(f"{value:.9g}") for value in row if isinstance(value, float)
-    ]
+    rounded = [float(f"{value:.9g}") for value in row if isinstance(value, float)]
+    return exact, [value is None for value in row], rounded
 
 
 def _agree(got: object, wanted: object) -> bool:

@@ -4,21 +4,21 @@ import pytest
 
 from claimwright.catalog import all_queries
 from claimwright.specs import has_spec
-from tests.comparing import assert_same_rows, specified
+from tests.support.comparing import assert_same_rows, specified
 
 QUERIES = all_queries()
 EXACT = [name for name in QUERIES if has_spec(name)]
 INEXACT = [name for name in QUERIES if not has_spec(name)]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_specification(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(QUERIES[name](spark, folder), specified(name, folder))
+def test_query_matches_its_specification(in_parallel, folders, name, tables):
+    rows = in_parallel(lambda spark, name, tables: QUERIES[name](spark, folders[tables]).toArrow())
+    assert_same_rows(rows, specified(name, folders[tables]))
 
 
 @pytest.mark.parametrize("name", INEXACT)
-def test_estimates_and_models_accept_empty_tables(spark, empty_dir, name):
-    fixed_rows = 8 if name == "risk_score_calibration" else 0
-    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows
+def test_estimates_and_models_accept_empty_tables(in_parallel, folders, name):
+    rows = in_parallel(lambda spark, name: QUERIES[name](spark, folders["empty"]).collect())
+    assert len(rows) == (8 if name == "risk_score_calibration" else 0)
