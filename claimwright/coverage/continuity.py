@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimwright.operators.graph import follow_to_root
 from claimwright.operators.intervals import aggregate_covering, number_runs
 from claimwright.operators.joins import lookup
+from claimwright.operators.skew import HotKeys
 
 PERIOD = ("policy_start_date", "policy_end_date")
 _RUNS_FORWARD = "policy_start_date <= policy_end_date"
@@ -31,7 +32,9 @@ def coverage_spans(policies: DataFrame) -> DataFrame:
     )
 
 
-def early_claims(claims: DataFrame, spans: DataFrame, waiting_days: int = 30) -> DataFrame:
+def early_claims(
+    claims: DataFrame, spans: DataFrame, hot: HotKeys, waiting_days: int = 30
+) -> DataFrame:
     """The positive claims dated in the first `waiting_days` of one of their customer's `spans`.
 
     Renewals continue a span, so these follow a first policy or a lapse. Claims meet spans in
@@ -46,14 +49,14 @@ def early_claims(claims: DataFrame, spans: DataFrame, waiting_days: int = 30) ->
     beginnings = spans.withColumn("stretch", F.explode(stretches))
     billed = claims.where("claim_amount > 0").withColumn("stretch", stretch("claim_date"))
     return (
-        lookup(billed, beginnings, ["customer_id", "stretch"], "inner")
+        lookup(billed, beginnings, ["customer_id", "stretch"], "inner", hot=hot)
         .where(F.col("claim_date").between(F.col("span_start"), last_day))
         .withColumn("days_insured", F.datediff("claim_date", "span_start"))
         .select(*claims.columns, "span_start", "days_insured", "lapse_days")
     )
 
 
-def renewal_chains(policies: DataFrame) -> DataFrame:
+def renewal_chains(policies: DataFrame, hot: HotKeys) -> DataFrame:
     """For each policy, the one it renews and the first of its chain, however long.
 
     A policy renews the one of the same customer that ends the day before it starts; of several,
@@ -65,7 +68,7 @@ def renewal_chains(policies: DataFrame) -> DataFrame:
     renewable = nodes.groupBy(
         "customer_id", F.date_add("policy_end_date", 1).alias("policy_start_date")
     ).agg(F.min("node").alias("parent"))
-    links = lookup(nodes, renewable, ["customer_id", "policy_start_date"])
+    links = lookup(nodes, renewable, ["customer_id", "policy_start_date"], hot=hot)
     return follow_to_root(links.select("node", "parent")).select(
         "node.policy_id",
         F.col("parent.policy_id").alias("previous_policy_id"),
@@ -78,11 +81,8 @@ def renewal_chains(policies: DataFrame) -> DataFrame:
 def exposure_by_day(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """For each day with claims: the policies and sums in force, and claims per 1,000 policies."""
     days = claims.where(F.isnotnull("claim_date")).groupBy("claim_date").count()
-    periods = policies.groupBy(*PERIOD).agg(
-        F.count("*").alias("policies"), F.sum("sum_insured").alias("total_insured")
-    )
-    exposure = {name: (F.sum, F.col(name)) for name in ("policies", "total_insured")}
-    in_force = aggregate_covering(days, periods, [], "claim_date", PERIOD, exposure)
+    exposure = {"policies": (F.sum, F.lit(1)), "total_insured": (F.sum, F.col("sum_insured"))}
+    in_force = aggregate_covering(days, policies, [], "claim_date", PERIOD, exposure)
     return in_force.fillna(0, list(exposure)).select(
         "claim_date",
         *exposure,

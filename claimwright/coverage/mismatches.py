@@ -20,7 +20,8 @@ from claimwright.storage import materialize
 def uncovered_causes(bronze: DataFrame, policy_raw: DataFrame, run_date: date) -> DataFrame:
     """Why each claim without active cover lacks it: a data fault, a real gap or a later expiry."""
     claims = current_claims(bronze, "policy_id", "claim_date")
-    joined = lookup(claims, known_policies(policy_raw, *PERIOD), ["policy_id"], hot=_busy(bronze))
+    policies = known_policies(policy_raw, *PERIOD)
+    joined = lookup(claims, policies, ["policy_id"], hot=HotKeys.of(bronze, "policy_id"))
     causes = {
         "no_policy_id": F.isnull("policy_id"),
         "unknown_policy": F.isnull("is_usable"),
@@ -44,7 +45,7 @@ def owner_mismatches(bronze: DataFrame, policy_raw: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("claims"), sum_or_zero(positive_amount()).alias("claim_amount"))
     )
     holders = current_policies(policy_raw, "customer_id").toDF("policy_id", "holder_id")
-    held = lookup(usage, holders, ["policy_id"], "inner", hot=_busy(bronze))
+    held = lookup(usage, holders, ["policy_id"], "inner", hot=HotKeys.of(bronze, "policy_id"))
     former = policy_raw.groupBy("policy_id", claimant).agg(F.lit(True).alias("ever_holder"))
     return (
         held.where("claimant_id != holder_id")
@@ -62,19 +63,22 @@ def reassignments(bronze: DataFrame, policy_raw: DataFrame) -> DataFrame:
     policies = materialize(current_policies(policy_raw, "customer_id", *PERIOD))
     claims = current_claims(bronze, "policy_id", "customer_id", "claim_date")
     visit = ["customer_id", "claim_date"]
-    joined = lookup(claims, policies.drop("customer_id"), ["policy_id"], hot=_busy(bronze))
+    hot = HotKeys.of(bronze, "policy_id", "customer_id")
+    joined = lookup(claims, policies.drop("customer_id"), ["policy_id"], hot=hot)
     uncovered = materialize(joined.where(all_present(*visit) & ~is_covered()).drop(*PERIOD))
 
+    claimants = uncovered.select("customer_id").distinct()
+    large_holders = HotKeys.of(policies, "customer_id")
     preference = F.struct((-F.unix_date("policy_start_date")).alias("age"), "policy_id")
     alternatives = aggregate_covering(
         uncovered.select(visit).distinct(),
-        lookup(policies, uncovered.select("customer_id").distinct(), ["customer_id"], "left_semi"),
+        lookup(policies, claimants, ["customer_id"], "left_semi", hot=large_holders),
         ["customer_id"],
         "claim_date",
         PERIOD,
         {"candidates": (F.sum, F.lit(1)), "best": (F.min, preference)},
     )
-    return lookup(uncovered, alternatives.where("candidates > 0"), visit, "inner").select(
+    return lookup(uncovered, alternatives.where("candidates > 0"), visit, "inner", hot=hot).select(
         "claim_id", "policy_id", "candidates", F.col("best.policy_id").alias("suggested_policy_id")
     )
 
@@ -83,15 +87,12 @@ def id_repairs(bronze: DataFrame, policy_raw: DataFrame) -> DataFrame:
     """For claims whose policy id matches no policy, those it matches but for case and padding."""
     policies = policy_raw.where(is_usable_policy()).select("policy_id").distinct()
     claims = current_claims(bronze, "policy_id").where(F.isnotnull("policy_id"))
-    unmatched = lookup(claims, policies, ["policy_id"], "left_anti", hot=_busy(bronze))
     code = canonical_code("policy_id").alias("code")
+    hot = HotKeys.of(bronze.select("policy_id", code), "policy_id", "code")
+    unmatched = lookup(claims, policies, ["policy_id"], "left_anti", hot=hot)
     spellings = policies.groupBy(code).agg(
         F.count("*").alias("candidates"),
         F.when(F.count("*") == 1, F.min("policy_id")).alias("repaired_policy_id"),
     )
-    repairs = lookup(unmatched.select("*", code), spellings, ["code"])
+    repairs = lookup(unmatched.select("*", code), spellings, ["code"], hot=hot)
     return repairs.drop("code").fillna({"candidates": 0})
-
-
-def _busy(bronze: DataFrame) -> HotKeys:
-    return HotKeys.of(bronze, "policy_id")

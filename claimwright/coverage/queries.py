@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimwright.coverage import continuity, history, limits, mismatches
 from claimwright.coverage.continuity import PERIOD
 from claimwright.layers.versions import current_claims, current_policies
+from claimwright.operators.skew import HotKeys
 from claimwright.periods import REPORT_DATE
 from claimwright.sources.dataset import Dataset
 from claimwright.sources.lake import Lake
@@ -38,13 +39,15 @@ def claims_on_new_cover(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Claims in the first thirty days of new cover, which may have been bought for them."""
     bronze = Dataset(spark, sf_dir).claims_bronze
     claims = current_claims(bronze, "customer_id", "claim_date", "claim_amount")
-    return continuity.early_claims(claims, customer_coverage_spans(spark, sf_dir))
+    spans = customer_coverage_spans(spark, sf_dir)
+    return continuity.early_claims(claims, spans, HotKeys.of(bronze, "customer_id"))
 
 
 def policy_renewal_chains(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Since when each policy's cover has run, following renewals through changing ids."""
-    policies = current_policies(Dataset(spark, sf_dir).policy_raw, "customer_id", *PERIOD)
-    return continuity.renewal_chains(policies)
+    raw = Dataset(spark, sf_dir).policy_raw
+    policies = current_policies(raw, "customer_id", *PERIOD)
+    return continuity.renewal_chains(policies, HotKeys.of(raw, "customer_id"))
 
 
 def policies_in_force_daily(spark: SparkSession, sf_dir: str) -> DataFrame:

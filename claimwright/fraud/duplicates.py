@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimwright.functions.rules import all_present
 from claimwright.operators.dominance import count_dominated
 from claimwright.operators.joins import lookup
+from claimwright.operators.skew import NO_HOT_KEYS, HotKeys
 from claimwright.storage import materialize
 
 _BILL = ["customer_id", "hospital_id", "claim_date", "claim_amount"]
@@ -54,11 +55,12 @@ def near_duplicates(claims: DataFrame, max_direct_cell: int = 64) -> DataFrame:
     sizes = filed.groupBy(_CELL).count()
     crowded = materialize(sizes.where(F.col("count") > max_direct_cell).drop("count"))
     if crowded.isEmpty():
-        found = _compare_directly(looking, filed)
+        found = _compare_directly(looking, filed, NO_HOT_KEYS)
     else:
-        found = _compare_directly(looking, lookup(filed, crowded, _CELL, "left_anti"))
+        hot = HotKeys.of(filed, _CELL)
+        found = _compare_directly(looking, lookup(filed, crowded, _CELL, "left_anti", hot=hot), hot)
         counted = _count_without_pairs(
-            *(lookup(side, crowded, _CELL, "left_semi") for side in (looking, filed))
+            *(lookup(side, crowded, _CELL, "left_semi", hot=hot) for side in (looking, filed))
         )
         found = found.unionByName(dated.select(_SHOWN).join(counted, "claim_id"))
     return found.groupBy(_SHOWN).agg(
@@ -74,12 +76,12 @@ def _are_close(amount: Column, other: Column) -> Column:
     return F.abs(amount - other) * _PARTS <= F.greatest(amount, other)
 
 
-def _compare_directly(looking: DataFrame, filed: DataFrame) -> DataFrame:
+def _compare_directly(looking: DataFrame, filed: DataFrame, hot: HotKeys) -> DataFrame:
     others = filed.selectExpr(
         *_CELL, "claim_id AS first_match_id", "day AS other_day", "claim_amount AS other_amount"
     )
     return (
-        lookup(looking, others, _CELL, "inner")
+        lookup(looking, others, _CELL, "inner", hot=hot)
         .where(F.col("first_match_id") < F.col("claim_id"))
         .where(F.abs(F.col("day") - F.col("other_day")) <= _MAX_DAYS)
         .where(_are_close(F.col("claim_amount"), F.col("other_amount")))

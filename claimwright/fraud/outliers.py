@@ -9,6 +9,7 @@ from claimwright.functions.money import HALF_A_CENT
 from claimwright.functions.rules import all_present
 from claimwright.operators.joins import lookup
 from claimwright.operators.quantiles import exact_quantiles
+from claimwright.operators.skew import HotKeys
 from claimwright.storage import materialize
 
 TREATMENT = ("diagnosis_code", "claim_type")
@@ -22,10 +23,9 @@ def peer_outliers(claims: DataFrame, min_peers: int = 20, spreads: float = 3) ->
     """Claims more than `spreads` interquartile ranges above their treatment's upper quartile."""
     billed = _comparable(claims, "claim_id")
     quartiles = exact_quantiles(billed, TREATMENT, "claim_amount", _QUARTILES)
-    norms = materialize(quartiles.where(F.col("size") >= min_peers))
+    norms = quartiles.where(F.col("size") >= min_peers).withColumnRenamed("size", "peers")
     fence = F.col("q3") + spreads * (F.col("q3") - F.col("q1"))
-    compared = lookup(billed, norms.withColumnRenamed("size", "peers"), TREATMENT, "inner")
-    return compared.where(F.col("claim_amount") - fence > HALF_A_CENT)
+    return _with_norms(billed, norms).where(F.col("claim_amount") - fence > HALF_A_CENT)
 
 
 def price_levels(claims: DataFrame, min_peers: int = 20, max_z_score: float = 3) -> DataFrame:
@@ -43,7 +43,7 @@ def price_levels(claims: DataFrame, min_peers: int = 20, max_z_score: float = 3)
     is_telling = (F.col("peers") >= min_peers) & (F.col("variance") > _NO_VARIANCE)
     excess = log_amount - F.col("usual")
     return (
-        lookup(billed, materialize(prices.where(is_telling)), TREATMENT, "inner")
+        _with_norms(billed, prices.where(is_telling))
         .where(F.isnotnull("hospital_id"))
         .groupBy("hospital_id")
         .agg(
@@ -55,6 +55,11 @@ def price_levels(claims: DataFrame, min_peers: int = 20, max_z_score: float = 3)
     )
 
 
+def _with_norms(billed: DataFrame, norms: DataFrame) -> DataFrame:
+    """Stored norms have a known size, so Spark shuffles the claims only if they are many."""
+    return lookup(billed, materialize(norms), TREATMENT, "inner", hot=HotKeys.of(billed, TREATMENT))
+
+
 def _comparable(claims: DataFrame, subject: str) -> DataFrame:
     billed = claims.where(all_present(*TREATMENT) & (F.col("claim_amount") > 0))
     return materialize(billed.select(subject, *TREATMENT, "claim_amount"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimwright.functions.rules import NORMAL, STANDARD_RULES, FraudRules
 from claimwright.operators.joins import lookup
 from claimwright.operators.latest import latest_per_key
+from claimwright.operators.skew import HotKeys
 
 RULE_NAMES = ("high_amount", "frequent", "outside_policy")
 
@@ -19,10 +20,11 @@ def verdicts(reviews: DataFrame) -> DataFrame:
     return latest.select("claim_id", "is_fraud")
 
 
-def confirmed_customers(claims: DataFrame, reviews: DataFrame) -> DataFrame:
+def confirmed_customers(claims: DataFrame, reviews: DataFrame, hot: HotKeys) -> DataFrame:
     """The distinct `customer_id` values of the `claims` whose verdict is fraud."""
     named = claims.select("claim_id", "customer_id").where(F.isnotnull("customer_id"))
-    confirmed = lookup(named, verdicts(reviews).where("is_fraud"), ["claim_id"], "left_semi")
+    frauds = verdicts(reviews).where("is_fraud")
+    confirmed = lookup(named, frauds, ["claim_id"], "left_semi", hot=hot)
     return confirmed.select("customer_id").distinct()
 
 

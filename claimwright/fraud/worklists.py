@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from claimwright.functions.rules import all_present, is_flagged
 from claimwright.operators.joins import lookup
 from claimwright.operators.running import accumulate_in_blocks, total
+from claimwright.operators.skew import part_count
 from claimwright.storage import materialize
 
-_LOT_BLOCK_BITS = 14
-
 
 def daily_queue(gold: DataFrame, reviews: DataFrame, per_day: int) -> DataFrame:
     """Each day's `per_day` riskiest flagged claims that have no review, decided or not."""
@@ -48,7 +47,7 @@ def stratified_sample(
         ["fraud_flag"],
         ["lot", "claim_id"],
         {"turn": total(F.lit(1))},
-        block=F.shiftright("lot", 64 - _LOT_BLOCK_BITS),
+        block=F.shiftright("lot", 64 - part_count(gold.sparkSession).bit_length()),
     )
     # There is one stratum per fraud flag, so four at most.
     sample = drawn.join(F.broadcast(strata), "fraud_flag").where("turn <= quota")

@@ -48,9 +48,12 @@ def catch_up_gold(
         current = lake.claims_enriched.upsert(enriched, token, check_keys=False)
 
         touched = current.select(_VISIT).union(replaced.select(_VISIT))
-        rescored = lake.claims_gold.upsert(_rescore(lake, touched, rules), token, check_keys=False)
+        hot = HotKeys.of(arrived, *_VISIT)
+        affected = _rescore(lake, touched, rules, hot)
+        rescored = lake.claims_gold.upsert(affected, token, check_keys=False)
+
         days = replaced.select("claim_date").union(rescored.select("claim_date")).distinct()
-        lake.daily_kpi.replace(_with_days_recounted(lake, materialize(days)), token)
+        lake.daily_kpi.replace(_with_days_recounted(lake, materialize(days), hot), token)
         export.add_gold_changes(rescored, token)
 
     accepted = lake.claims_silver.stream().select(CLAIM_DELIVERED.names)
@@ -66,7 +69,9 @@ def _queue_outdated_claims(lake: Lake, active: DataFrame) -> None:
     terms = policy_terms(active)
     in_force = F.struct(*terms.drop("policy_id").columns)
     judged = lake.claims_enriched.read().where(F.isnotnull("claim_id"))
-    compared = lookup(_as_delivered(judged, in_force.alias("judged_by")), terms, ["policy_id"])
+    claims = _as_delivered(judged, in_force.alias("judged_by"))
+    hot = HotKeys.of(lake.claims_silver.read(), "policy_id")
+    compared = lookup(claims, terms, ["policy_id"], hot=hot)
     lake.claims_to_rejudge.append(compared.where(F.col("judged_by") != in_force), token)
 
 
@@ -75,7 +80,7 @@ def _as_delivered(enriched: DataFrame, *more: Column) -> DataFrame:
     return renamed.select(*CLAIM_DELIVERED.names, *more)
 
 
-def _rescore(lake: Lake, touched: DataFrame, rules: FraudRules) -> DataFrame:
+def _rescore(lake: Lake, touched: DataFrame, rules: FraudRules, hot: HotKeys) -> DataFrame:
     """Gold rows for all claims whose frame may hold one of the `touched` customer days.
 
     With the calendar cut into stretches as long as a frame, a change affects claims in its own
@@ -87,13 +92,13 @@ def _rescore(lake: Lake, touched: DataFrame, rules: FraudRules) -> DataFrame:
         .groupBy("customer_id", (stretch + offset).alias("stretch"))
         .agg((F.max(offset) >= 0).alias("is_affected"))
     )
-    claims = lake.claims_enriched.read_matching(touched.select("customer_id").distinct())
+    claims = lake.claims_enriched.read_matching(touched.select("customer_id").distinct(), hot=hot)
     placed, place = claims.withColumn("stretch", stretch), ["customer_id", "stretch"]
-    context = materialize(lookup(placed, nearby, place, "inner", nulls_match=True))
+    context = materialize(lookup(placed, nearby, place, "inner", nulls_match=True, hot=hot))
     history = with_customer_history(context, [rules.frame_days], HotKeys.of(context, "customer_id"))
     return with_fraud_flags(history, rules).where(F.col("is_affected") & F.isnotnull("claim_id"))
 
 
-def _with_days_recounted(lake: Lake, days: DataFrame) -> DataFrame:
+def _with_days_recounted(lake: Lake, days: DataFrame, hot: HotKeys) -> DataFrame:
     others = lookup(lake.daily_kpi.read(), days, ["claim_date"], "left_anti", nulls_match=True)
-    return others.unionByName(daily_kpi(lake.claims_gold.read_matching(days)))
+    return others.unionByName(daily_kpi(lake.claims_gold.read_matching(days, hot=hot)))

@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, StringType
 
 from claimwright.functions.text import canonical_code
 from claimwright.operators.joins import lookup
+from claimwright.operators.skew import NO_HOT_KEYS, HotKeys
 from claimwright.schemas import schema_of
 from claimwright.sources.lake import Lake
 from claimwright.storage import materialize
@@ -39,7 +40,9 @@ class AmountModel:
     effects: dict[str, DataFrame]
 
     @classmethod
-    def fit(cls, claims: DataFrame, factors: Sequence[str] = FACTORS) -> "AmountModel":
+    def fit(
+        cls, claims: DataFrame, factors: Sequence[str] = FACTORS, hot: HotKeys = NO_HOT_KEYS
+    ) -> "AmountModel":
         """Learn from the positive amounts; each factor explains what those before it left over."""
         cells = materialize(
             claims.where(F.col("claim_amount") > 0)
@@ -49,19 +52,20 @@ class AmountModel:
         model = cls(cells.agg(F.sum("log_total") / F.sum("claims")).first()[0] or 0.0, {})
         unexplained = F.sum(F.col("log_total") - F.col("claims") * F.log("expected_amount"))
         for factor in factors:
-            by_value = model.predict(cells).groupBy(canonical_code(factor).alias("value"))
+            by_value = model.predict(cells, hot).groupBy(canonical_code(factor).alias("value"))
             effect = by_value.agg((unexplained / (F.sum("claims") + _PRIOR_CLAIMS)).alias("effect"))
             model = cls(model.base, {**model.effects, factor: materialize(effect)})
         return model
 
-    def predict(self, claims: DataFrame) -> DataFrame:
+    def predict(self, claims: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
         """Add the `expected_amount`. Case and padding of the factors' values are ignored."""
         rows = claims.withColumn("expected_amount", F.lit(self.base))
         for factor, effects in self.effects.items():
-            coded = rows.withColumn("value", canonical_code(factor))
-            joined = lookup(coded, effects, ["value"], nulls_match=True)
+            code = _code_of(factor)
+            coded = rows.withColumn(code, canonical_code(factor))
+            joined = lookup(coded, effects.toDF(code, "effect"), [code], nulls_match=True, hot=hot)
             adjusted = F.col("expected_amount") + F.zeroifnull("effect")
-            rows = joined.withColumn("expected_amount", adjusted).drop("value", "effect")
+            rows = joined.withColumn("expected_amount", adjusted).drop(code, "effect")
         return rows.withColumn("expected_amount", F.exp("expected_amount"))
 
     def save(self, lake: Lake, name: str) -> None:
@@ -81,6 +85,12 @@ class AmountModel:
         return cls(base, {f: rows.where(rows.factor == f).drop("factor") for f in sorted(factors)})
 
 
+def common_values(claims: DataFrame) -> HotKeys:
+    """The values of the factors that `fit` and `predict` should spread over many tasks."""
+    codes = {_code_of(factor): canonical_code(factor) for factor in FACTORS}
+    return HotKeys.of(claims.withColumns(codes), *codes)
+
+
 def prediction_error(predicted: DataFrame, model: AmountModel) -> DataFrame:
     """The mean absolute log error of `expected_amount`, beside that of the base alone."""
     log_amount = F.log("claim_amount")
@@ -97,12 +107,17 @@ def train_and_predict(lake: Lake, claims: DataFrame, cutoff: date) -> DataFrame:
     The error on those is logged and kept in `amount_model_quality`.
     """
     billed = materialize(claims.where(F.col("claim_amount") > 0))
-    AmountModel.fit(billed.where(F.col("claim_date") < cutoff)).save(lake, "amount_model")
+    hot = common_values(billed)
+    AmountModel.fit(billed.where(F.col("claim_date") < cutoff), hot=hot).save(lake, "amount_model")
     model = AmountModel.load(lake, "amount_model")
-    recent = model.predict(billed.where(F.col("claim_date") >= cutoff))
+    recent = model.predict(billed.where(F.col("claim_date") >= cutoff), hot)
     predicted = lake.publish(
         "expected_amounts", recent.select("claim_id", "claim_amount", "expected_amount")
     )
     quality = lake.publish("amount_model_quality", prediction_error(predicted, model))
     log.info("Amount model on claims from %s: %s", cutoff, quality.first().asDict())
     return predicted
+
+
+def _code_of(factor: str) -> str:
+    return f"_canonical_{factor}"

@@ -7,7 +7,7 @@ from claimwright.functions.money import positive_amount
 from claimwright.functions.rules import is_covered
 from claimwright.functions.times import utc_date
 from claimwright.layers.versions import current_claims, current_policies
-from claimwright.models.amounts import AmountModel
+from claimwright.models.amounts import AmountModel, common_values
 from claimwright.operators.frames import with_frame_totals
 from claimwright.operators.joins import lookup
 from claimwright.operators.skew import HotKeys
@@ -40,7 +40,8 @@ def behaviour_features(bronze: DataFrame) -> DataFrame:
     rows = with_frame_totals(claims, ["customer_id"], "claim_date", count, frames, hot)
     rows = with_frame_totals(rows, case, "claim_date", count, repeat_frame, hot)
     rows = lookup(rows, usage, ["policy_id"], hot=hot)
-    rows = AmountModel.fit(claims, ("claim_type", "diagnosis_code")).predict(rows)
+    common = common_values(claims)
+    rows = AmountModel.fit(claims, ("claim_type", "diagnosis_code")).predict(rows, common)
 
     expected_near = 1 + (F.col("claims_usual") - 1) * _BURST_DAYS / _USUAL_DAYS
     days_to_record = F.datediff(utc_date("created_timestamp"), "claim_date")

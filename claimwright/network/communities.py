@@ -24,7 +24,8 @@ _SIDES = ("customer", "venue")
 def venue_edges(ties: DataFrame, visits: DataFrame) -> DataFrame:
     """Weighted edges from each `customer` to a `venue`, named `policy:<id>` or `hospital:<id>`."""
     customer = F.col("customer_id").alias("customer")
-    policies = shared_ties(materialize(ties)).select(
+    ties = materialize(ties)
+    policies = shared_ties(ties, HotKeys.of(ties, "policy_id")).select(
         customer,
         F.concat(F.lit("policy:"), "policy_id").alias("venue"),
         F.lit(SHARED_POLICY_WEIGHT).cast("long").alias("weight"),
@@ -41,14 +42,15 @@ def find_communities(edges: DataFrame, max_turns: int = 10, min_gain: float = 0.
     so the result is repeatable.
     """
     edges = materialize(edges)
-    hubs = HotKeys.of(edges, *_SIDES)
+    # Communities are named after the venue they grew from, so large venues predict large ones.
+    hubs = HotKeys.of(edges.withColumn("community", F.col("venue")), *_SIDES, "community")
     total_weight = edges.agg(F.sum("weight")).first()[0] or 1
     edges = materialize(_with_degrees(edges, hubs))
 
     def move(side: str, other_side: str, placed: DataFrame) -> DataFrame:
         neighbours = placed.select(other_side, "community")
         ties = lookup(edges, neighbours, [other_side], "inner", hot=hubs)
-        return materialize(_best_moves(ties, side, placed, total_weight))
+        return materialize(_best_moves(ties, side, placed, total_weight, hubs))
 
     alone = edges.selectExpr("venue", "venue AS community", "venue_degree AS degree")
     venues = materialize(alone.distinct())
@@ -59,7 +61,7 @@ def find_communities(edges: DataFrame, max_turns: int = 10, min_gain: float = 0.
         previous_gain, gain = gain, venues.agg(F.sum("gain")).first()[0] or 0
         if gain - previous_gain < min_gain * total_weight:
             break
-    return _describe(customers, venues)
+    return _describe(customers, venues, hubs)
 
 
 def _with_degrees(edges: DataFrame, hubs: HotKeys) -> DataFrame:
@@ -70,7 +72,9 @@ def _with_degrees(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     return described
 
 
-def _best_moves(ties: DataFrame, side: str, placed: DataFrame, total_weight: int) -> DataFrame:
+def _best_moves(
+    ties: DataFrame, side: str, placed: DataFrame, total_weight: int, hubs: HotKeys
+) -> DataFrame:
     """Per node of `side`, the community where its ties most exceed what chance would give."""
     volumes = placed.groupBy("community").agg(F.sum("degree").alias("volume"))
     pulls = ties.groupBy(side, "community").agg(
@@ -78,22 +82,23 @@ def _best_moves(ties: DataFrame, side: str, placed: DataFrame, total_weight: int
     )
     expected = F.col("degree") * (F.col("volume") / total_weight)
     option = F.struct((expected - F.col("inside")).alias("loss"), "community", "inside", "degree")
-    options = lookup(pulls, volumes, ["community"]).groupBy(F.xxhash64(side), side)
+    options = lookup(pulls, volumes, ["community"], hot=hubs).groupBy(F.xxhash64(side), side)
     best = options.agg(F.min(option).alias("best"))
     return best.select(side, "best.*").withColumn("gain", -F.col("loss")).drop("loss")
 
 
-def _describe(customers: DataFrame, venues: DataFrame) -> DataFrame:
-    placement = [F.col("community").alias("community_id"), "inside", "degree"]
+def _describe(customers: DataFrame, venues: DataFrame, hubs: HotKeys) -> DataFrame:
+    placement = ["community", "inside", "degree"]
     name = F.split("venue", ":", 2)
     nodes = customers.select(
         F.lit("customer").alias("node_type"), F.col("customer").alias("node_id"), *placement
     ).union(venues.select(name[0], name[1], *placement))
     kind = F.col("node_type")
-    figures = nodes.groupBy("community_id").agg(
+    figures = nodes.groupBy("community").agg(
         F.count_if(kind == "customer").alias("community_customers"),
         F.count_if(kind == "policy").alias("community_policies"),
         F.count_if(kind == "hospital").alias("community_hospitals"),
         (F.sum("inside") / F.sum("degree")).alias("cohesion"),
     )
-    return lookup(nodes.drop("inside", "degree"), figures, ["community_id"])
+    members = lookup(nodes.drop("inside", "degree"), figures, ["community"], hot=hubs)
+    return members.withColumnRenamed("community", "community_id")

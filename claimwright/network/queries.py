@@ -19,18 +19,17 @@ def shared_policy_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fraud_link_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many shared-policy links separate each customer from confirmed fraud."""
     data = Dataset(spark, sf_dir)
-    return sharing.link_distances(
-        sharing.policy_ties(data.claims_bronze, data.policy_raw),
-        confirmed_customers(data.claims_bronze, data.claim_reviews),
-    )
+    bronze = data.claims_bronze
+    sources = confirmed_customers(bronze, data.claim_reviews, HotKeys.of(bronze, "claim_id"))
+    return sharing.link_distances(sharing.policy_ties(bronze, data.policy_raw), sources)
 
 
 def fraud_risk_propagation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Suspicion spread from customers with confirmed fraud over customers and hospitals."""
     data = Dataset(spark, sf_dir)
     claims = materialize(current_claims(data.claims_bronze, *visits.SIDES))
-    suspects = confirmed_customers(claims, data.claim_reviews)
     hubs = HotKeys.of(claims, *visits.SIDES)
+    suspects = confirmed_customers(claims, data.claim_reviews, hubs)
     return visits.spread_suspicion(visits.visit_edges(claims), suspects, hubs)
 
 

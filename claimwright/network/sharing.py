@@ -19,7 +19,7 @@ def policy_ties(bronze: DataFrame, policy_raw: DataFrame) -> DataFrame:
     return bronze.select(_TIE).union(policy_raw.select(_TIE)).where(all_present(*_TIE)).distinct()
 
 
-def shared_ties(ties: DataFrame) -> DataFrame:
+def shared_ties(ties: DataFrame, hubs: HotKeys) -> DataFrame:
     """The ties to policies with several customers, each with the policy's `first_customer`.
 
     Linking customers to that one connects them all without pairing each with each.
@@ -28,13 +28,14 @@ def shared_ties(ties: DataFrame) -> DataFrame:
         F.min("customer_id").alias("first_customer"), F.count("*").alias("customers")
     )
     shared = policies.where("customers > 1").select("policy_id", "first_customer")
-    return lookup(ties, shared, ["policy_id"], "inner", hot=HotKeys.of(ties, "policy_id"))
+    return lookup(ties, shared, ["policy_id"], "inner", hot=hubs)
 
 
 def clusters(ties: DataFrame) -> DataFrame:
     """Each customer's cluster of everyone reachable over shared policies, named by its smallest."""
     ties = materialize(ties)
-    links = shared_ties(ties).select("customer_id", "first_customer").toDF("a", "b")
+    shared = shared_ties(ties, HotKeys.of(ties, "policy_id"))
+    links = shared.select("customer_id", "first_customer").toDF("a", "b")
     linked = connected_components(links).toDF("customer_id", "component")
     # All customers of a policy are in one cluster, so it may be credited to any one of them.
     credits = ties.groupBy(F.xxhash64("policy_id"), "policy_id").agg(
@@ -63,17 +64,19 @@ def link_distances(ties: DataFrame, sources: DataFrame) -> DataFrame:
     A breadth-first search from all sources at once. A step touches only the customers reached
     last, and their neighbours can be known only from that level and the one before it.
     """
-    links = materialize(shared_ties(materialize(ties)).select(_TIE))
+    ties = materialize(ties)
+    hubs = HotKeys.of(ties, *_TIE)
+    links = materialize(shared_ties(ties, hubs).select(_TIE))
+
+    def pass_on(reached: DataFrame, side: str, other_side: str) -> DataFrame:
+        offers = lookup(links, reached, [side], "inner", hot=hubs)
+        return offers.groupBy(other_side).agg(F.min("nearest_source_id").alias("nearest_source_id"))
+
     start = sources.withColumn("nearest_source_id", F.col("customer_id"))
     levels = [materialize(start.withColumn("hops", F.lit(0)))]
     while not levels[-1].isEmpty():
-        policies = _pass_on(links, levels[-1], "customer_id", "policy_id")
-        reached = _pass_on(links, policies, "policy_id", "customer_id")
+        policies = pass_on(levels[-1], "customer_id", "policy_id")
+        reached = pass_on(policies, "policy_id", "customer_id")
         new = reached.join(reduce(DataFrame.union, levels[-2:]), "customer_id", "left_anti")
         levels.append(materialize(new.withColumn("hops", F.lit(len(levels)))))
     return reduce(DataFrame.union, levels).select("customer_id", "hops", "nearest_source_id")
-
-
-def _pass_on(links: DataFrame, reached: DataFrame, side: str, other_side: str) -> DataFrame:
-    offers = lookup(links, reached, [side], "inner")
-    return offers.groupBy(other_side).agg(F.min("nearest_source_id").alias("nearest_source_id"))

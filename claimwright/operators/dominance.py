@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimwright.operators.joins import lookup
 from claimwright.operators.running import accumulate, min_before, total
+from claimwright.operators.skew import HotKeys
 from claimwright.storage import materialize
 
 
@@ -20,15 +21,16 @@ def count_dominated(points: DataFrame, probes: DataFrame, keys: Sequence[str]) -
     probes meet in one group per bit, where a running count in id order does the rest. The work is
     the number of rows times the logarithm of the number of distinct values.
     """
-    tagged = points.withColumn("is_point", F.lit(1)).unionByName(
-        probes.withColumn("is_point", F.lit(0))
+    tagged = materialize(
+        points.withColumn("is_point", F.lit(1)).unionByName(probes.withColumn("is_point", F.lit(0)))
     )
     place = [*keys, "value"]
     values = materialize(tagged.groupBy(place).agg(F.max("is_point").alias("has_point")))
     ranks = materialize(accumulate(values, keys, ["value"], {"rank": total(F.col("has_point"))}))
     top_rank = ranks.agg(F.max("rank")).first()[0] or 1
 
-    ranked = lookup(tagged, ranks.where("rank > 0").drop("has_point"), place, "inner")
+    reachable = ranks.where("rank > 0").drop("has_point")
+    ranked = lookup(tagged, reachable, place, "inner", hot=HotKeys.of(tagged, place))
     higher_bits = _shift_right(F.col("rank") - F.col("is_point"), F.col("bit"))
     meetings = materialize(
         ranked.withColumn("bit", F.explode(F.lit(list(range(top_rank.bit_length())))))

@@ -26,25 +26,41 @@ def with_frame_totals(
     A frame of `(-30, 0)` holds the rows with the same keys, null being a value, dated from 30 days
     before the row through its own day. Undated rows see only each other.
 
-    This is one range window after one shuffle. The rows of a `hot` key are spread over many
-    partitions of that window and count for nothing there. Each of those partitions gets the key's
-    daily sums instead, which the calendar keeps few, so every row still sees its whole frame.
+    This is one range window after one shuffle of the rows. The frames of a `hot` key are worked out
+    beforehand from its daily sums, which the calendar keeps few. Its rows are spread over many
+    partitions of the window, and each of those is sent the finished totals of its day.
     """
     is_hot = hot.parts(keys) > 1
-    values = {f"_{name}": value for name, value in measures.items()}
-    timeline = hot.route(rows, keys).withColumns(
-        {"_is_row": F.lit(True), **{name: F.when(~is_hot, value) for name, value in values.items()}}
+    day_number = F.unix_date(day).cast("long").alias("_day")
+    values = [value.alias(f"_{name}") for name, value in measures.items()]
+
+    def totals_within(*partition: str) -> Column:
+        by_day = Window.partitionBy(*partition).orderBy("_day")
+        return F.struct(
+            *(
+                F.sum(f"_{measure}").over(by_day.rangeBetween(*days)).alias(f"{measure}_{frame}")
+                for frame, days in frames.items()
+                for measure in measures
+            )
+        )
+
+    timeline = hot.route(rows, keys).select("*", day_number, *values)
+    if not hot.has_any(keys):
+        summed = timeline.withColumn("_totals", totals_within(ROUTE, *keys))
+        return summed.select(*rows.columns, "_totals.*")
+
+    hot_days = (
+        rows.where(is_hot)
+        .groupBy(*keys, day_number)
+        .agg(*(F.sum(value).alias(f"_{name}") for name, value in measures.items()))
+        .select(*keys, "_day", totals_within(*keys).alias("_finished"))
+    )
+    partition = [ROUTE, *keys, "_hot_day"]
+    finished = F.first("_finished", True).over(Window.partitionBy(partition).orderBy("_day"))
+    return (
+        timeline.unionByName(hot.route_copies(hot_days, keys), allowMissingColumns=True)
+        .withColumn("_hot_day", F.when(is_hot, F.col("_day")))
+        .withColumn("_totals", F.coalesce(finished, totals_within(*partition)))
+        .where(F.isnull("_finished"))
+        .select(*rows.columns, "_totals.*")
     )
-    if hot.has_any(keys):
-        hot_days = rows.where(is_hot).groupBy(*keys, day)
-        daily = hot_days.agg(*(F.sum(value).alias(name) for name, value in values.items()))
-        timeline = timeline.unionByName(hot.route_copies(daily, keys), allowMissingColumns=True)
-
-    by_day = Window.partitionBy(ROUTE, *keys).orderBy("_day")
-    totals = [
-        F.sum(f"_{measure}").over(by_day.rangeBetween(first, last)).alias(f"{measure}_{frame}")
-        for frame, (first, last) in frames.items()
-        for measure in measures
-    ]
-    dated = timeline.withColumn("_day", F.unix_date(day).cast("long"))
-    return dated.select(*rows.columns, "_is_row", *totals).where("_is_row").drop("_is_row")

@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.operators.joins import lookup
+from claimwright.operators.skew import NO_HOT_KEYS, HotKeys
 from claimwright.storage import materialize
 
+# This many rows cannot overload a task, so the last passes do not look for hubs.
+_FEW_ROWS = 10_000
+
 
 def follow_to_root(links: DataFrame) -> DataFrame:
     """Add `root` and `depth` to a forest of `node` and `parent`, which is null for roots.
@@ -23,7 +27,7 @@ def follow_to_root(links: DataFrame) -> DataFrame:
     start = {"root": F.coalesce("parent", "node"), "depth": (~is_root).cast("int"), "done": is_root}
     pointers = materialize(links.withColumns(start))
     finished: list[DataFrame] = []
-    while not (climbing := pointers.where("NOT done")).isEmpty():
+    while size := (climbing := pointers.where("NOT done")).count():
         onward = reduce(DataFrame.union, [*finished, pointers]).select(
             F.col("node").alias("root"), F.struct("root", "depth", "done").alias("next")
         )
@@ -33,7 +37,8 @@ def follow_to_root(links: DataFrame) -> DataFrame:
             "done": F.coalesce("next.done", F.lit(True)),
         }
         finished.append(pointers.where("done"))
-        pointers = materialize(lookup(climbing, onward, ["root"]).withColumns(jump).drop("next"))
+        reaching = lookup(climbing, onward, ["root"], hot=_hubs(climbing, size, "root"))
+        pointers = materialize(reaching.withColumns(jump).drop("next"))
     return reduce(DataFrame.union, [*finished, pointers]).drop("done")
 
 
@@ -43,31 +48,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes with only an edge to themselves are left out. In each pass every node merges into the
     neighbour, itself included, that comes first in a new pseudo-random order. That shrinks any
     graph, long chains too, by a constant factor (Boegeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
+    connected component analysis", 2020). Hubs precede all others, so stars vanish in one pass.
     """
     edges = materialize(_simplify(edges))
     components = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
-    merges: list[DataFrame] = []
-    while not edges.isEmpty():
-        merge = materialize(_merge_into_neighbours(edges, seed=len(merges)))
+    merges: list[tuple[DataFrame, HotKeys]] = []
+    while size := edges.count():
+        hubs = _hubs(edges, size, "a", "b")
+        merge = materialize(_merge_into_neighbours(edges, hubs, seed=len(merges)))
         for end in ("a", "b"):
-            renamed = lookup(edges, merge.toDF(end, "into"), [end], "inner")
+            renamed = lookup(edges, merge.toDF(end, "into"), [end], "inner", hot=hubs)
             edges = renamed.withColumn(end, F.col("into")).drop("into")
         edges = materialize(_simplify(edges))
-        merges.append(merge)
+        merges.append((merge, _hubs(merge, size, "into")))
 
-    for merge in reversed(merges):
-        resolved = lookup(merge, components.toDF("into", "component"), ["into"])
+    for merge, hubs in reversed(merges):
+        resolved = lookup(merge, components.toDF("into", "component"), ["into"], hot=hubs)
         components = resolved.select("node", F.coalesce("component", "into").alias("component"))
     return components
 
 
+def _hubs(rows: DataFrame, size: int, *keys: str) -> HotKeys:
+    return HotKeys.of(rows, *keys) if size > _FEW_ROWS else NO_HOT_KEYS
+
+
 def _simplify(edges: DataFrame) -> DataFrame:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return edges.where("a != b").select(*ends).distinct()
 
 
-def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in ("a", "b"))
+def _merge_into_neighbours(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    a, b = (
+        F.struct(-hubs.parts([end]), F.xxhash64(end, F.lit(seed)), F.col(end).alias("id"))
+        for end in ("a", "b")
+    )
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("into"))

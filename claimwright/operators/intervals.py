@@ -46,21 +46,22 @@ def aggregate_covering(
     stretch of each length that it lies in.
     """
     first, last = (F.unix_date(name) for name in bounds)
+    tile = [*keys, "_level", "_tile"]
+    merged = [aggregate(F.col(name)).alias(name) for name, (aggregate, _) in measures.items()]
     tiles = (
         periods.where(first <= last)
+        .groupBy(*keys, *bounds)
+        .agg(*(aggregate(value).alias(name) for name, (aggregate, value) in measures.items()))
         .withColumn("_level", F.explode(F.sequence(F.lit(0), _bit_length(last - first + 1) - 1)))
         .withColumn("_tile", F.explode(_edge_tiles(first, last + 1)))
         .where(F.isnotnull("_tile"))
-        .groupBy(*keys, "_level", "_tile")
-        .agg(*(aggregate(value).alias(name) for name, (aggregate, value) in measures.items()))
+        .groupBy(F.xxhash64(*tile).alias("_hash"), *tile)
+        .agg(*merged)
+        .drop("_hash")
     )
     probes = days.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))))
     probes = probes.withColumn("_tile", _tile_of(F.unix_date(day)))
-    return (
-        lookup(probes, tiles, [*keys, "_level", "_tile"])
-        .groupBy(days.columns)
-        .agg(*(aggregate(F.col(name)).alias(name) for name, (aggregate, _) in measures.items()))
-    )
+    return lookup(probes, tiles, tile).groupBy(days.columns).agg(*merged)
 
 
 def _bit_length(number: Column) -> Column:

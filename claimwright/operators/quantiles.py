@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimwright.operators.joins import lookup
 from claimwright.operators.running import accumulate, total
+from claimwright.operators.skew import HotKeys
 from claimwright.storage import materialize
 
 
@@ -28,7 +29,7 @@ def exact_quantiles(
         return F.min(F.when(is_far_enough, F.col(value)))
 
     return (
-        lookup(ranked, sizes, keys, "inner", nulls_match=True)
+        lookup(ranked, sizes, keys, "inner", nulls_match=True, hot=HotKeys.of(counts, keys))
         .groupBy(*keys, "size")
         .agg(*(first_value_at(share).alias(name) for name, share in quantiles.items()))
     )

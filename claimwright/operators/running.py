@@ -58,13 +58,15 @@ def accumulate(
     # The cuts come from a sample of bounded size.
     placed = equi_join(rows, F.broadcast(cuts), keys, "left", nulls_match=True)
 
-    # A binary search for the number of cuts up to the row. Keys without cuts get a null block.
+    # A binary search for the number of cuts up to the row.
     block = F.col("_found")
-    placed = placed.withColumn("_found", F.when(F.isnotnull("_cuts"), 0))
+    search = {"_found": F.lit(0), "_position": F.struct(*order), "_is_cut": F.isnotnull("_cuts")}
+    placed = placed.withColumns(search)
     for bit in reversed(range(most_cuts.size.bit_length())):
-        passed = F.get("_cuts", block + (1 << bit) - 1) <= F.struct(*order)
+        passed = F.get("_cuts", block + (1 << bit) - 1) <= F.col("_position")
         placed = placed.withColumn("_found", block + F.when(passed, 1 << bit).otherwise(0))
-    return accumulate_in_blocks(placed.drop("_cuts"), keys, order, columns, block).drop("_found")
+    running = accumulate_in_blocks(placed, keys, order, columns, block, F.col("_is_cut"))
+    return running.drop("_cuts", *search)
 
 
 def accumulate_in_blocks(
@@ -73,18 +75,19 @@ def accumulate_in_blocks(
     order: Sequence[str],
     columns: Mapping[str, Running],
     block: Column,
+    is_cut: Column | None = None,
 ) -> DataFrame:
     """Like `accumulate`, for an order with natural blocks, such as the months of a timeline.
 
-    `block` must never fall as `order` rises. Block summaries are broadcast, so the number of
-    keys with non-null blocks, times their blocks, must be bounded whatever the data volume.
+    `block` must never fall as `order` rises. Block summaries are broadcast, so their number must
+    be bounded whatever the data volume. If most keys are a single block, mark the others `is_cut`.
     """
     blocked = rows.withColumn("_block", block)
     place = [*keys, "_block"]
     partial = _run_through(blocked, place, order, columns)
 
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    summaries = blocked.where(F.isnotnull("_block")).groupBy(place)
+    summaries = (blocked if is_cut is None else blocked.where(is_cut)).groupBy(place)
     carried = summaries.agg(
         *(
             spec.aggregate(spec.aggregate(spec.value)).over(earlier).alias(f"_carried_{name}")

@@ -33,7 +33,10 @@ def size_sample(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """For some key columns: the hashes of their large values, by the parts they are cut into."""
+    """For some key columns: the hashes of their large values, by the parts they are cut into.
+
+    A longer key that was not measured itself counts as hot wherever its first column is.
+    """
 
     hashes: Mapping[tuple[str, ...], Mapping[int, Sequence[int]]]
 
@@ -50,19 +53,25 @@ class HotKeys:
 
     def has_any(self, keys: Sequence[str]) -> bool:
         """Whether some value of these key columns is hot."""
-        return bool(self.hashes.get(tuple(keys)))
+        return bool(self.hashes.get(self._measured(keys)))
 
     def parts(self, keys: Sequence[str]) -> Column:
         """The number of parts of a row's key: 1 unless it is hot."""
-        by_parts = self.hashes.get(tuple(keys), {})
-        hot = (F.when(F.xxhash64(*keys).isin(values), parts) for parts, values in by_parts.items())
+        measured = self._measured(keys)
+        key_hash, by_parts = F.xxhash64(*measured), self.hashes.get(measured, {})
+        hot = (F.when(key_hash.isin(values), parts) for parts, values in by_parts.items())
         return F.coalesce(*hot, F.lit(1))
 
     def route(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add a `ROUTE` to one part of the row's key. A task that is run again picks the same."""
+        """Add a `ROUTE` to one part of the row's key.
+
+        The part follows from the row's values and, to separate exact copies, the partition it is
+        in. Neither changes when a lost task is run again.
+        """
         route = F.xxhash64(*keys)
         if self.has_any(keys):
-            route = route.bitwiseXOR(F.pmod(F.xxhash64(*rows.columns), self.parts(keys)))
+            salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+            route = route.bitwiseXOR(F.pmod(salt, self.parts(keys)))
         return rows.withColumn(ROUTE, route)
 
     def route_copies(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,5 +81,8 @@ class HotKeys:
         copies = rows.withColumn(ROUTE, F.explode(F.sequence(F.lit(0), self.parts(keys) - 1)))
         return copies.withColumn(ROUTE, F.xxhash64(*keys).bitwiseXOR(F.col(ROUTE)))
 
+    def _measured(self, keys: Sequence[str]) -> tuple[str, ...]:
+        return tuple(keys) if tuple(keys) in self.hashes else (keys[0],)
+
 
 NO_HOT_KEYS = HotKeys({})

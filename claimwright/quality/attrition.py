@@ -11,6 +11,7 @@ from claimwright.layers.claims_silver import WITHIN_DELIVERY
 from claimwright.layers.policy_silver import ACTIVE, policy_status
 from claimwright.layers.versions import known_policies, summarize_claim_rows
 from claimwright.operators.joins import lookup
+from claimwright.operators.skew import HotKeys
 
 
 def delivery_scorecard(bronze: DataFrame) -> DataFrame:
@@ -36,9 +37,10 @@ def lost_claims(bronze: DataFrame) -> DataFrame:
     contenders = valid.groupBy(*WITHIN_DELIVERY, "claim_id").agg(
         F.count("*").alias("valid_rows"), F.max("claim_amount").alias("max_amount")
     )
+    hot = HotKeys.of(bronze, WITHIN_DELIVERY)
     has_won = F.col("survivor_id").eqNullSafe(F.col("claim_id")) & F.isnull("error_reason")
     return (
-        lookup(contenders, _survivors(bronze), WITHIN_DELIVERY, nulls_match=True)
+        lookup(contenders, _survivors(bronze), WITHIN_DELIVERY, nulls_match=True, hot=hot)
         .groupBy(F.xxhash64("claim_id").alias("hash"), "claim_id")
         .agg(
             F.sum("valid_rows").alias("valid_rows"),

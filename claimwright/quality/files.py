@@ -10,8 +10,10 @@ from claimwright.functions.text import csv_fields, first_filled_line, null_if_em
 from claimwright.layers.claims_bronze import PINNED_HEADER, field_texts
 from claimwright.layers.policy_bronze import with_members
 from claimwright.operators.joins import lookup
+from claimwright.operators.skew import HotKeys
 from claimwright.schemas import CLAIM_RECORD, POLICY_RECORD
 from claimwright.sources.landing import DeliveryTable, numbered_lines
+from claimwright.storage import materialize
 
 
 def infer_column_types(deliveries: DataFrame) -> DataFrame:
@@ -84,14 +86,17 @@ def find_policy_parse_failures(deliveries: DataFrame) -> DataFrame:
 def audit_redeliveries(deliveries: DataFrame) -> DataFrame:
     """Files skipped because their path was seen, and files loaded twice under different paths.
 
-    Texts are compared by their SHA-256 digest, so no file content is shuffled.
+    Texts are compared by their SHA-256 digest, so they are read once and never shuffled.
     """
-    files = deliveries.select("file_id", "file_path", F.sha2("file_text", 256).alias("digest"))
+    digest = F.sha2("file_text", 256).alias("digest")
+    files = materialize(deliveries.select("file_id", "file_path", digest))
+    hot = HotKeys.of(files.withColumnRenamed("digest", "first_digest"), "file_path", "first_digest")
     firsts = files.groupBy("file_path").agg(
         F.min("file_id").alias("first_id"), F.min_by("digest", "file_id").alias("first_digest")
     )
     originals = firsts.groupBy("first_digest").agg(F.min("first_id").alias("original_id"))
-    known = lookup(files, lookup(firsts, originals, ["first_digest"]), ["file_path"])
+    traced = lookup(firsts, originals, ["first_digest"], hot=hot)
+    known = lookup(files, traced, ["file_path"], hot=hot)
 
     is_later = F.col("file_id") != F.col("first_id")
     is_copy = F.col("file_id") != F.col("original_id")

@@ -8,6 +8,7 @@ from claimwright.functions import rules
 from claimwright.functions.text import is_blank
 from claimwright.functions.times import utc_month
 from claimwright.operators.joins import lookup
+from claimwright.operators.skew import HotKeys
 from claimwright.schemas import CLAIM_RECORD
 
 
@@ -30,6 +31,7 @@ def rejected_policies(policy_raw: DataFrame) -> DataFrame:
         rejects.withColumn("error_reason", rules.policy_error()),
         usable.withColumn("has_valid_version", F.lit(True)),
         ["policy_id"],
+        hot=HotKeys.of(rejects, "policy_id"),
     ).fillna({"has_valid_version": False})
 
 

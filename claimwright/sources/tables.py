@@ -9,7 +9,7 @@ which makes replayed micro-batches and retried runs harmless.
 A table has one writer at a time and, like a streaming checkpoint, needs atomic renames.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -19,11 +19,14 @@ from pyspark.sql.types import BooleanType, StringType, StructType
 
 from claimwright.functions.rules import all_present
 from claimwright.operators.joins import lookup
+from claimwright.operators.skew import NO_HOT_KEYS, HotKeys
 from claimwright.schemas import schema_of
 from claimwright.storage import Folder
 
 _RESET, _FULL, _PART = "reset", "full", "part"
 
+_Filter = Callable[[DataFrame], DataFrame]
+
 
 class DuplicateKeyError(ValueError):
     """An upsert source holds a key twice, so it is unclear which row should be stored."""
@@ -165,9 +168,18 @@ class KeyedTable(Table):
         """The rows of the table, or its rows before the write with the token `before`."""
         return self._resolve(self._live_writes(before))
 
-    def read_matching(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
+    def read_matching(
+        self, wanted: DataFrame, before: str | None = None, hot: HotKeys = NO_HOT_KEYS
+    ) -> DataFrame:
         """Like `read`, but only the rows that agree with a row of `wanted` in all its columns."""
-        return self._resolve(self._live_writes(before), wanted)
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return lookup(rows, wanted, wanted.columns, "left_semi", nulls_match=True, hot=hot)
+
+        writes = self._live_writes(before)
+        if set(wanted.columns) <= set(self.keys):
+            return self._resolve(writes, by_key=matching)
+        return self._resolve(writes, by_value=matching)
 
     def upsert(
         self,
@@ -203,17 +215,20 @@ class KeyedTable(Table):
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*map(self._path, writes))
 
-    def _resolve(self, writes: Sequence[_Write], wanted: DataFrame | None = None) -> DataFrame:
+    def _resolve(
+        self,
+        writes: Sequence[_Write],
+        by_key: _Filter = lambda rows: rows,
+        by_value: _Filter = lambda rows: rows,
+    ) -> DataFrame:
+        """A change that fails the filter `by_value` must still hide the row that it replaces."""
         if not writes:
             return self._scan([])
-        rows = _matching(self._changes(writes[:1]), wanted)
+        rows = by_value(by_key(self._changes(writes[:1])))
         if len(writes) > 1:
-            # A change that no longer matches must still hide the row that it replaces.
-            is_by_key = wanted is not None and set(wanted.columns) <= set(self.keys)
-            later = _matching(self._changes(writes[1:]), wanted if is_by_key else None)
+            later = by_key(self._changes(writes[1:]))
             kept = lookup(rows, later.select(self.keys), self.keys, "left_anti", self.nulls_match)
-            newest = self._newest(later) if len(writes) > 2 else later
-            rows = kept.unionByName(newest if is_by_key else _matching(newest, wanted))
+            rows = kept.unionByName(by_value(self._newest(later) if len(writes) > 2 else later))
         return rows.where(F.col("is_removal").isNull()).select(self.schema.names)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
@@ -234,9 +249,3 @@ class KeyedTable(Table):
         too_heavy = sum(changes) > max(base, self.MIN_BYTES_TO_FOLD)
         if too_heavy or len(changes) > self.MAX_CHANGE_WRITES:
             self.replace(self.read())
-
-
-def _matching(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    if wanted is None:
-        return rows
-    return lookup(rows, wanted, wanted.columns, "left_semi", nulls_match=True)

@@ -7,6 +7,7 @@ from pyspark.sql.types import DoubleType, TimestampType
 from claimwright.functions.times import hours_between, utc_date
 from claimwright.operators.joins import lookup
 from claimwright.operators.running import accumulate_in_blocks, max_before
+from claimwright.operators.skew import HotKeys
 from claimwright.schemas import schema_of
 from claimwright.sources.lake import Lake
 from claimwright.sources.streams import drain
@@ -31,7 +32,8 @@ def route_late_records(lake: Lake, records: DataFrame, max_hours_behind: float =
 
     def route(batch: DataFrame, token: str) -> None:
         landings = marks.replace(_advance(marks.read(before=token), batch), token)
-        marked = lookup(batch, landings.select("landed_at", "high_mark"), ["landed_at"])
+        backlogs = HotKeys.of(batch, "landed_at")
+        marked = lookup(batch, landings.drop("created_timestamp"), ["landed_at"], hot=backlogs)
         timed = marked.withColumn("hours_behind", hours_between("created_timestamp", "high_mark"))
         on_time.append(timed.where(~is_late), token)
         late.append(timed.where(is_late), token)

@@ -51,6 +51,18 @@ def test_salting_spreads_a_hot_join_key(lopsided):
     assert largest_task_share(salted, "count") < 0.12
 
 
+def test_a_hot_first_column_spreads_a_longer_key(lopsided):
+    sizes = lopsided.groupBy("key", "day").count()
+    salted = lookup(lopsided, sizes, ["key", "day"], hot=HotKeys.of(lopsided, "key"))
+    assert largest_task_share(salted, "count") < 0.12
+
+
+def test_salting_spreads_exact_copies_too(lopsided):
+    copies, sizes = lopsided.select("key"), lopsided.groupBy("key").count()
+    salted = lookup(copies, sizes, ["key"], hot=HotKeys.of(copies, "key"))
+    assert largest_task_share(salted, "count") < 0.2
+
+
 def test_adaptive_execution_can_split_a_lookup_into_an_aggregate(lopsided, configured):
     configured(
         {
