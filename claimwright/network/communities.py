@@ -5,36 +5,50 @@ venues, form the other. The sides take turns moving to the neighbouring communit
 bipartite modularity most (Barber, "Modularity and community detection in bipartite networks",
 2007). Modularity discounts ties that size alone explains, so a large chain or group account does
 not draw everyone into one community.
+
+In a ring each member uses the policies of only one or two others, and moves of single nodes never
+assemble such a chain. So policies that are connected by their customers start in one community.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.network.sharing import shared_ties
+from claimwright.operators.graph import connected_components
 from claimwright.operators.joins import lookup
 from claimwright.operators.skew import HotKeys
 from claimwright.storage import materialize
 
-# Sharing a policy is rare and deliberate, so it ties as strongly as this many claims at a hospital.
-SHARED_POLICY_WEIGHT = 4
+# Lending a policy is rare and deliberate, so it ties as strongly as this many claims at a hospital.
+LENT_POLICY_WEIGHT = 10
+
+# A policy with more customers than this is a group plan, which ties no more than a single claim.
+GROUP_PLAN_CUSTOMERS = 20
 
 _SIDES = ("customer", "venue")
 
 
 def venue_edges(ties: DataFrame, visits: DataFrame) -> DataFrame:
-    """Weighted edges from each `customer` to a `venue`, named `policy:<id>` or `hospital:<id>`."""
-    customer = F.col("customer_id").alias("customer")
+    """Edges from each `customer` to a `venue`, with their `weight` and its starting `community`.
+
+    Venues are named `policy:<id>` or `hospital:<id>`, and communities after their smallest venue.
+    """
     ties = materialize(ties)
-    policies = shared_ties(ties, HotKeys.of(ties, "policy_id")).select(
-        customer,
-        F.concat(F.lit("policy:"), "policy_id").alias("venue"),
-        F.lit(SHARED_POLICY_WEIGHT).cast("long").alias("weight"),
+    shared = materialize(shared_ties(ties, HotKeys.of(ties, "policy_id")))
+    policies = shared.withColumn("venue", F.concat(F.lit("policy:"), "policy_id"))
+    hospitals = visits.withColumn("venue", F.concat(F.lit("hospital:"), "hospital_id"))
+    is_lent = F.col("customers") <= GROUP_PLAN_CUSTOMERS
+
+    lent = _with_chain(policies.where(is_lent))
+    return (
+        hospitals.selectExpr("customer_id", "venue", "claims", "venue AS community")
+        .union(policies.where(~is_lent).selectExpr("customer_id", "venue", "1", "venue AS alone"))
+        .union(lent.select("customer_id", "venue", F.lit(LENT_POLICY_WEIGHT), "chain"))
+        .toDF(*_SIDES, "weight", "community")
     )
-    hospitals = visits.select(customer, F.concat(F.lit("hospital:"), "hospital_id"), "claims")
-    return policies.union(hospitals)
 
 
-def find_communities(edges: DataFrame, max_turns: int = 10, min_gain: float = 0.005) -> DataFrame:
+def find_communities(edges: DataFrame, max_turns: int = 10, min_gain: float = 0.02) -> DataFrame:
     """One row per node, with its community and figures to prioritise communities by.
 
     `cohesion` is the share of the members' ties, by weight, that stay inside the community.
@@ -42,18 +56,17 @@ def find_communities(edges: DataFrame, max_turns: int = 10, min_gain: float = 0.
     so the result is repeatable.
     """
     edges = materialize(edges)
-    # Communities are named after the venue they grew from, so large venues predict large ones.
-    hubs = HotKeys.of(edges.withColumn("community", F.col("venue")), *_SIDES, "community")
+    hubs = HotKeys.of(edges, *_SIDES, "community")
     total_weight = edges.agg(F.sum("weight")).first()[0] or 1
     edges = materialize(_with_degrees(edges, hubs))
 
     def move(side: str, other_side: str, placed: DataFrame) -> DataFrame:
         neighbours = placed.select(other_side, "community")
-        ties = lookup(edges, neighbours, [other_side], "inner", hot=hubs)
+        ties = lookup(edges.drop("community"), neighbours, [other_side], "inner", hot=hubs)
         return materialize(_best_moves(ties, side, placed, total_weight, hubs))
 
-    alone = edges.selectExpr("venue", "venue AS community", "venue_degree AS degree")
-    venues = materialize(alone.distinct())
+    start = edges.selectExpr("venue", "community", "venue_degree AS degree")
+    venues = materialize(start.distinct())
     gain = float("-inf")
     for _ in range(max_turns):
         customers = move("customer", "venue", venues)
@@ -64,6 +77,15 @@ def find_communities(edges: DataFrame, max_turns: int = 10, min_gain: float = 0.
     return _describe(customers, venues, hubs)
 
 
+def _with_chain(lent: DataFrame) -> DataFrame:
+    """Add the smallest venue that each lent policy is connected with as its `chain`."""
+    links = lent.select("customer_id", "first_customer").toDF("a", "b")
+    components = connected_components(links).toDF("customer_id", "component")
+    placed = materialize(lookup(lent, components, ["customer_id"], "inner"))
+    names = placed.groupBy("component").agg(F.min("venue").alias("chain"))
+    return lookup(placed, names, ["component"], "inner", hot=HotKeys.of(placed, "component"))
+
+
 def _with_degrees(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     described = edges
     for side in _SIDES:

@@ -20,14 +20,14 @@ def policy_ties(bronze: DataFrame, policy_raw: DataFrame) -> DataFrame:
 
 
 def shared_ties(ties: DataFrame, hubs: HotKeys) -> DataFrame:
-    """The ties to policies with several customers, each with the policy's `first_customer`.
+    """The ties to policies with several `customers`, each with the policy's `first_customer`.
 
     Linking customers to that one connects them all without pairing each with each.
     """
     policies = ties.groupBy(F.xxhash64("policy_id").alias("hash"), "policy_id").agg(
         F.min("customer_id").alias("first_customer"), F.count("*").alias("customers")
     )
-    shared = policies.where("customers > 1").select("policy_id", "first_customer")
+    shared = policies.where("customers > 1").drop("hash")
     return lookup(ties, shared, ["policy_id"], "inner", hot=hubs)
 
 

@@ -85,10 +85,12 @@ def test_the_core_sheds_members_whose_partners_were_shed(spark):
 
 def test_rings_are_found_although_everyone_also_uses_one_chain(spark, tmp_path):
     visited = [(f"loner{n}", f"own{n}", "chain") for n in range(120)]
-    rings = [{f"ring{ring}-{n}" for n in range(5)} for ring in range(4)]
+    rings = [[f"ring{ring}-{n}" for n in range(9)] for ring in range(4)]
     for ring, members in enumerate(rings):
-        hospitals = ["chain", f"clinic{ring}a", f"clinic{ring}a", f"clinic{ring}b"]
-        visited += [(member, f"lent{ring}", place) for member in members for place in hospitals]
+        hospitals = [f"clinic{ring}a", f"clinic{ring}a", f"clinic{ring}b"]
+        for member, neighbour in zip(members, members[1:] + members[:1], strict=True):
+            visited += [(member, f"of-{neighbour}", "chain")]
+            visited += [(member, f"of-{member}", hospital) for hospital in hospitals]
     claims = [
         claim(f"c{n}", customer_id=customer, policy_id=policy, hospital_id=hospital)
         for n, (customer, policy, hospital) in enumerate(visited)
@@ -98,9 +100,25 @@ def test_rings_are_found_although_everyone_also_uses_one_chain(spark, tmp_path):
     suspects = defaultdict(set)
     for node in found.where("node_type = 'customer' AND community_policies > 0").collect():
         suspects[node.community_id].add(node.node_id)
-        assert (node.community_customers, node.community_hospitals) == (5, 2)
+        assert (node.community_customers, node.community_hospitals) == (9, 2)
         assert node.cohesion > 0.9
-    assert sorted(suspects.values(), key=min) == rings
+    assert sorted(suspects.values(), key=min) == list(map(set, rings))
+
+
+@pytest.mark.parametrize("tables", ["medium", "large"])
+def test_rings_that_investigators_confirmed_are_communities(result, folders, tables):
+    clusters, claims, verdicts = (
+        specified(name, folders[tables]).to_pandas()
+        for name in ("shared_policy_clusters", "current_claims", "claim_verdicts")
+    )
+    fraud_rate = clusters.merge(claims).merge(verdicts).groupby("cluster_id").is_fraud.mean()
+    is_ring = (clusters.cluster_customers >= 4) & (clusters.cluster_id.map(fraud_rate) > 0.55)
+    nodes = result(fraud_ring_communities).to_pandas().query("node_type == 'customer'")
+    members = clusters[is_ring].merge(nodes, left_on="customer_id", right_on="node_id")
+    together = members.groupby(["cluster_id", "community_id"]).node_id.transform("size")
+    assert members.cluster_id.nunique() >= 5
+    assert (together / members.cluster_customers).mean() > 0.8
+    assert (together / members.community_customers).mean() > 0.8
 
 
 @pytest.mark.parametrize("tables", ["medium", "awkward"])
