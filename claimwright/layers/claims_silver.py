@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from claimwright.functions.rules import claim_error, is_valid_claim
 from claimwright.layers.versions import newest_claim_rows
-from claimwright.operators.caching import cached
 from claimwright.periods import in_utc
 from claimwright.sources.lake import Lake
 from claimwright.sources.streams import drain
+from claimwright.sources.tables import Staged
 
 ACROSS_DELIVERIES = ("customer_id", "claim_date")
 WITHIN_DELIVERY = ("source_file", *ACROSS_DELIVERIES)
@@ -42,20 +42,24 @@ def stream_silver(lake: Lake, bronze_stream: DataFrame, run_time: datetime) -> N
     """
 
     def route(batch: DataFrame, token: str) -> None:
-        with cached(refine_claims(batch, run_time)) as refined:
-            lake.claims_silver.append(refined.where("is_valid"), token)
-            lake.claims_rejects.append(refined.where("NOT is_valid"), token)
+        accepted, rejected = _split(lake, refine_claims(batch, run_time))
+        lake.claims_silver.append(accepted, token)
+        lake.claims_rejects.append(rejected, token)
 
     drain(bronze_stream, lake.checkpoint("claims_silver"), route)
 
 
 def backfill_silver(lake: Lake, bronze: DataFrame, run_time: datetime) -> None:
     """Rebuild silver and rejects from the whole history, deduplicating across deliveries."""
-    with cached(refine_claims(bronze, run_time, ACROSS_DELIVERIES)) as refined:
-        lake.claims_silver.replace(refined.where("is_valid"))
-        lake.claims_rejects.replace(refined.where("NOT is_valid"))
+    accepted, rejected = _split(lake, refine_claims(bronze, run_time, ACROSS_DELIVERIES))
+    lake.claims_silver.replace(accepted)
+    lake.claims_rejects.replace(rejected)
 
 
 def silver_and_rejects(lake: Lake) -> DataFrame:
     """Both tables together; `is_valid` tells them apart."""
     return lake.claims_silver.read().unionByName(lake.claims_rejects.read())
+
+
+def _split(lake: Lake, refined: DataFrame) -> tuple[Staged, Staged]:
+    return lake.claims_silver.stage_split(refined, F.col("is_valid"))

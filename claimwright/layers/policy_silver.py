@@ -8,7 +8,6 @@ from pyspark.sql.types import StringType
 
 from claimwright.functions.rules import first_match
 from claimwright.layers.versions import POLICY_PRECEDENCE, current_policies
-from claimwright.operators.caching import cached
 from claimwright.schemas import POLICY_RECORD, POLICY_SILVER, schema_of
 from claimwright.sources.lake import Lake
 from claimwright.sources.tables import KeyedTable
@@ -39,11 +38,15 @@ def stored_policies(lake: Lake) -> DataFrame:
 
 
 def rebuild_policy_tables(lake: Lake, policy_raw: DataFrame, run_date: date) -> None:
-    """Empty both tables and fill them from all raw rows."""
-    with cached(refine_policies(policy_raw, run_date)) as policies:
-        for status, table in _tables(lake).items():
-            table.reset()
-            table.upsert(policies.where(F.col("policy_status") == status), check_keys=False)
+    """Empty both tables and fill them from all raw rows.
+
+    The new rows are written first, so the old ones stay in use until the job has succeeded.
+    """
+    policies = refine_policies(policy_raw, run_date)
+    halves = lake.policy_active.stage_split(policies, F.col("policy_status") == ACTIVE)
+    for table, rows in zip((lake.policy_active, lake.policy_inactive), halves, strict=True):
+        table.reset()
+        table.upsert(rows, check_keys=False)
 
 
 def update_policy_tables(lake: Lake, new_rows: DataFrame, run_date: date, run_id: str) -> DataFrame:

@@ -6,7 +6,6 @@ which rows are, so any cheaper table with a similar mix of keys may be measured
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,36 +30,37 @@ def size_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(size / max(rows.count(), size), seed=0).limit(2 * size)
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """For some key columns: the hashes of their large values, by the parts they are cut into.
+    """Which values of some key columns are large, and into how many parts each is cut.
 
     A longer key that was not measured itself counts as hot wherever its first column is.
     """
 
-    hashes: Mapping[tuple[str, ...], Mapping[int, Sequence[int]]]
+    def __init__(self, sample_sizes: Mapping[tuple[str, ...], Mapping[int, int]]):
+        self._parts = {key: _parts_by_hash(key, sizes) for key, sizes in sample_sizes.items()}
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str | Sequence[str]) -> "HotKeys":
-        """Measure several keys, each one column or a list of them, in the same pass."""
+        """Measure several keys, each one column or a list of them, in the same pass.
+
+        Only hashes are collected, and at most two per part for each key.
+        """
         kinds = [(key,) if isinstance(key, str) else tuple(key) for key in keys]
-        hashed = rows.select(F.array(*(F.xxhash64(*kind) for kind in kinds)).alias("hashes"))
-        sizes = size_sample(hashed).select(F.posexplode("hashes")).groupBy("pos", "col").count()
-        hashes = {kind: defaultdict(list) for kind in kinds}
-        for at, value, size in sizes.where(F.col("count") > SAMPLE_ROWS_PER_PART).collect():
-            hashes[kinds[at]][1 << (size // SAMPLE_ROWS_PER_PART).bit_length()].append(value)
-        return cls(hashes)
+        sample = size_sample(rows.select(sorted({name for kind in kinds for name in kind})))
+        hashes = sample.select(F.posexplode(F.array(*(F.xxhash64(*kind) for kind in kinds))))
+        large = hashes.groupBy("pos", "col").count().where(F.col("count") > SAMPLE_ROWS_PER_PART)
+        sizes = {kind: {} for kind in kinds}
+        for at, key_hash, size in large.collect():
+            sizes[kinds[at]][key_hash] = size
+        return cls(sizes)
 
     def has_any(self, keys: Sequence[str]) -> bool:
         """Whether some value of these key columns is hot."""
-        return bool(self.hashes.get(self._measured(keys)))
+        return self._find(keys) is not None
 
     def parts(self, keys: Sequence[str]) -> Column:
         """The number of parts of a row's key: 1 unless it is hot."""
-        measured = self._measured(keys)
-        key_hash, by_parts = F.xxhash64(*measured), self.hashes.get(measured, {})
-        hot = (F.when(key_hash.isin(values), parts) for parts, values in by_parts.items())
-        return F.coalesce(*hot, F.lit(1))
+        return self._find(keys) if self.has_any(keys) else F.lit(1)
 
     def route(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add a `ROUTE` to one part of the row's key.
@@ -81,8 +81,17 @@ class HotKeys:
         copies = rows.withColumn(ROUTE, F.explode(F.sequence(F.lit(0), self.parts(keys) - 1)))
         return copies.withColumn(ROUTE, F.xxhash64(*keys).bitwiseXOR(F.col(ROUTE)))
 
-    def _measured(self, keys: Sequence[str]) -> tuple[str, ...]:
-        return tuple(keys) if tuple(keys) in self.hashes else (keys[0],)
+    def _find(self, keys: Sequence[str]) -> Column | None:
+        return self._parts.get(tuple(keys), self._parts.get((keys[0],)))
+
+
+def _parts_by_hash(key: Sequence[str], sample_sizes: Mapping[int, int]) -> Column | None:
+    """Parts are rounded up to powers of two, so a row is tested against only a few sets."""
+    hashes = defaultdict(list)
+    for key_hash, size in sorted(sample_sizes.items()):
+        hashes[1 << (size // SAMPLE_ROWS_PER_PART).bit_length()].append(key_hash)
+    cases = [F.when(F.xxhash64(*key).isin(among), parts) for parts, among in hashes.items()]
+    return F.coalesce(*cases, F.lit(1)) if cases else None
 
 
 NO_HOT_KEYS = HotKeys({})

@@ -11,7 +11,7 @@ from claimwright.layers.claims_silver import stream_silver
 from claimwright.operators.joins import lookup
 from claimwright.plans.claims_run import bronze_to_gold
 from claimwright.sources.lake import Lake
-from claimwright.sources.tables import Table
+from claimwright.sources.tables import Staged, Table
 
 
 class DrillStop(RuntimeError):
@@ -19,7 +19,7 @@ class DrillStop(RuntimeError):
 
 
 class _UnavailableTable(Table):
-    def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame | Staged, token: str | None = None) -> DataFrame:
         raise DrillStop(f"Stopped on purpose before writing to {self.folder.path}")
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwright import schemas
+from claimwright.sources.files import stream_parquet
 from claimwright.sources.landing import DeliveryTable
-from claimwright.sources.parquet import stream_parquet
 from claimwright.sources.tables import Table
 
 _SCHEMAS = {
@@ -49,11 +49,11 @@ class Dataset:
         """The landing zone of policy JSON files."""
         return DeliveryTable(self.spark, self._path("policy_files"))
 
-    def stream(self, table: str) -> DataFrame:
-        """A table as a stream of its files."""
+    def stream(self, table: str, max_batch_bytes: int | None = None) -> DataFrame:
+        """A table as a stream of its files; by default a batch takes all that are waiting."""
         if maintained := self._maintained(table):
-            return maintained.stream()
-        return stream_parquet(self.spark, self._path(table), _SCHEMAS[table])
+            return maintained.stream(max_batch_bytes)
+        return stream_parquet(self.spark, self._path(table), _SCHEMAS[table], max_batch_bytes)
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

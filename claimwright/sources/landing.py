@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimwright.functions.text import first_filled_line, is_blank, split_lines
 from claimwright.operators.joins import lookup
 from claimwright.schemas import DELIVERIES
-from claimwright.sources.parquet import KEEP_OLD_FILES, stream_parquet
+from claimwright.sources.files import BATCH_BYTES, file_stream, stream_parquet
 from claimwright.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -110,7 +110,7 @@ class LandingFolder:
 
     def stream(self) -> DataFrame:
         """Lines of newly arriving files as a stream."""
-        reader = self.spark.readStream.options(**self._OPTIONS, **KEEP_OLD_FILES)
+        reader = file_stream(self.spark, BATCH_BYTES).options(**self._OPTIONS)
         return self._with_origin(reader.text(self.root.path))
 
     @classmethod

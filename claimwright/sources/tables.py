@@ -21,6 +21,7 @@ from claimwright.functions.rules import all_present
 from claimwright.operators.joins import lookup
 from claimwright.operators.skew import NO_HOT_KEYS, HotKeys
 from claimwright.schemas import schema_of
+from claimwright.sources.files import file_stream
 from claimwright.storage import Folder
 
 _RESET, _FULL, _PART = "reset", "full", "part"
@@ -32,6 +33,12 @@ class DuplicateKeyError(ValueError):
     """An upsert source holds a key twice, so it is unclear which row should be stored."""
 
 
+class Staged(NamedTuple):
+    """Rows that are written but not yet part of a table. Without rows the folder may be missing."""
+
+    folder: Folder
+
+
 class _Write(NamedTuple):
     number: int
     kind: str
@@ -63,21 +70,32 @@ class Table:
         """The rows of the table, or its rows before the write with the token `before`."""
         return self._scan(self._live_writes(before))
 
-    def stream(self) -> DataFrame:
+    def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
         """Every row written to the table, as a stream."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.folder.path}/write=*")
+        reader = file_stream(self.spark, max_batch_bytes).schema(self.schema)
+        return reader.parquet(f"{self.folder.path}/write=*")
 
-    def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame | Staged, token: str | None = None) -> DataFrame:
         """Add `rows`, at most once per `token`, and return them as stored."""
-        return self._scan([self._find(token) or self._store(self._conform(rows), _PART, token)])
+        return self._scan([self._find(token) or self._publish(self._stage(rows), _PART, token)])
 
-    def replace(self, rows: DataFrame, token: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame | Staged, token: str | None = None) -> DataFrame:
         """Make `rows` the whole content, at most once per `token`, and return them as stored."""
-        return self._scan([self._find(token) or self._store(self._conform(rows), _FULL, token)])
+        return self._scan([self._find(token) or self._publish(self._stage(rows), _FULL, token)])
+
+    def stage_split(self, rows: DataFrame, condition: Column) -> tuple[Staged, Staged]:
+        """Write the rows that meet `condition` and the others in one job, without caching them.
+
+        Each half can then be handed to one table of this schema on the same file system.
+        """
+        pending = self._new_pending()
+        sided = self._conform(rows).withColumn("met", condition.eqNullSafe(True))
+        sided.write.partitionBy("met").parquet(pending.path)
+        return Staged(pending / "met=true"), Staged(pending / "met=false")
 
     def reset(self) -> None:
         """Empty the table."""
-        (self.folder / self._next_write(_RESET, None).name).create()
+        self._publish(Staged(self._new_pending()), _RESET, None)
 
     def version(self) -> int:
         """A number that rises with every write; 0 for a table that was never written."""
@@ -116,28 +134,30 @@ class Table:
                 live.append(write)
         return live
 
-    def _next_write(self, kind: str, token: str | None) -> _Write:
-        return _Write(self.version() + 1, kind, token or uuid4().hex)
-
     def _path(self, write: _Write) -> str:
         return f"{self.folder.path}/{write.name}"
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*map(self._path, writes))
 
-    def _stage(self, rows: DataFrame) -> Folder:
-        pending = self.folder / f"_pending/{uuid4().hex}"
+    def _new_pending(self) -> Folder:
+        return self.folder / f"_pending/{uuid4().hex}"
+
+    def _stage(self, rows: DataFrame | Staged) -> Staged:
+        return rows if isinstance(rows, Staged) else self._write_out(self._conform(rows))
+
+    def _write_out(self, rows: DataFrame) -> Staged:
+        pending = self._new_pending()
         rows.write.parquet(pending.path)
-        return pending
+        return Staged(pending)
 
-    def _publish(self, pending: Folder, kind: str, token: str | None) -> _Write:
-        write = self._next_write(kind, token)
-        pending.rename_to(self.folder / write.name)
+    def _publish(self, staged: Staged, kind: str, token: str | None) -> _Write:
+        self.create()
+        staged.folder.create()
+        write = _Write(self.version() + 1, kind, token or uuid4().hex)
+        staged.folder.rename_to(self.folder / write.name)
         return write
 
-    def _store(self, rows: DataFrame, kind: str, token: str | None) -> _Write:
-        return self._publish(self._stage(rows), kind, token)
-
 
 class KeyedTable(Table):
     """A table whose rows are replaced by key.
@@ -183,7 +203,7 @@ class KeyedTable(Table):
 
     def upsert(
         self,
-        rows: DataFrame,
+        rows: DataFrame | Staged,
         token: str | None = None,
         remove: DataFrame | None = None,
         check_keys: bool = True,
@@ -196,17 +216,17 @@ class KeyedTable(Table):
         """
         write = self._find(token)
         if write is None:
-            changes = self._conform(rows)
-            if remove is not None:
-                removals = remove.select(*self.keys, F.lit(True).alias("is_removal"))
-                changes = changes.unionByName(removals, allowMissingColumns=True)
-            pending = self._stage(changes)
-            if check_keys:
-                self._refuse_repeated_keys(pending)
-            write = self._publish(pending, _PART, token)
+            staged = self._stage(rows) if remove is None else self._stage_changes(rows, remove)
+            if check_keys and staged.folder.exists():
+                self._refuse_repeated_keys(staged.folder)
+            write = self._publish(staged, _PART, token)
             self._fold_if_due()
         return self._resolve([write])
 
+    def _stage_changes(self, rows: DataFrame, remove: DataFrame) -> Staged:
+        removals = remove.select(*self.keys, F.lit(True).alias("is_removal"))
+        return self._write_out(self._conform(rows).unionByName(removals, allowMissingColumns=True))
+
     def _can_match(self) -> Column:
         return F.lit(True) if self.nulls_match else all_present(*self.keys)
 

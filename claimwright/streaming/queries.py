@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimwright.layers.policy_silver import active_policies
 from claimwright.periods import REPORT_DATE
 from claimwright.sources.dataset import Dataset
+from claimwright.sources.files import BATCH_BYTES
 from claimwright.sources.lake import Lake
 from claimwright.streaming import alerts, lateness, latest, monitors, resends, reviews, sessions
 
@@ -53,17 +54,19 @@ def stream_frequent_claim_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_claim_review_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reviews paired with the submissions they followed within thirty days."""
-    findings = Dataset(spark, sf_dir).stream("claim_reviews")
+    findings = Dataset(spark, sf_dir).stream("claim_reviews", BATCH_BYTES)
     return reviews.pair_with_reviews(Lake.temporary(spark), _feed(spark, sf_dir), findings)
 
 
 def stream_late_claims(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Claim records that arrived more than a day behind the stream."""
-    late = lateness.route_late_records(Lake.temporary(spark), _feed(spark, sf_dir))
+    # The table's files need not be in order of landing, so a backlog must not be cut into batches.
+    records = Dataset(spark, sf_dir).stream("claims_bronze")
+    late = lateness.route_late_records(Lake.temporary(spark), records)
     return late.select(
         "claim_id", "source_file", "landed_at", "created_timestamp", "high_mark", "hours_behind"
     )
 
 
 def _feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return Dataset(spark, sf_dir).stream("claims_bronze")
+    return Dataset(spark, sf_dir).stream("claims_bronze", BATCH_BYTES)

@@ -68,6 +68,25 @@ def test_a_failed_write_leaves_no_trace(plain, pairs):
     assert tuples(plain.read()) == [("a", 1)]
 
 
+@pytest.mark.parametrize("limit", [0, 1, 2])
+def test_a_split_gives_every_row_to_one_of_two_tables(plain, keyed, pairs, limit):
+    rows = pairs(("a", 1), ("b", 2), ("c", None))
+    above, others = plain.stage_split(rows, F.col("value") > limit)
+    assert plain.read().isEmpty()
+    keyed.upsert(above)
+    plain.append(others)
+    assert column(keyed.read(), "value") == [1, 2][limit:]
+    assert column(plain.read(), "value") == [*[1, 2][:limit], None]
+
+
+def test_a_backlog_can_be_streamed_in_bounded_batches(lake, plain, pairs):
+    for value in range(3):
+        plain.append(pairs(("a", value)).coalesce(1))
+    copy = lake.table("copy", PAIRS)
+    drain_into(plain.stream(max_batch_bytes=1), lake.checkpoint("copy"), copy, mode="append")
+    assert (copy.version(), column(copy.read(), "value")) == (3, [0, 1, 2])
+
+
 def test_rows_of_another_shape_are_refused(plain, pairs):
     with pytest.raises(TypeError, match="value:int"):
         plain.append(pairs(("a", 1)).withColumn("value", F.lit("one")))
