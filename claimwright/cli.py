@@ -15,7 +15,7 @@ from claimwright.layers.export import Export
 from claimwright.layers.freshness import StalePoliciesError
 from claimwright.plans.claims_run import run_claims, run_claims_incrementally
 from claimwright.plans.policy_run import run_policies
-from claimwright.session import build_session
+from claimwright.session import REPORT_TIME_SETTING, RESULTS_LAKE_SETTING, build_session
 from claimwright.sources.lake import Lake
 from claimwright.sources.landing import DeliveryTable, Landing, LandingFolder
 
@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _policy_run(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_policies(Lake(spark, args.lake), _landing(spark, args), args.run_time)
+    run_policies(Lake(spark, args.lake), _landing(spark, args), args.run_time, args.backfill)
 
 
 def _claims_run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -52,6 +52,10 @@ def _set_aside(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.as_of:
+        spark.conf.set(REPORT_TIME_SETTING, args.as_of.isoformat())
+    if args.lake:
+        spark.conf.set(RESULTS_LAKE_SETTING, args.lake)
     result = catalog.all_queries()[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
@@ -91,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     add = parser.add_subparsers(dest="command", required=True).add_parser
 
     policies = add("policy-run", parents=[a_run], help="load the day's policy files")
+    policies.add_argument("--backfill", action="store_true", help="also load other days' folders")
     policies.set_defaults(run=_policy_run)
 
     claims = add("claims-run", parents=[a_run], help="carry new claim files through to the exports")
@@ -108,6 +113,8 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", help="run a ready-made query")
     query.add_argument("name", choices=catalog.all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of input tables, or a lake")
+    query.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time to report on")
+    query.add_argument("--lake", help="where to keep its tables, models and stream progress")
     query.add_argument("--output", help="new Parquet folder for the result; else it is previewed")
     query.set_defaults(run=_query)
 

@@ -6,7 +6,6 @@ from claimwright.coverage import continuity, history, limits, mismatches
 from claimwright.coverage.continuity import PERIOD
 from claimwright.layers.versions import current_claims, current_policies
 from claimwright.operators.skew import HotKeys
-from claimwright.periods import REPORT_DATE
 from claimwright.sources.dataset import Dataset
 from claimwright.sources.lake import Lake
 
@@ -14,7 +13,7 @@ from claimwright.sources.lake import Lake
 def policy_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The policy history table, with one validity period per real change."""
     versions = history.version_history(Dataset(spark, sf_dir).policy_raw)
-    return Lake.temporary(spark).publish("policy_history", versions)
+    return Lake.for_results(spark).publish("policy_history", versions)
 
 
 def claims_policy_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ def policies_in_force_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
 def outside_policy_causes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Why claims lack active cover, telling real gaps from data faults and later expiry."""
     data = Dataset(spark, sf_dir)
-    return mismatches.uncovered_causes(data.claims_bronze, data.policy_raw, REPORT_DATE)
+    return mismatches.uncovered_causes(data.claims_bronze, data.policy_raw, data.period.today)
 
 
 def claim_owner_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,9 +8,8 @@ from claimwright.fraud import duplicates, outliers, profiles, verdicts, worklist
 from claimwright.functions.rules import FULL_HISTORY_RULES, STANDARD_RULES, FraudRules
 from claimwright.layers.gold import with_fraud_flags
 from claimwright.layers.versions import current_claims
-from claimwright.layers.views import gold_view, unscored_view
+from claimwright.layers.views import current_gold, unscored_view
 from claimwright.operators.skew import HotKeys
-from claimwright.periods import REPORT_TIME
 from claimwright.schemas import CLAIMS_GOLD
 from claimwright.sources.dataset import Dataset
 
@@ -30,7 +29,7 @@ def gold_full_history_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Claims scored against their customer's whole earlier history, beside the 30-day flag."""
     data = Dataset(spark, sf_dir)
     frames = [STANDARD_RULES.frame_days, FULL_HISTORY_RULES.frame_days]
-    claims = unscored_view(data.claims_bronze, data.policy_raw, REPORT_TIME, frames)
+    claims = unscored_view(data.claims_bronze, data.policy_raw, data.period.now, frames)
     recent = with_fraud_flags(claims).withColumnRenamed("fraud_flag", "fraud_flag_30d")
     return with_fraud_flags(recent, FULL_HISTORY_RULES).select(*CLAIMS_GOLD.names, "fraud_flag_30d")
 
@@ -38,35 +37,36 @@ def gold_full_history_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fraud_rule_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the fraud rules overlap, and how often investigators confirm each combination."""
     data = Dataset(spark, sf_dir)
-    return verdicts.rule_overlap(_gold(data), data.claim_reviews)
+    return verdicts.rule_overlap(current_gold(data), data.claim_reviews)
 
 
 def fraud_threshold_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Precision and recall that other thresholds would have had against the verdicts."""
     data = Dataset(spark, sf_dir)
     candidates = [FraudRules(*pair) for pair in product(_AMOUNT_FACTORS, _COUNT_LIMITS)]
-    return verdicts.back_test(_gold(data), data.claim_reviews, candidates)
+    return verdicts.back_test(current_gold(data), data.claim_reviews, candidates)
 
 
 def investigation_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's twenty riskiest flagged claims that nobody has examined yet."""
     data = Dataset(spark, sf_dir)
-    return worklists.daily_queue(_gold(data), data.claim_reviews, per_day=20)
+    return worklists.daily_queue(current_gold(data), data.claim_reviews, per_day=20)
 
 
 def audit_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A repeatable, weighted sample of a tenth of flagged claims and a hundredth of the rest."""
-    return worklists.stratified_sample(_gold(Dataset(spark, sf_dir)))
+    return worklists.stratified_sample(current_gold(Dataset(spark, sf_dir)))
 
 
 def hospital_risk_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hospitals with at least twenty claims, ranked by the share that the rules flag."""
-    return profiles.rank_hospitals(_gold(Dataset(spark, sf_dir), "hospital_id"), min_claims=20)
+    scored = current_gold(Dataset(spark, sf_dir), "hospital_id")
+    return profiles.rank_hospitals(scored, min_claims=20)
 
 
 def customer_risk_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's scored claims summarised in one serving row."""
-    return profiles.customer_profiles(_gold(Dataset(spark, sf_dir)))
+    return profiles.customer_profiles(current_gold(Dataset(spark, sf_dir)))
 
 
 def diagnosis_amount_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,7 +93,3 @@ def near_duplicate_claims(spark: SparkSession, sf_dir: str) -> DataFrame:
     columns = ("customer_id", "hospital_id", "diagnosis_code", "claim_date", "claim_amount")
     bronze = Dataset(spark, sf_dir).claims_bronze
     return duplicates.near_duplicates(current_claims(bronze, *columns))
-
-
-def _gold(data: Dataset, *carry: str) -> DataFrame:
-    return gold_view(data.claims_bronze, data.policy_raw, REPORT_TIME, carry)

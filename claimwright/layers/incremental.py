@@ -21,7 +21,7 @@ from claimwright.layers.gold import with_customer_history, with_fraud_flags
 from claimwright.layers.kpi import daily_kpi
 from claimwright.operators.joins import lookup
 from claimwright.operators.skew import HotKeys
-from claimwright.schemas import CLAIM_DELIVERED
+from claimwright.schemas import CLAIM_DELIVERED, CLAIMS_ENRICHED, CLAIMS_GOLD
 from claimwright.sources.lake import Lake
 from claimwright.sources.streams import drain
 from claimwright.storage import materialize
@@ -92,9 +92,14 @@ def _rescore(lake: Lake, touched: DataFrame, rules: FraudRules, hot: HotKeys) ->
         .groupBy("customer_id", (stretch + offset).alias("stretch"))
         .agg((F.max(offset) >= 0).alias("is_affected"))
     )
-    claims = lake.claims_enriched.read_matching(touched.select("customer_id").distinct(), hot=hot)
-    placed, place = claims.withColumn("stretch", stretch), ["customer_id", "stretch"]
-    context = materialize(lookup(placed, nearby, place, "inner", nulls_match=True, hot=hot))
+
+    def near_a_change(claims: DataFrame) -> DataFrame:
+        placed, place = claims.withColumn("stretch", stretch), ["customer_id", "stretch"]
+        return lookup(placed, nearby, place, "inner", nulls_match=True, hot=hot)
+
+    copied = [name for name in CLAIMS_GOLD.names if name in CLAIMS_ENRICHED.names]
+    near = lake.claims_enriched.read_filtered(near_a_change)
+    context = materialize(near.select(*copied, "is_affected"))
     history = with_customer_history(context, [rules.frame_days], HotKeys.of(context, "customer_id"))
     return with_fraud_flags(history, rules).where(F.col("is_affected") & F.isnotnull("claim_id"))
 

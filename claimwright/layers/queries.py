@@ -14,15 +14,13 @@ from claimwright.layers.incremental import catch_up_gold
 from claimwright.layers.kpi import refresh_kpi
 from claimwright.layers.loads import apply_quarterly_loads
 from claimwright.layers.versions import current_policies
-from claimwright.layers.views import gold_view
-from claimwright.periods import PREVIOUS_CLOSE, REPORT_DATE, REPORT_TIME, end_of, run_id_of
+from claimwright.layers.views import current_gold
+from claimwright.periods import end_of, run_id_of
 from claimwright.sources.dataset import Dataset
 from claimwright.sources.lake import Lake
 
-_RUN_ID = run_id_of(REPORT_TIME)
-
-# The report date, the morning after it, and a day by which every policy has lapsed.
-_GATE_DATES = (REPORT_DATE, REPORT_DATE + timedelta(days=1), date(2040, 1, 1))
+# A day by which today's policies will have lapsed.
+_DISTANT_DAY = date(2040, 1, 1)
 
 
 def claims_bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,43 +38,44 @@ def policy_bronze_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows that the day's load of policy files appends to the raw policy table."""
     data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)
     lake.policy_raw.append(data.policy_raw)
-    return policy_bronze.load_policies(lake, data.policy_files, REPORT_TIME)
+    return policy_bronze.load_policies(lake, data.policy_files, data.period.now)
 
 
 def policy_folder_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows that catching up on every dated policy folder appends to the raw policy table."""
     data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)
     lake.policy_raw.append(data.policy_raw)
-    return policy_bronze.backfill_policies(lake, data.policy_files, REPORT_TIME.time())
+    return policy_bronze.backfill_policies(lake, data.policy_files, data.period.now.time())
 
 
 def claims_silver_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver and rejects after streaming bronze, deduplicated within each delivery."""
-    lake = Lake.temporary(spark)
-    claims_silver.stream_silver(lake, Dataset(spark, sf_dir).stream("claims_bronze"), REPORT_TIME)
+    data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)
+    claims_silver.stream_silver(lake, data.stream("claims_bronze"), data.period.now)
     return claims_silver.silver_and_rejects(lake)
 
 
 def claims_silver_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver and rejects rebuilt from all of bronze, deduplicated across deliveries."""
-    lake = Lake.temporary(spark)
-    claims_silver.backfill_silver(lake, Dataset(spark, sf_dir).claims_bronze, REPORT_TIME)
+    data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)
+    claims_silver.backfill_silver(lake, data.claims_bronze, data.period.now)
     return claims_silver.silver_and_rejects(lake)
 
 
 def policy_silver_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The active and inactive policy tables, rebuilt from the raw rows."""
-    lake = Lake.temporary(spark)
-    policy_silver.rebuild_policy_tables(lake, Dataset(spark, sf_dir).policy_raw, REPORT_DATE)
+    data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)
+    policy_silver.rebuild_policy_tables(lake, data.policy_raw, data.period.today)
     return policy_silver.stored_policies(lake)
 
 
 def policy_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The policy tables of the previous close, brought up to date, with each policy's change."""
-    raw, lake = Dataset(spark, sf_dir).policy_raw, Lake.temporary(spark)
-    is_new = F.col("ingestion_date") >= end_of(PREVIOUS_CLOSE)
-    policy_silver.rebuild_policy_tables(lake, raw.where(~is_new), PREVIOUS_CLOSE)
-    changes = policy_silver.update_policy_tables(lake, raw.where(is_new), REPORT_DATE, _RUN_ID)
+    data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)
+    raw, period, run_id = data.policy_raw, data.period, run_id_of(data.period.now)
+    is_new = F.col("ingestion_date") >= end_of(period.previous_close)
+    policy_silver.rebuild_policy_tables(lake, raw.where(~is_new), period.previous_close)
+    changes = policy_silver.update_policy_tables(lake, raw.where(is_new), period.today, run_id)
     kinds = changes.select("policy_id", "change_kind")
     policies = policy_silver.stored_policies(lake).join(kinds, "policy_id", "left")
     return policies.fillna({"change_kind": "unchanged"})
@@ -84,18 +83,19 @@ def policy_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def policy_freshness_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The freshness gate's decision today, tomorrow and once all policies have lapsed."""
-    raw = Dataset(spark, sf_dir).policy_raw
-    policies = current_policies(raw, "policy_end_date", "ingestion_date")
-    return freshness_outlook(policies, _GATE_DATES)
+    data = Dataset(spark, sf_dir)
+    policies = current_policies(data.policy_raw, "policy_end_date", "ingestion_date")
+    today = data.period.today
+    return freshness_outlook(policies, [today, today + timedelta(days=1), _DISTANT_DAY])
 
 
 def claims_policy_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The enriched table after one run: claims with policy, coverage, quality and lineage."""
     data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)
-    refined = claims_silver.refine_claims(data.claims_bronze, REPORT_TIME)
+    refined = claims_silver.refine_claims(data.claims_bronze, data.period.now)
     silver = lake.claims_silver.append(refined.where("is_valid"))
-    active = policy_silver.active_policies(data.policy_raw, REPORT_DATE)
-    merge_enriched(lake, silver, active, REPORT_TIME, _RUN_ID)
+    active = policy_silver.active_policies(data.policy_raw, data.period.today)
+    merge_enriched(lake, silver, active, data.period.now, run_id_of(data.period.now))
     return lake.claims_enriched.read()
 
 
@@ -107,26 +107,27 @@ def claims_successive_upserts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def claims_gold_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gold table after one run: 30-day customer metrics, fraud flag and risk score."""
     data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)
-    store_gold(lake, gold_view(data.claims_bronze, data.policy_raw, REPORT_TIME), _RUN_ID)
+    run_id = run_id_of(data.period.now)
+    store_gold(lake, current_gold(data), run_id)
     gold = lake.claims_gold.read()
-    Export(spark, lake.path("export")).add_gold(gold, _RUN_ID)
+    Export(spark, lake.path("export")).add_gold(gold, run_id)
     return gold
 
 
 def gold_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gold of the previous close, updated only where later claims and policies affect it."""
     data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)
-    export, close = Export(spark, lake.path("export")), end_of(PREVIOUS_CLOSE)
-    silver = claims_silver.refine_claims(data.claims_bronze, REPORT_TIME).where("is_valid")
-
-    def run(accepted: DataFrame, policy_raw: DataFrame, run_date: date) -> None:
+    period, export = data.period, Export(spark, lake.path("export"))
+    close = end_of(period.previous_close)
+    silver = claims_silver.refine_claims(data.claims_bronze, period.now).where("is_valid")
+    earlier, later = lake.claims_silver.stage_split(silver, F.col("landed_at") < close)
+    for accepted, policy_raw, run_date in (
+        (earlier, data.policy_raw.where(F.col("ingestion_date") < close), period.previous_close),
+        (later, data.policy_raw, period.today),
+    ):
         lake.policy_active.replace(policy_silver.active_policies(policy_raw, run_date))
         lake.claims_silver.append(accepted)
-        catch_up_gold(lake, export, datetime.combine(run_date, REPORT_TIME.timetz()))
-
-    known_policies = data.policy_raw.where(F.col("ingestion_date") < close)
-    run(silver.where(F.col("landed_at") < close), known_policies, PREVIOUS_CLOSE)
-    run(silver.where(F.col("landed_at") >= close), data.policy_raw, REPORT_DATE)
+        catch_up_gold(lake, export, datetime.combine(run_date, period.now.timetz()))
     return lake.claims_gold.read().drop("ingestion_time")
 
 
@@ -134,7 +135,7 @@ def claims_daily_kpi(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exported claim count, amount and fraud cases per day of treatment."""
     data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)
     export = Export(spark, lake.path("export"))
-    lake.gold_snapshot.replace(gold_view(data.claims_bronze, data.policy_raw, REPORT_TIME))
+    lake.gold_snapshot.replace(current_gold(data))
     export.replace_kpi(refresh_kpi(lake))
     return export.read_kpi()
 
@@ -143,10 +144,10 @@ def gold_serving_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the export folders hold per day after two runs and a retry of the second."""
     data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)
     export = Export(spark, lake.path("export"))
-    gold = lake.gold_snapshot.replace(gold_view(data.claims_bronze, data.policy_raw, REPORT_TIME))
+    gold = lake.gold_snapshot.replace(current_gold(data))
     kpi = refresh_kpi(lake)
-    previous_run = run_id_of(REPORT_TIME - timedelta(minutes=10))
-    for run_id in (previous_run, _RUN_ID, _RUN_ID):
-        export.add_gold(gold, run_id)
+    now = data.period.now
+    for run_time in (now - timedelta(minutes=10), now, now):
+        export.add_gold(gold, run_id_of(run_time))
         export.replace_kpi(kpi)
     return export.daily_contents()

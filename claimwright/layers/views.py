@@ -14,6 +14,7 @@ from claimwright.layers.policy_silver import active_policies
 from claimwright.layers.versions import CLAIM_PRECEDENCE, deciding_columns, newest_claim_rows
 from claimwright.operators.skew import HotKeys
 from claimwright.periods import end_of, in_utc
+from claimwright.sources.dataset import Dataset
 
 _SCORING_INPUTS = ("claim_id", "policy_id", "customer_id", "claim_amount", "claim_date")
 
@@ -53,6 +54,11 @@ def gold_view(
     return with_fraud_flags(unscored_view(bronze, policy_raw, run_time, frame_days, carry))
 
 
+def current_gold(data: Dataset, *carry: str) -> DataFrame:
+    """`gold_view` of a dataset at its report time."""
+    return gold_view(data.claims_bronze, data.policy_raw, data.period.now, carry)
+
+
 def gold_view_at_close(bronze: DataFrame, policy_raw: DataFrame, day: date) -> DataFrame:
     """`gold_view` as it stood at the end of `day`, from the rows known by then."""
     cutoff = end_of(day)

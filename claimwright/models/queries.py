@@ -4,29 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.fraud.verdicts import rule_overlap
 from claimwright.layers.versions import current_claims
-from claimwright.layers.views import gold_view
+from claimwright.layers.views import current_gold
 from claimwright.models import amounts, fraud_probability, segments
 from claimwright.models.anomalies import anomaly_scores
 from claimwright.models.calibration import calibrate_rules
 from claimwright.models.features import behaviour_features
 from claimwright.models.forecast import forecast_volumes
-from claimwright.periods import HOLDOUT_START, REPORT_TIME, TRAINING_START, start_of
+from claimwright.periods import start_of
 from claimwright.sources.dataset import Dataset
 from claimwright.sources.lake import Lake
 
 
 def fraud_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every claim's fraud probability from a saved model trained on earlier verdicts."""
-    data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)
+    data, lake = Dataset(spark, sf_dir), Lake.for_results(spark)
     inputs = fraud_probability.model_inputs(data.claims_bronze, data.policy_raw)
-    cutoff = start_of(HOLDOUT_START)
+    cutoff = start_of(data.period.holdout_start)
     return fraud_probability.train_and_score(lake, inputs, data.claim_reviews, cutoff)
 
 
 def risk_score_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A learned fraud probability per combination of rules, to set beside the fixed scores."""
     data = Dataset(spark, sf_dir)
-    gold = gold_view(data.claims_bronze, data.policy_raw, REPORT_TIME)
+    gold = current_gold(data)
     return calibrate_rules(rule_overlap(gold, data.claim_reviews))
 
 
@@ -37,19 +37,20 @@ def claim_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def claim_amount_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The expected amount of each recent claim, from a saved model of earlier treatments."""
-    bronze = Dataset(spark, sf_dir).claims_bronze
-    claims = current_claims(bronze, "claim_amount", "claim_date", *amounts.FACTORS)
-    return amounts.train_and_predict(Lake.temporary(spark), claims, HOLDOUT_START)
+    data = Dataset(spark, sf_dir)
+    claims = current_claims(data.claims_bronze, "claim_amount", "claim_date", *amounts.FACTORS)
+    return amounts.train_and_predict(Lake.for_results(spark), claims, data.period.holdout_start)
 
 
 def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers clustered by claiming behaviour into five peer groups."""
     bronze = Dataset(spark, sf_dir).claims_bronze
     claims = current_claims(bronze, "customer_id", "claim_amount", "hospital_id")
-    return segments.segment_customers(Lake.temporary(spark), segments.claiming_behaviour(claims))
+    return segments.segment_customers(Lake.for_results(spark), segments.claiming_behaviour(claims))
 
 
 def claim_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily claim counts per type forecast four weeks ahead, beside what happened."""
-    claims = current_claims(Dataset(spark, sf_dir).claims_bronze, "claim_date", "claim_type")
-    return forecast_volumes(claims, TRAINING_START, HOLDOUT_START, days_ahead=28)
+    data = Dataset(spark, sf_dir)
+    claims, period = current_claims(data.claims_bronze, "claim_date", "claim_type"), data.period
+    return forecast_volumes(claims, period.training_start, period.holdout_start, days_ahead=28)

@@ -1,15 +1,9 @@
 """Run times. Jobs are told their time instead of reading the clock, so runs can be repeated."""
 
+from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
-# The ready-made queries report on the last run of 2025 and compare it with November's close.
-REPORT_TIME = datetime(2025, 12, 31, 23, 50, tzinfo=UTC)
-REPORT_DATE = REPORT_TIME.date()
-PREVIOUS_CLOSE = date(2025, 11, 30)
-
-# Their models learn from the first three quarters and are judged on the last.
-TRAINING_START = date(2025, 1, 1)
-HOLDOUT_START = date(2025, 10, 1)
+_TRAINING_WEEKS = 39
 
 
 def in_utc(instant: datetime) -> datetime:
@@ -30,3 +24,30 @@ def end_of(day: date) -> datetime:
 def run_id_of(run_time: datetime) -> str:
     """The name under which a run's writes are recorded; a retry has the same one."""
     return in_utc(run_time).strftime("run_%Y%m%d_%H%M%S")
+
+
+@dataclass(frozen=True)
+class ReportPeriod:
+    """The dates that a report refers to, all derived from the UTC time `now`."""
+
+    now: datetime
+
+    @property
+    def today(self) -> date:
+        """The day on which policies must be active."""
+        return self.now.date()
+
+    @property
+    def previous_close(self) -> date:
+        """The last day of the month before, with which results are compared."""
+        return self.today.replace(day=1) - timedelta(days=1)
+
+    @property
+    def holdout_start(self) -> date:
+        """The first day of the current quarter. Models learn before it and are judged from it."""
+        return date(self.now.year, (self.now.month - 1) // 3 * 3 + 1, 1)
+
+    @property
+    def training_start(self) -> date:
+        """The start of the three quarters, in whole weeks, that forecasts learn from."""
+        return self.holdout_start - timedelta(weeks=_TRAINING_WEEKS)

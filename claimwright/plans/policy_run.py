@@ -2,17 +2,20 @@
 
 from datetime import datetime
 
-from claimwright.layers.policy_bronze import load_policies
+from claimwright.layers.policy_bronze import backfill_policies, load_policies
 from claimwright.layers.policy_silver import rebuild_policy_tables
 from claimwright.periods import in_utc
 from claimwright.sources.lake import Lake
 from claimwright.sources.landing import Landing
 
 
-def run_policies(lake: Lake, landing: Landing, run_time: datetime) -> None:
+def run_policies(lake: Lake, landing: Landing, run_time: datetime, backfill: bool = False) -> None:
     """Load the day's unseen policy files and rebuild the active and inactive tables.
 
-    After a stop at any point, run it again: no file is loaded twice.
+    With `backfill`, files that earlier loads missed are taken too. After a stop at any point, run
+    it again: no file is loaded twice.
     """
     load_policies(lake, landing, run_time)
+    if backfill:
+        backfill_policies(lake, landing, in_utc(run_time).time())
     rebuild_policy_tables(lake, lake.policy_raw.read(), in_utc(run_time).date())

@@ -9,7 +9,7 @@ from claimwright.layers.claims_bronze import import_history
 from claimwright.layers.export import Export
 from claimwright.layers.freshness import StalePoliciesError
 from claimwright.layers.policy_silver import active_policies, stored_policies
-from claimwright.periods import PREVIOUS_CLOSE, REPORT_DATE, REPORT_TIME, end_of
+from claimwright.periods import end_of
 from claimwright.plans.claims_run import run_claims
 from claimwright.plans.policy_run import run_policies
 from claimwright.plans.recovery import rehearse_restart
@@ -31,7 +31,7 @@ def claims_scheduled_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     import_history(lake, data.claims_bronze)
     export = Export(spark, lake.path("export"))
     try:
-        run_claims(lake, data.claim_files, export, REPORT_TIME, set_aside_changed=True)
+        run_claims(lake, data.claim_files, export, data.period.now, set_aside_changed=True)
     except StalePoliciesError as refusal:
         log.warning("The claims run did not start: %s", refusal)
     return export.read_kpi()
@@ -40,13 +40,14 @@ def claims_scheduled_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def claims_run_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gold after two runs on the same tables, the second stopped in mid-run and started again."""
     data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)
-    active = lake.policy_active.replace(active_policies(data.policy_raw, REPORT_DATE))
-    rehearse_restart(lake, data.claims_bronze, active, end_of(PREVIOUS_CLOSE), REPORT_TIME)
+    active = lake.policy_active.replace(active_policies(data.policy_raw, data.period.today))
+    cutoff = end_of(data.period.previous_close)
+    rehearse_restart(lake, data.claims_bronze, active, cutoff, data.period.now)
     return lake.claims_gold.read().where(F.isnotnull("claim_id"))
 
 
 def _after_policy_run(data: Dataset) -> Lake:
     lake = Lake.temporary(data.spark)
     lake.policy_raw.append(data.policy_raw)
-    run_policies(lake, data.policy_files, REPORT_TIME)
+    run_policies(lake, data.policy_files, data.period.now)
     return lake

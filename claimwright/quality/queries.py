@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.layers.policy_silver import active_policies
-from claimwright.layers.views import gold_view
-from claimwright.periods import REPORT_DATE, REPORT_TIME
+from claimwright.layers.views import current_gold
 from claimwright.quality import attrition, corrections, feed, files, loads, records
 from claimwright.sources.dataset import Dataset
 from claimwright.sources.lake import Lake
@@ -13,7 +12,7 @@ from claimwright.sources.lake import Lake
 def claims_csv_type_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The inferred type of each column in every claim file, to find senders who break types."""
     types = files.infer_column_types(Dataset(spark, sf_dir).claim_files.read())
-    return Lake.temporary(spark).publish("inferred_schemas", types)
+    return Lake.for_results(spark).publish("inferred_schemas", types)
 
 
 def claims_schema_drift_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -24,13 +23,13 @@ def claims_schema_drift_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def claims_parse_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quarantined claim lines and values that typing loses, with place and original text."""
     failures = files.find_claim_parse_failures(Dataset(spark, sf_dir).claim_files.read())
-    return Lake.temporary(spark).publish("claim_line_quarantine", failures)
+    return Lake.for_results(spark).publish("claim_line_quarantine", failures)
 
 
 def policy_parse_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quarantined policy lines that are broken or hold an unreadable date or sum."""
     failures = files.find_policy_parse_failures(Dataset(spark, sf_dir).policy_files.read())
-    return Lake.temporary(spark).publish("policy_line_quarantine", failures)
+    return Lake.for_results(spark).publish("policy_line_quarantine", failures)
 
 
 def claim_file_redelivery_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,13 +40,13 @@ def claim_file_redelivery_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def claims_strict_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quarantined bronze rows that fail any quality rule, with every reason."""
     failures = records.strict_failures(Dataset(spark, sf_dir).claims_bronze)
-    return Lake.temporary(spark).publish("claims_quarantine", failures)
+    return Lake.for_results(spark).publish("claims_quarantine", failures)
 
 
 def policy_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw policy rows that cleaning drops, and whether a usable version exists."""
     rejects = records.rejected_policies(Dataset(spark, sf_dir).policy_raw)
-    return Lake.temporary(spark).publish("policy_rejects", rejects)
+    return Lake.for_results(spark).publish("policy_rejects", rejects)
 
 
 def claims_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,7 +78,7 @@ def dedup_lost_claims(spark: SparkSession, sf_dir: str) -> DataFrame:
 def layer_row_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row counts that account for every raw claim and policy row up to the enriched table."""
     data = Dataset(spark, sf_dir)
-    return attrition.reconcile_layers(data.claims_bronze, data.policy_raw, REPORT_DATE)
+    return attrition.reconcile_layers(data.claims_bronze, data.policy_raw, data.period.today)
 
 
 def claim_revision_history(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -105,9 +104,9 @@ def policy_load_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 def policy_file_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gold claims that depend on each policy file, to size the damage of a bad delivery."""
     data = Dataset(spark, sf_dir)
-    scored = gold_view(data.claims_bronze, data.policy_raw, REPORT_TIME, carry=["source_file"])
+    scored = current_gold(data, "source_file")
     return loads.file_lineage(
         data.policy_raw,
-        active_policies(data.policy_raw, REPORT_DATE),
+        active_policies(data.policy_raw, data.period.today),
         scored.withColumnRenamed("source_file", "claim_source_file"),
     )

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.layers.kpi import daily_kpi
-from claimwright.layers.views import gold_view, gold_view_at_close, merged_view
-from claimwright.periods import PREVIOUS_CLOSE, REPORT_DATE, REPORT_TIME
+from claimwright.layers.views import current_gold, gold_view_at_close, merged_view
 from claimwright.reporting import dashboards, development, restatement
 from claimwright.sources.dataset import Dataset
 from claimwright.sources.lake import Lake
@@ -13,8 +12,8 @@ from claimwright.sources.lake import Lake
 def fraud_kpi_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dashboard table: KPIs by month, claim type and fraud flag, with all subtotals."""
     data = Dataset(spark, sf_dir)
-    scored = gold_view(data.claims_bronze, data.policy_raw, REPORT_TIME, carry=["claim_type"])
-    return Lake.temporary(spark).publish("kpi_cube", dashboards.kpi_cube(scored))
+    scored = current_gold(data, "claim_type")
+    return Lake.for_results(spark).publish("kpi_cube", dashboards.kpi_cube(scored))
 
 
 def daily_kpi_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,13 +41,13 @@ def claim_development_triangle(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def claim_reserve_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The amount to hold back for this year's treatments that have not been reported yet."""
-    new_year = REPORT_DATE.replace(month=1, day=1)
-    triangle = claim_development_triangle(spark, sf_dir)
-    return development.reserve_estimates(triangle, new_year, REPORT_DATE)
+    data = Dataset(spark, sf_dir)
+    triangle, today = development.development_triangle(data.claims_bronze), data.period.today
+    return development.reserve_estimates(triangle, today.replace(month=1, day=1), today)
 
 
 def _gold_then_and_now(data: Dataset) -> tuple[DataFrame, DataFrame]:
     return (
-        gold_view_at_close(data.claims_bronze, data.policy_raw, PREVIOUS_CLOSE),
-        gold_view(data.claims_bronze, data.policy_raw, REPORT_TIME),
+        gold_view_at_close(data.claims_bronze, data.policy_raw, data.period.previous_close),
+        current_gold(data),
     )

@@ -4,6 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Session settings that steer the ready-made queries: the time they report on, and the lake in which
+# they keep their tables, models and stream progress. Without a lake they use scratch space.
+REPORT_TIME_SETTING = "spark.claimwright.reportTime"
+RESULTS_LAKE_SETTING = "spark.claimwright.resultsLake"
+DEFAULT_REPORT_TIME = "2025-12-31T23:50Z"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A quantile is off by at most 1/10,000 of the ranks, a count by under 1/1,000 of the rows.
-_RANK_ACCURACY = 10_000
+# A quantile is off by at most 1/2,000 of the ranks, a count by under 1/1,000 of the rows.
+_RANK_ACCURACY = 2_000
 _TRACKED_VALUES = 4_096
 
 # The scan tasks' sketches are merged in this many groups first, so no task has to merge them all.

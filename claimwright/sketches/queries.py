@@ -16,7 +16,7 @@ def approx_distinct_claimants(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_rolling_claimants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated claimants per day and trailing thirty days, from stored daily summaries."""
     summaries = distinct.daily_summaries(Dataset(spark, sf_dir).claims_bronze)
-    return distinct.rolling_claimants(Lake.temporary(spark).publish("daily_claimants", summaries))
+    return distinct.rolling_claimants(Lake.for_results(spark).publish("daily_claimants", summaries))
 
 
 def approx_amount_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,5 +35,5 @@ def approx_unknown_policy_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Policy ids in claims that were never loaded, found with a stored filter of known ids."""
     data = Dataset(spark, sf_dir)
     known = membership.known_id_filter(data.policy_raw)
-    stored = Lake.temporary(spark).publish("known_policy_filter", known)
+    stored = Lake.for_results(spark).publish("known_policy_filter", known)
     return membership.screen_unknown_ids(data.claims_bronze, stored)

@@ -1,8 +1,12 @@
 """A folder of input tables, as the ready-made queries read it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwright import schemas
+from claimwright.periods import ReportPeriod, in_utc
+from claimwright.session import DEFAULT_REPORT_TIME, REPORT_TIME_SETTING
 from claimwright.sources.files import stream_parquet
 from claimwright.sources.landing import DeliveryTable
 from claimwright.sources.tables import Table
@@ -18,11 +22,14 @@ class Dataset:
     """Read-only input tables, each a Parquet file or folder named `<table>.parquet`.
 
     The root of a lake will do as well: a table that the pipeline maintains there takes precedence.
+    `period` holds the dates on which the session wants the tables reported.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        report_time = spark.conf.get(REPORT_TIME_SETTING, DEFAULT_REPORT_TIME)
+        self.period = ReportPeriod(in_utc(datetime.fromisoformat(report_time)))
 
     @property
     def claims_bronze(self) -> DataFrame:

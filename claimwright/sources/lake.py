@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimwright import schemas
+from claimwright.session import RESULTS_LAKE_SETTING
 from claimwright.sources.tables import KeyedTable, Table
 from claimwright.storage import Folder, scratch_folder
 
@@ -35,6 +36,12 @@ class Lake:
         """An empty lake in shared scratch space that lasts as long as the application."""
         return cls(spark, scratch_folder(spark))
 
+    @classmethod
+    def for_results(cls, spark: SparkSession) -> "Lake":
+        """The lake that the session names for results and stream progress, else a temporary one."""
+        root = spark.conf.get(RESULTS_LAKE_SETTING, None)
+        return cls(spark, root) if root else cls.temporary(spark)
+
     def path(self, name: str) -> str:
         """The location of a table, model or export of this lake."""
         return f"{self.root}/{name}"

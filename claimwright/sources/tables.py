@@ -188,6 +188,10 @@ class KeyedTable(Table):
         """The rows of the table, or its rows before the write with the token `before`."""
         return self._resolve(self._live_writes(before))
 
+    def read_filtered(self, keep: _Filter) -> DataFrame:
+        """The rows that `keep` leaves of the table. It runs first, so only they are shuffled."""
+        return self._resolve(self._live_writes(), by_value=keep)
+
     def read_matching(
         self, wanted: DataFrame, before: str | None = None, hot: HotKeys = NO_HOT_KEYS
     ) -> DataFrame:
@@ -243,13 +247,13 @@ class KeyedTable(Table):
     ) -> DataFrame:
         """A change that fails the filter `by_value` must still hide the row that it replaces."""
         if not writes:
-            return self._scan([])
+            return by_value(self._scan([]))
         rows = by_value(by_key(self._changes(writes[:1])))
         if len(writes) > 1:
             later = by_key(self._changes(writes[1:]))
             kept = lookup(rows, later.select(self.keys), self.keys, "left_anti", self.nulls_match)
             rows = kept.unionByName(by_value(self._newest(later) if len(writes) > 2 else later))
-        return rows.where(F.col("is_removal").isNull()).select(self.schema.names)
+        return rows.where(F.col("is_removal").isNull()).drop("is_removal", "write")
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("write")))

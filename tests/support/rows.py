@@ -12,6 +12,11 @@ from pyspark.sql.types import StructType
 
 from claimwright import schemas
 
+# The default report time, which the SQL specifications spell out, and the dates derived from it.
+REPORT_TIME = datetime(2025, 12, 31, 23, 50, tzinfo=UTC)
+REPORT_DATE = REPORT_TIME.date()
+TRAINING_START, HOLDOUT_START = date(2025, 1, 1), date(2025, 10, 1)
+
 HEADER = ",".join(schemas.CLAIM_RECORD.names)
 
 SCHEMAS = {

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from claimwright.layers import claims_bronze
 from claimwright.layers.claims_bronze import HeaderChangedError, ingest_claims
 from claimwright.layers.policy_bronze import backfill_policies, load_policies
-from claimwright.periods import REPORT_TIME
 from claimwright.schemas import DELIVERIES
 from claimwright.sources.landing import DeliveryTable, LandingFolder
 from tests.support import rows
 from tests.support.awkward import awkward_tables
 from tests.support.comparing import assert_same_rows, column, specified, tuples
-from tests.support.rows import HEADER, at, claim, csv_text, json_text, land, policy
+from tests.support.rows import HEADER, REPORT_TIME, at, claim, csv_text, json_text, land, policy
 
 
 @pytest.fixture

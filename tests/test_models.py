@@ -10,10 +10,17 @@ from claimwright.models import queries
 from claimwright.models.amounts import AmountModel
 from claimwright.models.evaluation import ranking_quality
 from claimwright.models.forecast import forecast_volumes
-from claimwright.periods import HOLDOUT_START, TRAINING_START, start_of
+from claimwright.periods import start_of
 from tests.support.awkward import awkward_tables
 from tests.support.comparing import assert_same_rows, by_key, specified, tuples
-from tests.support.rows import claim, claims_frame, frame, write_dataset
+from tests.support.rows import (
+    HOLDOUT_START,
+    TRAINING_START,
+    claim,
+    claims_frame,
+    frame,
+    write_dataset,
+)
 
 on_real_and_awkward = pytest.mark.parametrize("tables", ["medium", "large", "awkward"])
 

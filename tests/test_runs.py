@@ -1,6 +1,7 @@
 """The scheduled runs from end to end. All file contents are made up for the tests."""
 
 from datetime import date
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -12,7 +13,7 @@ from claimwright.layers.export import Export
 from claimwright.layers.incremental import catch_up_gold
 from claimwright.layers.kpi import daily_kpi
 from claimwright.layers.policy_silver import active_policies
-from claimwright.periods import REPORT_DATE, REPORT_TIME
+from claimwright.periods import ReportPeriod
 from claimwright.plans.claims_run import run_claims, run_claims_incrementally
 from claimwright.plans.policy_run import run_policies
 from claimwright.plans.recovery import rehearse_restart
@@ -22,6 +23,8 @@ from claimwright.sources.landing import LandingFolder
 from tests.support.comparing import assert_same_rows, column, specified, tuples
 from tests.support.faults import StoppingLake, restart_until_done
 from tests.support.rows import (
+    REPORT_DATE,
+    REPORT_TIME,
     at,
     claim,
     claims_frame,
@@ -142,8 +145,36 @@ def test_the_command_line_runs_a_working_day(spark, tmp_path, capsys):
     assert column(spark.read.parquet(f"{tmp_path}/causes"), "cause") == ["unknown_policy"]
 
 
-def test_the_command_line_describes_every_query(capsys):
+def test_a_policy_run_can_backfill_missed_days(spark, lake, tmp_path):
+    land_first_files(tmp_path)
+    landing = LandingFolder(spark, f"{tmp_path}/policies")
+    run_policies(lake, landing, at("2025-06-05 06:00"), backfill=True)
+    assert column(lake.policy_active.read(), "ingestion_date") == [at("2025-06-02 06:00")]
+
+
+def test_a_stream_query_with_a_lake_resumes_where_it_stopped(spark, lake, tmp_path):
+    def alerts_as_of(day):
+        line = f"query stream_coverage_alerts --data {lake.root} --lake {lake.root} --as-of {day}"
+        assert main([*line.split(), "--output", f"{tmp_path}/{day}"], spark.newSession()) == 0
+        return column(spark.read.parquet(f"{tmp_path}/{day}"), "claim_id")
+
+    lake.policy_raw.append(policies_frame(spark, policy()))
+    lake.claims_bronze.append(claims_frame(spark, claim("before_expiry")))
+    assert alerts_as_of("2025-07-01") == []
+    lake.claims_bronze.append(claims_frame(spark, claim("after_expiry")))
+    assert alerts_as_of("2026-01-01") == ["after_expiry"]
+
+
+def test_report_dates_follow_from_the_report_time():
+    period = ReportPeriod(at("2024-03-15 08:00"))
+    assert (period.previous_close, period.holdout_start) == (date(2024, 2, 29), date(2024, 1, 1))
+    assert ReportPeriod(REPORT_TIME).training_start == date(2025, 1, 1)
+
+
+def test_the_command_line_and_the_manual_describe_every_query(capsys):
     assert main(["list"]) == 0
     listing = capsys.readouterr().out
+    manual = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
     for name, query in all_queries().items():
         assert query.__doc__ and f"{name}: {query.__doc__}" in listing
+        assert f"| `{name}` | {query.__doc__} |" in manual

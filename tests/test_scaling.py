@@ -6,12 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimwright.layers.versions import current_claims, current_policies
-from claimwright.layers.views import gold_view
+from claimwright.layers.views import current_gold
 from claimwright.operators.frames import with_frame_totals
 from claimwright.operators.joins import lookup
 from claimwright.operators.running import accumulate, total
 from claimwright.operators.skew import NO_HOT_KEYS, HotKeys
-from claimwright.periods import REPORT_TIME
 from claimwright.sources.dataset import Dataset
 
 ROWS = 60_000
@@ -108,6 +107,5 @@ def test_policy_cleaning_reaches_the_scan(spark, folders, capsys):
 
 def test_gold_needs_no_broadcast_no_single_task_and_no_python(spark, folders, configured, capsys):
     configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    data = Dataset(spark, folders["small"])
-    plan = plan_of(gold_view(data.claims_bronze, data.policy_raw, REPORT_TIME), capsys)
+    plan = plan_of(current_gold(Dataset(spark, folders["small"])), capsys)
     assert not re.search("Broadcast|Cartesian|SinglePartition|EvalPython", plan)

@@ -6,14 +6,21 @@ import pytest
 
 from claimwright.layers import claims_silver
 from claimwright.layers.policy_silver import active_policies
-from claimwright.periods import REPORT_DATE, REPORT_TIME
 from claimwright.sources.dataset import Dataset
 from claimwright.sources.lake import Lake
 from claimwright.streaming import alerts, lateness, latest, monitors, resends, reviews, sessions
 from tests.support.awkward import awkward_tables
 from tests.support.comparing import assert_same_rows, column, specified
 from tests.support.faults import StoppingLake, restart_until_done
-from tests.support.rows import SCHEMAS, at, claim, claims_frame, write_rows
+from tests.support.rows import (
+    REPORT_DATE,
+    REPORT_TIME,
+    SCHEMAS,
+    at,
+    claim,
+    claims_frame,
+    write_rows,
+)
 
 BATCHES = 3
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -163,6 +164,12 @@ def test_the_kpi_export_is_replaced_whole_or_not_at_all(spark, tmp_path):
     assert column(spark.read.parquet(str(tmp_path / "claims_kpi")), "total_claims") == [2]
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
+        storage.scratch_folder(SimpleNamespace(conf={}, sparkContext=cluster))
+
+
 def test_scratch_space_lies_in_the_shared_folder(configured, tmp_path, pairs):
     configured({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configured({"spark.checkpoint.dir": str(tmp_path)})
