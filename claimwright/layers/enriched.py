@@ -46,8 +46,13 @@ def with_policy(claims: DataFrame, active: DataFrame, hot: HotKeys) -> DataFrame
     return insured.withColumns(coverage_columns())
 
 
-def enrich_claims(silver: DataFrame, active: DataFrame, run_time: datetime) -> DataFrame:
-    """The newest silver row per claim id, null being one id, with policy, quality and lineage."""
+def enrich_claims(
+    silver: DataFrame, active: DataFrame, run_time: datetime, hot: HotKeys | None = None
+) -> DataFrame:
+    """The newest silver row per claim id, null being one id, with policy, quality and lineage.
+
+    Hot policies are measured on `silver` unless they are given.
+    """
     claims = newest_claim_rows(silver, ["claim_id"])
     has_policy = F.isnotnull("policy_status")
     audit_columns = {
@@ -57,16 +62,21 @@ def enrich_claims(silver: DataFrame, active: DataFrame, run_time: datetime) -> D
         "claim_source_file": F.col("source_file"),
         "ingestion_time": F.lit(in_utc(run_time)),
     }
-    joined = with_policy(claims, active, HotKeys.of(silver, "policy_id"))
+    joined = with_policy(claims, active, hot or HotKeys.of(silver, "policy_id"))
     return joined.withColumns(audit_columns).select(CLAIMS_ENRICHED.names)
 
 
 def merge_enriched(
-    lake: Lake, silver: DataFrame, active: DataFrame, run_time: datetime, run_id: str
+    lake: Lake,
+    silver: DataFrame,
+    active: DataFrame,
+    run_time: datetime,
+    run_id: str,
+    hot: HotKeys | None = None,
 ) -> MergeCounts:
     """Upsert all of `silver`, enriched, by claim id. Repeating a `run_id` changes nothing."""
     lake.claims_enriched.create()
-    enriched = enrich_claims(silver, active, run_time)
+    enriched = enrich_claims(silver, active, run_time, hot)
     merged = lake.claims_enriched.upsert(enriched, run_id, check_keys=False)
     counts = MergeCounts(silver.count(), merged.count())
     log.info("Merged claims: %d rows before deduplication, %d after", *counts)

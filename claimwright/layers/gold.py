@@ -35,9 +35,11 @@ def with_fraud_flags(claims: DataFrame, rules: FraudRules = STANDARD_RULES) -> D
     return flagged.withColumn("risk_score", risk_score(F.col("fraud_flag")))
 
 
-def score_claims(enriched: DataFrame, rules: FraudRules = STANDARD_RULES) -> DataFrame:
-    """One gold row per enriched row."""
-    hot = HotKeys.of(enriched, "customer_id")
+def score_claims(
+    enriched: DataFrame, rules: FraudRules = STANDARD_RULES, hot: HotKeys | None = None
+) -> DataFrame:
+    """One gold row per enriched row. Hot customers are measured unless they are given."""
+    hot = hot or HotKeys.of(enriched, "customer_id")
     history = with_customer_history(enriched, [rules.frame_days], hot)
     return with_fraud_flags(history, rules).select(CLAIMS_GOLD.names)
 

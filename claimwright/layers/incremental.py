@@ -41,14 +41,15 @@ def catch_up_gold(
 
     def refresh(batch: DataFrame, token: str) -> None:
         arrived = materialize(batch)
+        hot = HotKeys.of(arrived, "policy_id", *_VISIT)
+
         ids = arrived.select("claim_id").distinct()
         replaced = materialize(_as_delivered(lake.claims_enriched.read_matching(ids, before=token)))
         versions = arrived.unionByName(replaced).withColumn("is_valid", F.lit(True))
-        enriched = enrich_claims(versions, active, run_time)
+        enriched = enrich_claims(versions, active, run_time, hot)
         current = lake.claims_enriched.upsert(enriched, token, check_keys=False)
 
         touched = current.select(_VISIT).union(replaced.select(_VISIT))
-        hot = HotKeys.of(arrived, *_VISIT)
         affected = _rescore(lake, touched, rules, hot)
         rescored = lake.claims_gold.upsert(affected, token, check_keys=False)
 

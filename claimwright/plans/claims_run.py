@@ -13,6 +13,7 @@ from claimwright.layers.freshness import require_fresh
 from claimwright.layers.gold import score_claims, store_gold
 from claimwright.layers.incremental import catch_up_gold
 from claimwright.layers.kpi import refresh_kpi
+from claimwright.operators.skew import HotKeys
 from claimwright.periods import in_utc, run_id_of
 from claimwright.sources.lake import Lake
 from claimwright.sources.landing import Landing
@@ -66,5 +67,7 @@ def bronze_to_gold(
 ) -> None:
     """Stream new bronze rows into silver, then enrich and score all silver claims."""
     stream_silver(lake, lake.claims_bronze.stream(), run_time)
-    merge_enriched(lake, lake.claims_silver.read(), active, run_time, run_id)
-    store_gold(lake, score_claims(lake.claims_enriched.read(), rules), run_id)
+    silver = lake.claims_silver.read()
+    hot = HotKeys.of(silver, "policy_id", "customer_id")
+    merge_enriched(lake, silver, active, run_time, run_id, hot)
+    store_gold(lake, score_claims(lake.claims_enriched.read(), rules, hot), run_id)

@@ -1,10 +1,10 @@
 """Comparing Spark results with the SQL specifications."""
 
-import math
 from operator import itemgetter
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -56,8 +56,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
-    for got, wanted in zip(tuples(actual), tuples(expected), strict=True):
-        assert got == wanted or all(map(_agree, got, wanted)), f"{got} != {wanted}"
+    doubles = [field.name for field in actual.schema if field.type == pa.float64()]
+    order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.count)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        got, wanted = actual[name].combine_chunks(), expected[name].combine_chunks()
+        if name in doubles:
+            assert got.is_null() == wanted.is_null(), f"{name} is null in other rows"
+            numbers = (side.fill_null(0).to_numpy() for side in (got, wanted))
+            np.testing.assert_allclose(*numbers, rtol=1e-9, atol=1e-12, err_msg=name)
+        else:
+            assert got.equals(wanted), f"{name} differs: {got.diff(wanted)}"
 
 
 def _in_utc(result: DataFrame | pa.Table) -> pa.Table:
@@ -71,9 +80,3 @@ def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     rounded = [float(f"{value:.9g}") for value in row if isinstance(value, float)]
     return exact, [value is None for value in row], rounded
-
-
-def _agree(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
-    return got == wanted
