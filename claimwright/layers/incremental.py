@@ -36,8 +36,9 @@ def catch_up_gold(
 
     After a stop at any point, call it again. Changed `rules` need a full run to reach old claims.
     """
-    active = lake.policy_active.read()
-    _queue_outdated_claims(lake, active)
+    # In this order, policies that are published in between are merely compared again next time.
+    policy_version, active = lake.policy_active.version(), lake.policy_active.read()
+    _queue_outdated_claims(lake, active, f"policies_{policy_version}")
 
     def refresh(batch: DataFrame, token: str) -> None:
         arrived = materialize(batch)
@@ -62,9 +63,8 @@ def catch_up_gold(
     drain(claims, lake.checkpoint("claims_gold"), refresh)
 
 
-def _queue_outdated_claims(lake: Lake, active: DataFrame) -> None:
+def _queue_outdated_claims(lake: Lake, active: DataFrame, token: str) -> None:
     """Once per refresh of the policies, queue the claims that were judged by other terms."""
-    token = f"policies_{lake.policy_active.version()}"
     if lake.claims_to_rejudge.has_write(token):
         return
     terms = policy_terms(active)

@@ -107,8 +107,9 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current content does not depend on, for a retention job to expire."""
-        live = set(self._live_writes())
-        return [self._path(write) for write in self._writes() if write not in live]
+        writes = self._writes()
+        start = max((write.number for write in writes if write.kind != _PART), default=0)
+        return [self._path(write) for write in writes if write.number < start]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = {field.simpleString() for field in rows.schema}
@@ -214,9 +215,9 @@ class KeyedTable(Table):
     ) -> DataFrame:
         """Replace the stored rows that share a key with `rows` and insert the others.
 
-        Keys in `remove` leave the table in the same step, unless `rows` holds them too. A source
-        that holds a key twice is refused. Pass `check_keys=False` if it is unique by construction
-        or is meant to replace each key's rows as a group. Returns `rows` as stored.
+        A source that holds a key twice is refused. Pass `check_keys=False` if it is unique by
+        construction or is meant to replace each key's rows as a group. Unless `rows` are staged
+        already, other keys can be given to `remove` in the same step. Returns `rows` as stored.
         """
         write = self._find(token)
         if write is None:

@@ -60,6 +60,13 @@ def test_replacing_and_resetting_leave_earlier_readers_intact(plain, pairs):
     assert tuples(earlier) == [("a", 1)]
 
 
+def test_retention_is_never_offered_the_reset_that_hides_old_rows(plain, pairs):
+    plain.append(pairs(("a", 1)), "old")
+    plain.reset()
+    plain.append(pairs(("b", 2)))
+    assert [folder.rpartition("-")[2] for folder in plain.superseded_folders()] == ["old"]
+
+
 def test_a_failed_write_leaves_no_trace(plain, pairs):
     plain.append(pairs(("a", 1)))
     failing = F.when(F.col("key") == "c", F.raise_error("lost")).otherwise(0)
