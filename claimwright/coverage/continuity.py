@@ -83,7 +83,7 @@ def exposure_by_day(claims: DataFrame, policies: DataFrame) -> DataFrame:
     days = claims.where(F.isnotnull("claim_date")).groupBy("claim_date").count()
     exposure = {"policies": (F.sum, F.lit(1)), "total_insured": (F.sum, F.col("sum_insured"))}
     in_force = aggregate_covering(days, policies, [], "claim_date", PERIOD, exposure)
-    return in_force.fillna(0, list(exposure)).select(
+    return in_force.withColumns({name: F.zeroifnull(name) for name in exposure}).select(
         "claim_date",
         *exposure,
         F.col("count").alias("claims"),

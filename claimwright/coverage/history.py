@@ -1,6 +1,6 @@
 """Policies as they were known over time, and claims judged by what was known when they landed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.rules import coverage_columns, is_usable_policy
@@ -8,21 +8,24 @@ from claimwright.functions.times import hours_between
 from claimwright.layers.policy_silver import POLICY_TERMS
 from claimwright.layers.versions import current_claims, newest_policy_rows
 from claimwright.operators.joins import lookup
-from claimwright.operators.running import accumulate, max_before
+from claimwright.operators.running import Timeline, accumulate, max_before, min_after, total
 from claimwright.operators.skew import HotKeys
 
 
 def version_history(policy_raw: DataFrame) -> DataFrame:
     """One row per real change of a policy's terms, valid from its load until the next change."""
-    by_load = Window.partitionBy("policy_id").orderBy("ingestion_date")
-    terms = F.struct(*POLICY_TERMS)
-    loads = _one_per_load(policy_raw).withColumn("previous", F.lag(terms).over(by_load))
-    return loads.where(~terms.eqNullSafe(F.col("previous"))).select(
+    by_load = Timeline(policy_raw, ["policy_id"], ["ingestion_date"])
+    loaded, terms = F.col("ingestion_date"), F.struct(*POLICY_TERMS)
+    previous = max_before(F.struct(loaded, terms.alias("terms")))
+    loads = by_load.accumulate(_one_per_load(policy_raw), {"previous": previous})
+    changes = loads.where(~terms.eqNullSafe(F.col("previous.terms")))
+    validity = {"version": total(F.lit(1)), "valid_to": min_after(loaded)}
+    return by_load.accumulate(changes, validity).select(
         "policy_id",
-        F.row_number().over(by_load).alias("version"),
+        F.col("version").cast("int"),
         *POLICY_TERMS,
-        F.col("ingestion_date").alias("valid_from"),
-        F.lead("ingestion_date").over(by_load).alias("valid_to"),
+        loaded.alias("valid_from"),
+        "valid_to",
     )
 
 
@@ -32,20 +35,13 @@ def judge_as_of_landing(bronze: DataFrame, policy_raw: DataFrame) -> DataFrame:
     Claims and versions share one timeline per policy, on which a claim takes the greatest version
     before it. No claim is ever paired with more than that one version.
     """
-    as_event = {"at": F.col("landed_at"), "is_claim": F.lit(True)}
     claims = current_claims(bronze, "policy_id", "claim_amount", "claim_date", "landed_at")
-    versions = _one_per_load(policy_raw).select(
-        "policy_id",
-        F.col("ingestion_date").alias("at"),
-        F.lit(False).alias("is_claim"),
-        F.struct("ingestion_date", *POLICY_TERMS).alias("version"),
-    )
     timeline = accumulate(
-        claims.withColumns(as_event).unionByName(versions, allowMissingColumns=True),
+        _as_events(claims, _one_per_load(policy_raw)),
         ["policy_id"],
         ["at", "is_claim", "claim_id"],
         {"known": max_before(F.col("version"))},
-        profile=bronze.withColumns(as_event),
+        profile=_as_events(bronze, policy_raw),
     )
     judged = timeline.where("is_claim").select("*", "known.*")
     return judged.select(
@@ -79,8 +75,19 @@ def policies_loaded_late(bronze: DataFrame, policy_raw: DataFrame) -> DataFrame:
     )
 
 
+def _as_events(claims: DataFrame, loads: DataFrame) -> DataFrame:
+    landings = claims.withColumns({"at": F.col("landed_at"), "is_claim": F.lit(True)})
+    versions = loads.select(
+        "policy_id",
+        F.col("ingestion_date").alias("at"),
+        F.lit(False).alias("is_claim"),
+        F.struct("ingestion_date", *POLICY_TERMS).alias("version"),
+    )
+    return landings.unionByName(versions, allowMissingColumns=True)
+
+
 def _one_per_load(policy_raw: DataFrame) -> DataFrame:
-    """Usable rows, reduced so that no policy has more of them than there were loads."""
+    """The usable row that counts for each policy and load."""
     keys = ["policy_id", "ingestion_date"]
     usable = policy_raw.where(is_usable_policy())
     return newest_policy_rows(usable.select(*keys, *POLICY_TERMS), keys)

@@ -7,7 +7,7 @@ earlier blocks contribute is added from a small table of block summaries.
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimwright.operators.joins import equi_join
@@ -16,27 +16,78 @@ from claimwright.storage import materialize
 
 
 class Running(NamedTuple):
-    """A running aggregate: of what, how, how two partial results merge, and where it ends."""
+    """A running aggregate: of what, how, how two partial results merge, and over which rows."""
 
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
-    last_row: int
+    includes_own_row: bool = False
+    backwards: bool = False
+
+    def over_rows(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The running aggregate of each row."""
+        last_row = Window.currentRow if self.includes_own_row else -1
+        return self.aggregate(self.value).over(self._frame(keys, order, last_row))
+
+    def over_blocks(self, keys: Sequence[str], block: str) -> Column:
+        """In a grouping by keys and block: what the blocks already passed contribute."""
+        return self.aggregate(self.aggregate(self.value)).over(self._frame(keys, [block], -1))
+
+    def _frame(self, keys: Sequence[str], order: Sequence[str], last_row: int) -> WindowSpec:
+        direction = F.desc if self.backwards else F.asc
+        in_order = Window.partitionBy(*keys).orderBy(*map(direction, order))
+        return in_order.rowsBetween(Window.unboundedPreceding, last_row)
 
 
 def total(value: Column) -> Running:
     """The sum of a never-null value up to and including the row."""
-    return Running(value, F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)), 0)
+    return Running(value, F.sum, lambda own, rest: own + F.zeroifnull(rest), includes_own_row=True)
 
 
 def max_before(value: Column) -> Running:
     """The greatest non-null value among the earlier rows."""
-    return Running(value, F.max, F.greatest, -1)
+    return Running(value, F.max, F.greatest)
 
 
 def min_before(value: Column) -> Running:
     """The smallest non-null value among the earlier rows."""
-    return Running(value, F.min, F.least, -1)
+    return Running(value, F.min, F.least)
+
+
+def min_after(value: Column) -> Running:
+    """The smallest non-null value among the later rows."""
+    return Running(value, F.min, F.least, backwards=True)
+
+
+class Timeline:
+    """An `order` within each key, ascending with nulls first, and where to cut the large keys.
+
+    The cuts come from a sample of `profile` and affect only the balance of the work, so any cheap
+    table with similar keys and `order` columns will do.
+    """
+
+    def __init__(self, profile: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self.keys, self.order = keys, order
+        self._cuts = materialize(_cut_points(profile, keys, order))
+        most = self._cuts.select(F.size("_cuts").alias("size")).orderBy(F.desc("size")).first()
+        self._search_steps = most.size.bit_length() if most else 0
+
+    def accumulate(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+        """Add running `columns` to `rows`."""
+        if not self._search_steps:
+            return _run_through(rows, self.keys, self.order, columns)
+        # The sample has a bounded size, and so have the cuts.
+        placed = equi_join(rows, F.broadcast(self._cuts), self.keys, "left", nulls_match=True)
+
+        # A binary search for the number of cuts up to the row.
+        block, is_cut = F.col("_found"), F.col("_is_cut")
+        search = {"_found": F.lit(0), "_at": F.struct(*self.order), "_is_cut": F.isnotnull("_cuts")}
+        placed = placed.withColumns(search)
+        for bit in reversed(range(self._search_steps)):
+            passed = F.get("_cuts", block + (1 << bit) - 1) <= F.col("_at")
+            placed = placed.withColumn("_found", block + F.when(passed, 1 << bit).otherwise(0))
+        running = accumulate_in_blocks(placed, self.keys, self.order, columns, block, is_cut)
+        return running.drop("_cuts", *search)
 
 
 def accumulate(
@@ -46,27 +97,8 @@ def accumulate(
     columns: Mapping[str, Running],
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Add running `columns` per key, going through the rows by `order`, ascending, nulls first.
-
-    Large keys are found and cut using a sample of `profile`, by default `rows`. The cuts affect
-    only the balance of the work, so pass any cheaper table with similar keys and `order` columns.
-    """
-    cuts = materialize(_cut_points(rows if profile is None else profile, keys, order))
-    most_cuts = cuts.select(F.size("_cuts").alias("size")).orderBy(F.desc("size")).first()
-    if most_cuts is None:
-        return _run_through(rows, keys, order, columns)
-    # The cuts come from a sample of bounded size.
-    placed = equi_join(rows, F.broadcast(cuts), keys, "left", nulls_match=True)
-
-    # A binary search for the number of cuts up to the row.
-    block = F.col("_found")
-    search = {"_found": F.lit(0), "_position": F.struct(*order), "_is_cut": F.isnotnull("_cuts")}
-    placed = placed.withColumns(search)
-    for bit in reversed(range(most_cuts.size.bit_length())):
-        passed = F.get("_cuts", block + (1 << bit) - 1) <= F.col("_position")
-        placed = placed.withColumn("_found", block + F.when(passed, 1 << bit).otherwise(0))
-    running = accumulate_in_blocks(placed, keys, order, columns, block, F.col("_is_cut"))
-    return running.drop("_cuts", *search)
+    """Add running `columns` along the `Timeline` of `profile`, by default of `rows` themselves."""
+    return Timeline(rows if profile is None else profile, keys, order).accumulate(rows, columns)
 
 
 def accumulate_in_blocks(
@@ -86,13 +118,9 @@ def accumulate_in_blocks(
     place = [*keys, "_block"]
     partial = _run_through(blocked, place, order, columns)
 
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     summaries = (blocked if is_cut is None else blocked.where(is_cut)).groupBy(place)
     carried = summaries.agg(
-        *(
-            spec.aggregate(spec.aggregate(spec.value)).over(earlier).alias(f"_carried_{name}")
-            for name, spec in columns.items()
-        )
+        *(spec.over_blocks(keys, "_block").alias(f"_carried_{n}") for n, spec in columns.items())
     )
 
     joined = equi_join(partial, F.broadcast(carried), place, "left", nulls_match=True)
@@ -106,14 +134,10 @@ def accumulate_in_blocks(
 def _run_through(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
-    in_order = Window.partitionBy("_hash", *keys).orderBy(*order)
-
-    def so_far(spec: Running) -> Column:
-        frame = in_order.rowsBetween(Window.unboundedPreceding, spec.last_row)
-        return spec.aggregate(spec.value).over(frame)
-
-    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
-    return hashed.withColumns({name: so_far(spec) for name, spec in columns.items()}).drop("_hash")
+    """The hash speeds up the sort; the shuffle is on the bare keys, so a second pass reuses it."""
+    hashed = rows.repartition(*keys).withColumn("_hash", F.xxhash64(*keys))
+    running = {name: spec.over_rows(["_hash", *keys], order) for name, spec in columns.items()}
+    return hashed.withColumns(running).drop("_hash")
 
 
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

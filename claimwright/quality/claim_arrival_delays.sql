@@ -2,8 +2,9 @@
 WITH months AS (
     SELECT date_trunc('month', timezone('UTC', landed_at))::DATE AS landed_month,
            count(*) AS records,
-           list_sort(list(floor((epoch_us(landed_at) - epoch_us(created_timestamp)) / 60e6)::BIGINT))
-               AS delays
+           list_sort(list(
+               floor((epoch_us(landed_at) - epoch_us(created_timestamp)) / 60e6)::BIGINT
+           )) AS delays
     FROM claims_bronze
     WHERE created_timestamp IS NOT NULL
     GROUP BY ALL

@@ -19,6 +19,7 @@ SELECT m.landed_month, m.column_name, m.records,
        p.different - count(later) AS vanished_values,
        1 - coalesce(sum(least(later / m.records, earlier / p.records)), 0) AS drift
 FROM months m
-JOIN months p ON m.landed_month = p.landed_month + INTERVAL 1 MONTH AND m.column_name = p.column_name
+JOIN months p ON m.landed_month = p.landed_month + INTERVAL 1 MONTH
+             AND m.column_name = p.column_name
 LEFT JOIN common c ON c.landed_month = m.landed_month AND c.column_name = m.column_name
 GROUP BY m.landed_month, m.column_name, m.records, m.different, p.different

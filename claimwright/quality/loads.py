@@ -54,4 +54,5 @@ def file_lineage(policy_raw: DataFrame, active: DataFrame, scored: DataFrame) ->
         F.count_if(is_flagged()).alias("flagged_claims"),
     )
     files = records.join(in_use, "policy_source_file", "left")
-    return files.join(dependants, "policy_source_file", "left").fillna(0)
+    traced = files.join(dependants, "policy_source_file", "left")
+    return traced.withColumns({name: F.zeroifnull(name) for name in traced.columns[1:]})

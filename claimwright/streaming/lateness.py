@@ -16,6 +16,9 @@ _MARKS = schema_of(
     landed_at=TimestampType(), created_timestamp=TimestampType(), high_mark=TimestampType()
 )
 
+# Landings this far behind the latest one are remembered only by their newest record of all.
+_DAYS_IN_DETAIL = 7
+
 
 def route_late_records(lake: Lake, records: DataFrame, max_hours_behind: float = 24) -> DataFrame:
     """Append each record to `claims_on_time` or `claims_late`, and return the late table.
@@ -43,9 +46,11 @@ def route_late_records(lake: Lake, records: DataFrame, max_hours_behind: float =
 
 
 def _advance(marks: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per landing time so far: its newest record, and the newest of all earlier landings."""
+    """Per recent landing time: its newest record, and the newest of all earlier landings."""
     times = ["landed_at", "created_timestamp"]
-    arrivals = marks.select(times).unionByName(batch.select(times))
+    horizon = marks.agg(F.timestamp_add("HOUR", F.lit(-24 * _DAYS_IN_DETAIL), F.max("landed_at")))
+    remembered = marks.withColumn("landed_at", F.greatest("landed_at", horizon.scalar()))
+    arrivals = remembered.select(times).unionByName(batch.select(times))
     newest = F.max("created_timestamp").alias("created_timestamp")
     return accumulate_in_blocks(
         arrivals.groupBy("landed_at").agg(newest),

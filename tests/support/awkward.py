@@ -14,7 +14,8 @@ from tests.support.rows import HEADER, at, delivery
 # The last two sort one way by code point and the other way in UTF-16.
 _ODD_IDS = [None, "", " ", "～", "\U0001f600"]
 _AMOUNTS = [None, 0.0, -0.0, -5.0, 0.25, 49.0, 50.0, 51.0, 98.0, 100.0, 102.0, 900.0, 40000.0]
-_ODD_DAYS = [None, date(1969, 12, 31), date(1970, 1, 1), date(2025, 12, 31), date(2026, 1, 1)]
+_YEAR_ENDS = [date(1969, 12, 31), date(1970, 1, 1), date(2025, 12, 31), date(2026, 1, 1)]
+_ODD_DAYS = [None, date.min, date.max, *_YEAR_ENDS]
 _LANDINGS = [
     at(text)
     for text in (

@@ -15,7 +15,7 @@ from claimwright.operators.intervals import aggregate_covering, number_runs
 from claimwright.operators.joins import equi_join, lookup
 from claimwright.operators.latest import latest_per_key, latest_with_totals
 from claimwright.operators.quantiles import exact_quantiles
-from claimwright.operators.running import accumulate, max_before, min_before, total
+from claimwright.operators.running import accumulate, max_before, min_after, min_before, total
 from claimwright.operators.skew import NO_HOT_KEYS, HotKeys
 from tests.support.comparing import assert_same_rows, by_key, tuples
 from tests.support.rows import frame
@@ -93,17 +93,24 @@ def test_frames_hold_exactly_their_days(events, is_salted):
 @pytest.mark.parametrize("profiled", ["true", "id > 300", "false"])
 def test_running_values_do_not_depend_on_the_cuts(events, profiled):
     value = F.col("value")
-    columns = {"number": total(F.lit(1)), "high": max_before(value), "low": min_before(value)}
+    columns = {
+        "number": total(F.lit(1)),
+        "high": max_before(value),
+        "low": min_before(value),
+        "next_day": min_after(F.col("day")),
+    }
     running = accumulate(events, ["key"], ["day", "id"], columns, events.where(profiled))
 
     in_order = sorted(EVENTS, key=lambda event: (event["day"] or date.min, event["id"]))
     expected = {}
     for position, event in enumerate(in_order):
         earlier = [other for other in in_order[:position] if other["key"] == event["key"]]
+        later = [other for other in in_order[position + 1 :] if other["key"] == event["key"]]
         expected[event["id"]] = event | {
             "number": len(earlier) + 1,
             "high": max(values_of(earlier), default=None),
             "low": min(values_of(earlier), default=None),
+            "next_day": next((other["day"] for other in later if other["day"]), None),
         }
     assert by_key(running, "id") == expected
 

@@ -9,7 +9,7 @@ from claimwright.layers.versions import current_claims, current_policies
 from claimwright.layers.views import current_gold
 from claimwright.operators.frames import with_frame_totals
 from claimwright.operators.joins import lookup
-from claimwright.operators.running import accumulate, total
+from claimwright.operators.running import Timeline, accumulate, total
 from claimwright.operators.skew import NO_HOT_KEYS, HotKeys
 from claimwright.sources.dataset import Dataset
 
@@ -86,6 +86,14 @@ def test_a_hot_key_is_spread_over_the_running_window(lopsided):
     assert largest_task_share(running, "so_far") < 0.12
 
 
+def test_two_passes_over_small_keys_share_one_shuffle(lopsided, capsys):
+    rows = lopsided.where("key >= 0")
+    timeline = Timeline(rows, ["key"], ["id"])
+    once = timeline.accumulate(rows, {"first": total(F.col("id"))})
+    twice = timeline.accumulate(once.where("first > 5"), {"second": total(F.col("first"))})
+    assert len(re.findall(r"^\(\d+\) Exchange$", plan_of(twice, capsys), re.MULTILINE)) == 1
+
+
 def test_all_frames_share_one_shuffle_and_one_sort(lopsided, capsys):
     frames = {"week": (-7, 0), "month": (-30, 0)}
     totals = with_frame_totals(lopsided, ["key"], "day", {"ids": F.col("id")}, frames, NO_HOT_KEYS)
