@@ -1,6 +1,7 @@
 """Folders on the cluster's shared file system, and scratch space that outlives any executor."""
 
 import tempfile
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,13 @@ class Folder:
         """Bytes stored below the folder."""
         return self._files.getContentSummary(self._location).getLength()
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Store a small file under a name that is not in use, and return its full address."""
+        location = self._files.makeQualified((self / name)._location)
+        with closing(self._files.create(location, False)) as stream:
+            stream.write(content)
+        return location.toString()
+
     def rename_to(self, target: "Folder") -> None:
         """Give the folder a name that is not in use."""
         if target.exists() or not self._files.rename(self._location, target._location):
