@@ -4,6 +4,7 @@ Every pass is written to shared scratch space, so plans stay short and a lost ex
 most the current pass.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -42,18 +43,25 @@ def follow_to_root(links: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, [*finished, pointers]).drop("done")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_edges: int = 0
+) -> DataFrame:
     """`node` and `component`, one of its members, for the nodes of the edges `a` to `b`.
 
     Nodes with only an edge to themselves are left out. In each pass every node merges into the
     neighbour, itself included, that comes first in a new pseudo-random order. That shrinks any
     graph, long chains too, by a constant factor (Boegeholz, Brand and Todor, "In-database
     connected component analysis", 2020). Hubs precede all others, so stars vanish in one pass.
+
+    To save the last passes, `finish` can find the components once at most `finish_edges` are left.
     """
     edges = materialize(_simplify(edges))
     components = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     merges: list[tuple[DataFrame, HotKeys]] = []
     while size := edges.count():
+        if finish and size <= finish_edges:
+            components = finish(edges)
+            break
         hubs = _hubs(edges, size, "a", "b")
         merge = materialize(_merge_into_neighbours(edges, hubs, seed=len(merges)))
         for end in ("a", "b"):
