@@ -52,17 +52,23 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+class _Folders(dict):
+    """Looks up the given tables only when a test asks for them, and skips it if there are none."""
+
+    def __missing__(self, size):
+        name = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}[size]
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip(f"Set TEST_DATA_DIR to the folder that holds {name}")
+        return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """Folders of input tables by name: three sizes, awkward rows, and no rows at all."""
-    given = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "small": str(given / "sf0.001"),
-        "medium": str(given / "sf0.01"),
-        "large": str(given / "sf0.1"),
-        "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
-        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
-    }
+    return _Folders(
+        awkward=write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
+        empty=write_dataset(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(scope="session")
