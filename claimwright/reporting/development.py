@@ -1,6 +1,6 @@
 """How a month's claims build up as they are reported, and what is still to come."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,22 +28,28 @@ def development_triangle(bronze: DataFrame) -> DataFrame:
     ).withColumn("reported_share", cumulative / F.max(cumulative).over(month))
 
 
-def reserve_estimates(triangle: DataFrame, first_month: date, valued_on: date) -> DataFrame:
+def reserve_estimates(triangle: DataFrame, today: date) -> DataFrame:
     """The amount still to be reported for each month of treatment, by the chain-ladder method.
 
     The months that have reached a lag show by how much amounts grow at that lag. A younger month
-    is expected to grow likewise at every lag it has yet to reach. Months before `first_month` and
-    reports after the month of `valued_on` are left out.
+    is expected to grow likewise at every lag it has yet to reach. Lags are whole months, so all is
+    `valued_on` the latest month end up to `today`, from what was treated and reported by then.
+
+    A month before the first report was not watched from its start, and its claims are often just
+    misdated. It gets its row like any other, but it never `shapes_factors`.
     """
+    valued_on = (today + timedelta(days=1)).replace(day=1) - timedelta(days=1)
     amount, lag, age = F.col("claim_amount"), F.col("lag"), F.col("age_months")
     months = calendar_months_between("claim_month", F.lit(valued_on))
-    recent = triangle.where(F.col("claim_month") >= first_month).withColumn("age_months", months)
-    cells = materialize(recent.where(F.col("lag_months") <= age))
+    cells = materialize(triangle.withColumn("age_months", months).where(F.col("lag_months") <= age))
+    first_report = cells.agg(F.min(F.add_months("claim_month", F.col("lag_months")))).first()[0]
+    cells = cells.withColumn("shapes_factors", F.col("claim_month") >= F.lit(first_report))
 
     added = F.sum(F.when(F.col("lag_months") == lag, amount))
     known = F.sum(F.when(F.col("lag_months") < lag, amount))
     still_to_grow = (
-        cells.withColumn("lag", F.explode(F.sequence("lag_months", age)))
+        cells.where("shapes_factors")
+        .withColumn("lag", F.explode(F.sequence("lag_months", age)))
         .where(lag > 0)
         .groupBy(lag)
         .agg((1 + F.zeroifnull(added / known)).alias("growth"))
@@ -52,8 +58,10 @@ def reserve_estimates(triangle: DataFrame, first_month: date, valued_on: date) -
         .agg(F.product("growth").alias("development_factor"))
     )
     reported, factor = F.col("reported_amount"), F.coalesce("development_factor", F.lit(1.0))
-    so_far = cells.groupBy("claim_month", age).agg(F.sum(amount).alias("reported_amount"))
+    by_month = cells.groupBy("claim_month", age, "shapes_factors")
+    so_far = by_month.agg(F.sum(amount).alias("reported_amount"))
     return so_far.join(still_to_grow, "age_months", "left").select(
+        F.lit(valued_on).alias("valued_on"),
         *so_far.columns,
         factor.alias("development_factor"),
         (reported * factor).alias("ultimate_amount"),

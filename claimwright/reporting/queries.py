@@ -40,10 +40,10 @@ def claim_development_triangle(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def claim_reserve_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The amount to hold back for this year's treatments that have not been reported yet."""
+    """The amount to hold back for each month's treatments that have not been reported yet."""
     data = Dataset(spark, sf_dir)
-    triangle, today = development.development_triangle(data.claims_bronze), data.period.today
-    return development.reserve_estimates(triangle, today.replace(month=1, day=1), today)
+    triangle = development.development_triangle(data.claims_bronze)
+    return development.reserve_estimates(triangle, data.period.today)
 
 
 def _gold_then_and_now(data: Dataset) -> tuple[DataFrame, DataFrame]:
