@@ -5,15 +5,20 @@ a claim's score is the sum of its surprises (Li and others, "ECOD: unsupervised
 using empirical cumulative distribution functions", 2022).
 """
 
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.storage import materialize
 
-# Features are counted in this many bins, from 0 up to the ceiling.
-_BINS = 100
-_CEILING = 5.0
+# Features are logarithms, so bins of this width are few however far the data reach.
+_BIN_WIDTH = 0.05
+
+# Cheap bills rarely harm, so one must be this much rarer than a costly one to surprise as much.
+_LOW_BILL_RARITY = 100
 
 
 def anomaly_scores(features: DataFrame) -> DataFrame:
@@ -26,24 +31,31 @@ def anomaly_scores(features: DataFrame) -> DataFrame:
         "repeats": F.col("repeats") * personal,
         "sharing": F.when(F.col("claimants") > 1, 2 / F.col("claimants")).otherwise(0.0) * personal,
     }
-    bins = [_bin(signal).alias(name) for name, signal in signals.items()]
+    bins = [F.floor(value / _BIN_WIDTH).cast("int").alias(name) for name, value in signals.items()]
     billed = features.where("claim_amount > 0")
     claims = materialize(billed.select("claim_id", "claim_amount", *bins))
-    surprises = _learn_surprises(claims, list(signals))
-    score = sum(F.get(F.lit(surprises[name]), F.col(name)) for name in signals)
+
+    score = F.lit(0.0)
+    for name, (lowest, counts) in _histograms(claims, list(signals)).items():
+        surprises = _surprises(counts)
+        if name == "amount":
+            of_low_bills = _surprises(counts[::-1])[::-1] - np.log(_LOW_BILL_RARITY)
+            surprises = np.maximum(surprises, of_low_bills)
+        score += F.get(F.lit(surprises), F.col(name) - lowest)
     return claims.select("claim_id", "claim_amount", score.alias("anomaly_score"))
 
 
-def _bin(signal: Column) -> Column:
-    position = F.floor(signal * (_BINS / _CEILING))
-    return F.least(F.greatest(position, F.lit(0)), F.lit(_BINS - 1)).cast("int")
+def _histograms(claims: DataFrame, bins: list[str]) -> dict[str, tuple[int, np.ndarray]]:
+    """Per feature, its lowest bin and the number of claims in each bin from there on."""
+    counted = claims.select(F.posexplode(F.array(*bins))).groupBy("pos", "col").count().collect()
+    histograms = {}
+    for feature, rows in groupby(sorted(counted), itemgetter(0)):
+        _, places, counts = np.array(list(rows)).T
+        histograms[bins[feature]] = int(places[0]), np.bincount(places - places[0], counts)
+    return histograms
 
 
-def _learn_surprises(claims: DataFrame, bins: list[str]) -> dict[str, np.ndarray]:
-    """Per feature, the surprise of each bin. Only the fixed-size histograms are collected."""
-    histograms = claims.select(F.posexplode(F.array(*bins))).groupBy("pos", "col").count()
-    counts = np.zeros((len(bins), _BINS))
-    for feature, position, count in histograms.collect():
-        counts[feature, position] = count
-    at_least = 1 + counts[:, ::-1].cumsum(axis=1)[:, ::-1]
-    return dict(zip(bins, np.log(at_least[:, :1] / at_least), strict=True))
+def _surprises(counts: np.ndarray) -> np.ndarray:
+    """For each bin, minus the log of the share of claims in it or above it."""
+    at_least = 1 + counts[::-1].cumsum()[::-1]
+    return np.log(at_least[0] / at_least)

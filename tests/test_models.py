@@ -8,6 +8,7 @@ import pytest
 
 from claimwright.models import queries
 from claimwright.models.amounts import AmountModel
+from claimwright.models.anomalies import anomaly_scores
 from claimwright.models.evaluation import ranking_quality
 from claimwright.models.forecast import forecast_volumes
 from claimwright.periods import start_of
@@ -82,6 +83,18 @@ def test_frauds_are_unusual_without_having_been_told(result, claims, verdicts, h
         assert auc(scores.merge(verdicts), "anomaly_score") >= 0.7
 
 
+def test_the_further_out_a_bill_lies_the_more_unusual_it_is(spark):
+    times_usual = "CASE id WHEN 0 THEN 1e4 WHEN 1 THEN 200 WHEN 2 THEN 1e-4 ELSE 1 + id % 3 END"
+    features = spark.range(5000).selectExpr(
+        "id AS claim_id",
+        f"{times_usual} AS claim_amount",
+        "ln(claim_amount) AS amount_excess",
+        *(f"0D AS {name}" for name in ("activity", "burst", "repeats", "claimants")),
+    )
+    scores = dict(tuples(anomaly_scores(features).drop("claim_amount")))
+    assert scores[0] > scores[1] > scores[2] > max(scores[3], scores[4], scores[5])
+
+
 @on_real_and_awkward
 def test_calibration_is_the_optimum_of_its_loss(result, folders, tables):
     names = ("high_amount", "frequent", "outside_policy")
