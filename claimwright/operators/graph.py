@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimwright.operators.joins import lookup
 from claimwright.operators.skew import NO_HOT_KEYS, HotKeys
-from claimwright.storage import materialize
+from claimwright.storage import materialize, rematerialize
 
 # This many rows cannot overload a task, so the last passes do not look for hubs.
 _FEW_ROWS = 10_000
@@ -64,10 +64,11 @@ def connected_components(
             break
         hubs = _hubs(edges, size, "a", "b")
         merge = materialize(_merge_into_neighbours(edges, hubs, seed=len(merges)))
+        renamed = edges
         for end in ("a", "b"):
-            renamed = lookup(edges, merge.toDF(end, "into"), [end], "inner", hot=hubs)
-            edges = renamed.withColumn(end, F.col("into")).drop("into")
-        edges = materialize(_simplify(edges))
+            renamed = lookup(renamed, merge.toDF(end, "into"), [end], "inner", hot=hubs)
+            renamed = renamed.withColumn(end, F.col("into")).drop("into")
+        edges = rematerialize(edges, _simplify(renamed))
         merges.append((merge, _hubs(merge, size, "into")))
 
     for merge, hubs in reversed(merges):

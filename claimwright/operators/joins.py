@@ -1,12 +1,22 @@
 """Joins from many rows to few that do not pile one key onto one task."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from claimwright.operators.skew import NO_HOT_KEYS, ROUTE, HotKeys
 
+MAX_BROADCAST_BYTES = 64 << 20
+
+_MAX_LISTED_VALUES = 512
+# Parquet compares a file's statistics with each value of a short list, but only with the range of
+# a longer one.
+_VALUES_PER_LIST = 10
+
 
 def lookup(
     facts: DataFrame,
@@ -39,3 +49,36 @@ def equi_join(
         for key, twin in twins.items()
     ]
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """A generous estimate of the memory that a row takes in a broadcast."""
+    return F.octet_length(F.struct(*rows.columns).cast("string")) + 16 * (1 + len(rows.columns))
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Rows that are cheap to read twice, marked for broadcast if they are measured to be few."""
+    size = stored.agg(F.sum(row_bytes(stored))).first()[0] or 0
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
+def may_be_among(wanted: DataFrame, name: str) -> Column:
+    """A condition on the column `name` that all its values in `wanted` meet, null included.
+
+    Unlike a join, it lets a Parquet scan skip files. It lists the values if they are few, and
+    gives their range otherwise.
+    """
+    # Dates travel as day numbers, because misdated rows can lie outside Python's calendar.
+    column, is_date = F.col(name), wanted.schema[name].dataType == DateType()
+    plain = F.unix_date(column) if is_date else column
+
+    def literals(values: Sequence) -> list[Column]:
+        return [F.date_from_unix_date(F.lit(v)) if is_date else F.lit(v) for v in values]
+
+    values = [row[0] for row in wanted.select(plain).distinct().take(_MAX_LISTED_VALUES + 1)]
+    if len(values) > _MAX_LISTED_VALUES:
+        ends = wanted.agg(F.min(plain), F.max(plain)).first()
+        return column.isNull() | column.between(*literals(ends))
+    present, step = literals([value for value in values if value is not None]), _VALUES_PER_LIST
+    lists = (column.isin(present[at : at + step]) for at in range(0, len(present), step))
+    return reduce(or_, lists, column.isNull() if None in values else F.lit(False))

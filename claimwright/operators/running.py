@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimwright.operators.joins import equi_join
+from claimwright.operators.joins import MAX_BROADCAST_BYTES, equi_join, row_bytes
 from claimwright.operators.skew import SAMPLE_ROWS_PER_PART, size_sample
 from claimwright.storage import materialize
 
@@ -68,16 +68,16 @@ class Timeline:
 
     def __init__(self, profile: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = keys, order
-        self._cuts = materialize(_cut_points(profile, keys, order))
-        most = self._cuts.select(F.size("_cuts").alias("size")).orderBy(F.desc("size")).first()
-        self._search_steps = most.size.bit_length() if most else 0
+        cuts = materialize(_cut_points(profile, keys, order))
+        most, size = cuts.agg(F.max(F.size("_cuts")), F.sum(row_bytes(cuts))).first()
+        self._search_steps = (most or 0).bit_length()
+        self._cuts = F.broadcast(cuts) if (size or 0) <= MAX_BROADCAST_BYTES else cuts
 
     def accumulate(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         """Add running `columns` to `rows`."""
         if not self._search_steps:
             return _run_through(rows, self.keys, self.order, columns)
-        # The sample has a bounded size, and so have the cuts.
-        placed = equi_join(rows, F.broadcast(self._cuts), self.keys, "left", nulls_match=True)
+        placed = equi_join(rows, self._cuts, self.keys, "left", nulls_match=True)
 
         # A binary search for the number of cuts up to the row.
         block, is_cut = F.col("_found"), F.col("_is_cut")
@@ -111,8 +111,8 @@ def accumulate_in_blocks(
 ) -> DataFrame:
     """Like `accumulate`, for an order with natural blocks, such as the months of a timeline.
 
-    `block` must never fall as `order` rises. Block summaries are broadcast, so their number must
-    be bounded whatever the data volume. If most keys are a single block, mark the others `is_cut`.
+    `block` must never fall as `order` rises. Block summaries are stored, so Spark knows their size
+    and broadcasts them if they are small. If most keys are one block, mark the others `is_cut`.
     """
     blocked = rows.withColumn("_block", block)
     place = [*keys, "_block"]
@@ -123,7 +123,7 @@ def accumulate_in_blocks(
         *(spec.over_blocks(keys, "_block").alias(f"_carried_{n}") for n, spec in columns.items())
     )
 
-    joined = equi_join(partial, F.broadcast(carried), place, "left", nulls_match=True)
+    joined = equi_join(partial, materialize(carried), place, "left", nulls_match=True)
     merged = [
         spec.merge(F.col(name), F.col(f"_carried_{name}")).alias(name)
         for name, spec in columns.items()

@@ -54,6 +54,13 @@ class HotKeys:
             sizes[kinds[at]][key_hash] = size
         return cls(sizes)
 
+    @classmethod
+    def of_shares(cls, totals: DataFrame, key: str, share: Column) -> "HotKeys":
+        """Take the sizes from a table with one row per `key`, whose `share`s add up to 1."""
+        size = (share * SAMPLE_ROWS_PER_PART * part_count(totals.sparkSession)).cast("long")
+        large = totals.where(size > SAMPLE_ROWS_PER_PART).select(F.xxhash64(key), size)
+        return cls({(key,): dict(large.collect())})
+
     def has_any(self, keys: Sequence[str]) -> bool:
         """Whether some value of these key columns is hot."""
         return self._find(keys) is not None

@@ -3,11 +3,16 @@
 import tempfile
 from contextlib import closing
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.session import is_local
 
+# What this process has made for its own use, and may therefore remove.
+_scratch_paths: set[str] = set()
+_materialized: WeakKeyDictionary[DataFrame, "Folder"] = WeakKeyDictionary()
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -21,6 +26,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def parent(self) -> "Folder":
+        """The folder that holds this one."""
+        return Folder(self.spark, self.path.rpartition("/")[0])
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._files.exists(self._location)
@@ -33,7 +43,11 @@ class Folder:
         """The names of the entries, sorted; none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # Joined in the JVM, because fetching thousands of entries one by one takes seconds.
+        jvm, entries = self.spark._jvm, self._files.listStatus(self._location)
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def size(self) -> int:
         """Bytes stored below the folder."""
@@ -46,8 +60,14 @@ class Folder:
             stream.write(content)
         return location.toString()
 
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open((self / name)._location)) as stream:
+            return bytes(stream.readAllBytes())
+
     def rename_to(self, target: "Folder") -> None:
         """Give the folder a name that is not in use."""
+        target.parent.create()
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
@@ -56,8 +76,18 @@ class Folder:
         child = self / f"{prefix}-{uuid4().hex}"
         child.create()
         child._files.deleteOnExit(child._location)
+        _scratch_paths.add(child.path)
         return child
 
+    def remove_if_scratch(self) -> None:
+        """Remove the folder if it is, or lies in, a `temporary_child` made by this process."""
+        steps = self.path.split("/")
+        enclosing = ("/".join(steps[: depth + 1]) for depth in range(len(steps)))
+        if ".." not in steps and not _scratch_paths.isdisjoint(enclosing):
+            self._files.delete(self._location, True)
+            self._files.cancelDeleteOnExit(self._location)
+            _scratch_paths.discard(self.path)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside `spark.checkpoint.dir` that lasts as long as the application."""
@@ -76,6 +106,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and gives later joins true sizes.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_folder(spark))
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _materialized[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the scratch space of results of `materialize` that nothing will read again."""
+    for rows in stored:
+        _materialized.pop(rows).remove_if_scratch()
+
+
+def rematerialize(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store the next pass of a loop, and release the `previous` one."""
+    stored = materialize(rows)
+    release(previous)
+    return stored
