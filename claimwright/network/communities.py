@@ -17,15 +17,18 @@ from claimwright.network.sharing import shared_ties
 from claimwright.operators.graph import connected_components
 from claimwright.operators.joins import lookup
 from claimwright.operators.skew import HotKeys
-from claimwright.storage import materialize
+from claimwright.storage import materialize, release
 
-# Lending a policy is rare and deliberate, so it ties as strongly as this many claims at a hospital.
-LENT_POLICY_WEIGHT = 10
+# Weights are whole numbers, so that their sums do not depend on the order of the rows.
+CLAIM_WEIGHT = 100
 
-# A policy with more customers than this is a group plan, which ties no more than a single claim.
-GROUP_PLAN_CUSTOMERS = 20
+# Lending a policy is rare and deliberate, so it ties as strongly as ten claims at a hospital. The
+# more customers a policy has, the likelier it is a group plan: at this many it ties half as much.
+LENT_POLICY_WEIGHT = 10 * CLAIM_WEIGHT
+HALF_WEIGHT_CUSTOMERS = 200
 
 _SIDES = ("customer", "venue")
+_ROUNDING_ERROR = 1e-9
 
 
 def venue_edges(ties: DataFrame, visits: DataFrame) -> DataFrame:
@@ -34,56 +37,59 @@ def venue_edges(ties: DataFrame, visits: DataFrame) -> DataFrame:
     Venues are named `policy:<id>` or `hospital:<id>`, and communities after their smallest venue.
     """
     ties = materialize(ties)
-    shared = materialize(shared_ties(ties, HotKeys.of(ties, "policy_id")))
-    policies = shared.withColumn("venue", F.concat(F.lit("policy:"), "policy_id"))
-    hospitals = visits.withColumn("venue", F.concat(F.lit("hospital:"), "hospital_id"))
-    is_lent = F.col("customers") <= GROUP_PLAN_CUSTOMERS
-
-    lent = _with_chain(policies.where(is_lent))
-    return (
-        hospitals.selectExpr("customer_id", "venue", "claims", "venue AS community")
-        .union(policies.where(~is_lent).selectExpr("customer_id", "venue", "1", "venue AS alone"))
-        .union(lent.select("customer_id", "venue", F.lit(LENT_POLICY_WEIGHT), "chain"))
-        .toDF(*_SIDES, "weight", "community")
-    )
+    weight = F.ceil(LENT_POLICY_WEIGHT / (1 + F.col("customers") / HALF_WEIGHT_CUSTOMERS))
+    shared = shared_ties(ties, HotKeys.of(ties, "policy_id"))
+    policies = shared.select("customer_id", F.concat(F.lit("policy:"), "policy_id"), weight)
+    hospital = F.concat(F.lit("hospital:"), "hospital_id")
+    hospitals = visits.select("customer_id", hospital, CLAIM_WEIGHT * F.col("claims"), hospital)
+    return _with_chain(materialize(policies.toDF(*_SIDES, "weight"))).union(hospitals)
 
 
-def find_communities(edges: DataFrame, max_turns: int = 10, min_gain: float = 0.02) -> DataFrame:
+def find_communities(edges: DataFrame) -> DataFrame:
     """One row per node, with its community and figures to prioritise communities by.
 
     `cohesion` is the share of the members' ties, by weight, that stay inside the community.
-    Turns end once modularity rises by less than `min_gain`. Ties go to the smallest community id,
-    so the result is repeatable.
+    Turns go on until modularity stops rising. Ties go to the smallest community id, so the result
+    is repeatable.
     """
     edges = materialize(edges)
-    hubs = HotKeys.of(edges, *_SIDES, "community")
+    hubs = HotKeys.of(edges, *_SIDES)
     total_weight = edges.agg(F.sum("weight")).first()[0] or 1
     edges = materialize(_with_degrees(edges, hubs))
 
     def move(side: str, other_side: str, placed: DataFrame) -> DataFrame:
         neighbours = placed.select(other_side, "community")
         ties = lookup(edges.drop("community"), neighbours, [other_side], "inner", hot=hubs)
-        return materialize(_best_moves(ties, side, placed, total_weight, hubs))
+        return materialize(_best_moves(ties, side, placed, total_weight))
 
-    start = edges.selectExpr("venue", "community", "venue_degree AS degree")
-    venues = materialize(start.distinct())
-    gain = float("-inf")
-    for _ in range(max_turns):
+    def turn(venues: DataFrame) -> tuple[float, DataFrame, DataFrame]:
         customers = move("customer", "venue", venues)
         venues = move("venue", "customer", customers)
-        previous_gain, gain = gain, venues.agg(F.sum("gain")).first()[0] or 0
-        if gain - previous_gain < min_gain * total_weight:
-            break
-    return _describe(customers, venues, hubs)
+        return (venues.agg(F.sum("gain")).first()[0] or 0) / total_weight, customers, venues
+
+    start = edges.selectExpr("venue", "community", "venue_degree AS degree")
+    modularity, customers, venues = turn(materialize(start.distinct()))
+    while (following := turn(venues))[0] > modularity + _ROUNDING_ERROR:
+        release(customers, venues)
+        modularity, customers, venues = following
+    return _describe(customers, venues)
+
 
+def _with_chain(policies: DataFrame) -> DataFrame:
+    """Add the smallest venue that each policy is chained to as its `community`.
 
-def _with_chain(lent: DataFrame) -> DataFrame:
-    """Add the smallest venue that each lent policy is connected with as its `chain`."""
-    links = lent.select("customer_id", "first_customer").toDF("a", "b")
-    components = connected_components(links).toDF("customer_id", "component")
-    placed = materialize(lookup(lent, components, ["customer_id"], "inner"))
-    names = placed.groupBy("component").agg(F.min("venue").alias("chain"))
-    return lookup(placed, names, ["component"], "inner", hot=HotKeys.of(placed, "component"))
+    A customer chains their policies of comparable weight, so a group plan joins no rings together.
+    """
+    hot = HotKeys.of(policies, *_SIDES)
+    heaviest = policies.groupBy("customer").agg(F.max(F.struct("weight", "venue")).alias("main"))
+    ranked = lookup(policies, heaviest, ["customer"], "inner", hot=hot)
+    links = ranked.where("2 * weight >= main.weight").select("venue", "main.venue").toDF("a", "b")
+    components = connected_components(links).toDF("venue", "component")
+    placed = lookup(policies, components, ["venue"], hot=hot)
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "venue")))
+    names = placed.groupBy("component").agg(F.min("venue").alias("community"))
+    named = lookup(placed, names, ["component"], "inner", hot=HotKeys.of(placed, "component"))
+    return named.select(*policies.columns, "community")
 
 
 def _with_degrees(edges: DataFrame, hubs: HotKeys) -> DataFrame:
@@ -94,22 +100,21 @@ def _with_degrees(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     return described
 
 
-def _best_moves(
-    ties: DataFrame, side: str, placed: DataFrame, total_weight: int, hubs: HotKeys
-) -> DataFrame:
+def _best_moves(ties: DataFrame, side: str, placed: DataFrame, total_weight: int) -> DataFrame:
     """Per node of `side`, the community where its ties most exceed what chance would give."""
     volumes = placed.groupBy("community").agg(F.sum("degree").alias("volume"))
+    large = HotKeys.of_shares(volumes, "community", F.col("volume") / total_weight)
     pulls = ties.groupBy(side, "community").agg(
         F.sum("weight").alias("inside"), F.max(f"{side}_degree").alias("degree")
     )
     expected = F.col("degree") * (F.col("volume") / total_weight)
     option = F.struct((expected - F.col("inside")).alias("loss"), "community", "inside", "degree")
-    options = lookup(pulls, volumes, ["community"], hot=hubs).groupBy(F.xxhash64(side), side)
+    options = lookup(pulls, volumes, ["community"], hot=large).groupBy(F.xxhash64(side), side)
     best = options.agg(F.min(option).alias("best"))
     return best.select(side, "best.*").withColumn("gain", -F.col("loss")).drop("loss")
 
 
-def _describe(customers: DataFrame, venues: DataFrame, hubs: HotKeys) -> DataFrame:
+def _describe(customers: DataFrame, venues: DataFrame) -> DataFrame:
     placement = ["community", "inside", "degree"]
     name = F.split("venue", ":", 2)
     nodes = customers.select(
@@ -122,5 +127,6 @@ def _describe(customers: DataFrame, venues: DataFrame, hubs: HotKeys) -> DataFra
         F.count_if(kind == "hospital").alias("community_hospitals"),
         (F.sum("inside") / F.sum("degree")).alias("cohesion"),
     )
-    members = lookup(nodes.drop("inside", "degree"), figures, ["community"], hot=hubs)
+    large = HotKeys.of(nodes, "community")
+    members = lookup(nodes.drop("inside", "degree"), figures, ["community"], hot=large)
     return members.withColumnRenamed("community", "community_id")

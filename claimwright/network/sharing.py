@@ -1,7 +1,5 @@
 """Customers linked by the policies they share, as holders or claimants."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +7,13 @@ from claimwright.functions.rules import all_present
 from claimwright.operators.graph import connected_components
 from claimwright.operators.joins import lookup
 from claimwright.operators.skew import HotKeys
-from claimwright.storage import materialize
+from claimwright.storage import materialize, rematerialize, scratch_folder
 
 _TIE = ["customer_id", "policy_id"]
 
+# Rewriting the links pays off once the finished customers are this share of their number.
+_DONE_PER_LINK = 0.2
+
 
 def policy_ties(bronze: DataFrame, policy_raw: DataFrame) -> DataFrame:
     """The distinct pairs of customer and policy in any claim or policy row, valid or not."""
@@ -62,21 +63,34 @@ def link_distances(ties: DataFrame, sources: DataFrame) -> DataFrame:
     """The fewest links from each reachable customer to one of `sources`, and the smallest such.
 
     A breadth-first search from all sources at once. A step touches only the customers reached
-    last, and their neighbours can be known only from that level and the one before it.
+    last, and their neighbours can be known only from that level and the one before it. Whenever
+    a good share of the customers is done with, their links are dropped, so later steps read less.
     """
     ties = materialize(ties)
     hubs = HotKeys.of(ties, *_TIE)
     links = materialize(shared_ties(ties, hubs).select(_TIE))
+    frontier = sources.selectExpr("customer_id", "0 AS hops", "customer_id AS nearest_source_id")
+    reader = ties.sparkSession.read.schema(frontier.schema)
+    folder = scratch_folder(ties.sparkSession)
 
     def pass_on(reached: DataFrame, side: str, other_side: str) -> DataFrame:
         offers = lookup(links, reached, [side], "inner", hot=hubs)
         return offers.groupBy(other_side).agg(F.min("nearest_source_id").alias("nearest_source_id"))
 
-    start = sources.withColumn("nearest_source_id", F.col("customer_id"))
-    levels = [materialize(start.withColumn("hops", F.lit(0)))]
-    while not levels[-1].isEmpty():
-        policies = pass_on(levels[-1], "customer_id", "policy_id")
-        reached = pass_on(policies, "policy_id", "customer_id")
-        new = reached.join(reduce(DataFrame.union, levels[-2:]), "customer_id", "left_anti")
-        levels.append(materialize(new.withColumn("hops", F.lit(len(levels)))))
-    return reduce(DataFrame.union, levels).select("customer_id", "hops", "nearest_source_id")
+    levels: list[str] = []
+    n_links, n_done, first_undropped = links.count(), 0, 0
+    while True:
+        levels.append(f"{folder}/{len(levels)}")
+        frontier.write.parquet(levels[-1])
+        level = reader.parquet(levels[-1])
+        if not (size := level.count()):
+            return reader.parquet(*levels)
+        if n_done > n_links * _DONE_PER_LINK:
+            done = reader.parquet(*levels[first_undropped:-1])
+            open_links = lookup(links, done, ["customer_id"], "left_anti", hot=hubs)
+            links = rematerialize(links, open_links)
+            n_links, n_done, first_undropped = links.count(), 0, len(levels) - 1
+        n_done += size
+        reached = pass_on(pass_on(level, "customer_id", "policy_id"), "policy_id", "customer_id")
+        new = reached.join(reader.parquet(*levels[-2:]), "customer_id", "left_anti")
+        frontier = new.withColumn("hops", F.lit(len(levels)))

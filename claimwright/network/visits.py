@@ -1,12 +1,14 @@
 """The network of customers and the hospitals they claim at."""
 
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.rules import all_present
 from claimwright.operators.joins import lookup
 from claimwright.operators.skew import HotKeys
-from claimwright.storage import materialize
+from claimwright.storage import materialize, rematerialize
 
 SIDES = CUSTOMER, HOSPITAL = "customer_id", "hospital_id"
 
@@ -22,22 +24,33 @@ def visit_edges(claims: DataFrame) -> DataFrame:
 def dense_core(edges: DataFrame, min_claims: int = 2, min_partners: int = 3) -> DataFrame:
     """The largest set in which everyone deals repeatedly with `min_partners` other members.
 
-    Those with too few partners are peeled off, one side after the other, until none is left.
+    Those with too few partners are peeled off until none is left. A pass follows only the edges of
+    the nodes that it peels, and takes them off their partners' counts. The edges themselves are
+    rewritten only when half of them have gone.
     """
-    core = materialize(edges.where(F.col("claims") >= min_claims))
-    hubs = HotKeys.of(core, *SIDES)
-    previous_size, size = None, core.count()
-    while size != previous_size:
-        for side in SIDES:
-            members = core.groupBy(side).count().where(F.col("count") >= min_partners)
-            core = lookup(core, members, [side], "left_semi", hot=hubs)
-        core = materialize(core)
-        previous_size, size = size, core.count()
-
-    ends = core.select(F.inline(F.array(*(F.struct(*_node(side)) for side in SIDES))), "claims")
-    return ends.groupBy("node_type", "node_id").agg(
-        F.count("*").alias("partners"), F.sum("claims").alias("claims")
-    )
+    customer, hospital = (F.struct(*_node(side)) for side in SIDES)
+    both_ways = F.array(*(F.struct(*ends) for ends in permutations([customer, hospital])))
+    repeated = edges.where(F.col("claims") >= min_claims)
+    arcs = materialize(repeated.select(F.inline(both_ways).alias("node", "partner"), "claims"))
+    hubs, n_arcs = HotKeys.of(arcs, "node", "partner"), arcs.count()
+
+    figures = F.count("*").alias("partners"), F.sum("claims").alias("claims")
+    members = materialize(arcs.groupBy("node").agg(*figures))
+    is_weak = F.col("partners") < min_partners
+    while True:
+        n_weak, n_live_arcs = members.agg(F.count_if(is_weak), F.sum("partners")).first()
+        if not n_weak:
+            return members.select("node.*", "partners", "claims")
+        if 2 * n_live_arcs < n_arcs:
+            live = arcs
+            for end in ("node", "partner"):
+                live = lookup(live, members.select("node").toDF(end), [end], "left_semi", hot=hubs)
+            arcs, n_arcs = rematerialize(arcs, live), n_live_arcs
+        cut = lookup(arcs, members.where(is_weak).select("node"), ["node"], "left_semi", hot=hubs)
+        losses = cut.groupBy("partner").agg(*figures).toDF("node", "lost_partners", "lost_claims")
+        left = {name: F.col(name) - F.zeroifnull(f"lost_{name}") for name in ("partners", "claims")}
+        staying = members.where(~is_weak).join(losses, "node", "left").withColumns(left)
+        members = rematerialize(members, staying.select(members.columns))
 
 
 def spread_suspicion(

@@ -105,6 +105,19 @@ def test_rings_are_found_although_everyone_also_uses_one_chain(spark, tmp_path):
     assert sorted(suspects.values(), key=min) == list(map(set, rings))
 
 
+def test_rings_of_any_size_on_one_policy_stay_together(spark, tmp_path):
+    sizes = [20, 21, 50]
+    insured = [(f"ring{size}-{n}", f"shared{size}") for size in sizes for n in range(size)]
+    insured += [(f"loner{n}", f"own{n}") for n in range(100)]
+    claims = [
+        claim(f"{customer}-{n}", customer_id=customer, policy_id=policy, hospital_id=customer)
+        for customer, policy in insured
+        for n in range(2)
+    ]
+    found = fraud_ring_communities(spark, write_dataset(tmp_path, claims_bronze=claims))
+    assert column(found.where("node_type = 'policy'"), "community_customers") == sizes
+
+
 @pytest.mark.parametrize("tables", ["medium", "large"])
 def test_rings_that_investigators_confirmed_are_communities(result, folders, tables):
     clusters, claims, verdicts = (
