@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 _IDS_PER_WORD = 3
 _BITS_PER_ID = 8
+_MAX_BROADCAST_WORDS = 1 << 22
 
 
 def known_id_filter(policy_raw: DataFrame) -> DataFrame:
@@ -22,17 +23,26 @@ def known_id_filter(policy_raw: DataFrame) -> DataFrame:
     return filled.withColumn("words", F.lit(words).cast("long"))
 
 
-def screen_unknown_ids(bronze: DataFrame, known: DataFrame) -> DataFrame:
-    """The claims' policy ids that the filter `known` rules out, with their exact record counts."""
+def screen_unknown_ids(
+    bronze: DataFrame, known: DataFrame, max_broadcast_words: int = _MAX_BROADCAST_WORDS
+) -> DataFrame:
+    """The claims' policy ids that the filter `known` rules out, with their exact record counts.
+
+    A filter of up to `max_broadcast_words` is probed where the claims are read, so only unknown ids
+    are shuffled. For a larger one the claims are first reduced to one row per id.
+    """
     words = known.agg(F.max("words")).first()[0] or 1
-    claimed = (
-        bronze.where(F.isnotnull("policy_id"))
-        .groupBy("policy_id")
-        .agg(F.count("*").alias("records"), F.min("landed_at").alias("first_landed_at"))
-    )
-    probed = claimed.withColumn("word", _word(words)).join(known, "word", "left")
-    may_be_known = F.col("bits").bitwiseAND(_bits()).eqNullSafe(_bits())
-    return probed.where(~may_be_known).select(claimed.columns)
+
+    def unknown(rows: DataFrame, filled: DataFrame) -> DataFrame:
+        probed = rows.withColumn("word", _word(words)).join(filled, "word", "left")
+        may_be_known = F.col("bits").bitwiseAND(_bits()).eqNullSafe(_bits())
+        return probed.where(~may_be_known).select(rows.columns)
+
+    claims = bronze.where(F.isnotnull("policy_id")).select("policy_id", "landed_at")
+    figures = F.count("*").alias("records"), F.min("landed_at").alias("first_landed_at")
+    if words <= max_broadcast_words:
+        return unknown(claims, F.broadcast(known)).groupBy("policy_id").agg(*figures)
+    return unknown(claims.groupBy("policy_id").agg(*figures), known)
 
 
 def _word(words: int) -> Column:
