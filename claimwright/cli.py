@@ -10,11 +10,16 @@ from pyspark.sql import SparkSession
 
 from claimwright import catalog
 from claimwright.functions.rules import STANDARD_RULES, FraudRules
-from claimwright.layers.claims_bronze import HeaderChangedError, set_aside_refused
+from claimwright.layers.claims_bronze import (
+    HeaderChangedError,
+    recover_set_aside,
+    set_aside_refused,
+)
 from claimwright.layers.export import Export
 from claimwright.layers.freshness import StalePoliciesError
 from claimwright.plans.claims_run import run_claims, run_claims_incrementally
 from claimwright.plans.policy_run import run_policies
+from claimwright.plans.upkeep import compact_claims
 from claimwright.session import REPORT_TIME_SETTING, RESULTS_LAKE_SETTING, build_session
 from claimwright.sources.lake import Lake
 from claimwright.sources.landing import DeliveryTable, Landing, LandingFolder
@@ -37,23 +42,30 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _policy_run(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_policies(Lake(spark, args.lake), _landing(spark, args), args.run_time, args.backfill)
+    run_policies(_lake(spark, args), _landing(spark, args), args.run_time, args.backfill)
 
 
 def _claims_run(spark: SparkSession, args: argparse.Namespace) -> None:
     rules = FraudRules(args.amount_factor, args.count_limit, args.frame_days)
-    lake, export = Lake(spark, args.lake), Export(spark, args.export)
+    lake, export = _lake(spark, args), Export(spark, args.export)
     run = run_claims_incrementally if args.incremental else run_claims
     run(lake, _landing(spark, args), export, args.run_time, rules, args.set_aside_changed)
 
 
 def _set_aside(spark: SparkSession, args: argparse.Namespace) -> None:
-    set_aside_refused(Lake(spark, args.lake))
+    set_aside_refused(_lake(spark, args))
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    recover_set_aside(_lake(spark, args), _landing(spark, args), args.add_columns)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    compact_claims(_lake(spark, args))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.as_of:
-        spark.conf.set(REPORT_TIME_SETTING, args.as_of.isoformat())
+    spark.conf.set(REPORT_TIME_SETTING, args.as_of.isoformat())
     if args.lake:
         spark.conf.set(RESULTS_LAKE_SETTING, args.lake)
     result = catalog.all_queries()[args.name](spark, args.data)
@@ -70,6 +82,10 @@ def _list_queries() -> None:
             print(f"  {name}: {query.__doc__}")
 
 
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    return Lake(spark, args.lake, args.namespace)
+
+
 def _landing(spark: SparkSession, args: argparse.Namespace) -> Landing:
     if args.deliveries:
         return DeliveryTable(spark, args.deliveries)
@@ -79,11 +95,14 @@ def _landing(spark: SparkSession, args: argparse.Namespace) -> Landing:
 def _parser() -> argparse.ArgumentParser:
     on_lake = argparse.ArgumentParser(add_help=False)
     on_lake.add_argument("--lake", required=True, help="root folder of the tables")
+    on_lake.add_argument("--namespace", help="catalog namespace in which to name the tables")
 
-    a_run = argparse.ArgumentParser(add_help=False, parents=[on_lake])
-    zone = a_run.add_mutually_exclusive_group(required=True)
+    a_load = argparse.ArgumentParser(add_help=False, parents=[on_lake])
+    zone = a_load.add_mutually_exclusive_group(required=True)
     zone.add_argument("--landing", help="folder in which files arrive")
     zone.add_argument("--deliveries", help="Parquet table with one row per arrived file")
+
+    a_run = argparse.ArgumentParser(add_help=False, parents=[a_load])
     a_run.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
@@ -110,10 +129,22 @@ def _parser() -> argparse.ArgumentParser:
     set_aside = add("set-aside", parents=[on_lake], help="skip the claim files last refused")
     set_aside.set_defaults(run=_set_aside)
 
+    recover = add("recover", parents=[a_load], help="load set-aside claim files by column name")
+    recover.add_argument("--add-columns", nargs="+", default=[], help="new text columns to accept")
+    recover.set_defaults(run=_recover)
+
+    compact = add("compact", parents=[on_lake], help="merge the small files of the claims tables")
+    compact.set_defaults(run=_compact)
+
     query = add("query", help="run a ready-made query")
     query.add_argument("name", choices=catalog.all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of input tables, or a lake")
-    query.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time to report on")
+    query.add_argument(
+        "--as-of",
+        type=datetime.fromisoformat,
+        default=datetime.now(UTC),
+        help="ISO time to report on, by default now",
+    )
     query.add_argument("--lake", help="where to keep its tables, models and stream progress")
     query.add_argument("--output", help="new Parquet folder for the result; else it is previewed")
     query.set_defaults(run=_query)

@@ -1,15 +1,17 @@
 """Claim CSV files into the bronze table: each path once, typed, with lineage."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from claimwright.functions.casts import parse_as
 from claimwright.functions.rules import first_match
 from claimwright.functions.text import csv_fields, null_if_empty
-from claimwright.operators.joins import lookup
-from claimwright.schemas import CLAIM_RECORD
+from claimwright.operators.joins import may_be_among
+from claimwright.schemas import CLAIM_RECORD, schema_of
 from claimwright.sources.lake import Lake
 from claimwright.sources.landing import Landing
 from claimwright.sources.streams import drain
@@ -19,18 +21,20 @@ log = logging.getLogger(__name__)
 
 PINNED_HEADER = ",".join(CLAIM_RECORD.names)
 LOADED, EMPTY, SET_ASIDE = "loaded", "empty", "set_aside"
+_SKIPPED = "skipped"
 _PATHS_IN_MESSAGE = 50
 
 
 class HeaderChangedError(RuntimeError):
-    """Claim files arrived whose header is not the pinned one."""
+    """Claim files arrived whose header does not fit. `files` has every `file_path` and `header`."""
 
-    def __init__(self, count: int, paths: list[str]):
-        self.count = count
-        self.paths = paths
+    def __init__(self, files: DataFrame):
+        self.files = files
+        self.count = files.count()
+        first = files.select("file_path").orderBy("file_path").take(_PATHS_IN_MESSAGE)
         super().__init__(
-            f"{count} claim file(s) have a changed header; the table claim_files_refused lists "
-            f"them all. Set them aside to resume: {', '.join(paths)}"
+            f"{self.count} claim file(s) have a changed header; the table claim_files_refused "
+            f"lists them all. Set them aside to resume: {', '.join(path for (path,) in first)}"
         )
 
 
@@ -39,12 +43,20 @@ def field_texts(fields: Column) -> dict[str, Column]:
     return {name: null_if_empty(F.get(fields, at)) for at, name in enumerate(CLAIM_RECORD.names)}
 
 
-def parse_claim_lines(lines: DataFrame) -> DataFrame:
-    """Bronze rows from the lines of claim files. Unreadable values become null."""
+def parse_claim_lines(lines: DataFrame, added: Sequence[str] | None = None) -> DataFrame:
+    """Bronze rows from the lines of claim files. Unreadable values become null.
+
+    Fields are taken by position or, once columns have been `added`, by their name in the `header`.
+    """
     split = lines.where(~F.col("is_first")).withColumn("fields", csv_fields(F.col("line")))
+    record = schema_of(CLAIM_RECORD, **dict.fromkeys(added or [], StringType()))
     texts = field_texts(F.col("fields"))
+    if added is not None:
+        split = split.withColumn("names", F.split("header", ","))
+        places = {name: F.array_position("names", name).cast("int") - 1 for name in record.names}
+        texts = {name: null_if_empty(F.get("fields", at)) for name, at in places.items()}
     return split.select(
-        *(parse_as(texts[field.name], field.dataType).alias(field.name) for field in CLAIM_RECORD),
+        *(parse_as(texts[field.name], field.dataType).alias(field.name) for field in record),
         F.col("file_path").alias("source_file"),
         "landed_at",
     )
@@ -59,21 +71,53 @@ def ingest_claims(lake: Lake, landing: Landing, set_aside_changed: bool = False)
     """
 
     def load(arrivals: DataFrame, token: str) -> None:
-        files = _unseen_files(lake, landing.files(arrivals))
-        changed = files.where(F.col("outcome") == SET_ASIDE)
+        files = _with_outcome(landing.files(arrivals), lake.claim_files_seen.read(), added)
+        changed = files.where(outcome == SET_ASIDE)
         if not changed.isEmpty():
-            refusal = _record_refusal(lake, changed)
+            refused = lake.claim_files_refused.replace(changed)
             if not set_aside_changed:
-                raise refusal
-            log.warning("Set aside %d claim file(s) with a changed header", refusal.count)
-        lines = landing.lines(arrivals, files.where(F.col("outcome") == LOADED))
-        lake.claims_bronze.append(parse_claim_lines(lines), token)
-        lake.claim_files_seen.append(files, token)
+                raise HeaderChangedError(refused)
+            log.warning("Set aside %d claim file(s) with a changed header", refused.count())
+        lines = landing.lines(arrivals, files, outcome == LOADED)
+        lake.claims_bronze.append(parse_claim_lines(lines, added), token)
+        lake.claim_files_seen.append(files.where(outcome != _SKIPPED), token)
 
+    added, outcome = lake.added_claim_columns(), F.col("outcome")
     lake.claims_bronze.create()
     drain(landing.stream(), lake.checkpoint("claims_bronze"), load)
 
 
+def recover_set_aside(lake: Lake, landing: Landing, new_columns: Sequence[str] = ()) -> DataFrame:
+    """Add `new_columns` to bronze, load the set-aside files that fit now, and return their rows.
+
+    From here on a header fits, also in later loads, if it names only known columns, in any order
+    and none twice. The files that still do not are left in `claim_files_refused`. Bronze itself
+    tells which paths were recovered before, so a stop at any point doubles nothing.
+    """
+    lake.extend_claim_columns(new_columns)
+    added, outcome = lake.added_claim_columns(), F.col("outcome")
+    by_path = lake.claim_files_seen.read().groupBy("file_path")
+    waiting = by_path.agg(F.bool_and(outcome == SET_ASIDE).alias("waits")).where("waits")
+    waiting = materialize(waiting)
+
+    may_wait = may_be_among(waiting, "file_path")
+    arrivals = landing.read().where(may_wait)
+    files = landing.files(arrivals).join(waiting, "file_path", "left")
+    files = files.withColumn("is_repeat", F.col("is_repeat") | F.isnull("waits"))
+    in_bronze = lake.claims_bronze.read().select(F.col("source_file").alias("file_path"))
+    files = _with_outcome(files, in_bronze.where(may_wait), added)
+
+    lines = landing.lines(arrivals, files, outcome == LOADED)
+    recovered = lake.claims_bronze.append(parse_claim_lines(lines, added))
+    settled = files.where(~F.col("is_repeat") & (outcome != SET_ASIDE))
+    lake.claim_files_seen.append(settled.withColumn("outcome", F.lit(LOADED)))
+    refused = lake.claim_files_refused.replace(files.where(outcome == SET_ASIDE))
+    if first := refused.select("file_path").orderBy("file_path").take(_PATHS_IN_MESSAGE):
+        paths = ", ".join(path for (path,) in first)
+        log.warning("The files in claim_files_refused stay set aside, among them: %s", paths)
+    return recovered
+
+
 def set_aside_refused(lake: Lake) -> None:
     """Let ingestion skip the files it last refused. The files themselves stay where they are."""
     refused = lake.claim_files_refused.read()
@@ -87,15 +131,14 @@ def import_history(lake: Lake, history: DataFrame) -> None:
     lake.claim_files_seen.append(paths.withColumn("outcome", F.lit(LOADED)), "history")
 
 
-def _unseen_files(lake: Lake, files: DataFrame) -> DataFrame:
+def _with_outcome(files: DataFrame, seen: DataFrame, added: Sequence[str] | None) -> DataFrame:
     header = F.col("header")
-    outcome = first_match({EMPTY: header.isNull(), LOADED: header == PINNED_HEADER}, SET_ASIDE)
-    seen = lake.claim_files_seen.read().select("file_path")
-    unseen = lookup(files, seen, ["file_path"], "left_anti")
-    return materialize(unseen.withColumn("outcome", outcome))
-
-
-def _record_refusal(lake: Lake, changed: DataFrame) -> HeaderChangedError:
-    refused = lake.claim_files_refused.replace(changed)
-    named = refused.select("file_path").orderBy("file_path").take(_PATHS_IN_MESSAGE)
-    return HeaderChangedError(refused.count(), [row.file_path for row in named])
+    fits = header == PINNED_HEADER
+    if added is not None:
+        names = F.split(header, ",")
+        known = F.array_intersect(names, F.lit([*CLAIM_RECORD.names, *added]))
+        fits = F.size(known) == F.size(names)
+    seen = seen.select("file_path", F.lit(True).alias("is_seen")).distinct()
+    outcomes = {_SKIPPED: F.expr("is_repeat OR is_seen"), EMPTY: header.isNull(), LOADED: fits}
+    marked = files.join(seen, "file_path", "left")
+    return materialize(marked.withColumn("outcome", first_match(outcomes, SET_ASIDE)))

@@ -6,16 +6,20 @@ so a correction that breaks a claim withdraws it instead of leaving the outdated
 
 from collections.abc import Sequence
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from claimwright.functions.rules import claim_error, is_valid_claim
 from claimwright.layers.versions import newest_claim_rows
 from claimwright.periods import in_utc
+from claimwright.schemas import CLAIMS_SILVER, schema_of
 from claimwright.sources.lake import Lake
 from claimwright.sources.streams import drain
-from claimwright.sources.tables import Staged
+from claimwright.sources.tables import Staged, halves
+from claimwright.storage import Folder
 
 ACROSS_DELIVERIES = ("customer_id", "claim_date")
 WITHIN_DELIVERY = ("source_file", *ACROSS_DELIVERIES)
@@ -37,16 +41,26 @@ def refine_claims(
 def stream_silver(lake: Lake, bronze_stream: DataFrame, run_time: datetime) -> None:
     """Append all unprocessed bronze rows to silver or rejects, then stop.
 
-    Records are deduplicated within their delivery, so the result is the same however deliveries
-    are grouped into micro-batches, as long as none is cut in two.
+    Records are deduplicated within their delivery, and a delivery may lie in several micro-batches
+    of a backlog. So batches are staged, and appended once the stream has caught up: a single one
+    as it is, several after `_regroup`. Every step handles one batch and is not repeated once done.
     """
+    staging = Folder(lake.spark, lake.path("claims_staging"))
+    arriving, complete = staging / "arriving", staging / "complete"
 
-    def route(batch: DataFrame, token: str) -> None:
-        accepted, rejected = _split(lake, refine_claims(batch, run_time))
-        lake.claims_silver.append(accepted, token)
-        lake.claims_rejects.append(rejected, token)
+    def stage(batch: DataFrame, token: str) -> None:
+        if not (target := arriving / f"batches/{token}").exists():
+            accepted, _ = _split(lake, refine_claims(batch, run_time))
+            accepted.folder.parent.rename_to(target)
 
-    drain(bronze_stream, lake.checkpoint("claims_silver"), route)
+    lake.claims_silver.create()
+    lake.claims_rejects.create()
+    drain(bronze_stream, lake.checkpoint("claims_silver"), stage)
+    if arriving.exists():
+        arriving.rename_to(complete / uuid4().hex)
+    for name in complete.names():
+        _append_backlog(lake, complete / name)
+        (complete / name).rename_to(staging / f"appended/{name}")
 
 
 def backfill_silver(lake: Lake, bronze: DataFrame, run_time: datetime) -> None:
@@ -63,3 +77,32 @@ def silver_and_rejects(lake: Lake) -> DataFrame:
 
 def _split(lake: Lake, refined: DataFrame) -> tuple[Staged, Staged]:
     return lake.claims_silver.stage_split(refined, F.col("is_valid"))
+
+
+def _append_backlog(lake: Lake, backlog: Folder) -> None:
+    tokens = (backlog / "batches").names()
+    regrouped = _regroup(backlog, tokens) if len(tokens) > 1 else None
+    for number, token in enumerate(tokens):
+        if lake.claims_rejects.has_write(token):
+            continue
+        if regrouped is None:
+            accepted, rejected = halves(backlog / f"batches/{token}")
+        else:
+            rivals = regrouped.where(F.col("batch") == number)
+            accepted, rejected = _split(lake, newest_claim_rows(rivals, WITHIN_DELIVERY))
+        lake.claims_silver.append(accepted, token)
+        lake.claims_rejects.append(rejected, token)
+
+
+def _regroup(backlog: Folder, tokens: Sequence[str]) -> DataFrame:
+    """Deal the staged rows into as many new `batch`es, such that rival records share one."""
+    spark, regrouped = backlog.spark, backlog / "regrouped"
+    batch = F.pmod(F.xxhash64(*WITHIN_DELIVERY), F.lit(len(tokens))).alias("batch")
+    for token in tokens:
+        if not (target := regrouped / f"origin={token}").exists():
+            staged = spark.read.schema(CLAIMS_SILVER).parquet(f"{backlog.path}/batches/{token}")
+            dealt = staged.select(*CLAIMS_SILVER.names, batch).hint("rebalance", "batch")
+            pending = backlog / f"_pending/{uuid4().hex}"
+            dealt.write.partitionBy("batch").parquet(pending.path)
+            pending.rename_to(target)
+    return spark.read.schema(schema_of(CLAIMS_SILVER, batch=LongType())).parquet(regrouped.path)

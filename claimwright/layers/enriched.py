@@ -77,7 +77,7 @@ def merge_enriched(
     """Upsert all of `silver`, enriched, by claim id. Repeating a `run_id` changes nothing."""
     lake.claims_enriched.create()
     enriched = enrich_claims(silver, active, run_time, hot)
-    merged = lake.claims_enriched.upsert(enriched, run_id, check_keys=False)
+    merged = lake.claims_enriched.upsert(enriched, run_id, check_keys=False, covers_most=True)
     counts = MergeCounts(silver.count(), merged.count())
     log.info("Merged claims: %d rows before deduplication, %d after", *counts)
     return counts

@@ -1,6 +1,6 @@
 """Plain Parquet folders for a warehouse to load."""
 
-from uuid import uuid4
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,22 +19,28 @@ class Export:
         self._gold = Table(spark, f"{self._root.path}/claims_gold", CLAIMS_GOLD)
         self._gold_changes = Table(spark, f"{self._root.path}/claims_gold_changes", CLAIMS_GOLD)
         self._kpi = self._root / "claims_kpi"
+        self._kpi_history = self._root / "_kpi_history"
 
     def add_gold(self, gold: DataFrame, run_id: str) -> None:
         """Add a whole copy of gold in a subfolder of its own. A retried run adds nothing."""
         self._gold.append(gold, run_id)
 
     def add_gold_changes(self, rescored: DataFrame, token: str) -> None:
-        """Add rows for the warehouse to merge by claim id, in the order of the subfolders."""
+        """Add rows for the warehouse to merge by claim id, null being one, in subfolder order."""
         self._gold_changes.append(rescored, token)
 
+    def restart_gold_changes(self, token: str) -> None:
+        """Add an empty `reset` subfolder, which tells the warehouse to discard what it merged."""
+        self._gold_changes.reset(token)
+
     def replace_kpi(self, kpi: DataFrame) -> None:
         """Overwrite the exported KPIs.
 
         Spark's overwrite mode empties the folder before the job runs. Here the new files are
         complete before they take its place, and the previous ones are kept in `_kpi_history`.
         """
-        history = self._root / f"_kpi_history/{uuid4().hex}"
+        numbers = [int(name) for name in self._kpi_history.names() if len(name) == 10]
+        history = self._kpi_history / f"{max(numbers, default=0) + 1:010d}"
         pending = history / "pending"
         kpi.select(DAILY_KPI.names).write.parquet(pending.path)
         if self._kpi.exists():
@@ -46,8 +52,9 @@ class Export:
         return self._gold.read()
 
     def read_kpi(self) -> DataFrame:
-        """The exported KPIs, none before the first export."""
-        paths = [self._kpi.path] if self._kpi.exists() else []
+        """The exported KPIs: none before the first export, the previous ones amid a swap."""
+        earlier = (self._kpi_history / f"{n}/replaced" for n in reversed(self._kpi_history.names()))
+        paths = islice((copy.path for copy in chain([self._kpi], earlier) if copy.exists()), 1)
         return self.spark.read.schema(DAILY_KPI).parquet(*paths)
 
     def daily_contents(self) -> DataFrame:

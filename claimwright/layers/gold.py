@@ -52,4 +52,4 @@ def store_gold(lake: Lake, scored: DataFrame, run_id: str) -> None:
         snapshot.where(F.isnull("claim_id")), ["claim_id"], CLAIMS_GOLD.names[::-1]
     )
     one_per_id = snapshot.where(F.isnotnull("claim_id")).unionByName(unidentified)
-    lake.claims_gold.upsert(one_per_id, run_id, check_keys=False)
+    lake.claims_gold.upsert(one_per_id, run_id, check_keys=False, covers_most=True)

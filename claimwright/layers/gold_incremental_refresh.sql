@@ -1,3 +1,2 @@
--- Gold brought up to date step by step equals gold computed at once from the identified claims.
-SELECT * EXCLUDE (ingestion_time)
-FROM {{ claims_gold_scoring with claims_policy_merge = identified_enriched_claims }}
+-- Gold brought up to date step by step equals gold computed at once.
+SELECT * EXCLUDE (ingestion_time) FROM {{ claims_gold_scoring }}

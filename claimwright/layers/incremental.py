@@ -1,12 +1,13 @@
 """Keeping enrichment, gold and the KPIs current by redoing only what changed.
 
 A full run shuffles and rewrites the whole history every ten minutes. Here new silver rows arrive
-as a stream, together with the claims whose policy has changed. The history is only scanned and
-filtered by semi-joins, which Spark broadcasts as long as the changes are small enough.
+as a stream, together with the claims whose policy has changed. Of the history, only the months and
+key ranges that a batch touches are scanned, and they are filtered by semi-joins, which Spark
+broadcasts as long as the changes are small enough.
 
-The tables end up as after a full run, with two differences: a row's `ingestion_time` stays that of
-the last run that touched its claim, and records without a claim id are left out, because nothing
-could ever replace them. The gold snapshot is not maintained.
+The tables end up as after a first full run, in which the records without an id count as versions
+of one claim. Only a row's `ingestion_time` differs: it stays that of the last run that touched its
+claim. The gold snapshot is not maintained.
 """
 
 from datetime import datetime
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.rules import STANDARD_RULES, FraudRules
+from claimwright.functions.times import calendar_months_between
 from claimwright.layers.enriched import enrich_claims, policy_terms
 from claimwright.layers.export import Export
 from claimwright.layers.gold import with_customer_history, with_fraud_flags
@@ -24,43 +26,68 @@ from claimwright.operators.skew import HotKeys
 from claimwright.schemas import CLAIM_DELIVERED, CLAIMS_ENRICHED, CLAIMS_GOLD
 from claimwright.sources.lake import Lake
 from claimwright.sources.streams import drain
-from claimwright.storage import materialize
+from claimwright.sources.tables import Snapshot
+from claimwright.storage import materialize, release
 
 _VISIT = ["customer_id", "claim_date"]
 
 
 def catch_up_gold(
-    lake: Lake, export: Export, run_time: datetime, rules: FraudRules = STANDARD_RULES
+    lake: Lake,
+    export: Export,
+    run_time: datetime,
+    rules: FraudRules = STANDARD_RULES,
+    policies: Snapshot | None = None,
 ) -> None:
     """Apply all unprocessed silver rows and policy changes, and export the rescored gold rows.
 
-    After a stop at any point, call it again. Changed `rules` need a full run to reach old claims.
+    Claims are judged by the given `policies`, by default the active ones. If silver has been
+    replaced, as by a backfill, gold is built anew from it. After a stop at any point, call it
+    again. Changed `rules` need a full run to reach old claims.
     """
-    # In this order, policies that are published in between are merely compared again next time.
-    policy_version, active = lake.policy_active.version(), lake.policy_active.read()
+    policy_version, active = policies or lake.policy_active.snapshot()
+    stream_name = _start_afresh_if_replaced(lake, export)
     _queue_outdated_claims(lake, active, f"policies_{policy_version}")
+    # An upsert never matches a null id, so each batch takes that claim out and puts it back.
+    no_id = lake.spark.sql("SELECT CAST(NULL AS string) AS claim_id")
 
     def refresh(batch: DataFrame, token: str) -> None:
         arrived = materialize(batch)
         hot = HotKeys.of(arrived, "policy_id", *_VISIT)
 
-        ids = arrived.select("claim_id").distinct()
+        ids = arrived.select("claim_id").union(no_id).distinct()
         replaced = materialize(_as_delivered(lake.claims_enriched.read_matching(ids, before=token)))
         versions = arrived.unionByName(replaced).withColumn("is_valid", F.lit(True))
         enriched = enrich_claims(versions, active, run_time, hot)
-        current = lake.claims_enriched.upsert(enriched, token, check_keys=False)
+        current = lake.claims_enriched.upsert(enriched, token, remove=no_id, check_keys=False)
 
         touched = current.select(_VISIT).union(replaced.select(_VISIT))
-        affected = _rescore(lake, touched, rules, hot)
-        rescored = lake.claims_gold.upsert(affected, token, check_keys=False)
+        context = materialize(_claims_near(lake, touched, rules.frame_days, hot))
+        affected = _rescore(context, rules)
+        rescored = lake.claims_gold.upsert(affected, token, remove=no_id, check_keys=False)
 
-        days = replaced.select("claim_date").union(rescored.select("claim_date")).distinct()
-        lake.daily_kpi.replace(_with_days_recounted(lake, materialize(days), hot), token)
+        days = replaced.select("claim_date").union(rescored.select("claim_date"))
+        days = materialize(days.distinct())
+        lake.daily_kpi.replace(_with_days_recounted(lake, days, hot), token)
         export.add_gold_changes(rescored, token)
+        release(arrived, replaced, context, days)
 
-    accepted = lake.claims_silver.stream().select(CLAIM_DELIVERED.names)
-    claims = accepted.where(F.isnotnull("claim_id")).unionByName(lake.claims_to_rejudge.stream())
-    drain(claims, lake.checkpoint("claims_gold"), refresh)
+    accepted = lake.claims_silver.stream(lake.bookmark(stream_name))
+    outdated = lake.claims_to_rejudge.stream(lake.bookmark(f"{stream_name}_outdated"))
+    claims = accepted.select(CLAIM_DELIVERED.names).unionByName(outdated)
+    drain(claims, lake.checkpoint(stream_name), refresh)
+
+
+def _start_afresh_if_replaced(lake: Lake, export: Export) -> str:
+    """Once per replacement of silver, empty what was made of it. Returns the stream's name."""
+    generation = lake.claims_silver.generation()
+    if not generation:
+        return "claims_gold"
+    name = f"claims_gold_{generation}"
+    for table in (lake.claims_to_rejudge, lake.claims_enriched, lake.claims_gold, lake.daily_kpi):
+        table.reset(name)
+    export.restart_gold_changes(name)
+    return name
 
 
 def _queue_outdated_claims(lake: Lake, active: DataFrame, token: str) -> None:
@@ -69,8 +96,7 @@ def _queue_outdated_claims(lake: Lake, active: DataFrame, token: str) -> None:
         return
     terms = policy_terms(active)
     in_force = F.struct(*terms.drop("policy_id").columns)
-    judged = lake.claims_enriched.read().where(F.isnotnull("claim_id"))
-    claims = _as_delivered(judged, in_force.alias("judged_by"))
+    claims = _as_delivered(lake.claims_enriched.read(), in_force.alias("judged_by"))
     hot = HotKeys.of(lake.claims_silver.read(), "policy_id")
     compared = lookup(claims, terms, ["policy_id"], hot=hot)
     lake.claims_to_rejudge.append(compared.where(F.col("judged_by") != in_force), token)
@@ -81,13 +107,13 @@ def _as_delivered(enriched: DataFrame, *more: Column) -> DataFrame:
     return renamed.select(*CLAIM_DELIVERED.names, *more)
 
 
-def _rescore(lake: Lake, touched: DataFrame, rules: FraudRules, hot: HotKeys) -> DataFrame:
-    """Gold rows for all claims whose frame may hold one of the `touched` customer days.
+def _claims_near(lake: Lake, touched: DataFrame, frame_days: int, hot: HotKeys) -> DataFrame:
+    """The claims whose frame may hold a `touched` customer day (`is_affected`), and their frames.
 
     With the calendar cut into stretches as long as a frame, a change affects claims in its own
     stretch and the next, and their frames reach back no further than the stretch before.
     """
-    stretch, offset = F.floor(F.unix_date("claim_date") / (rules.frame_days + 1)), F.col("offset")
+    stretch, offset = F.floor(F.unix_date("claim_date") / (frame_days + 1)), F.col("offset")
     nearby = (
         touched.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
         .groupBy("customer_id", (stretch + offset).alias("stretch"))
@@ -99,10 +125,21 @@ def _rescore(lake: Lake, touched: DataFrame, rules: FraudRules, hot: HotKeys) ->
         return lookup(placed, nearby, place, "inner", nulls_match=True, hot=hot)
 
     copied = [name for name in CLAIMS_GOLD.names if name in CLAIMS_ENRICHED.names]
-    near = lake.claims_enriched.read_filtered(near_a_change)
-    context = materialize(near.select(*copied, "is_affected"))
+    months = _months_of(nearby.select("stretch").distinct(), frame_days + 1)
+    return lake.claims_enriched.read_filtered(near_a_change, months).select(*copied, "is_affected")
+
+
+def _months_of(stretches: DataFrame, length: int) -> DataFrame:
+    """A `claim_date` in each month that a stretch reaches into; null for the undated claims."""
+    first = F.date_from_unix_date((F.col("stretch") * length).cast("int"))
+    months = F.sequence(F.lit(0), calendar_months_between(first, F.date_add(first, length - 1)))
+    counted = stretches.withColumn("months", F.explode_outer(months))
+    return counted.select(F.add_months(first, F.col("months")).alias("claim_date"))
+
+
+def _rescore(context: DataFrame, rules: FraudRules) -> DataFrame:
     history = with_customer_history(context, [rules.frame_days], HotKeys.of(context, "customer_id"))
-    return with_fraud_flags(history, rules).where(F.col("is_affected") & F.isnotnull("claim_id"))
+    return with_fraud_flags(history, rules).where("is_affected")
 
 
 def _with_days_recounted(lake: Lake, days: DataFrame, hot: HotKeys) -> DataFrame:

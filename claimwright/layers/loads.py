@@ -1,4 +1,6 @@
-"""Replaying the claim history load by load into a keyed table."""
+"""Replaying the claim history load by load."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,13 +8,28 @@ from pyspark.sql.types import DateType
 
 from claimwright.functions.times import utc_date
 from claimwright.layers.versions import newest_claim_rows
+from claimwright.operators.joins import lookup
+from claimwright.operators.skew import HotKeys
 from claimwright.schemas import CLAIMS_BRONZE, schema_of
 from claimwright.sources.lake import Lake
-from claimwright.storage import scratch_folder
+from claimwright.storage import materialize, scratch_folder
 
 _LOADED_CLAIMS = schema_of(CLAIMS_BRONZE, load_quarter=DateType())
 
 
+def split_deliveries(bronze: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows of the deliveries that had landed in full before `cutoff`, and all other rows.
+
+    The file that follows an outage can be huge, so it is spread over many tasks.
+    """
+    later = materialize(bronze.where(F.col("landed_at") >= cutoff).select("source_file").distinct())
+    hot = HotKeys.of(bronze, "source_file")
+    return (
+        lookup(bronze, later, ["source_file"], "left_anti", hot=hot),
+        lookup(bronze, later, ["source_file"], "left_semi", hot=hot),
+    )
+
+
 def apply_quarterly_loads(lake: Lake, bronze: DataFrame) -> DataFrame:
     """Upsert each quarter's arrivals by claim id, oldest first, and return the table.
 

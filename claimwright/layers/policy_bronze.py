@@ -8,11 +8,11 @@ from pyspark.sql.types import ArrayType, StringType
 
 from claimwright.functions.casts import parse_as, parse_date
 from claimwright.functions.times import utc_instant
-from claimwright.operators.joins import lookup
 from claimwright.periods import in_utc
 from claimwright.schemas import POLICY_RECORD, schema_of
 from claimwright.sources.lake import Lake
 from claimwright.sources.landing import Landing
+from claimwright.storage import materialize
 
 _MEMBERS = schema_of(**dict.fromkeys(POLICY_RECORD.names, StringType()))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -66,8 +66,22 @@ def backfill_policies(lake: Lake, landing: Landing, load_time: time) -> DataFram
 
 
 def _load_unseen(lake: Lake, landing: Landing, arrivals: DataFrame, stamp: Column) -> DataFrame:
-    """An append is all or nothing, so the table's own lineage column records what is loaded."""
     lake.policy_raw.create()
-    loaded = lake.policy_raw.read().select(F.col("source_file").alias("file_path")).distinct()
-    unseen = lookup(landing.files(arrivals), loaded, ["file_path"], "left_anti")
-    return lake.policy_raw.append(parse_policy_lines(landing.lines(arrivals, unseen), stamp))
+    loaded = _loaded_paths(lake).withColumn("is_loaded", F.lit(True))
+    files = materialize(landing.files(arrivals).join(loaded, "file_path", "left"))
+    lines = landing.lines(arrivals, files, ~F.col("is_repeat") & F.isnull("is_loaded"))
+    return lake.policy_raw.append(parse_policy_lines(lines, stamp))
+
+
+def _loaded_paths(lake: Lake) -> DataFrame:
+    """The ledger of paths, after noting those of the raw rows that were stored since last time.
+
+    It follows the table instead of being written with it, so no stop can set the two apart.
+    """
+    ledger, raw = lake.policy_files_seen, lake.policy_raw
+    noted = ledger.version() and ledger.read().agg(F.zeroifnull(F.max("table_version"))).first()[0]
+    if noted < (version := raw.version()):
+        paths = raw.read_since(noted).select(F.col("source_file").alias("file_path")).distinct()
+        store = ledger.replace if noted < raw.generation() else ledger.append
+        store(paths.withColumn("table_version", F.lit(version).cast("long")))
+    return ledger.read().select("file_path").distinct()

@@ -40,13 +40,13 @@ def stored_policies(lake: Lake) -> DataFrame:
 def rebuild_policy_tables(lake: Lake, policy_raw: DataFrame, run_date: date) -> None:
     """Empty both tables and fill them from all raw rows.
 
-    The new rows are written first, so the old ones stay in use until the job has succeeded.
+    The new rows are written first, and one rename per table both resets and fills it. A reader
+    finds the old policies or the new ones, never none.
     """
     policies = refine_policies(policy_raw, run_date)
     halves = lake.policy_active.stage_split(policies, F.col("policy_status") == ACTIVE)
     for table, rows in zip((lake.policy_active, lake.policy_inactive), halves, strict=True):
-        table.reset()
-        table.upsert(rows, check_keys=False)
+        table.replace(rows)
 
 
 def update_policy_tables(lake: Lake, new_rows: DataFrame, run_date: date, run_id: str) -> DataFrame:

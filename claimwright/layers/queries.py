@@ -34,6 +34,13 @@ def claims_bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lake.claims_bronze.read()
 
 
+def claims_header_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows of set-aside files that load by column name once bronze has two more columns."""
+    lake, landing = Lake.temporary(spark), Dataset(spark, sf_dir).claim_files
+    claims_bronze.ingest_claims(lake, landing, set_aside_changed=True)
+    return claims_bronze.recover_set_aside(lake, landing, ["channel", "provider_id"])
+
+
 def policy_bronze_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows that the day's load of policy files appends to the raw policy table."""
     data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)
@@ -51,7 +58,8 @@ def policy_folder_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 def claims_silver_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver and rejects after streaming bronze, deduplicated within each delivery."""
     data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)
-    claims_silver.stream_silver(lake, data.stream("claims_bronze"), data.period.now)
+    bronze = data.stream("claims_bronze", lake.bookmark("claims_silver"))
+    claims_silver.stream_silver(lake, bronze, data.period.now)
     return claims_silver.silver_and_rejects(lake)
 
 

@@ -40,6 +40,7 @@ def run_claims(
     bronze_to_gold(lake, active, run_time, run_id, rules)
     export.add_gold(lake.claims_gold.read(), run_id)
     export.replace_kpi(refresh_kpi(lake))
+    _compact_if_due(lake)
 
 
 def run_claims_incrementally(
@@ -51,11 +52,18 @@ def run_claims_incrementally(
     set_aside_changed: bool = False,
 ) -> None:
     """Like `run_claims`, but rescore and export only the claims that something has affected."""
-    require_fresh(lake.policy_active.read(), in_utc(run_time).date())
+    policies = lake.policy_active.snapshot()
+    require_fresh(policies.rows, in_utc(run_time).date())
     ingest_claims(lake, landing, set_aside_changed)
-    stream_silver(lake, lake.claims_bronze.stream(), run_time)
-    catch_up_gold(lake, export, run_time, rules)
+    bronze_to_silver(lake, run_time)
+    catch_up_gold(lake, export, run_time, rules, policies)
     export.replace_kpi(lake.daily_kpi.read())
+    _compact_if_due(lake)
+
+
+def bronze_to_silver(lake: Lake, run_time: datetime) -> None:
+    """Stream the lake's new bronze rows into silver and rejects."""
+    stream_silver(lake, lake.claims_bronze.stream(lake.bookmark("claims_silver")), run_time)
 
 
 def bronze_to_gold(
@@ -66,8 +74,14 @@ def bronze_to_gold(
     rules: FraudRules = STANDARD_RULES,
 ) -> None:
     """Stream new bronze rows into silver, then enrich and score all silver claims."""
-    stream_silver(lake, lake.claims_bronze.stream(), run_time)
+    bronze_to_silver(lake, run_time)
     silver = lake.claims_silver.read()
     hot = HotKeys.of(silver, "policy_id", "customer_id")
     merge_enriched(lake, silver, active, run_time, run_id, hot)
     store_gold(lake, score_claims(lake.claims_enriched.read(), rules, hot), run_id)
+
+
+def _compact_if_due(lake: Lake) -> None:
+    ledgers = lake.claim_files_seen, lake.claims_to_rejudge
+    for table in (*ledgers, lake.claims_bronze, lake.claims_silver, lake.claims_rejects):
+        table.compact_if_due()

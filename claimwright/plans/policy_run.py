@@ -19,3 +19,5 @@ def run_policies(lake: Lake, landing: Landing, run_time: datetime, backfill: boo
     if backfill:
         backfill_policies(lake, landing, in_utc(run_time).time())
     rebuild_policy_tables(lake, lake.policy_raw.read(), in_utc(run_time).date())
+    lake.policy_raw.compact_if_due()
+    lake.policy_files_seen.compact_if_due()

@@ -1,20 +1,27 @@
 """The scheduled runs, from a folder of input tables into a temporary lake."""
 
 import logging
+from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimwright.functions.times import utc_date
 from claimwright.layers.claims_bronze import import_history
 from claimwright.layers.export import Export
 from claimwright.layers.freshness import StalePoliciesError
-from claimwright.layers.policy_silver import active_policies, stored_policies
-from claimwright.periods import end_of
-from claimwright.plans.claims_run import run_claims
+from claimwright.layers.kpi import refresh_kpi
+from claimwright.layers.loads import split_deliveries
+from claimwright.layers.policy_silver import active_policies, rebuild_policy_tables, stored_policies
+from claimwright.periods import end_of, run_id_of
+from claimwright.plans import upkeep
+from claimwright.plans.claims_run import bronze_to_gold, bronze_to_silver, run_claims
 from claimwright.plans.policy_run import run_policies
 from claimwright.plans.recovery import rehearse_restart
 from claimwright.sources.dataset import Dataset
 from claimwright.sources.lake import Lake
+from claimwright.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +53,40 @@ def claims_run_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lake.claims_gold.read().where(F.isnotnull("claim_id"))
 
 
+def claims_table_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the claims tables hold per landing day after two loads with a compaction in between."""
+    data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)
+    earlier, later = split_deliveries(data.claims_bronze, end_of(data.period.previous_close))
+    lake.claims_bronze.append(lake.claims_bronze.stage_apart(earlier, utc_date("landed_at")))
+    bronze_to_silver(lake, data.period.now)
+    upkeep.compact_claims(lake)
+    lake.claims_bronze.append(later)
+    bronze_to_silver(lake, data.period.now)
+    return upkeep.rows_by_landing_day(lake)
+
+
+def catalog_table_handoff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What another session finds under the tables' catalog names after each of two runs."""
+    data, lake = Dataset(spark, sf_dir), Lake(spark, scratch_folder(spark), f"claims_{uuid4().hex}")
+    period, close = data.period, end_of(data.period.previous_close)
+    earlier, later = split_deliveries(data.claims_bronze, close)
+    for bronze, policy_raw, run_date in (
+        (earlier, data.policy_raw.where(F.col("ingestion_date") < close), period.previous_close),
+        (later, data.policy_raw, period.today),
+    ):
+        run_time = datetime.combine(run_date, period.now.timetz())
+        rebuild_policy_tables(lake, policy_raw, run_date)
+        lake.claims_bronze.append(bronze)
+        bronze_to_gold(lake, lake.policy_active.read(), run_time, run_id_of(run_time))
+        refresh_kpi(lake)
+
+        found = upkeep.catalog_inventory(spark.newSession(), lake.namespace)
+        found = found.select(F.lit(run_date).alias("run_date"), "*")
+        inventories = lake.table("catalog_inventories", found.schema)
+        inventories.append(found)
+    return inventories.read()
+
+
 def _after_policy_run(data: Dataset) -> Lake:
     lake = Lake.temporary(data.spark)
     lake.policy_raw.append(data.policy_raw)

@@ -5,11 +5,9 @@ from copy import copy
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from claimwright.layers.claims_silver import stream_silver
-from claimwright.operators.joins import lookup
-from claimwright.plans.claims_run import bronze_to_gold
+from claimwright.layers.loads import split_deliveries
+from claimwright.plans.claims_run import bronze_to_gold, bronze_to_silver
 from claimwright.sources.lake import Lake
 from claimwright.sources.tables import Staged, Table
 
@@ -31,14 +29,14 @@ def rehearse_restart(
     The first run gets the deliveries that were complete before `cutoff`. The second stops after
     writing silver, before writing rejects or recording its progress. The stop leaves no trace.
     """
-    later = bronze.where(F.col("landed_at") >= cutoff).select("source_file").distinct()
+    earlier, later = split_deliveries(bronze, cutoff)
 
-    lake.claims_bronze.append(lookup(bronze, later, ["source_file"], "left_anti"))
+    lake.claims_bronze.append(earlier)
     bronze_to_gold(lake, active, run_time, "first_run")
 
-    lake.claims_bronze.append(lookup(bronze, later, ["source_file"], "left_semi"))
+    lake.claims_bronze.append(later)
     with suppress(DrillStop):
-        stream_silver(_without_rejects(lake), lake.claims_bronze.stream(), run_time)
+        bronze_to_silver(_without_rejects(lake), run_time)
     bronze_to_gold(lake, active, run_time, "second_run")
 
 

@@ -59,10 +59,11 @@ def audit_headers(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def find_claim_parse_failures(deliveries: DataFrame) -> DataFrame:
+def find_claim_parse_failures(landing: DeliveryTable) -> DataFrame:
     """Loaded claim lines with the wrong number of fields, and values that typing makes null."""
-    loaded = DeliveryTable.files(deliveries).where(F.col("header") == PINNED_HEADER)
-    lines = DeliveryTable.lines(deliveries, loaded).where(~F.col("is_first"))
+    deliveries, is_loaded = landing.read(), ~F.col("is_repeat") & (F.col("header") == PINNED_HEADER)
+    lines = landing.lines(deliveries, materialize(landing.files(deliveries)), is_loaded)
+    lines = lines.where(~F.col("is_first"))
     texts = field_texts(F.col("fields"))
     evidence = {"field_count": F.when(F.size("fields") != len(CLAIM_RECORD), F.col("line"))}
     for field in _typed_fields(CLAIM_RECORD):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.layers.policy_silver import active_policies
 from claimwright.layers.views import current_gold
-from claimwright.quality import attrition, corrections, feed, files, loads, records
+from claimwright.quality import attrition, backlog, corrections, feed, files, loads, records
 from claimwright.sources.dataset import Dataset
 from claimwright.sources.lake import Lake
 
@@ -22,7 +22,7 @@ def claims_schema_drift_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def claims_parse_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quarantined claim lines and values that typing loses, with place and original text."""
-    failures = files.find_claim_parse_failures(Dataset(spark, sf_dir).claim_files.read())
+    failures = files.find_claim_parse_failures(Dataset(spark, sf_dir).claim_files)
     return Lake.for_results(spark).publish("claim_line_quarantine", failures)
 
 
@@ -101,6 +101,12 @@ def policy_load_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loads.load_history(Dataset(spark, sf_dir).policy_raw)
 
 
+def freshness_gate_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long missing or late policy loads held up each claim delivery."""
+    data = Dataset(spark, sf_dir)
+    return backlog.delivery_waits(data.claims_bronze, data.policy_raw, data.period.now)
+
+
 def policy_file_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gold claims that depend on each policy file, to size the damage of a bad delivery."""
     data = Dataset(spark, sf_dir)

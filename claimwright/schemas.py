@@ -34,7 +34,9 @@ CLAIM_RECORD = schema_of(
 
 CLAIM_DELIVERED = schema_of(CLAIM_RECORD, source_file=StringType())
 
-CLAIMS_BRONZE = schema_of(CLAIM_DELIVERED, landed_at=TimestampType())
+FILE_LINEAGE = schema_of(source_file=StringType(), landed_at=TimestampType())
+
+CLAIMS_BRONZE = schema_of(CLAIM_RECORD, FILE_LINEAGE)
 
 CLAIMS_SILVER = schema_of(
     CLAIMS_BRONZE, ingestion_time=TimestampType(), is_valid=BooleanType(), error_reason=StringType()
@@ -99,6 +101,8 @@ FILE_HEADERS = schema_of(file_path=StringType(), header=StringType())
 
 FILE_LEDGER = schema_of(file_path=StringType(), outcome=StringType())
 
+LOADED_FILES = schema_of(file_path=StringType(), table_version=LongType())
+
 CLAIM_REVIEWS = schema_of(
     review_id=LongType(), claim_id=StringType(), reviewed_at=TimestampType(), is_fraud=BooleanType()
 )

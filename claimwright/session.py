@@ -10,6 +10,10 @@ REPORT_TIME_SETTING = "spark.claimwright.reportTime"
 RESULTS_LAKE_SETTING = "spark.claimwright.resultsLake"
 DEFAULT_REPORT_TIME = "2025-12-31T23:50Z"
 
+# Streams work off a backlog in batches of this many bytes, so that a failure repeats only one.
+BATCH_BYTES_SETTING = "spark.claimwright.maxBatchBytes"
+DEFAULT_BATCH_BYTES = 256 << 30
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

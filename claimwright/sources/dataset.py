@@ -56,11 +56,11 @@ class Dataset:
         """The landing zone of policy JSON files."""
         return DeliveryTable(self.spark, self._path("policy_files"))
 
-    def stream(self, table: str, max_batch_bytes: int | None = None) -> DataFrame:
-        """A table as a stream of its files; by default a batch takes all that are waiting."""
+    def stream(self, table: str, bookmark: str) -> DataFrame:
+        """A table as a stream of its files. `Table.stream` tells what the `bookmark` is for."""
         if maintained := self._maintained(table):
-            return maintained.stream(max_batch_bytes)
-        return stream_parquet(self.spark, self._path(table), _SCHEMAS[table], max_batch_bytes)
+            return maintained.stream(bookmark)
+        return stream_parquet(self.spark, self._path(table), _SCHEMAS[table])
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

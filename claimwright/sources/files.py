@@ -1,4 +1,4 @@
-"""Files as a stream."""
+"""Files as a stream of bounded batches."""
 
 import re
 
@@ -6,22 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-# A backlog is worked off in batches of this size, so that a failure repeats only one of them.
-BATCH_BYTES = 256 << 30
+from claimwright.session import BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES
 
 
-def file_stream(spark: SparkSession, max_batch_bytes: int | None = None) -> DataStreamReader:
+def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that skips no file for its age; Spark's default ignores those a week behind."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
+    max_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=max_bytes)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int | None = None
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Stream one Parquet file, or a folder that keeps receiving them."""
     # A file stream takes a plain path to be a folder; a pattern may match a single file too.
     parent, slash, name = path.rstrip("/").rpartition("/")
     literal_name = re.sub(r"([\\{}\[\]*?,])", r"\\\1", name)
-    reader = file_stream(spark, max_batch_bytes).schema(schema)
-    return reader.parquet(f"{parent}{slash}{{{literal_name}}}")
+    return file_stream(spark).schema(schema).parquet(f"{parent}{slash}{{{literal_name}}}")

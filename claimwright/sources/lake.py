@@ -1,33 +1,53 @@
 """The tables and stream checkpoints that the jobs maintain, all below one root folder."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from claimwright import schemas
 from claimwright.session import RESULTS_LAKE_SETTING
+from claimwright.sources.names import CatalogEntry
 from claimwright.sources.tables import KeyedTable, Table
 from claimwright.storage import Folder, scratch_folder
 
+# The tables that are handed to other jobs, and the names under which those look for them.
+CATALOG_NAMES = {
+    "policy_active": "policy_silver",
+    "policy_inactive": "policy_inactive",
+    "claims_silver": "claims_silver",
+    "claims_rejects": "claims_rejects",
+    "claims_enriched": "claims_policy_silver",
+    "claims_gold": "claims_gold",
+    "gold_snapshot": "claims_gold_temp",
+    "daily_kpi": "claims_kpi_gold",
+}
+
 
 class Lake:
-    """Names the pipeline's tables. Nothing is written until a job runs."""
+    """Names the pipeline's tables. Nothing is written until a job runs.
+
+    With a `namespace`, the tables in `CATALOG_NAMES` are kept in the catalog and read by name.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.namespace = namespace
+        by_claim = {"keys": ["claim_id"], "month_of": "claim_date"}
+        self.policy_files_seen = self.table("policy_files_seen", schemas.LOADED_FILES)
         self.policy_raw = self.table("policy_raw", schemas.POLICY_RAW)
         self.policy_active = self.keyed("policy_active", schemas.POLICY_SILVER, ["policy_id"])
         self.policy_inactive = self.keyed("policy_inactive", schemas.POLICY_SILVER, ["policy_id"])
         self.claim_files_seen = self.table("claim_files_seen", schemas.FILE_LEDGER)
         self.claim_files_refused = self.table("claim_files_refused", schemas.FILE_HEADERS)
-        self.claims_bronze = self.table("claims_bronze", schemas.CLAIMS_BRONZE)
+        self.claims_bronze = self._bronze()
         self.claims_silver = self.table("claims_silver", schemas.CLAIMS_SILVER)
         self.claims_rejects = self.table("claims_rejects", schemas.CLAIMS_SILVER)
         self.claims_to_rejudge = self.table("claims_to_rejudge", schemas.CLAIM_DELIVERED)
-        self.claims_enriched = self.keyed("claims_enriched", schemas.CLAIMS_ENRICHED, ["claim_id"])
-        self.claims_gold = self.keyed("claims_gold", schemas.CLAIMS_GOLD, ["claim_id"])
+        self.claims_enriched = self.keyed("claims_enriched", schemas.CLAIMS_ENRICHED, **by_claim)
+        self.claims_gold = self.keyed("claims_gold", schemas.CLAIMS_GOLD, **by_claim)
         self.gold_snapshot = self.table("gold_snapshot", schemas.CLAIMS_GOLD)
         self.daily_kpi = self.table("daily_kpi", schemas.DAILY_KPI)
 
@@ -50,6 +70,28 @@ class Lake:
         """Where a stream keeps its progress and state."""
         return self.path(f"checkpoints/{stream_name}")
 
+    def bookmark(self, stream_name: str) -> str:
+        """Where a stream notes the state in which it first found its table."""
+        return self.path(f"bookmarks/{stream_name}")
+
+    def added_claim_columns(self) -> list[str] | None:
+        """The columns that claim files may have besides the pinned ones; None until extended."""
+        folder = Folder(self.spark, self.path("claim_columns"))
+        return [name.partition("-")[2] for name in folder.names()] if folder.exists() else None
+
+    def extend_claim_columns(self, names: Sequence[str]) -> None:
+        """Add text columns, possibly none, to bronze. Its earlier rows have null in them."""
+        added = self.added_claim_columns() or []
+        new = [name for name in dict.fromkeys(names) if name not in added]
+        folded = [name.lower() for name in [*schemas.CLAIMS_BRONZE.names, *added, *new]]
+        if len(set(folded)) < len(folded) or not all(re.fullmatch(r"\w+", name) for name in new):
+            raise ValueError(f"These are not all new and plain column names: {', '.join(new)}")
+        folder = Folder(self.spark, self.path("claim_columns"))
+        folder.create()
+        for position, name in enumerate(new, len(added)):
+            (folder / f"{position:04d}-{name}").create()
+        self.claims_bronze = self._bronze()
+
     def model_paths(self, name: str) -> list[str]:
         """The saved versions of a model, oldest first."""
         folder = Folder(self.spark, self.path(f"models/{name}"))
@@ -62,13 +104,12 @@ class Lake:
 
     def table(self, name: str, schema: StructType) -> Table:
         """A table that is appended to or replaced."""
-        return Table(self.spark, self.path(name), schema)
+        return Table(self.spark, self.path(name), schema, self._entry(name))
 
-    def keyed(
-        self, name: str, schema: StructType, keys: Sequence[str], nulls_match: bool = False
-    ) -> KeyedTable:
-        """A table that is upserted into."""
-        return KeyedTable(self.spark, self.path(name), schema, keys, nulls_match)
+    def keyed(self, name: str, schema: StructType, keys: Sequence[str], **options) -> KeyedTable:
+        """A table that is upserted into, with the `options` of a `KeyedTable`."""
+        entry = self._entry(name)
+        return KeyedTable(self.spark, self.path(name), schema, keys, entry=entry, **options)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of the table `name` and return them as stored."""
@@ -79,3 +120,13 @@ class Lake:
         for name, table in vars(self).items():
             if isinstance(table, Table):
                 table.read().createOrReplaceTempView(name)
+
+    def _entry(self, name: str) -> CatalogEntry | None:
+        if not self.namespace or name not in CATALOG_NAMES:
+            return None
+        return CatalogEntry(self.spark, self.namespace, CATALOG_NAMES[name], self.path("catalog"))
+
+    def _bronze(self) -> Table:
+        added = dict.fromkeys(self.added_claim_columns() or [], StringType())
+        record = schemas.schema_of(schemas.CLAIM_RECORD, **added)
+        return self.table("claims_bronze", schemas.schema_of(record, schemas.FILE_LINEAGE))

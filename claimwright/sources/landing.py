@@ -8,17 +8,19 @@ reading a record exist once. In both, only the first delivery of a path counts.
 import logging
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.functions.text import first_filled_line, is_blank, split_lines
-from claimwright.operators.joins import lookup
+from claimwright.operators.joins import broadcast_if_small, lookup
 from claimwright.schemas import DELIVERIES
-from claimwright.sources.files import BATCH_BYTES, file_stream, stream_parquet
+from claimwright.sources.files import file_stream, stream_parquet
 from claimwright.storage import Folder
 
 log = logging.getLogger(__name__)
 
+LARGE_FILE_BYTES = 16 << 20
+
 
 class Landing(Protocol):
     """What the loaders need from a landing zone."""
@@ -30,32 +32,40 @@ class Landing(Protocol):
         """Arrivals as a stream."""
 
     def files(self, arrivals: DataFrame) -> DataFrame:
-        """One row per path: `file_path`, `header` (its first non-blank line) and its position."""
+        """One row per arrived file: `file_path`, `header` (its first non-blank line), `is_repeat`.
+
+        It may have further columns that `lines` needs.
+        """
+
+    def lines(self, arrivals: DataFrame, files: DataFrame, wanted: Column) -> DataFrame:
+        """The non-blank lines of those stored `files` that are `wanted`.
 
-    def lines(self, arrivals: DataFrame, files: DataFrame) -> DataFrame:
-        """The non-blank lines of some `files`: `file_path`, `landed_at`, `line`, `is_first`."""
+        Each has its `file_path`, `landed_at`, `header`, `line` and whether it `is_first`.
+        """
 
 
 def numbered_lines(deliveries: DataFrame) -> DataFrame:
     """One row per non-blank line of `file_text`, with `line_no`, `line` and `is_first`.
 
-    Numbers start at 1 and count blank lines too. Lines are spread over all tasks, so that typing
-    them does not wait for the one task that happened to read a very large file.
+    Numbers start at 1 and count blank lines too. The lines of a very large file are spread over
+    all tasks, so that typing them does not wait for the one that read it. Others stay in place.
     """
+    is_large = F.octet_length("file_text") > LARGE_FILE_BYTES
+    spread = _split_files(deliveries.where(is_large)).repartition("file_id", "line_no")
+    return _split_files(deliveries.where(~is_large)).union(spread)
+
+
+def _split_files(deliveries: DataFrame) -> DataFrame:
     leading_blanks = F.regexp_extract("file_text", r"\A(?:[ ]*+\r?\n)*+", 0)
     described = [name for name in deliveries.columns if name != "file_text"]
     lines = deliveries.withColumn("first", F.regexp_count(leading_blanks, F.lit("\n"))).select(
         *described, "first", F.posexplode(split_lines("file_text")).alias("index", "line")
     )
-    return (
-        lines.where(~is_blank("line"))
-        .select(
-            *described,
-            (F.col("index") + 1).alias("line_no"),
-            "line",
-            (F.col("index") == F.col("first")).alias("is_first"),
-        )
-        .repartition("file_id", "line_no")
+    return lines.where(~is_blank("line")).select(
+        *described,
+        (F.col("index") + 1).alias("line_no"),
+        "line",
+        (F.col("index") == F.col("first")).alias("is_first"),
     )
 
 
@@ -77,18 +87,28 @@ class DeliveryTable:
         """Deliveries as a stream."""
         return stream_parquet(self.spark, self.path, DELIVERIES)
 
-    @staticmethod
-    def files(arrivals: DataFrame) -> DataFrame:
-        """The first delivery of each path. Only its header is shuffled, not its text."""
-        return arrivals.groupBy("file_path").agg(
-            F.min_by(first_filled_line("file_text"), "file_id").alias("header"),
-            F.min("file_id").alias("file_id"),
+    def files(self, arrivals: DataFrame) -> DataFrame:
+        """Each delivery; a repeat if its path has a lower id anywhere in the table.
+
+        Only headers are shuffled, not texts.
+        """
+        firsts = self.read().groupBy("file_path").agg(F.min("file_id").alias("file_id"))
+        header = first_filled_line("file_text").alias("header")
+        return (
+            arrivals.select("file_id", "file_path", header)
+            .join(firsts.select("file_id", F.lit(False).alias("is_repeat")), "file_id", "left")
+            .fillna({"is_repeat": True})
         )
 
     @staticmethod
-    def lines(arrivals: DataFrame, files: DataFrame) -> DataFrame:
-        """The non-blank lines of some `files`, also with their `file_id` and `line_no`."""
-        return numbered_lines(arrivals.join(files.select("file_id"), "file_id", "left_semi"))
+    def lines(arrivals: DataFrame, files: DataFrame, wanted: Column) -> DataFrame:
+        """The lines of the `wanted` files, also with their `file_id` and `line_no`.
+
+        The others are usually few, so leaving them out takes no shuffle of the texts.
+        """
+        unwanted = broadcast_if_small(files.where(~wanted.eqNullSafe(True)).select("file_id"))
+        chosen = arrivals.join(unwanted, "file_id", "left_anti")
+        return numbered_lines(chosen.withColumn("header", first_filled_line("file_text")))
 
 
 class LandingFolder:
@@ -110,25 +130,31 @@ class LandingFolder:
 
     def stream(self) -> DataFrame:
         """Lines of newly arriving files as a stream."""
-        reader = file_stream(self.spark, BATCH_BYTES).options(**self._OPTIONS)
+        reader = file_stream(self.spark).options(**self._OPTIONS)
         return self._with_origin(reader.text(self.root.path))
 
     @classmethod
     def files(cls, arrivals: DataFrame) -> DataFrame:
-        """Each file that has a non-blank line, with the first such line and its position."""
+        """Each file that has a non-blank line, with that line's position and the file's blocks."""
         return (
             cls._with_position(arrivals)
             .groupBy("file_path")
-            .agg(F.min_by("line", "position").alias("header"), F.min("position").alias("first"))
+            .agg(
+                F.min_by("line", "position").alias("header"),
+                F.lit(False).alias("is_repeat"),
+                F.min("position").alias("first"),
+                F.collect_set("block_start").alias("blocks"),
+            )
         )
 
     @classmethod
-    def lines(cls, arrivals: DataFrame, files: DataFrame) -> DataFrame:
-        """The non-blank lines of some `files`."""
-        starts = files.select("file_path", "first")
-        lines = lookup(cls._with_position(arrivals), starts, ["file_path"], "inner")
+    def lines(cls, arrivals: DataFrame, files: DataFrame, wanted: Column) -> DataFrame:
+        """The lines of the `wanted` files. They are joined by block, which spreads a huge file."""
+        block = F.explode("blocks").alias("block_start")
+        starts = files.where(wanted).select("file_path", block, "header", "first")
+        lines = lookup(cls._with_position(arrivals), starts, ["file_path", "block_start"], "inner")
         is_first = F.col("position") == F.col("first")
-        return lines.select("file_path", "landed_at", "line", is_first.alias("is_first"))
+        return lines.select("file_path", "landed_at", "header", "line", is_first.alias("is_first"))
 
     @staticmethod
     def _with_origin(text: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwright.session import is_local
 from claimwright.sources.tables import KeyedTable, Table
 
 BatchHandler = Callable[[DataFrame, str], object]
@@ -80,12 +79,9 @@ def drain_into(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings the session leaves unset while a stream starts and copies them."""
-    defaults = dict(_STATE_DEFAULTS)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, defaults[name])
+        spark.conf.set(name, _STATE_DEFAULTS[name])
     try:
         yield
     finally:

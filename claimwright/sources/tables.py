@@ -2,29 +2,34 @@
 
 Each write is an ordinary Parquet job into a hidden folder that is then renamed to
 `write=<number>-<kind>-<token>`. A table's content is its newest `full` or `reset` write and the
-`part` writes after it. Stored files are never changed, so a job that dies leaves the table as it
-was and a DataFrame read earlier stays valid. A write whose token is already there is skipped,
-which makes replayed micro-batches and retried runs harmless.
+`part` writes after it, where a `merged` write stands in for those that it was compacted from.
+Stored files are never changed, so a job that dies leaves the table as it was and a DataFrame read
+earlier stays valid. A write whose token is already there is skipped, which makes replayed
+micro-batches and retried runs harmless.
 
 A table has one writer at a time and, like a streaming checkpoint, needs atomic renames.
 """
 
+import json
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructType
+from pyspark.sql.types import BooleanType, DateType, StringType, StructType
 
 from claimwright.functions.rules import all_present
-from claimwright.operators.joins import lookup
+from claimwright.operators.joins import lookup, may_be_among
 from claimwright.operators.skew import NO_HOT_KEYS, HotKeys
 from claimwright.schemas import schema_of
 from claimwright.sources.files import file_stream
+from claimwright.sources.names import CatalogEntry
 from claimwright.storage import Folder
 
-_RESET, _FULL, _PART = "reset", "full", "part"
+_RESET, _FULL, _PART, _MERGED = "reset", "full", "part", "merged"
+_MONTH = "stored_month"
 
 _Filter = Callable[[DataFrame], DataFrame]
 
@@ -33,13 +38,26 @@ class DuplicateKeyError(ValueError):
     """An upsert source holds a key twice, so it is unclear which row should be stored."""
 
 
+class TableReplacedError(RuntimeError):
+    """A table was replaced after a stream had begun to read it, so the stream cannot go on."""
+
+
 class Staged(NamedTuple):
     """Rows that are written but not yet part of a table. Without rows the folder may be missing."""
 
     folder: Folder
 
 
+class Snapshot(NamedTuple):
+    """The `rows` of a table at one `version`."""
+
+    version: int
+    rows: DataFrame
+
+
 class _Write(NamedTuple):
+    """The token of a merged write is the number of the first write that it stands in for."""
+
     number: int
     kind: str
     token: str
@@ -55,25 +73,65 @@ class _Write(NamedTuple):
 
 
 class Table:
-    """A table with a fixed schema that is appended to or replaced."""
+    """A table with a fixed schema that is appended to or replaced.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    With an `entry`, the catalog is told of every write, and the table is read through its name.
+    """
+
+    MAX_CHANGE_WRITES = 48
+    FILE_BYTES = 128 << 20
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, entry: CatalogEntry | None = None
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
+        self.entry = entry
 
     def create(self) -> None:
-        """Create the table, empty, if it is missing."""
+        """Create the table, empty, if it is missing, and bring its catalog entry up to date."""
         self.folder.create()
+        if self.entry:
+            live, empty = self._live_writes(), self.folder / "empty"
+            empty.create()
+            self.entry.point_at(self._pattern(live) if live else empty.path, self.schema)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The rows of the table, or its rows before the write with the token `before`."""
-        return self._scan(self._live_writes(before))
+        if self.entry and before is None and self.folder.exists():
+            self.create()
+            return self.entry.read()
+        return self._resolve(self._live_writes(before))
+
+    def snapshot(self) -> Snapshot:
+        """The rows and their version, from one look at the table."""
+        writes = self._writes()
+        return Snapshot(writes[-1].number if writes else 0, self._resolve(_live(writes)))
+
+    def read_since(self, version: int) -> DataFrame:
+        """The rows appended after `version`, and any that were compacted together with them."""
+        return self._scan([write for write in self._live_writes() if write.number > version])
 
-    def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
-        """Every row written to the table, as a stream."""
-        reader = file_stream(self.spark, max_batch_bytes).schema(self.schema)
-        return reader.parquet(f"{self.folder.path}/write=*")
+    def stream(self, bookmark: str) -> DataFrame:
+        """The rows of the table and then all that are appended, as a stream.
+
+        `bookmark` is a folder of this stream's own, in which it notes the files it started from, so
+        that compaction never makes it read a row again. A stream cannot take rows back, so it is
+        refused once the table has been replaced or reset.
+        """
+        noted = Folder(self.spark, bookmark)
+        if not noted.exists():
+            live, pending = self._live_writes(), noted.parent / f"_pending/{uuid4().hex}"
+            start = max(self.generation(), *(w.number for w in live if w.kind == _MERGED), 0)
+            pattern = self._pattern([w for w in live if w.number <= start], parts_after=start)
+            pending.write_file("start.json", json.dumps([self.generation(), pattern]).encode())
+            pending.rename_to(noted)
+        generation, pattern = json.loads(noted.read_file("start.json"))
+        if generation != self.generation():
+            raise TableReplacedError(f"{self.folder.path} was replaced; start the stream afresh")
+        reader = file_stream(self.spark).schema(self.schema)
+        return reader.parquet(pattern, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame | Staged, token: str | None = None) -> DataFrame:
         """Add `rows`, at most once per `token`, and return them as stored."""
@@ -88,28 +146,62 @@ class Table:
 
         Each half can then be handed to one table of this schema on the same file system.
         """
-        pending = self._new_pending()
         sided = self._conform(rows).withColumn("met", condition.eqNullSafe(True))
-        sided.write.partitionBy("met").parquet(pending.path)
-        return Staged(pending / "met=true"), Staged(pending / "met=false")
+        return halves(self._write_out(sided, "met").folder)
+
+    def stage_apart(self, rows: DataFrame, group: Column) -> Staged:
+        """Write `rows` such that no file mixes values of `group`."""
+        grouped = self._conform(rows).withColumn("apart", group)
+        return self._write_out(grouped.hint("rebalance", "apart"), "apart")
+
+    def reset(self, token: str | None = None) -> None:
+        """Empty the table, at most once per `token`."""
+        if not self._find(token):
+            self._publish(Staged(self._new_pending()), _RESET, token)
 
-    def reset(self) -> None:
-        """Empty the table."""
-        self._publish(Staged(self._new_pending()), _RESET, None)
+    def compact(self) -> None:
+        """Merge the newest writes into few large files, without changing a row.
+
+        An older write is left alone while it outweighs all that follow, so a row is rewritten only
+        when the data around it has doubled.
+        """
+        writes = self._live_writes()
+        sizes = [(self.folder / write.name).size() for write in writes]
+        while writes and sizes[0] > max(sum(sizes[1:]), self.FILE_BYTES):
+            writes, sizes = writes[1:], sizes[1:]
+        rows, n_files = self._scan(writes), max(math.ceil(sum(sizes) / self.FILE_BYTES), 1)
+        if len(writes) > 1 or len(rows.inputFiles()) > n_files:
+            self._publish(self._write_out(rows.coalesce(n_files)), _MERGED, str(writes[0].number))
+
+    def compact_if_due(self) -> None:
+        """Compact the table if so many writes have piled up that opening it gets slow."""
+        if len(self._live_writes()) > 1 + self.MAX_CHANGE_WRITES:
+            self.compact()
+
+    def file_count(self) -> int:
+        """The number of data files that the current content lies in."""
+        return len(self._scan(self._live_writes()).inputFiles())
 
     def version(self) -> int:
         """A number that rises with every write; 0 for a table that was never written."""
         return max((write.number for write in self._writes()), default=0)
 
+    def generation(self) -> int:
+        """The version at which the table was last replaced or reset; 0 if it never was."""
+        return max((w.number for w in self._writes() if w.kind in (_FULL, _RESET)), default=0)
+
     def has_write(self, token: str) -> bool:
         """Whether a write with this token has been completed."""
         return self._find(token) is not None
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current content does not depend on, for a retention job to expire."""
+        """Folders that the current content does not depend on, for a retention job to expire.
+
+        A stream needs the ones that it has yet to read, so let all streams catch up first.
+        """
         writes = self._writes()
-        start = max((write.number for write in writes if write.kind != _PART), default=0)
-        return [self._path(write) for write in writes if write.number < start]
+        needed = {self.generation(), *(write.number for write in _live(writes))}
+        return [self._path(write) for write in writes if write.number not in needed]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = {field.simpleString() for field in rows.schema}
@@ -122,24 +214,31 @@ class Table:
         return [_Write.named(name) for name in self.folder.names() if name.startswith("write=")]
 
     def _find(self, token: str | None) -> _Write | None:
-        return next((write for write in self._writes() if write.token == token), None)
+        writes = self._writes() if token else []
+        return next((w for w in writes if w.token == token and w.kind != _MERGED), None)
 
     def _live_writes(self, before: str | None = None) -> list[_Write]:
-        live: list[_Write] = []
-        for write in self._writes():
-            if write.token == before:
-                break
-            if write.kind != _PART:
-                live.clear()
-            if write.kind != _RESET:
-                live.append(write)
-        return live
+        end = self._find(before)
+        return _live([write for write in self._writes() if not end or write.number < end.number])
 
     def _path(self, write: _Write) -> str:
         return f"{self.folder.path}/{write.name}"
 
+    def _pattern(self, writes: Sequence[_Write], parts_after: int | None = None) -> str:
+        """A path pattern for some writes, and for all appends with a number above `parts_after`."""
+        choices = [f"{write.number:010d}" for write in writes]
+        if parts_after is not None:
+            digits = f"{parts_after:010d}"
+            raised = (f"{digits[:at]}[{int(d) + 1}-9]" for at, d in enumerate(digits) if d != "9")
+            choices += [f"{start}*-{_PART}" for start in raised]
+        return f"{self.folder.path}/write={{{','.join(choices)}}}-*"
+
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(self._path, writes))
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*map(self._path, writes), recursiveFileLookup=True)
+
+    def _resolve(self, writes: Sequence[_Write]) -> DataFrame:
+        return self._scan(writes)
 
     def _new_pending(self) -> Folder:
         return self.folder / f"_pending/{uuid4().hex}"
@@ -147,16 +246,16 @@ class Table:
     def _stage(self, rows: DataFrame | Staged) -> Staged:
         return rows if isinstance(rows, Staged) else self._write_out(self._conform(rows))
 
-    def _write_out(self, rows: DataFrame) -> Staged:
+    def _write_out(self, rows: DataFrame, *subfolders: str) -> Staged:
         pending = self._new_pending()
-        rows.write.parquet(pending.path)
+        rows.write.partitionBy(*subfolders).parquet(pending.path)
         return Staged(pending)
 
     def _publish(self, staged: Staged, kind: str, token: str | None) -> _Write:
-        self.create()
         staged.folder.create()
         write = _Write(self.version() + 1, kind, token or uuid4().hex)
         staged.folder.rename_to(self.folder / write.name)
+        self.create()
         return write
 
 
@@ -164,13 +263,13 @@ class KeyedTable(Table):
     """A table whose rows are replaced by key.
 
     An upsert stores only its own rows, so a small load into a large table is cheap; reading lets
-    the newest write of each key win. Once the changes outweigh the rest, or grow too many, they
-    are folded into a new full write.
+    the newest write of each key win. Once the changes outweigh the rest, or grow too many, all is
+    compacted into files that are sorted by key, in one folder per month of the date `month_of`.
+    Partial reads then skip most of them.
 
     As in SQL, a null key matches nothing and is always inserted, unless `nulls_match` is set.
     """
 
-    MAX_CHANGE_WRITES = 48
     MIN_BYTES_TO_FOLD = 64 << 20
 
     def __init__(
@@ -180,18 +279,20 @@ class KeyedTable(Table):
         schema: StructType,
         keys: Sequence[str],
         nulls_match: bool = False,
+        month_of: str | None = None,
+        entry: CatalogEntry | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, entry)
         self.keys = list(keys)
         self.nulls_match = nulls_match
+        self.month_of = month_of
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The rows of the table, or its rows before the write with the token `before`."""
-        return self._resolve(self._live_writes(before))
+    def read_filtered(self, keep: _Filter, within: DataFrame) -> DataFrame:
+        """The rows that `keep` leaves of the table. It runs first, so only they are shuffled.
 
-    def read_filtered(self, keep: _Filter) -> DataFrame:
-        """The rows that `keep` leaves of the table. It runs first, so only they are shuffled."""
-        return self._resolve(self._live_writes(), by_value=keep)
+        `within` holds the keys or dates that those rows can have.
+        """
+        return self._resolve(self._live_writes(), by_value=keep, within=within)
 
     def read_matching(
         self, wanted: DataFrame, before: str | None = None, hot: HotKeys = NO_HOT_KEYS
@@ -203,8 +304,8 @@ class KeyedTable(Table):
 
         writes = self._live_writes(before)
         if set(wanted.columns) <= set(self.keys):
-            return self._resolve(writes, by_key=matching)
-        return self._resolve(writes, by_value=matching)
+            return self._resolve(writes, by_key=matching, within=wanted)
+        return self._resolve(writes, by_value=matching, within=wanted)
 
     def upsert(
         self,
@@ -212,31 +313,67 @@ class KeyedTable(Table):
         token: str | None = None,
         remove: DataFrame | None = None,
         check_keys: bool = True,
+        covers_most: bool = False,
     ) -> DataFrame:
         """Replace the stored rows that share a key with `rows` and insert the others.
 
         A source that holds a key twice is refused. Pass `check_keys=False` if it is unique by
         construction or is meant to replace each key's rows as a group. Unless `rows` are staged
-        already, other keys can be given to `remove` in the same step. Returns `rows` as stored.
+        already, other keys can be given to `remove` in the same step; a null key there removes the
+        earlier rows with a null key. Returns `rows` as stored.
+
+        If the source `covers_most` keys, the few other rows are copied beside it, so that nothing
+        is left to compact. A table with a catalog entry is always written that way.
         """
-        write = self._find(token)
+        write, is_whole = self._find(token), covers_most or self.entry is not None
         if write is None:
-            staged = self._stage(rows) if remove is None else self._stage_changes(rows, remove)
-            if check_keys and staged.folder.exists():
+            is_plain = remove is None or is_whole
+            staged = self._stage(rows) if is_plain else self._stage_changes(rows, remove)
+            staged.folder.create()
+            if check_keys:
                 self._refuse_repeated_keys(staged.folder)
-            write = self._publish(staged, _PART, token)
-            self._fold_if_due()
-        return self._resolve([write])
+            if is_whole and self._live_writes():
+                self._add_unmatched(staged.folder, remove)
+            write = self._publish(staged, _FULL if is_whole else _PART, token)
+            self.compact_if_due()
+        own = self._changes([write]).where("is_removal IS NULL AND is_unmatched IS NULL")
+        return own.select(self.schema.names)
+
+    def compact(self) -> None:
+        """Apply all changes, and store the result in the order that partial reads profit from."""
+        writes = self._live_writes()
+        if writes and writes[-1].kind != _MERGED:
+            rows, folders = self._resolve(writes), [_MONTH] if self.month_of else []
+            if self.month_of:
+                rows = rows.withColumn(_MONTH, F.trunc(self.month_of, "month"))
+            order = [*folders, *self.keys]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            self._publish(self._write_out(rows, *folders), _MERGED, str(writes[0].number))
+
+    def compact_if_due(self) -> None:
+        """Compact the table if its changes are too many, or outweigh the rest."""
+        sizes = [(self.folder / write.name).size() for write in self._live_writes()]
+        too_heavy = sum(sizes[1:]) > max([*sizes[:1], self.MIN_BYTES_TO_FOLD])
+        if too_heavy or len(sizes) > 1 + self.MAX_CHANGE_WRITES:
+            self.compact()
 
     def _stage_changes(self, rows: DataFrame, remove: DataFrame) -> Staged:
         removals = remove.select(*self.keys, F.lit(True).alias("is_removal"))
         return self._write_out(self._conform(rows).unionByName(removals, allowMissingColumns=True))
 
+    def _add_unmatched(self, pending: Folder, remove: DataFrame | None) -> None:
+        source = self.spark.read.schema(self.schema).parquet(pending.path)
+        gone = source.where(self._can_match()).select(self.keys)
+        gone = gone if remove is None else gone.union(remove.select(self.keys))
+        unmatched = lookup(self.read(), gone, self.keys, "left_anti", nulls_match=True)
+        unmatched.withColumn("is_unmatched", F.lit(True)).write.parquet(pending.path, "append")
+
     def _can_match(self) -> Column:
         return F.lit(True) if self.nulls_match else all_present(*self.keys)
 
     def _changes(self, writes: Sequence[_Write]) -> DataFrame:
-        schema = schema_of(self.schema, is_removal=BooleanType(), write=StringType())
+        marks = dict.fromkeys(["is_removal", "is_unmatched"], BooleanType())
+        schema = schema_of(self.schema, **marks, write=StringType(), **{_MONTH: DateType()})
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*map(self._path, writes))
 
@@ -245,21 +382,36 @@ class KeyedTable(Table):
         writes: Sequence[_Write],
         by_key: _Filter = lambda rows: rows,
         by_value: _Filter = lambda rows: rows,
+        within: DataFrame | None = None,
     ) -> DataFrame:
         """A change that fails the filter `by_value` must still hide the row that it replaces."""
         if not writes:
             return by_value(self._scan([]))
-        rows = by_value(by_key(self._changes(writes[:1])))
+        rows = self._changes(writes[:1])
+        if within is not None and writes[0].kind == _MERGED:
+            rows = self._narrowed(rows, within)
+        rows = by_value(by_key(rows))
         if len(writes) > 1:
             later = by_key(self._changes(writes[1:]))
-            kept = lookup(rows, later.select(self.keys), self.keys, "left_anti", self.nulls_match)
+            gone = later.where(self._can_match() | F.col("is_removal")).select(self.keys)
+            kept = lookup(rows, gone, self.keys, "left_anti", nulls_match=True)
             rows = kept.unionByName(by_value(self._newest(later) if len(writes) > 2 else later))
-        return rows.where(F.col("is_removal").isNull()).drop("is_removal", "write")
+        return rows.where("is_removal IS NULL").drop("is_removal", "is_unmatched", "write", _MONTH)
+
+    def _narrowed(self, compacted: DataFrame, within: DataFrame) -> DataFrame:
+        if self.keys[0] in within.columns:
+            compacted = compacted.where(may_be_among(within, self.keys[0]))
+        if self.month_of in within.columns:
+            months = within.select(F.trunc(self.month_of, "month").alias(_MONTH))
+            compacted = compacted.where(may_be_among(months, _MONTH))
+        return compacted
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("write")))
         newest = changes.where(self._can_match()).withColumn("age", age).where("age = 1")
-        return newest.drop("age").unionByName(changes.where(~self._can_match()))
+        keyless = changes.where(~self._can_match())
+        cleared = keyless.where("is_removal").agg(F.coalesce(F.max("write"), F.lit(""))).scalar()
+        return newest.drop("age").unionByName(keyless.where(F.col("write") >= cleared))
 
     def _refuse_repeated_keys(self, pending: Folder) -> None:
         schema = schema_of(self.schema, is_removal=BooleanType())
@@ -269,8 +421,18 @@ class KeyedTable(Table):
         if repeated:
             raise DuplicateKeyError(f"The source holds {repeated.asDict()} more than once")
 
-    def _fold_if_due(self) -> None:
-        base, *changes = ((self.folder / write.name).size() for write in self._live_writes())
-        too_heavy = sum(changes) > max(base, self.MIN_BYTES_TO_FOLD)
-        if too_heavy or len(changes) > self.MAX_CHANGE_WRITES:
-            self.replace(self.read())
+
+def halves(split: Folder) -> tuple[Staged, Staged]:
+    """The two halves in a folder that `Table.stage_split` has written."""
+    return Staged(split / "met=true"), Staged(split / "met=false")
+
+
+def _live(writes: Sequence[_Write]) -> list[_Write]:
+    live: list[_Write] = []
+    for write in writes:
+        if write.kind != _PART:
+            first_replaced = int(write.token) if write.kind == _MERGED else 0
+            live = [earlier for earlier in live if earlier.number < first_replaced]
+        if write.kind != _RESET:
+            live.append(write)
+    return live

@@ -1,5 +1,7 @@
 """Routing records that arrive far behind the stream to a side table instead of losing them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, TimestampType
@@ -11,13 +13,11 @@ from claimwright.operators.skew import HotKeys
 from claimwright.schemas import schema_of
 from claimwright.sources.lake import Lake
 from claimwright.sources.streams import drain
+from claimwright.storage import materialize
 
-_MARKS = schema_of(
-    landed_at=TimestampType(), created_timestamp=TimestampType(), high_mark=TimestampType()
-)
-
-# Landings this far behind the latest one are remembered only by their newest record of all.
-_DAYS_IN_DETAIL = 7
+# One row per landing time, of which a ten-minute schedule has 52,560 a year.
+_LANDINGS = schema_of(landed_at=TimestampType(), created_timestamp=TimestampType())
+_MARKS = schema_of(_LANDINGS, high_mark=TimestampType())
 
 
 def route_late_records(lake: Lake, records: DataFrame, max_hours_behind: float = 24) -> DataFrame:
@@ -25,37 +25,44 @@ def route_late_records(lake: Lake, records: DataFrame, max_hours_behind: float =
 
     A record is measured against the newest one that landed strictly before it. Spark's watermark
     moves once per micro-batch; this mark moves with every landing, so batch cuts do not matter.
-    Batches must follow `landed_at`, though the order within one is free.
+
+    Neither does the order of the files: a first pass over a backlog only notes its landings, and a
+    second routes its records. If a later run brings records that landed behind ones already routed,
+    and that moves their marks, both tables are routed anew.
     """
-    marks = lake.table("landing_marks", _MARKS)
+    landings, marks = lake.table("landings", _LANDINGS), lake.table("landing_marks", _MARKS)
     on_time = lake.table("claims_on_time", records.schema)
     late_schema = schema_of(records.schema, high_mark=TimestampType(), hours_behind=DoubleType())
     late = lake.table("claims_late", late_schema)
     is_late = F.coalesce(F.col("hours_behind") > max_hours_behind, F.lit(False))
 
+    def note(batch: DataFrame, token: str) -> None:
+        landings.replace(_newest_per_landing(landings.read(before=token), batch), token)
+
     def route(batch: DataFrame, token: str) -> None:
-        landings = marks.replace(_advance(marks.read(before=token), batch), token)
-        backlogs = HotKeys.of(batch, "landed_at")
-        marked = lookup(batch, landings.drop("created_timestamp"), ["landed_at"], hot=backlogs)
+        earlier = marks.read(before=token)
+        known = materialize(_newest_per_landing(landings.read(), earlier, batch))
+        current = marks.replace(_with_high_mark(known), token).drop("created_timestamp")
+        has_moved = not earlier.drop("created_timestamp").subtract(current).isEmpty()
+        if has_moved:
+            routed = (table.read(before=token).select(batch.columns) for table in (on_time, late))
+            batch = reduce(DataFrame.union, routed, batch)
+        marked = lookup(batch, current, ["landed_at"], hot=HotKeys.of(batch, "landed_at"))
         timed = marked.withColumn("hours_behind", hours_between("created_timestamp", "high_mark"))
-        on_time.append(timed.where(~is_late), token)
-        late.append(timed.where(is_late), token)
+        for table, belongs in ((on_time, ~is_late), (late, is_late)):
+            (table.replace if has_moved else table.append)(timed.where(belongs), token)
 
+    drain(records.select(_LANDINGS.names), lake.checkpoint("landings"), note)
     drain(records, lake.checkpoint("claims_late"), route)
     return late.read()
 
 
-def _advance(marks: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per recent landing time: its newest record, and the newest of all earlier landings."""
-    times = ["landed_at", "created_timestamp"]
-    horizon = marks.agg(F.timestamp_add("HOUR", F.lit(-24 * _DAYS_IN_DETAIL), F.max("landed_at")))
-    remembered = marks.withColumn("landed_at", F.greatest("landed_at", horizon.scalar()))
-    arrivals = remembered.select(times).unionByName(batch.select(times))
-    newest = F.max("created_timestamp").alias("created_timestamp")
-    return accumulate_in_blocks(
-        arrivals.groupBy("landed_at").agg(newest),
-        [],
-        ["landed_at"],
-        {"high_mark": max_before(F.col("created_timestamp"))},
-        block=utc_date("landed_at"),
-    )
+def _newest_per_landing(*arrivals: DataFrame) -> DataFrame:
+    times = reduce(DataFrame.union, (rows.select(_LANDINGS.names) for rows in arrivals))
+    return times.groupBy("landed_at").agg(F.max("created_timestamp").alias("created_timestamp"))
+
+
+def _with_high_mark(landings: DataFrame) -> DataFrame:
+    """Add to each landing the newest record of all earlier ones."""
+    mark = {"high_mark": max_before(F.col("created_timestamp"))}
+    return accumulate_in_blocks(landings, [], ["landed_at"], mark, block=utc_date("landed_at"))

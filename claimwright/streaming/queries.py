@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.layers.policy_silver import active_policies
 from claimwright.sources.dataset import Dataset
-from claimwright.sources.files import BATCH_BYTES
 from claimwright.sources.lake import Lake
 from claimwright.storage import materialize
 from claimwright.streaming import alerts, lateness, latest, monitors, resends, reviews, sessions
@@ -12,61 +11,61 @@ from claimwright.streaming import alerts, lateness, latest, monitors, resends, r
 
 def stream_claim_latest_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each claim's latest version and record count, never overwritten by a late old version."""
-    return latest.track_latest_versions(Lake.for_results(spark), _feed(spark, sf_dir))
+    return latest.track_latest_versions(*_feed(spark, sf_dir, "latest_claims"))
 
 
 def stream_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily totals that take back a claim's earlier contribution when it is corrected."""
-    return latest.track_daily_totals(Lake.for_results(spark), _feed(spark, sf_dir))
+    return latest.track_daily_totals(*_feed(spark, sf_dir, "daily_totals"))
 
 
 def stream_resend_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Claim records without the resends that deduplication within a delivery lets through."""
-    return resends.drop_resends(Lake.for_results(spark), _feed(spark, sf_dir))
+    return resends.drop_resends(*_feed(spark, sf_dir, "resends"))
 
 
 def stream_intake_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Claim volume and rejects in ten-minute windows of record time."""
-    return monitors.monitor_intake(Lake.for_results(spark), _feed(spark, sf_dir))
+    return monitors.monitor_intake(*_feed(spark, sf_dir, "intake"))
 
 
 def stream_hospital_surges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hospitals with at least five claim records in a sliding seven-day window."""
-    return monitors.monitor_hospital_surges(Lake.for_results(spark), _feed(spark, sf_dir))
+    return monitors.monitor_hospital_surges(*_feed(spark, sf_dir, "hospital_surges"))
 
 
 def stream_customer_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's submissions grouped into bursts separated by a day of silence."""
-    return sessions.track_sessions(Lake.for_results(spark), _feed(spark, sf_dir))
+    return sessions.track_sessions(*_feed(spark, sf_dir, "customer_sessions"))
 
 
 def stream_coverage_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alerts for arriving claims that no active policy covers in full."""
     data = Dataset(spark, sf_dir)
     active = materialize(active_policies(data.policy_raw, data.period.today))
-    return alerts.alert_on_coverage(Lake.for_results(spark), _feed(spark, sf_dir), active)
+    return alerts.alert_on_coverage(*_feed(spark, sf_dir, "coverage_alerts"), active)
 
 
 def stream_frequent_claim_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers who meet the frequent-claims rule, remembered across batches."""
-    return alerts.alert_on_frequent_claims(Lake.for_results(spark), _feed(spark, sf_dir))
+    return alerts.alert_on_frequent_claims(*_feed(spark, sf_dir, "frequent_claim_alerts"))
 
 
 def stream_claim_review_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reviews paired with the submissions they followed within thirty days."""
-    findings = Dataset(spark, sf_dir).stream("claim_reviews", BATCH_BYTES)
-    return reviews.pair_with_reviews(Lake.for_results(spark), _feed(spark, sf_dir), findings)
+    data, lake = Dataset(spark, sf_dir), Lake.for_results(spark)
+    tables = "claims_bronze", "claim_reviews"
+    feeds = (data.stream(table, lake.bookmark(f"reviewed_{table}")) for table in tables)
+    return reviews.pair_with_reviews(lake, *feeds)
 
 
 def stream_late_claims(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Claim records that arrived more than a day behind the stream."""
-    # The table's files need not be in order of landing, so a backlog must not be cut into batches.
-    records = Dataset(spark, sf_dir).stream("claims_bronze")
-    late = lateness.route_late_records(Lake.for_results(spark), records)
-    return late.select(
+    return lateness.route_late_records(*_feed(spark, sf_dir, "claims_late")).select(
         "claim_id", "source_file", "landed_at", "created_timestamp", "high_mark", "hours_behind"
     )
 
 
-def _feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return Dataset(spark, sf_dir).stream("claims_bronze", BATCH_BYTES)
+def _feed(spark: SparkSession, sf_dir: str, reader: str) -> tuple[Lake, DataFrame]:
+    lake = Lake.for_results(spark)
+    return lake, Dataset(spark, sf_dir).stream("claims_bronze", lake.bookmark(reader))

@@ -29,7 +29,7 @@ def pair_with_reviews(
     limit = within_hours * MICROS_PER_HOUR
     weeks_in_reach = F.sequence(_week(reviewed - limit), _week(reviewed))
     pairs = (
-        submissions.stream()
+        submissions.stream(lake.bookmark("reviewed_submissions"))
         .withColumn("week", _week(submitted))
         .join(reviews.withColumn("week", F.explode(weeks_in_reach)), ["claim_id", "week"])
         .where((reviewed - submitted).between(0, limit))

@@ -1,9 +1,13 @@
 """Stopping jobs at the worst moments."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
+from itertools import count
+from unittest.mock import patch
 
 from claimwright.sources.lake import Lake
 from claimwright.sources.tables import Table
+from claimwright.storage import Folder
 
 
 class Stopped(Exception):
@@ -31,6 +35,18 @@ def restart_until_done(job: Callable[[], object]) -> int:
     raise AssertionError("The job makes no progress")
 
 
+def stopping_at_rename(number: int) -> AbstractContextManager:
+    """A context in which a job is killed just before its rename with this number, from 1."""
+    rename, numbers = Folder.rename_to, count(1)
+
+    def rename_or_stop(folder, target):
+        if next(numbers) == number:
+            raise Stopped(target.path)
+        rename(folder, target)
+
+    return patch.object(Folder, "rename_to", rename_or_stop)
+
+
 def _stopping(table: Table, *methods: str) -> Table:
     def then_stop(write):
         def write_and_stop(rows, token=None, **options):

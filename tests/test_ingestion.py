@@ -2,18 +2,22 @@
 
 import os
 from datetime import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from claimwright.layers import claims_bronze
-from claimwright.layers.claims_bronze import HeaderChangedError, ingest_claims
+from claimwright.layers.claims_bronze import HeaderChangedError, ingest_claims, recover_set_aside
 from claimwright.layers.policy_bronze import backfill_policies, load_policies
 from claimwright.schemas import DELIVERIES
+from claimwright.session import BATCH_BYTES_SETTING
+from claimwright.sources.lake import Lake
 from claimwright.sources.landing import DeliveryTable, LandingFolder
 from tests.support import rows
 from tests.support.awkward import awkward_tables
 from tests.support.comparing import assert_same_rows, column, specified, tuples
+from tests.support.faults import Stopped, stopping_at_rename
 from tests.support.rows import HEADER, REPORT_TIME, at, claim, csv_text, json_text, land, policy
 
 
@@ -76,6 +80,44 @@ def test_changed_headers_can_be_skipped_without_stopping(lake, landing, inbox):
     assert column(lake.claim_files_refused.read(), "header") == [f"{HEADER},channel"]
 
 
+def test_a_refusal_carries_every_file(spark, lake, inbox):
+    changed = [rows.delivery(n, f"{n}.csv", csv_text(header="id")) for n in range(60)]
+    rows.write_rows(inbox / "all.parquet", changed, DELIVERIES)
+    with pytest.raises(HeaderChangedError) as refusal:
+        ingest_claims(lake, DeliveryTable(spark, str(inbox)))
+    assert refusal.value.files.count() == 60
+
+
+def test_set_aside_files_are_recovered_by_column_name_once(spark, lake, landing, inbox, caplog):
+    land(inbox / "good.csv", csv_text(claim("c1")))
+    land(inbox / "wider.csv", "channel,claim_amount,claim_id\nweb,12.5,c2\n")
+    land(inbox / "twice.csv", "claim_id,claim_id\nc3,c3\n")
+    ingest_claims(lake, landing, set_aside_changed=True)
+    with pytest.raises(Stopped), stopping_at_rename(2):
+        recover_set_aside(lake, landing, ["channel"])
+    assert recover_set_aside(lake, landing, ["channel"]).isEmpty()
+    assert column(lake.claim_files_refused.read(), "header") == ["claim_id,claim_id"]
+    assert "twice.csv" in caplog.text
+
+    land(inbox / "later.csv", "claim_id,channel\nc4,post\n")
+    reopened = Lake(spark, lake.root)
+    ingest_claims(reopened, landing)
+    bronze = reopened.claims_bronze.read().select("claim_id", "claim_amount", "channel")
+    assert tuples(bronze) == [("c1", 100, None), ("c2", 12.5, "web"), ("c4", None, "post")]
+
+
+def test_the_lowest_id_of_a_path_counts_even_if_it_lies_in_a_later_batch(
+    spark, lake, inbox, configured
+):
+    configured({BATCH_BYTES_SETTING: "1"})
+    for age, file_id in enumerate([1, 2]):
+        delivered = rows.delivery(file_id, "a.csv", csv_text(claim(f"c{file_id}")))
+        rows.write_rows(inbox / f"{file_id}.parquet", [delivered], DELIVERIES)
+        os.utime(inbox / f"{file_id}.parquet", (0, REPORT_TIME.timestamp() - age))
+    assert ingested_ids(lake, DeliveryTable(spark, str(inbox))) == ["c1"]
+    assert lake.claims_bronze.version() == 2
+
+
 def test_a_file_read_by_many_tasks_loses_only_its_header(lake, landing, inbox, configured):
     configured({"spark.sql.files.maxPartitionBytes": "2000"})
     ids = [f"c{number:03d}" for number in range(200)]
@@ -122,3 +164,12 @@ def test_the_daily_load_takes_the_unseen_files_of_its_day(lake, landing, inbox,
         ("late", at("2025-03-02 18:30")),
         ("missed", at("2025-03-01 23:50")),
     ]
+
+
+def test_the_daily_load_does_not_read_old_raw_rows(lake, landing, inbox):
+    land(inbox / "ingestion_20250301/a.json", json_text(policy()))
+    stored = load_policies(lake, landing, at("2025-03-01 06:00"))
+    load_policies(lake, landing, at("2025-03-01 07:00"))
+    for file in stored.inputFiles():
+        Path.from_uri(file).write_text("Spoilt for the test, so that any read would fail.")
+    assert load_policies(lake, landing, at("2025-03-01 08:00")).isEmpty()

@@ -11,7 +11,7 @@ from claimwright.layers.freshness import StalePoliciesError, require_fresh
 from claimwright.layers.gold import score_claims
 from claimwright.layers.kpi import daily_kpi
 from tests.support.comparing import assert_same_rows, by_key, column, tuples
-from tests.support.faults import StoppingLake, restart_until_done
+from tests.support.faults import Stopped, StoppingLake, restart_until_done, stopping_at_rename
 from tests.support.rows import at, claim, claims_frame, policies_frame, policy
 
 NOW = at("2025-07-01 12:00")
@@ -75,6 +75,14 @@ def test_a_rebuild_leaves_nothing_of_the_earlier_content(spark, lake):
     assert column(lake.policy_inactive.read(), "policy_id") == ["ended"]
 
 
+@pytest.mark.parametrize("rename, expected", [(1, "old"), (2, "new")])
+def test_a_stopped_rebuild_leaves_the_old_policies_or_the_new(spark, lake, rename, expected):
+    policy_silver.rebuild_policy_tables(lake, policies_frame(spark, policy("old")), TODAY)
+    with pytest.raises(Stopped), stopping_at_rename(rename):
+        policy_silver.rebuild_policy_tables(lake, policies_frame(spark, policy("new")), TODAY)
+    assert column(lake.policy_active.read(), "policy_id") == [expected]
+
+
 def test_an_interrupted_policy_update_ends_like_a_rebuild(spark, lake):
     old = [
         policy("amended"),

@@ -8,10 +8,9 @@ import pytest
 
 from claimwright.catalog import all_queries
 from claimwright.cli import main
-from claimwright.layers.claims_silver import refine_claims, silver_and_rejects
+from claimwright.layers.claims_silver import backfill_silver, refine_claims, silver_and_rejects
 from claimwright.layers.export import Export
 from claimwright.layers.incremental import catch_up_gold
-from claimwright.layers.kpi import daily_kpi
 from claimwright.layers.policy_silver import active_policies
 from claimwright.periods import ReportPeriod
 from claimwright.plans.claims_run import run_claims, run_claims_incrementally
@@ -83,11 +82,14 @@ def test_incremental_gold_equals_a_rebuild_in_any_order_of_arrival(spark, lake,
         lake.policy_active.replace(active_policies(data.policy_raw, run_date))
         lake.claims_silver.append(silver.where(silver.source_file.isin(deliveries[turn::3])))
         catch_up_gold(lake, export, REPORT_TIME)
+        if turn == 0:
+            lake.claims_enriched.compact()
+            lake.claims_gold.compact()
 
     gold = lake.claims_gold.read()
     expected = specified("gold_incremental_refresh", data.folder)
     assert_same_rows(gold.drop("ingestion_time"), expected)
-    assert_same_rows(lake.daily_kpi.read(), daily_kpi(gold))
+    assert_same_rows(lake.daily_kpi.read(), specified("claims_daily_kpi", data.folder))
 
 
 def test_incremental_gold_rewrites_only_what_is_affected(spark, lake):
@@ -117,13 +119,27 @@ def test_incremental_gold_rewrites_only_what_is_affected(spark, lake):
     assert JUNE_1 not in column(lake.daily_kpi.read(), "claim_date")
 
 
+def test_incremental_gold_is_rebuilt_after_a_backfill(spark, lake):
+    export = Export(spark, lake.path("export"))
+    bronze = claims_frame(spark, claim("a"), claim("b", source_file="b.csv"))
+    lake.claims_silver.append(refine_claims(bronze, REPORT_TIME))
+    catch_up_gold(lake, export, REPORT_TIME)
+    assert column(lake.claims_gold.read(), "claim_id") == ["a", "b"]
+
+    backfill_silver(lake, bronze, REPORT_TIME)
+    for _ in range(2):
+        catch_up_gold(lake, export, REPORT_TIME)
+    assert column(lake.claims_gold.read(), "claim_id") == ["b"]
+    assert column(lake.daily_kpi.read(), "total_claims") == [1]
+
+
 def test_the_command_line_runs_a_working_day(spark, tmp_path, capsys):
     def command(line):
-        return main(line.format(root=tmp_path).split(), spark)
+        return main(line.format(root=tmp_path).split(), spark.newSession())
 
     land_first_files(tmp_path)
     land(tmp_path / "claims/b.csv", csv_text(claim("lost"), header="id,amount"))
-    common = " --lake {root}/lake --run-time 2025-06-02T12:00"
+    common = " --lake {root}/lake --namespace insurance --run-time 2025-06-02T12:00"
     policy_run = "policy-run --landing {root}/policies" + common
     claims_run = "claims-run --landing {root}/claims --export {root}/export" + common
 
@@ -141,8 +157,18 @@ def test_the_command_line_runs_a_working_day(spark, tmp_path, capsys):
     assert tuples(spark.read.parquet(f"{tmp_path}/export/claims_kpi")) == KPI
     assert spark.read.parquet(f"{tmp_path}/export/claims_gold").count() == 2
 
-    assert command("query outside_policy_causes --data {root}/lake --output {root}/causes") == 0
+    assert tuples(spark.table("insurance.claims_kpi_gold")) == KPI
+    assert command("compact --lake {root}/lake") == 0
+
+    causes = "query outside_policy_causes --data {root}/lake --output {root}/"
+    assert command(causes + "causes --as-of 2025-12-31") == 0
     assert column(spark.read.parquet(f"{tmp_path}/causes"), "cause") == ["unknown_policy"]
+    assert command(causes + "causes_since_expiry") == 0
+    assert "c1" in column(spark.read.parquet(f"{tmp_path}/causes_since_expiry"), "claim_id")
+
+    recover = "recover --lake {root}/lake --landing {root}/claims --add-columns id amount"
+    assert command(recover) == 0
+    assert "lost" in column(Lake(spark, f"{tmp_path}/lake").claims_bronze.read(), "id")
 
 
 def test_a_policy_run_can_backfill_missed_days(spark, lake, tmp_path):

@@ -1,17 +1,25 @@
 """Properties of the plans that matter on a cluster: balance, pruning and few shuffles."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from claimwright.layers.loads import split_deliveries
 from claimwright.layers.versions import current_claims, current_policies
 from claimwright.layers.views import current_gold
+from claimwright.network import sharing, visits
 from claimwright.operators.frames import with_frame_totals
 from claimwright.operators.joins import lookup
 from claimwright.operators.running import Timeline, accumulate, total
 from claimwright.operators.skew import NO_HOT_KEYS, HotKeys
+from claimwright.sketches.membership import known_id_filter, screen_unknown_ids
+from claimwright.sources import landing
 from claimwright.sources.dataset import Dataset
+from claimwright.storage import materialize, rematerialize
+from tests.support.comparing import assert_same_rows
+from tests.support.rows import at, frame, land
 
 ROWS = 60_000
 
@@ -117,3 +125,106 @@ def test_gold_needs_no_broadcast_no_single_task_and_no_python(spark, folders, co
     configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(current_gold(Dataset(spark, folders["small"])), capsys)
     assert not re.search("Broadcast|Cartesian|SinglePartition|EvalPython", plan)
+
+
+def scanned_rows(result):
+    """How many rows the Parquet scans of a plan deliver when it is run."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(n) for n in range(leaves.size())]
+    scans = [scan for scan in scans if "parquet" in scan.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def shuffled_columns(rows, capsys):
+    return " ".join(re.findall(r"\) Exchange\nInput .*", plan_of(rows, capsys)))
+
+
+def test_a_small_batch_reads_only_part_of_the_history(spark, lake, configured):
+    configured({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "12"})
+    history = spark.range(36_000).selectExpr("id", "DATE '2025-01-01' + int(id / 100) AS day")
+    table = lake.keyed("history", history.schema, ["id"], month_of="day")
+    table.upsert(history.repartition(4))
+    table.compact()
+    table.upsert(frame(spark, [(3100, date(2025, 9, 9))], "id long, day date"))
+
+    by_key = table.read_matching(frame(spark, [(n,) for n in (*range(20), 35_999)], "id long"))
+    by_day = table.read_matching(frame(spark, [(date(2025, 2, 1),)], "day date"))
+    assert (by_key.count(), by_day.count()) == (21, 99)
+    assert 0 < scanned_rows(by_key) < 7000 and 0 < scanned_rows(by_day) < 3000
+
+
+def test_delivered_texts_are_not_shuffled(spark, folders, configured, capsys):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    zone = Dataset(spark, folders["awkward"]).claim_files
+    files = zone.files(zone.read())
+    lines = zone.lines(zone.read(), materialize(files), ~F.col("is_repeat"))
+    for shuffled in (shuffled_columns(files, capsys), shuffled_columns(lines, capsys)):
+        assert "file_id" in shuffled and "file_text" not in shuffled
+
+
+def test_the_lines_of_a_huge_delivery_are_spread(spark, lopsided, monkeypatch):
+    monkeypatch.setattr(landing, "LARGE_FILE_BYTES", 1000)
+    texts = [(1, "line\n" * (ROWS - 10)), (2, "line\n" * 10)]
+    lines = landing.numbered_lines(frame(spark, texts, "file_id long, file_text string"))
+    assert largest_task_share(lines, "line_no") < 0.12
+
+
+def test_the_lines_of_a_huge_real_file_are_spread(spark, lopsided, configured, tmp_path):
+    configured({"spark.sql.files.maxPartitionBytes": "5000"})
+    land(tmp_path / "huge.csv", "line\n" * ROWS)
+    zone = landing.LandingFolder(spark, str(tmp_path))
+    lines = zone.lines(zone.read(), materialize(zone.files(zone.read())), F.lit(True))
+    assert largest_task_share(lines, F.length("header")) < 0.2
+
+
+def test_the_file_after_an_outage_is_spread_when_deliveries_are_split(lopsided):
+    bronze = lopsided.selectExpr("id", "key AS source_file", "timestamp(day) AS landed_at")
+    _, later = split_deliveries(bronze, at("2025-01-01"))
+    assert largest_task_share(later, "id") < 0.12
+
+
+def test_known_shares_spread_a_hot_key_like_a_sample_does(lopsided):
+    sizes = lopsided.groupBy("key").count()
+    hot = HotKeys.of_shares(sizes, "key", F.col("count") / ROWS)
+    assert largest_task_share(lookup(lopsided, sizes, ["key"], hot=hot), "count") < 0.12
+
+
+def sizes_of_rewritten(module, column, monkeypatch):
+    """A list that gets the size of each table with `column` that a loop of `module` stores."""
+    sizes = []
+
+    def store(previous, rows):
+        stored = rematerialize(previous, rows)
+        sizes.extend([stored.count()] if column in rows.columns else [])
+        return stored
+
+    monkeypatch.setattr(module, "rematerialize", store)
+    return sizes
+
+
+def test_later_hops_read_fewer_links(spark, monkeypatch):
+    sizes = sizes_of_rewritten(sharing, "policy_id", monkeypatch)
+    chain = [(f"u{n + end}", f"p{n}") for n in range(3) for end in (0, 1)]
+    crowd = [(f"near{n}", "p0") for n in range(50)]
+    ties = frame(spark, chain + crowd, "customer_id string, policy_id string")
+    reached = sharing.link_distances(ties, frame(spark, [("u0",)], "customer_id string"))
+    assert reached.count() == 54 and sizes[0] == 3
+
+
+def test_later_layers_of_the_core_read_fewer_edges(spark, monkeypatch):
+    sizes = sizes_of_rewritten(visits, "partner", monkeypatch)
+    core = [(f"u{customer}", f"h{hospital}", 2) for customer in range(3) for hospital in range(3)]
+    fringe = [(f"once{n}", "chain", 2) for n in range(50)]
+    edges = frame(spark, core + fringe, "customer_id string, hospital_id string, claims long")
+    assert visits.dense_core(edges).count() == 6 and sizes == [2 * len(core)]
+
+
+def test_the_policy_screen_shuffles_only_unknown_ids(spark, folders, configured, capsys):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    data = Dataset(spark, folders["awkward"])
+    known = materialize(known_id_filter(data.policy_raw))
+    unknown = screen_unknown_ids(data.claims_bronze, known)
+    steps = re.findall(r"^\(\d+\) (Exchange|\w+Join)$", plan_of(unknown, capsys), re.MULTILINE)
+    assert steps == ["BroadcastHashJoin", "Exchange"]
+    assert_same_rows(screen_unknown_ids(data.claims_bronze, known, max_broadcast_words=0), unknown)

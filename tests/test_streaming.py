@@ -6,6 +6,7 @@ import pytest
 
 from claimwright.layers import claims_silver
 from claimwright.layers.policy_silver import active_policies
+from claimwright.session import BATCH_BYTES_SETTING
 from claimwright.sources.dataset import Dataset
 from claimwright.sources.lake import Lake
 from claimwright.streaming import alerts, lateness, latest, monitors, resends, reviews, sessions
@@ -25,22 +26,31 @@ from tests.support.rows import (
 BATCHES = 3
 
 
+def records(lake, feed, table="claims_bronze"):
+    return feed.stream(table, lake.bookmark(table))
+
+
+def own_records(lake):
+    return lake.claims_bronze.stream(lake.bookmark("claims_bronze"))
+
+
 def on_claims(job):
-    return lambda lake, feed: job(lake, feed.stream("claims_bronze"))
+    return lambda lake, feed: job(lake, records(lake, feed))
 
 
 def silver(lake, feed):
-    claims_silver.stream_silver(lake, feed.stream("claims_bronze"), REPORT_TIME)
+    claims_silver.stream_silver(lake, records(lake, feed), REPORT_TIME)
     return claims_silver.silver_and_rejects(lake)
 
 
 def coverage_alerts(lake, feed):
     active = active_policies(feed.policy_raw, REPORT_DATE)
-    return alerts.alert_on_coverage(lake, feed.stream("claims_bronze"), active)
+    return alerts.alert_on_coverage(lake, records(lake, feed), active)
 
 
 def review_pairs(lake, feed):
-    return reviews.pair_with_reviews(lake, *map(feed.stream, ["claims_bronze", "claim_reviews"]))
+    findings = records(lake, feed, "claim_reviews")
+    return reviews.pair_with_reviews(lake, records(lake, feed), findings)
 
 
 JOBS = {
@@ -96,11 +106,41 @@ def test_batches_and_restarts_give_the_specified_result(in_parallel, folders, tm
     assert_same_rows(in_parallel(run_in_batches).select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize("name", ["claims_silver_stream", "stream_late_claims"])
+def test_a_shuffled_backlog_is_worked_off_in_batches(in_parallel, folders, tmp_path, name):
+    def run_file_by_file(spark, name):
+        spark.conf.set(BATCH_BYTES_SETTING, "1")
+        root, rows = tmp_path / name, awkward_tables(seed=1)["claims_bronze"]
+        Random(0).shuffle(rows)
+        for number, part in enumerate(cut(rows)):
+            write_rows(root / f"claims_bronze.parquet/{number}", part, SCHEMAS["claims_bronze"])
+        feed, lake = Dataset(spark, root), StoppingLake(spark, f"{root}/lake")
+        assert restart_until_done(lambda: JOBS[name](lake, feed)) >= 2 * BATCHES
+        return JOBS[name](lake, feed).toArrow()
+
+    expected = specified(name, folders["awkward"])
+    assert_same_rows(in_parallel(run_file_by_file).select(expected.column_names), expected)
+
+
+def test_records_that_landed_behind_routed_ones_are_judged_in_their_place(spark, lake):
+    def late_and_on_time_after(*arrivals):
+        rows = [claim(name, landed_at=at(a), created_timestamp=at(b)) for name, a, b in arrivals]
+        lake.claims_bronze.append(claims_frame(spark, *rows))
+        late = lateness.route_late_records(lake, own_records(lake))
+        on_time = lake.table("claims_on_time", SCHEMAS["claims_bronze"]).read()
+        return column(late, "claim_id"), column(on_time, "claim_id")
+
+    first, last = ("a", "2025-02-01", "2025-02-01"), ("d", "2025-03-01", "2025-02-05")
+    assert late_and_on_time_after(first, last) == ([], ["a", "d"])
+    assert late_and_on_time_after(("b", "2025-02-10", "2025-01-01")) == (["b"], ["a", "d"])
+    assert late_and_on_time_after(("c", "2025-02-20", "2025-02-20")) == (["b", "d"], ["a", "c"])
+
+
 def test_a_late_record_joins_two_sessions(spark, lake):
     def session_sizes_after(*times):
         arrivals = (claim(created_timestamp=at(time)) for time in times)
         lake.claims_bronze.append(claims_frame(spark, *arrivals))
-        return column(sessions.track_sessions(lake, lake.claims_bronze.stream()), "records")
+        return column(sessions.track_sessions(lake, own_records(lake)), "records")
 
     assert session_sizes_after("2025-06-01 10:00", "2025-06-03 10:00") == [1, 1]
     assert session_sizes_after("2025-06-02 10:00") == [3]
@@ -109,7 +149,7 @@ def test_a_late_record_joins_two_sessions(spark, lake):
 def test_a_day_disappears_when_a_correction_withdraws_its_last_claim(spark, lake):
     def totals_after(record):
         lake.claims_bronze.append(claims_frame(spark, record))
-        totals = latest.track_daily_totals(lake, lake.claims_bronze.stream())
+        totals = latest.track_daily_totals(lake, own_records(lake))
         return column(totals, "total_claim_amount")
 
     assert totals_after(claim()) == [100.0]

@@ -1,5 +1,6 @@
 """Stored tables, exports and scratch space."""
 
+import time
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,9 +12,12 @@ from pyspark.sql.types import IntegerType, StringType
 from claimwright import storage
 from claimwright.layers.export import Export
 from claimwright.schemas import DAILY_KPI, schema_of
+from claimwright.session import BATCH_BYTES_SETTING
+from claimwright.sources.lake import Lake
 from claimwright.sources.streams import drain_into
-from claimwright.sources.tables import DuplicateKeyError
+from claimwright.sources.tables import DuplicateKeyError, TableReplacedError
 from tests.support.comparing import column, tuples
+from tests.support.faults import Stopped, stopping_at_rename
 from tests.support.rows import frame, policies_frame, policy
 
 PAIRS = schema_of(key=StringType(), value=IntegerType())
@@ -87,11 +91,12 @@ def test_a_split_gives_every_row_to_one_of_two_tables(plain, keyed, pairs, limit
     assert column(plain.read(), "value") == [*[1, 2][:limit], None]
 
 
-def test_a_backlog_can_be_streamed_in_bounded_batches(lake, plain, pairs):
+def test_a_backlog_can_be_streamed_in_bounded_batches(lake, plain, pairs, configured):
+    configured({BATCH_BYTES_SETTING: "1"})
     for value in range(3):
         plain.append(pairs(("a", value)).coalesce(1))
     copy = lake.table("copy", PAIRS)
-    drain_into(plain.stream(max_batch_bytes=1), lake.checkpoint("copy"), copy, mode="append")
+    drain_into(plain.stream(lake.bookmark("copy")), lake.checkpoint("copy"), copy, mode="append")
     assert (copy.version(), column(copy.read(), "value")) == (3, [0, 1, 2])
 
 
@@ -151,10 +156,119 @@ def test_two_streams_do_not_mistake_each_other_for_a_replay(lake, plain, pairs):
     for name in ("a", "b"):
         source = lake.table(name, PAIRS)
         source.append(pairs((name, 1)))
-        drain_into(source.stream(), lake.checkpoint(name), plain, mode="append")
+        drain_into(source.stream(lake.bookmark(name)), lake.checkpoint(name), plain, mode="append")
     assert column(plain.read(), "key") == ["a", "b"]
 
 
+def streamed(lake, table, reader):
+    copy = lake.table(reader, PAIRS)
+    drain_into(table.stream(lake.bookmark(reader)), lake.checkpoint(reader), copy, mode="append")
+    return column(copy.read(), "value")
+
+
+def test_compaction_changes_no_row_for_readers_or_for_old_and_new_streams(lake, plain, pairs):
+    for value in range(2):
+        plain.append(pairs(("a", value)), f"load_{value}")
+    assert streamed(lake, plain, "old") == [0, 1]
+    plain.append(pairs(("a", 2)))
+    with pytest.raises(Stopped), stopping_at_rename(1):
+        plain.compact()
+    for _ in range(2):
+        plain.compact()
+    assert (plain.version(), plain.file_count(), len(plain.superseded_folders())) == (4, 1, 3)
+
+    plain.append(pairs(("a", 9)), "load_1")
+    plain.append(pairs(("a", 3)))
+    assert column(plain.read(), "value") == [0, 1, 2, 3]
+    assert streamed(lake, plain, "old") == streamed(lake, plain, "new") == [0, 1, 2, 3]
+
+
+def test_compaction_leaves_a_large_old_write_alone(spark, plain, pairs):
+    plain.FILE_BYTES = 10_000
+    plain.append(spark.range(20_000).selectExpr("string(id) AS key", "int(id) AS value"), "large")
+    for value in range(2):
+        plain.append(pairs(("a", value)), f"small_{value}")
+    plain.compact()
+    merged = [folder.rpartition("-")[2] for folder in plain.superseded_folders()]
+    assert (merged, plain.read().count()) == (["small_0", "small_1"], 20_002)
+
+
+def test_a_table_opens_quickly_after_thousands_of_compacted_writes(plain, pairs):
+    for number in range(1, 5001):
+        kind = f"part-run_{number}" if number % 50 else "merged-1"
+        Path(plain.folder.path, f"write={number:010d}-{kind}").mkdir(parents=True)
+    plain.append(pairs(("a", 1)).coalesce(1), "latest")
+    start = time.perf_counter()
+    rows = plain.read()
+    assert time.perf_counter() - start < 2
+    assert (tuples(rows), len(rows.inputFiles())) == ([("a", 1)], 1)
+
+
+def test_a_stream_never_sees_replaced_rows(lake, plain, pairs):
+    plain.append(pairs(("a", 1)))
+    assert streamed(lake, plain, "old") == [1]
+    plain.replace(pairs(("b", 2)))
+    assert streamed(lake, plain, "new") == [2]
+    with pytest.raises(TableReplacedError):
+        streamed(lake, plain, "old")
+
+
+@pytest.mark.parametrize("covers_most", [False, True])
+def test_removing_the_null_key_clears_the_earlier_rows_without_a_key(keyed, pairs, covers_most):
+    keyed.upsert(pairs((None, 1), ("a", 2)))
+    keyed.upsert(pairs((None, 3)))
+    keyed.upsert(pairs((None, 4)), remove=pairs((None, 0)), covers_most=covers_most)
+    keyed.upsert(pairs((None, 5)))
+    assert column(keyed.read(), "value") == [2, 4, 5]
+
+
+def test_an_upsert_of_most_keys_leaves_one_write(keyed, pairs):
+    keyed.upsert(pairs(("a", 1), ("b", 2), (None, 3)))
+    for _ in range(2):
+        stored = keyed.upsert(pairs(("a", 4), (None, 5)), "all", covers_most=True)
+        assert column(stored, "value") == [4, 5]
+    assert column(keyed.read(), "value") == [2, 3, 4, 5]
+    assert (keyed.version(), len(keyed.superseded_folders())) == (2, 1)
+
+
+def test_a_named_table_shows_other_sessions_only_its_current_rows(spark, tmp_path, pairs):
+    named = Lake(spark, str(tmp_path / "it's here"), "handed_over")
+    table = named.keyed("claims_gold", PAIRS, ["key"])
+
+    def seen_elsewhere():
+        return tuples(spark.newSession().table("handed_over.claims_gold"))
+
+    table.create()
+    assert seen_elsewhere() == []
+    table.upsert(pairs(("a", 1), ("b", 2), ("c", 3)))
+    table.upsert(pairs(("a", 4)), remove=pairs(("b", 0)))
+    assert seen_elsewhere() == tuples(table.read()) == [("a", 4), ("c", 3)]
+
+
+def test_only_scratch_folders_are_ever_removed(spark, tmp_path, pairs):
+    first = storage.materialize(pairs(("a", 1)))
+    files = first.inputFiles()
+    assert tuples(storage.rematerialize(first, first)) == [("a", 1)]
+    assert not any(Path.from_uri(file).exists() for file in files)
+    storage.Folder(spark, str(tmp_path)).remove_if_scratch()
+    assert tmp_path.exists()
+
+
+@pytest.mark.parametrize("rename", [1, 2])
+def test_a_stopped_kpi_export_leaves_the_previous_one_readable(spark, tmp_path, rename):
+    def export_claims(count):
+        export.replace_kpi(frame(spark, [(date(2025, 1, 1), count, 1.0, 0)], DAILY_KPI))
+
+    export = Export(spark, str(tmp_path))
+    for count in (1, 2):
+        export_claims(count)
+    with pytest.raises(Stopped), stopping_at_rename(rename):
+        export_claims(3)
+    assert column(export.read_kpi(), "total_claims") == [2]
+    export_claims(4)
+    assert column(export.read_kpi(), "total_claims") == [4]
+
+
 def test_tables_can_be_queried_by_name(spark, lake):
     lake.policy_raw.append(policies_frame(spark, policy()))
     lake.register_views()
