@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -25,7 +26,7 @@ from claimwright.llm.perfect_hash import CountShard
 from claimwright.llm.tasks import Batches, map_batches, map_texts, text_slices, utf8
 from claimwright.operators.joins import lookup
 from claimwright.operators.skew import ROUTE, HotKeys
-from claimwright.storage import materialize
+from claimwright.storage import materialize, rematerialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -53,7 +54,7 @@ def index_lines(docs: DataFrame, lines_per_shard: int = 1 << 19) -> LineIndex:
     n_shards = max(math.ceil(counts.count() / lines_per_shard), 1)
     schema = ", ".join(["shard long", *(f"{name} binary" for name in CountShard.COLUMNS)])
     sharded = counts.withColumn("shard", F.pmod("high", F.lit(n_shards))).groupBy("shard")
-    return LineIndex(materialize(sharded.applyInArrow(_build_shard, schema)), n_shards)
+    return LineIndex(rematerialize(counts, sharded.applyInArrow(_build_shard, schema)), n_shards)
 
 
 def clean_lines(
@@ -179,14 +180,15 @@ def _list_probes(batches: Batches) -> Batches:
 
 
 def _answer(batches: Batches, min_documents: int) -> Batches:
-    shard = None
+    shard, shard_id = None, None
     for batch in batches:
         is_arrays = batch["bits"].is_valid().to_numpy(zero_copy_only=False)
         starts = np.flatnonzero(is_arrays | np.append(True, is_arrays[:-1]))
         for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
             rows = batch[start:end]
             if is_arrays[start]:
-                shard = CountShard.from_row(rows.to_pylist()[0])
-            else:
+                shard, shard_id = CountShard.from_row(rows.to_pylist()[0]), rows["shard"][0]
+            elif shard:
+                rows = rows.filter(pc.equal(rows["shard"], shard_id))  # Other shards are empty.
                 is_common = shard.probe(_hashes(rows)) >= min_documents
                 yield rows.select(["key", "number"]).filter(is_common)

@@ -67,6 +67,13 @@ def test_both_ways_of_probing_equal_plain_counting(spark, max_broadcast_bytes):
     assert in_order(found) == in_order(brute_force(rows, 3))
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 0])
+def test_new_documents_can_be_cleaned_with_an_earlier_index(spark, max_broadcast_bytes):
+    index = index_lines(table(spark, [doc(1, "menu\nfooter\nlogin")] * 2), lines_per_shard=1)
+    new = table(spark, [doc(2, f"Menu\n{prose(2, 600)}\nlogin")])
+    assert clean_lines(new, 2, index, max_broadcast_bytes).first().text == prose(2, 600)
+
+
 def test_a_small_index_is_probed_without_a_join(spark):
     plan = clean_lines(table(spark, SHARED))._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan
