@@ -28,7 +28,7 @@ from claimwright.llm.tasks import (
     utf8,
 )
 from claimwright.llm.words import scramble
-from claimwright.storage import materialize
+from claimwright.storage import materialize, release
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 4096
@@ -121,6 +121,7 @@ def learn_languages(
     wanted = 2 * _SLOTS_PER_GRAM * max(row.grams for row in totals)
     shape = n_planes, 1 << max(min(wanted, max_bytes // n_planes).bit_length() - 1, 1)
     planes = reduce_arrays(members, lambda rows: [_insert(rows, shape)], np.bitwise_or, np.uint8)
+    release(counts)
     planes = planes.reshape(shape)
     filled = [np.count_nonzero(planes[bit // 8] & 1 << bit % 8) for bit in range(len(totals))]
     rates = (np.array(filled) / shape[1]) ** len(_PROBES)

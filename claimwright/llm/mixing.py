@@ -22,7 +22,7 @@ from claimwright.llm.tasks import map_texts
 from claimwright.llm.words import Words
 from claimwright.operators.joins import lookup
 from claimwright.operators.skew import HotKeys
-from claimwright.storage import materialize
+from claimwright.storage import materialize, rematerialize
 
 log = logging.getLogger(__name__)
 
@@ -201,8 +201,8 @@ def _rake_on_spark(cells: DataFrame, targets: dict[str, DataFrame], mixture: Mix
         for value in reversed(targets):
             factors = cells.groupBy(value).agg((F.max(f"target_{value}") / drawn).alias("factor"))
             error = max(error, factors.agg(F.max(F.abs(F.col("factor") - 1))).first()[0])
-            cells = lookup(cells, factors, [value], nulls_match=True, hot=hot)
-            cells = materialize(cells.withColumn("weight", scaled).drop("factor"))
+            with_factor = lookup(cells, factors, [value], nulls_match=True, hot=hot)
+            cells = rematerialize(cells, with_factor.withColumn("weight", scaled).drop("factor"))
         if error <= mixture.tolerance:
             break
     _warn_if_unmet(error, mixture)

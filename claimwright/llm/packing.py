@@ -126,8 +126,10 @@ def pack_documents(
     windows are closed when a task ends or holds `max_open_windows`. With `fill_gaps` a few pieces
     are then cut once more, so that all but one of those windows are full.
 
-    A null or empty text is the end id alone. Every row is packed, also with a repeated or null
-    id. The packing follows the order of the rows, so read `docs` from files or sort them within
+    A null or empty text is the end id alone, and the spelling of a special token becomes that
+    token. Every row is packed, also with a repeated or null id; other columns are ignored.
+
+    The packing follows the order of the rows, so read `docs` from files or sort them within
     partitions: a task that is run again then repeats its result.
     """
     if capacity < 1:
