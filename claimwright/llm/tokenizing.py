@@ -56,6 +56,7 @@ class Encoder:
         by_pair = self._cuts.take(codes[:-1].astype(np.uint16) << 8 | codes[1:])
         is_cut[:-2] = by_pair == _BEFORE
         is_cut[1:-1] |= by_pair == _BETWEEN
+        is_cut[text_bounds - 1] = False  # The byte after a text's last belongs to another text.
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -45,6 +45,7 @@ def sequence_lengths(rows):
 
 
 @settings(deadline=None, max_examples=300)
+@example(texts=["ends in blank lines\n\n", "", "next"])
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_cut_texts_get_the_ids_of_whole_ones(plain_ids, forgetful_encoder, texts):
     encoded = forgetful_encoder.encode([text.encode() for text in texts])
