@@ -4,8 +4,9 @@ Symbol s is member s % m of class s // m, and its probability is that of its cla
 the member within the class, which takes 2m outputs per token instead of m squared. Symbol 0 ends a
 document and clears the state.
 
-Whole documents are laid end to end in parallel lanes, which are read in windows of a few steps.
-The state is carried from each window to the next; gradients stop at a window's start.
+Documents are laid end to end in parallel lanes, which are read in windows of a few steps. The state
+is carried from each window to the next; gradients stop at a window's start. Training cuts its text
+into lanes of equal length, while scoring keeps every document whole within one lane.
 """
 
 import heapq
@@ -72,14 +73,15 @@ class Gru:
     def log_probabilities(self, symbols: np.ndarray, window: int) -> np.ndarray:
         """The natural log probability of each symbol, given all earlier ones of its document."""
         result = np.zeros(len(symbols) + 1, self.weights.dtype)
-        for places, _, targets, trace in self._read(symbols, _MAX_LANES, window):
+        for places, _, targets, trace in self._read(symbols, _lay_out_whole(symbols), window):
             result[places.ravel()] = self.predict(trace.states, targets)[0]
         return result[:-1]
 
     def train(self, symbols: np.ndarray, window: int, optimiser: Adam, rate: float) -> None:
-        """Make one pass over whole documents, with one update per window."""
+        """Make one pass over some documents, with one update per window."""
         lanes = min(max(len(symbols) // (window * _MIN_UPDATES), _MIN_LANES), _MAX_LANES)
-        for _, inputs, targets, trace in self._read(symbols, lanes, window):
+        places = np.pad(np.arange(len(symbols)), (0, -len(symbols) % lanes), constant_values=-1)
+        for _, inputs, targets, trace in self._read(symbols, places.reshape(lanes, -1).T, window):
             optimiser.step(self.gradient(inputs, targets, trace) / targets.size, rate)
 
     def forward(self, inputs: np.ndarray, state: np.ndarray) -> Trace:
@@ -179,10 +181,9 @@ class Gru:
         return logs, pulls
 
     def _read(
-        self, symbols: np.ndarray, max_lanes: int, window: int
+        self, symbols: np.ndarray, layout: np.ndarray, window: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, Trace]]:
         """For each window: the places of its tokens, its inputs and targets, and its trace."""
-        layout = _lay_out(symbols, max_lanes)
         previous = np.concatenate([[END], symbols], dtype=np.int16)
         following = np.concatenate([symbols, [_PADDING]], dtype=np.int16)
         state = np.zeros((layout.shape[1], self.hidden), self.weights.dtype)
@@ -194,14 +195,14 @@ class Gru:
             yield places, inputs, following[places], trace
 
 
-def _lay_out(symbols: np.ndarray, max_lanes: int) -> np.ndarray:
+def _lay_out_whole(symbols: np.ndarray) -> np.ndarray:
     """The place in `symbols` that each lane reads at each step; -1 once it has run out.
 
     The longest documents are placed first, each in the lane that is shortest so far.
     """
     ends = np.flatnonzero(symbols == END) + 1
     lengths = np.diff(ends, prepend=0)
-    filled = [(0, lane) for lane in range(min(max_lanes, len(symbols) // lengths.max()))]
+    filled = [(0, lane) for lane in range(min(_MAX_LANES, len(symbols) // lengths.max()))]
     lanes, offsets = np.empty_like(ends), np.empty_like(ends)
     for document in np.argsort(-lengths, kind="stable").tolist():
         offset, lane = filled[0]
