@@ -61,9 +61,14 @@ class Pattern:
 
     @classmethod
     def of_page(cls, page: Element) -> "Pattern":
-        """The wrapper of one page, or of a part of it."""
-        texts = [block.text for block in _text_blocks(page)]
-        return _literal(page, _digest("".join(texts[:1]) + max(texts, key=len, default="")))
+        """The wrapper of one page, or of a part of it.
+
+        Pages count as copies if they have the same headings or, without any, the same longest text.
+        """
+        texts = list(_texts(page))
+        headings = "\n".join(text for tag, text in texts if tag in ("h1", "h2"))
+        longest = max((text for _, text in texts), key=len, default="")
+        return _literal(page, _digest(headings or longest))
 
     @classmethod
     def from_json(cls, stored: str) -> "Pattern":
@@ -156,12 +161,13 @@ def _members(node: Pattern | Element) -> list:
     return node.parts if node.symbol == _GROUP else [node]
 
 
-def _text_blocks(element: Element) -> Iterator[Element]:
-    if element.text:
-        yield element
-    elif not element.is_furniture:
-        for part in element.parts:
-            yield from _text_blocks(part)
+def _texts(element: Element) -> Iterator[tuple[str, str]]:
+    """Each text outside the furniture, after the tag that holds it."""
+    for part in element.parts:
+        if part.text:
+            yield element.tag, part.text
+        elif not part.is_furniture:
+            yield from _texts(part)
 
 
 def _literal(element: Element, witness: int) -> Pattern:

@@ -97,6 +97,8 @@ def test_the_wrapper_finds_what_a_single_page_cannot():
 def test_copies_of_a_page_are_not_taken_for_template():
     copies = [f"<h1>Title</h1><p>The same long text<p>{number}" for number in range(5)]
     assert extract(*copies) == "Title\nThe same long text\n0"
+    revised = [f"<h1>Title</h1><p>The same<p>The text of revision {number}" for number in range(5)]
+    assert extract(*revised) == "Title\nThe same\nThe text of revision 0"
 
 
 def test_parts_that_a_pruned_wrapper_lacks_are_still_extracted():
