@@ -7,19 +7,25 @@ from pyspark.sql import functions as F
 
 from claimwright.functions.rules import NORMAL, STANDARD_RULES, FraudRules
 from claimwright.operators.joins import lookup
-from claimwright.operators.latest import latest_per_key
+from claimwright.operators.latest import latest_per_key, lookup_latest
 from claimwright.operators.skew import HotKeys
 
 RULE_NAMES = ("high_amount", "frequent", "outside_policy")
+_REVIEW_ORDER = ("reviewed_at", "review_id")
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:
     """`claim_id` and `is_fraud` of each claim's latest decided review."""
-    decided = reviews.where(F.isnotnull("is_fraud"))
-    latest = latest_per_key(decided, ["claim_id"], ["reviewed_at", "review_id"])
+    latest = latest_per_key(_decided(reviews), ["claim_id"], _REVIEW_ORDER)
     return latest.select("claim_id", "is_fraud")
 
 
+def with_verdicts(claims: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add to one row per claim the `is_fraud` of its verdict; null if it has none."""
+    judged = lookup_latest(claims, _decided(reviews), ["claim_id"], _REVIEW_ORDER)
+    return judged.drop(*_REVIEW_ORDER)
+
+
 def confirmed_customers(claims: DataFrame, reviews: DataFrame, hot: HotKeys) -> DataFrame:
     """The distinct `customer_id` values of the `claims` whose verdict is fraud."""
     named = claims.select("claim_id", "customer_id").where(F.isnotnull("customer_id"))
@@ -32,7 +38,7 @@ def rule_overlap(gold: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per combination of rules that claims meet: how many, and how often fraud was confirmed."""
     rules = zip(RULE_NAMES, STANDARD_RULES.conditions().values(), strict=True)
     return (
-        lookup(gold, verdicts(reviews), ["claim_id"])
+        with_verdicts(gold, reviews)
         .groupBy(*(condition.alias(name) for name, condition in rules))
         .agg(
             F.count("*").alias("claims"),
@@ -57,7 +63,7 @@ def back_test(gold: DataFrame, reviews: DataFrame, candidates: Sequence[FraudRul
             F.count_if(is_fraud & ~is_hit).alias("false_negatives"),
         )
 
-    judged = lookup(gold, verdicts(reviews), ["claim_id"])
+    judged = with_verdicts(gold, reviews)
     outcomes = judged.agg(F.array(*map(outcome, candidates)).alias("outcomes"))
     caught = F.col("true_positives")
     return outcomes.select(F.inline("outcomes")).withColumns(
@@ -66,3 +72,7 @@ def back_test(gold: DataFrame, reviews: DataFrame, candidates: Sequence[FraudRul
             "recall_rate": F.try_divide(caught, caught + F.col("false_negatives")),
         }
     )
+
+
+def _decided(reviews: DataFrame) -> DataFrame:
+    return reviews.where(F.isnotnull("is_fraud"))

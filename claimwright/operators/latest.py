@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimwright.operators.joins import equi_join
+from claimwright.operators.skew import NO_HOT_KEYS, ROUTE
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, null being a value, the row that is greatest by `order`, nulls lowest.
@@ -15,8 +18,18 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     reaches its reducer as one row per task. The hash leads the partitioning because Spark's sort
     is fast only when the first eight bytes of a key differ, and business ids share a long prefix.
     """
-    ranking = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*map(F.desc_nulls_last, order))
-    return rows.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1").drop("_rank")
+    return _routed_latest(rows, keys, order).drop(ROUTE)
+
+
+def lookup_latest(
+    facts: DataFrame, versions: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Left join `facts` without hot keys to the `latest_per_key` of `versions`.
+
+    The join runs where the versions were ranked, so they are shuffled only once.
+    """
+    routed, latest = NO_HOT_KEYS.route(facts, keys), _routed_latest(versions, keys, order)
+    return equi_join(routed, latest, [ROUTE, *keys], "left").drop(ROUTE)
 
 
 def latest_with_totals(
@@ -29,3 +42,9 @@ def latest_with_totals(
     grouped = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
     summary = grouped.agg(F.max(F.struct(*order)).alias("_latest"), *totals)
     return summary.select("*", "_latest.*").drop("_hash", "_latest")
+
+
+def _routed_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    ranking = Window.partitionBy(ROUTE, *keys).orderBy(*map(F.desc_nulls_last, order))
+    ranked = NO_HOT_KEYS.route(rows, keys).withColumn("_rank", F.row_number().over(ranking))
+    return ranked.where("_rank = 1").drop("_rank")

@@ -12,6 +12,7 @@ from claimwright.layers.views import current_gold
 from claimwright.network import sharing, visits
 from claimwright.operators.frames import with_frame_totals
 from claimwright.operators.joins import lookup
+from claimwright.operators.latest import lookup_latest
 from claimwright.operators.running import Timeline, accumulate, total
 from claimwright.operators.skew import NO_HOT_KEYS, HotKeys
 from claimwright.sketches.membership import known_id_filter, screen_unknown_ids
@@ -116,6 +117,12 @@ def test_versions_are_thinned_before_the_shuffle_and_read_narrowly(spark, folder
     assert "row_number(), 1, Partial" in plan
 
 
+def test_a_join_to_the_latest_versions_reuses_their_shuffle(lopsided, capsys):
+    facts = lopsided.selectExpr("id AS key")
+    plan = plan_of(lookup_latest(facts, lopsided, ["key"], ["id"]), capsys)
+    assert len(re.findall(r"^\(\d+\) Exchange$", plan, re.MULTILINE)) == 2
+
+
 def test_policy_cleaning_reaches_the_scan(spark, folders, capsys):
     plan = plan_of(current_policies(Dataset(spark, folders["small"]).policy_raw), capsys)
     assert re.search(r"PushedFilters: .*GreaterThan\(sum_insured,0\.0\)", plan)
