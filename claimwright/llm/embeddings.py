@@ -8,6 +8,9 @@ pairs that last are checked in double precision.
 
 No link is missed. The price is that the number of tile pairs grows with the square of the distinct
 vectors unless they are spread widely along the first axis.
+
+A cosine equal to the threshold links. Other columns are ignored, and an empty table gives an empty
+result.
 """
 
 import math
@@ -27,7 +30,9 @@ from claimwright.operators.skew import HotKeys
 from claimwright.storage import materialize
 
 _MATCHES = "node long, root long, n_links long"
-_TILES = "tile long, low double, high double, nodes binary, copies binary, vectors binary"
+_TILES = (
+    "tile long, low double, high double, nodes binary, copies binary, vectors binary, kind string"
+)
 
 # Bounds are checked once the dimensions so far hold these shares of the variance.
 _STAGE_SHARES = (0.45, 0.7, 0.9)
@@ -149,7 +154,7 @@ def _matches(
 
     pairs = _tiles_in_reach(tiles, math.sqrt(2 - 2 * threshold) + _SLACK)
     for side in ("left", "right"):
-        content = F.struct("nodes", "copies", "vectors").alias(side)
+        content = F.struct("nodes", "copies", "vectors", "kind").alias(side)
         key = f"{side}_tile"
         pairs = pairs.join(tiles.select(F.col("tile").alias(key), content), key)
     return map_batches(pairs, lambda rows: _compare(rows, axes.value, threshold), _MATCHES)
@@ -168,14 +173,18 @@ def _tiles_in_reach(tiles: DataFrame, reach: float) -> DataFrame:
     )
 
 
-def _vectors(batch: pa.RecordBatch) -> np.ndarray:
-    """The embeddings as doubles, each scaled by a power of two so that its norm is in range."""
-    values = batch["embedding"].flatten().to_numpy().astype(np.float64).reshape(len(batch), -1)
+def _stored(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["embedding"].flatten().to_numpy().reshape(len(batch), -1)
+
+
+def _in_range(vectors: np.ndarray) -> np.ndarray:
+    """The vectors as doubles, each scaled by a power of two so that its norm cannot overflow."""
+    values = vectors.astype(np.float64)
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
 def _units(batch: pa.RecordBatch) -> np.ndarray:
-    vectors = _vectors(batch)
+    vectors = _in_range(_stored(batch))
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -194,7 +203,8 @@ def _cut_tiles(batches: Batches, tile_size: int) -> Batches:
                     "high": rows["lead"][-1:],
                     "nodes": [rows["node"].to_numpy().tobytes()],
                     "copies": [rows["copies"].to_numpy().tobytes()],
-                    "vectors": [_vectors(rows).tobytes()],
+                    "vectors": [_stored(rows).tobytes()],
+                    "kind": [_stored(rows).dtype.str],
                 }
             )
 
@@ -211,8 +221,8 @@ def _compare_tiles(left: dict, right: dict, axes: Axes, threshold: float) -> pa.
         np.concatenate([np.frombuffer(side[name], np.int64) for side in sides])
         for name in ("nodes", "copies")
     )
-    length = len(axes.rotation)
-    tiles = [Tile(np.frombuffer(side["vectors"]).reshape(-1, length), axes) for side in sides]
+    stored = (np.frombuffer(side["vectors"], side["kind"]) for side in sides)
+    tiles = [Tile(_in_range(values.reshape(-1, len(axes.rotation))), axes) for values in stored]
     first_right = len(nodes) - len(tiles[-1].vectors)
 
     forest, n_links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
