@@ -4,6 +4,10 @@ Every task aligns the pages that it reads into one wrapper per host. Those are m
 steps, so a host with a third of all pages is no burden, and learning shuffles no HTML. Each page is
 then parsed with its host's wrapper, which tells what a single page cannot: which texts are part of
 the template, which groups are lists of links, and where the prose of the site usually lies.
+
+Pages of any length or depth are read whole, and of two equally good regions the first is taken.
+Repeated rows and null ids each get their result, other columns are ignored, and an empty table
+gives an empty result.
 """
 
 from collections.abc import Iterator
@@ -15,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.llm.markup import LAYOUT_TAGS, Element, parse_page
+from claimwright.llm.markup import HEADING_TAGS, LAYOUT_TAGS, Element, parse_page
 from claimwright.llm.tasks import Batches, in_runs, map_batches, utf8
 from claimwright.llm.wrappers import Pattern
 from claimwright.operators.joins import lookup
@@ -70,13 +74,15 @@ def main_text(page: Element, wrapper: Pattern) -> str:
         if not parts[inner][0].has_title:
             titles = [text for part in parts[:inner] for text in _titles(*part)][-1:] or titles
         region, pattern = parts[inner]
+    if region.parts and region.parts[0].tag == "h2":
+        titles = []  # The article has its own, so the one above it names the site.
     return "\n".join([*titles, *_blocks(region, pattern, region.tag == "article", region is page)])
 
 
 def _dominant(parts: list[tuple[Element, Pattern]], at_top: bool) -> int | None:
     """The position of the part that holds the whole article, if one does."""
     weights = [
-        fit.prose / fit.pages * _HINT_FACTOR ** (part.has_title + part.has_landmark)
+        fit.prose / fit.pages * _HINT_FACTOR ** (any(_titles(part, fit)) + part.has_landmark)
         for part, fit in parts
     ]
     is_marked = [part.has_title and part.has_landmark for part, _ in parts]
@@ -109,18 +115,24 @@ def _blocks(
             if not fit.is_template(part.text):
                 yield part.text
         elif part.is_furniture:
-            if "header" in part.symbol and not is_whole_page:
+            if part.is_header and not is_whole_page:
                 yield from _titles(part, fit)
         elif part.has_title or not _is_aside(part, fit, in_article):
             yield from _blocks(part, fit, in_article, is_whole_page)
 
 
 def _is_aside(element: Element, pattern: Pattern, in_article: bool) -> bool:
-    """Whether this is a list of links, or an article within an article, which marks a comment."""
+    """Whether this is a list of links or holds reader comments.
+
+    Comments are articles within the article, or records under a heading that every page has.
+    """
     if in_article and element.tag == "article":
         return True
-    is_container = element.tag in LAYOUT_TAGS or element.tag in ("ol", "ul")
-    return is_container and pattern.link_share > _MAX_LINK_SHARE
+    if element.tag not in LAYOUT_TAGS and element.tag not in ("ol", "ul"):
+        return False
+    first, fit = next(pattern.match(element))
+    has_fixed_heading = first.tag in HEADING_TAGS and not any(_blocks(first, fit))
+    return pattern.link_share > _MAX_LINK_SHARE or has_fixed_heading and pattern.has_records
 
 
 def _host() -> Column:

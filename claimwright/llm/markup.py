@@ -11,13 +11,14 @@ from functools import cache, lru_cache
 
 TEXT = "#text"
 
-LAYOUT_TAGS = frozenset("article center div main section table tbody td tr".split())
-FLOW_TAGS = frozenset(
-    """address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol
-    p pre summary tfoot th thead ul""".split()
+LAYOUT_TAGS = frozenset("article center div form main section table tbody td tr".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+FLOW_TAGS = HEADING_TAGS | frozenset(
+    """address blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary
+    tfoot th thead ul""".split()
 )
 
-_FURNITURE_TAGS = frozenset("aside dialog fieldset footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog fieldset footer header menu nav".split())
 _BLOCK_TAGS = LAYOUT_TAGS | FLOW_TAGS | _FURNITURE_TAGS
 _SKIPPED_TAGS = frozenset(
     "button iframe noscript object script select style svg template textarea title video".split()
@@ -31,13 +32,14 @@ _ENDED_BY = {
     "th": ["td", "th"],
     "tr": ["td", "th", "tr"],
 }
-_LEAF_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
-# Words in a class, id or role that mark the things around an article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies share sidebar social
-    sponsor sponsored subscribe""".split()
+_LEAF_TAGS = HEADING_TAGS | {"p"}
+# Words in a tag, class, id or role that mark the top of a page, and other things around an article.
+_HEADER_WORDS = frozenset("banner header masthead menu nav navbar navigation".split())
+_FURNITURE_WORDS = _HEADER_WORDS | frozenset(
+    """ad ads advert advertisement adverts aside breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies dialog fieldset footer form modal newsletter
+    notice pagination popup promo related replies share sidebar social sponsor sponsored
+    subscribe""".split()
 )
 _MAX_DEPTH = 64
 
@@ -55,13 +57,15 @@ class Element:
     """A block tag with its `parts`, or a block of `text`.
 
     Elements can play the same part in a page only if they have the same `symbol`. The markup may
-    say that an element `is_furniture`, such as a menu or an advert. It `has_title` if it is or
-    holds a top heading, and `has_landmark` if it is or holds an article or main element.
+    say that an element `is_furniture`, such as an advert, and in particular that it `is_header`.
+    It `has_title` if it is or holds a top heading, and `has_landmark` likewise for an article or
+    main element.
     """
 
     tag: str
     symbol: str
     is_furniture: bool = False
+    is_header: bool = False
     parts: list["Element"] = field(default_factory=list)
     text: str = ""
     link_chars: int = 0
@@ -147,7 +151,8 @@ class _Page:
         if not element.parts:
             return element.tag
         # Names such as "has-sidebar", and forms, are also found on what encloses a whole page.
-        if element.has_title and element.has_landmark:
+        may_enclose = element.tag in LAYOUT_TAGS and not element.is_header
+        if element.has_title and (element.has_landmark or may_enclose):
             element.is_furniture = False
         element.has_title |= element.tag == "h1"
         element.has_landmark |= element.tag in ("article", "main")
@@ -166,12 +171,16 @@ def _end_tag(tag: str) -> re.Pattern:
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """A start tag's symbol, made with its first name less digits, and whether it is furniture."""
+def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """A start tag's symbol, whether it is furniture, and whether it is a header.
+
+    The symbol has the tag's first name that holds no serial number.
+    """
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    words = {tag, *re.findall("[a-z]+", names)} if tag not in ("main", "h1") else set()
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    is_named_so = not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", " ".join(names)))
-    is_furniture = tag in _FURNITURE_TAGS or is_hidden or (is_named_so and tag != "main")
-    symbol = f"{tag}.{re.sub('[0-9]', '', names[0])}" if names else tag
-    return symbol + "!" * is_furniture, is_furniture
+    is_furniture = is_hidden or bool(words & _FURNITURE_WORDS)
+    lasting = [name for name in names.split() if not re.search(r"[-_\d]\d", name)]
+    symbol = ".".join([tag, *lasting[:1]]) + "!" * is_furniture
+    return symbol, is_furniture, bool(words & _HEADER_WORDS)

@@ -23,6 +23,7 @@ from xxhash import xxh3_64_intdigest
 from claimwright.llm.markup import FLOW_TAGS, LAYOUT_TAGS, TEXT, Element
 
 _GROUP = "#group"
+_POSITIONAL = LAYOUT_TAGS - {"article"}
 _LOOK_AHEAD = 64
 _LOOK_BACK = 6
 _MIN_WITNESSES = 3
@@ -133,8 +134,7 @@ class Pattern:
         if self.slot:
             fixed = self.pages * sum(self.slot.template.values())
             return max(self.slot.chars - self.slot.link_chars - fixed, 0)
-        is_record = len(self.parts) > 1 and _tag(self) in ("article", "div", "li")
-        counted = self.pages / self.times if is_record else 1
+        counted = self.pages / self.times if self._is_record() else 1
         return counted * sum(part.prose for part in self.parts)
 
     @cached_property
@@ -143,6 +143,15 @@ class Pattern:
         slots = [part.slot for part in self._walk() if part.slot]
         return sum(slot.link_chars for slot in slots) / max(sum(slot.chars for slot in slots), 1)
 
+    @cached_property
+    def has_records(self) -> bool:
+        """Whether this holds repeated records."""
+        return any(part._is_record() for part in self._walk())
+
+    def _is_record(self) -> bool:
+        has_fields = len(self.parts) > 1 or any(part.repeated for part in self.parts)
+        return self.times > self.pages and has_fields and _tag(self) in ("article", "div", "li")
+
     def _walk(self) -> Iterator["Pattern"]:
         yield self
         for part in self.parts:
@@ -179,7 +188,7 @@ def _literal(element: Element, witness: int) -> Pattern:
     pattern = Pattern(element.symbol)
     waiting = deque(() if element.is_furniture else (_literal(p, witness) for p in element.parts))
     while waiting:
-        if waiting[0].symbol in LAYOUT_TAGS or not _fold(pattern.parts, waiting):
+        if waiting[0].symbol in _POSITIONAL or not _fold(pattern.parts, waiting):
             pattern.parts.append(waiting.popleft())
     return pattern
 
@@ -235,13 +244,13 @@ def _take_like(model: Pattern, waiting: deque[Pattern]) -> Pattern:
     return waiting.popleft()
 
 
-def _spells_out(members: Sequence[Pattern], waiting: deque[Pattern]) -> bool:
+def _spells_out(members: Sequence[Pattern], waiting: Sequence[Pattern]) -> bool:
     ahead = [part for part in islice(waiting, len(members)) if part.symbol != _GROUP]
     return len(ahead) == len(members) and all(map(_fits, members, ahead))
 
 
 def _fold(aligned: list[Pattern], waiting: deque[Pattern]) -> bool:
-    """If the next parts repeat the last aligned ones, make a repeated group of them all.
+    """If the next parts repeat the last aligned ones, make one group of all the repeats in a row.
 
     Paragraphs, headings and lists alternate freely. Other parts must repeat in full.
     """
@@ -253,9 +262,13 @@ def _fold(aligned: list[Pattern], waiting: deque[Pattern]) -> bool:
     is_flow = all(member.slot or _tag(member) in FLOW_TAGS for member in members)
     if not (start == len(aligned) - 1 or is_flow or _spells_out(members, waiting)):
         return False
+    repeats, size = [_members(_take_like(Pattern(_GROUP, members), waiting))], len(members)
+    while start >= size and _spells_out(members, aligned[start - size : start]):
+        start -= size
+        repeats.append(aligned[start : start + size])
     optional = all(part.optional for part in aligned[start:])
-    again = _take_like(Pattern(_GROUP, members), waiting)
-    aligned[start:] = [_repeat(members, _members(again), same_pages=True)]
+    for again in repeats:
+        aligned[start:] = [_repeat(members, again, same_pages=True)]
     aligned[start].optional = optional
     return True
 

@@ -94,6 +94,34 @@ def test_the_wrapper_finds_what_a_single_page_cannot():
     assert extract(site[1]) != "\n".join(article(1))
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div id=top><h1>Site</h1>{teaser}</div><div class=post><h2>{title}</h2>{body}</div>",
+        "<table><tr><td>Site<tr><td>{links}<td><h1>{title}</h1>{body}<td>{teaser}</table>",
+        "<div>{links}</div><div><h1>{title}</h1>{body}</div><div><h3>Talk</h3>{talk}</div>",
+        "<div class=x1>{links}</div><div class=x2><p>{title}{body}</div><div class=x3>{talk}</div>",
+        "<main><h1>{title}</h1>{body}<section><h2>Talk</h2>{talk}</section></main>",
+        "<form><div>{links}</div><div class='post-{n} post'><h1>{title}</h1>{body}</div></form>",
+        "<div class=with-sidebar><div><h1>{title}</h1>{body}</div><div class=sidebar>{teaser}",
+    ],
+)
+def test_common_layouts(layout):
+    def page(n):
+        title, *paragraphs = article(n)
+        return layout.format(
+            n=n,
+            title=title,
+            body="".join(f"<p>{text}</p>" for text in paragraphs),
+            teaser=f"<p>{prose(50 + n, 6)}</p>",
+            links=f"<a href=/>{prose(60 + n, 40)}</a>",
+            talk="".join(f"<div><p>Reader {n}<p>{prose(n + at, 8)}</div>" for at in range(3 * n)),
+        )
+
+    site = [page(n) for n in range(6)]
+    assert [extract(source, *site).split("\n") for source in site] == [article(n) for n in range(6)]
+
+
 def test_copies_of_a_page_are_not_taken_for_template():
     copies = [f"<h1>Title</h1><p>The same long text<p>{number}" for number in range(5)]
     assert extract(*copies) == "Title\nThe same long text\n0"
