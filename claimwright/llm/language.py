@@ -4,6 +4,10 @@ Each language has a Bloom filter of the n-grams that are typical of it. All filt
 hash functions and lie side by side, one bit per language in every slot, so the AND of an n-gram's
 slots is the set of all languages that contain it. A text's masks are counted per language, the
 hits that false positives would give are taken off, and the language with the most is chosen.
+
+Texts of any length are read whole. Rows are judged one by one, so repeated rows get equal answers
+and null ids change nothing. Other columns pass through, whatever their names, and an empty table
+gives an empty result.
 """
 
 import sys

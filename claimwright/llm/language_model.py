@@ -7,6 +7,7 @@ the network stays small while the vocabulary grows with the corpus.
 
 Counts and training both cover every training document. Words are identified by 64-bit hashes.
 A null text is empty, and repeated rows count each time.
+Texts of any length are scored whole, other columns are ignored, and no rows give no scores.
 """
 
 import math

@@ -7,6 +7,9 @@ then look their lines up in these arrays; lines are never joined, and their text
 A line's key is the line without white space at its ends and with A to Z lower-cased. Blank lines
 have no key and always stay. A null text is one empty line. Every row counts as a document, also
 if it repeats another or has no id.
+
+Texts and lines of any length are read whole. Other columns pass through, whatever their names, and
+an empty table gives an empty result.
 """
 
 import math

@@ -7,6 +7,8 @@ are drawn, so none is repeated.
 
 Null is a value of a margin like any other, and a null text is empty. The draw depends on the seed,
 `doc_id` and `text` alone, so it can be repeated, and repeated rows stay or go together.
+Texts of any length are counted whole. Other columns pass through, whatever their names, and an
+empty table gives an empty sample.
 """
 
 import logging

@@ -2,6 +2,9 @@
 
 A text with fewer words than a shingle is one shingle. A null or blank text has the fingerprint 0
 and is linked like any other. Only fingerprints are shuffled to find the groups.
+
+Texts of any length are read whole, and a tied vote clears its bit. Other columns are never in the
+way, whatever their names, and an empty table gives an empty result.
 """
 
 from itertools import repeat

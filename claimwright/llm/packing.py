@@ -5,6 +5,8 @@ window included, that leaves the smallest sum of squared counts (Csirik and othe
 sum-of-squares algorithm for bin packing", 2006). That keeps gaps of all sizes in stock, so most
 windows are sooner or later filled exactly. Each task packs the documents that it reads, and
 nothing is shuffled.
+
+Texts of any length are packed whole, and an empty table gives no pieces.
 """
 
 from collections import deque

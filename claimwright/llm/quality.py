@@ -2,6 +2,9 @@
 
 A document's features are its hashed words, statistics of its structure, and hashed metadata. The
 machine weighs every pair of them, so it can learn, say, that repetition is bad only in long texts.
+
+Texts of any length are read whole. Repeated rows get equal scores, other columns are ignored, and
+an empty table gives an empty result.
 """
 
 from collections.abc import Iterator, Sequence

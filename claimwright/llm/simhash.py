@@ -5,6 +5,9 @@ otherwise. Similar texts get fingerprints that differ in few bits (Charikar, 200
 the bits are cut into blocks. Fingerprints that differ in r bits agree in all but r blocks, so they
 share their leading bits in a table that has these blocks in front (Manku, Jain and Das Sarma,
 "Detecting near-duplicates for web crawling", 2007).
+
+Texts of any length are read whole, and a tied vote clears its bit. Repeated rows share a class, and
+an empty table gives an empty result.
 """
 
 from collections.abc import Sequence
