@@ -2,6 +2,11 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the
 last return the columns of `documents`.
+
+Texts of any length are processed whole. The first stage drops those that are null or have no
+letter, and the third leaves one of any copies, preferring the smallest id. A null id or source is
+carried along like any other value. Extra columns reach the last stage unchanged, whatever their
+names, and an empty table gives no sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession
