@@ -56,12 +56,6 @@ def row_bytes(rows: DataFrame) -> Column:
     return F.octet_length(F.struct(*rows.columns).cast("string")) + 16 * (1 + len(rows.columns))
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Rows that are cheap to read twice, marked for broadcast if they are measured to be few."""
-    size = stored.agg(F.sum(row_bytes(stored))).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
-
-
 def may_be_among(wanted: DataFrame, name: str) -> Column:
     """A condition on the column `name` that all its values in `wanted` meet, null included.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.functions.text import first_filled_line, is_blank, split_lines
-from claimwright.operators.joins import broadcast_if_small, lookup
+from claimwright.operators.joins import lookup
 from claimwright.schemas import DELIVERIES
 from claimwright.sources.files import file_stream, stream_parquet
 from claimwright.storage import Folder
@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 LARGE_FILE_BYTES = 16 << 20
 
+_MAX_BROADCAST_IDS = 2_000_000
+
 
 class Landing(Protocol):
     """What the loaders need from a landing zone."""
@@ -50,9 +52,12 @@ def numbered_lines(deliveries: DataFrame) -> DataFrame:
     Numbers start at 1 and count blank lines too. The lines of a very large file are spread over
     all tasks, so that typing them does not wait for the one that read it. Others stay in place.
     """
-    is_large = F.octet_length("file_text") > LARGE_FILE_BYTES
-    spread = _split_files(deliveries.where(is_large)).repartition("file_id", "line_no")
-    return _split_files(deliveries.where(~is_large)).union(spread)
+    spread = _split_files(deliveries.where(_is_large())).repartition("file_id", "line_no")
+    return _split_files(deliveries.where(~_is_large())).union(spread)
+
+
+def _is_large() -> Column:
+    return F.octet_length("file_text") > LARGE_FILE_BYTES
 
 
 def _split_files(deliveries: DataFrame) -> DataFrame:
@@ -95,7 +100,7 @@ class DeliveryTable:
         firsts = self.read().groupBy("file_path").agg(F.min("file_id").alias("file_id"))
         header = first_filled_line("file_text").alias("header")
         return (
-            arrivals.select("file_id", "file_path", header)
+            arrivals.select("file_id", "file_path", header, _is_large().alias("is_large"))
             .join(firsts.select("file_id", F.lit(False).alias("is_repeat")), "file_id", "left")
             .fillna({"is_repeat": True})
         )
@@ -106,9 +111,13 @@ class DeliveryTable:
 
         The others are usually few, so leaving them out takes no shuffle of the texts.
         """
-        unwanted = broadcast_if_small(files.where(~wanted.eqNullSafe(True)).select("file_id"))
+        is_unwanted = ~wanted.eqNullSafe(True)
+        n_unwanted, any_large = files.agg(F.count_if(is_unwanted), F.bool_or("is_large")).first()
+        unwanted = files.where(is_unwanted).select("file_id")
+        unwanted = F.broadcast(unwanted) if n_unwanted <= _MAX_BROADCAST_IDS else unwanted
         chosen = arrivals.join(unwanted, "file_id", "left_anti")
-        return numbered_lines(chosen.withColumn("header", first_filled_line("file_text")))
+        chosen = chosen.withColumn("header", first_filled_line("file_text"))
+        return numbered_lines(chosen) if any_large else _split_files(chosen)
 
 
 class LandingFolder:

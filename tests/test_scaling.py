@@ -166,8 +166,9 @@ def test_delivered_texts_are_not_shuffled(spark, folders, configured, capsys):
     zone = Dataset(spark, folders["awkward"]).claim_files
     files = zone.files(zone.read())
     lines = zone.lines(zone.read(), materialize(files), ~F.col("is_repeat"))
-    for shuffled in (shuffled_columns(files, capsys), shuffled_columns(lines, capsys)):
-        assert "file_id" in shuffled and "file_text" not in shuffled
+    shuffled = shuffled_columns(files, capsys)
+    assert "header" in shuffled and "file_text" not in shuffled
+    assert not shuffled_columns(lines, capsys)
 
 
 def test_the_lines_of_a_huge_delivery_are_spread(spark, lopsided, monkeypatch):
