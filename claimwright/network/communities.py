@@ -27,6 +27,10 @@ CLAIM_WEIGHT = 100
 LENT_POLICY_WEIGHT = 10 * CLAIM_WEIGHT
 HALF_WEIGHT_CUSTOMERS = 200
 
+# The weight of what chance would give. At 1, a ring that makes up most of a small network would be
+# no denser than chance, and fall apart.
+RESOLUTION = 0.5
+
 _SIDES = ("customer", "venue")
 _ROUNDING_ERROR = 1e-9
 
@@ -107,7 +111,7 @@ def _best_moves(ties: DataFrame, side: str, placed: DataFrame, total_weight: int
     pulls = ties.groupBy(side, "community").agg(
         F.sum("weight").alias("inside"), F.max(f"{side}_degree").alias("degree")
     )
-    expected = F.col("degree") * (F.col("volume") / total_weight)
+    expected = RESOLUTION * F.col("degree") * (F.col("volume") / total_weight)
     option = F.struct((expected - F.col("inside")).alias("loss"), "community", "inside", "degree")
     options = lookup(pulls, volumes, ["community"], hot=large).groupBy(F.xxhash64(side), side)
     best = options.agg(F.min(option).alias("best"))

@@ -105,10 +105,10 @@ def test_rings_are_found_although_everyone_also_uses_one_chain(spark, tmp_path):
     assert sorted(suspects.values(), key=min) == list(map(set, rings))
 
 
-def test_rings_of_any_size_on_one_policy_stay_together(spark, tmp_path):
-    sizes = [20, 21, 50]
+@pytest.mark.parametrize("sizes, loners", [([20, 21, 50], 100), ([50], 0)])
+def test_rings_of_any_size_on_one_policy_stay_together(spark, tmp_path, sizes, loners):
     insured = [(f"ring{size}-{n}", f"shared{size}") for size in sizes for n in range(size)]
-    insured += [(f"loner{n}", f"own{n}") for n in range(100)]
+    insured += [(f"loner{n}", f"own{n}") for n in range(loners)]
     claims = [
         claim(f"{customer}-{n}", customer_id=customer, policy_id=policy, hospital_id=customer)
         for customer, policy in insured
