@@ -10,9 +10,9 @@ Repeated rows and null ids each get their result, other columns are ignored, and
 gives an empty result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -30,6 +30,7 @@ MAX_WRAPPER_PARTS = 2000
 
 _WRAPPERS = "host string, wrapper string"
 _SALTS = 64
+_ROOM_PER_PART = 4
 _BYTES_AT_ONCE = 16 << 20
 _DOMINANT_SHARE = 2 / 3
 _HINT_FACTOR = 4
@@ -39,7 +40,7 @@ _MAX_LINK_SHARE = 0.6
 def learn_wrappers(pages: DataFrame) -> DataFrame:
     """Each `host` of the `url`s with the `wrapper` of all its `html`, for `Pattern.from_json`.
 
-    A wrapper keeps its `MAX_WRAPPER_PARTS` most common parts. Whatever else a page holds is judged
+    A wrapper keeps at most `MAX_WRAPPER_PARTS`, the commonest. Whatever else a page holds is judged
     from that page alone, so no text is lost to this bound.
     """
     hosted = pages.select(_host(), utf8("html").alias("html")).where("host != ''")
@@ -63,6 +64,19 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     return map_batches(wrapped, _extract, f"{hosted.schema[:2].toDDL()}, text string")
 
 
+def infer_wrapper(pages: Iterable[Element]) -> Pattern | None:
+    """Align pages one after the other; None if none has any text.
+
+    The wrapper is kept to a few times its largest page. Names that change from page to page would
+    otherwise make every alignment slower than the last.
+    """
+    wrapper, room = None, 0
+    for own in (Pattern.of_page(page) for page in pages if page.parts):
+        room = min(max(room, _ROOM_PER_PART * own.size()), MAX_WRAPPER_PARTS)
+        wrapper = (wrapper.generalise(own) if wrapper else own).prune(room)
+    return wrapper
+
+
 def main_text(page: Element, wrapper: Pattern) -> str:
     """Descend to the element that holds the article, and list its blocks of text."""
     region, pattern, titles = page, wrapper, []
@@ -150,14 +164,12 @@ def _as_batch(wrappers: list[tuple[str, str]]) -> pa.RecordBatch:
 
 
 def _learn(batches: Batches) -> Batches:
-    rows = (row for batch in batches for row in zip(batch["host"].to_pylist(), batch["html"]))
-    for run in in_runs(rows, lambda row: row[1].as_buffer().size + 256, _BYTES_AT_ONCE):
-        wrappers: dict[str, Pattern] = {}
-        for host, html in run:
-            if (page := _parse(html)).parts:
-                own = Pattern.of_page(page)
-                wrappers[host] = wrappers[host].generalise(own) if host in wrappers else own
-        yield _as_batch([(h, w.prune(MAX_WRAPPER_PARTS).to_json()) for h, w in wrappers.items()])
+    hosts_and_html = (zip(rows["host"].to_pylist(), rows["html"], strict=True) for rows in batches)
+    pages = chain.from_iterable(hosts_and_html)
+    for run in in_runs(pages, lambda page: page[1].as_buffer().size + 256, _BYTES_AT_ONCE):
+        by_host = groupby(sorted(run, key=itemgetter(0)), itemgetter(0))
+        found = [(host, infer_wrapper(_parse(html) for _, html in own)) for host, own in by_host]
+        yield _as_batch([(host, wrapper.to_json()) for host, wrapper in found if wrapper])
 
 
 def _merge(batches: Batches) -> Batches:

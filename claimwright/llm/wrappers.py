@@ -101,6 +101,10 @@ class Pattern:
         """Widen this wrapper to describe the pages of `other` too, which is used up."""
         return _combine(self, other, same_pages=False)
 
+    def size(self) -> int:
+        """The number of parts, at all depths."""
+        return sum(1 for _ in self._walk())
+
     def prune(self, max_parts: int) -> "Pattern":
         """Forget the parts seen on the fewest pages until at most `max_parts` are left."""
         seen = sorted((part.pages for part in self._walk()), reverse=True)

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from claimwright.llm.extraction import extract_main_text, learn_wrappers, main_text
+from claimwright.llm.extraction import extract_main_text, infer_wrapper, learn_wrappers, main_text
 from claimwright.llm.markup import parse_page
 from claimwright.llm.queries import page_texts
 from claimwright.llm.wrappers import Pattern
@@ -136,6 +136,12 @@ def test_parts_that_a_pruned_wrapper_lacks_are_still_extracted():
     assert main_text(parse_page(site[6]), wrapper) == "7\ntext 7"
 
 
+def test_names_that_change_with_every_page_do_not_bloat_the_wrapper():
+    names = ["".join(prose(n, 4).split()) for n in range(500)]
+    wrapper = infer_wrapper(parse_page(f"<h1>{name}</h1><div id={name}>text") for name in names)
+    assert wrapper.pages == 500 and wrapper.size() <= 20
+
+
 TAG_SOUP = st.lists(
     st.sampled_from("<p> </p> <div> </div> <ul> <li> <h1> <dt> <dd> <td> <nav> <br> a b <".split()),
     max_size=40,
