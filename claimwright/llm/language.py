@@ -42,7 +42,7 @@ _ROLL = 0x9E3779B97F4A7C15
 _PROBES = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _SLOTS_PER_GRAM = 16
 _WINDOW_CHARS = 1 << 16
-_GRAMS_PER_COUNT = 1 << 22
+_GRAMS_PER_COUNT = 1 << 21
 _SPACE, _TEXT_END = 0x20, 0
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little") * 1.0
 
@@ -190,6 +190,7 @@ def _count(batches: Batches, orders: Sequence[int]) -> Batches:
                 counted = pa.chunked_array([grams.view(np.int64) for grams in run]).value_counts()
                 columns = [pa.repeat(lang, len(counted)), *counted.flatten()]
                 yield pa.record_batch(columns, ["lang", "gram", "n"])
+                pa.default_memory_pool().release_unused()
 
 
 def _insert(batches: Batches, shape: tuple[int, int]) -> np.ndarray:

@@ -28,8 +28,14 @@ _shipping = Lock()
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow`, also on executors that do not have this library installed."""
+
+    def work_and_tidy(batches: Batches) -> Batches:
+        yield from work(batches)
+        # Workers outlive their tasks, and Arrow would keep each one at its largest size so far.
+        pa.default_memory_pool().release_unused()
+
     _ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(work_and_tidy, schema)
 
 
 def map_texts(text: Column | str, work: Callable[[list[bytes]], pa.Array], kind: str) -> Column:

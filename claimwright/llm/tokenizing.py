@@ -81,6 +81,7 @@ class Encoder:
         ids = self._known_ids.take(places)
         if self._known.nbytes + self._known_ids.nbytes > self._memory_bytes:
             self._known, self._known_ids = self._known.take(used), self._known_ids.take(used)
+        pa.default_memory_pool().release_unused()
         return ids
 
     def _tokenize(self, stretches: pa.Array) -> list[pa.ListArray]:
