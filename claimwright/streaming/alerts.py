@@ -51,6 +51,7 @@ def alert_on_coverage(lake: Lake, records: DataFrame, active: DataFrame) -> Data
         alerts.append(checked.where(F.isnotnull("alert")), token)
 
     drain(claims, lake.checkpoint("coverage_alerts"), check)
+    alerts.compact_if_due()
     return alerts.read()
 
 

@@ -13,7 +13,7 @@ from claimwright.operators.skew import HotKeys
 from claimwright.schemas import schema_of
 from claimwright.sources.lake import Lake
 from claimwright.sources.streams import drain
-from claimwright.storage import materialize
+from claimwright.storage import materialize, release
 
 # One row per landing time, of which a ten-minute schedule has 52,560 a year.
 _LANDINGS = schema_of(landed_at=TimestampType(), created_timestamp=TimestampType())
@@ -51,9 +51,12 @@ def route_late_records(lake: Lake, records: DataFrame, max_hours_behind: float =
         timed = marked.withColumn("hours_behind", hours_between("created_timestamp", "high_mark"))
         for table, belongs in ((on_time, ~is_late), (late, is_late)):
             (table.replace if has_moved else table.append)(timed.where(belongs), token)
+        release(known)
 
     drain(records.select(_LANDINGS.names), lake.checkpoint("landings"), note)
     drain(records, lake.checkpoint("claims_late"), route)
+    on_time.compact_if_due()
+    late.compact_if_due()
     return late.read()
 
 
