@@ -3,6 +3,8 @@
 The distinct line hashes of the corpus are counted and dealt into shards. Each shard becomes a
 minimal perfect hash with a fingerprint and a count per line, four to five bytes in all. Documents
 then look their lines up in these arrays; lines are never joined, and their text is never shuffled.
+Nearly all lines of a large corpus are rare, so leaving those out keeps its index small enough to be
+sent to the documents.
 
 A line's key is the line without white space at its ends and with A to Z lower-cased. Blank lines
 have no key and always stay. A null text is one empty line. Every row counts as a document, also
@@ -34,14 +36,19 @@ from claimwright.storage import materialize, rematerialize
 MAX_BROADCAST_BYTES = 32 << 20
 
 _SLICE_BYTES = 4 << 20
+_MAX_BYTES_PER_LINE = 7
 
 
 @dataclass(frozen=True)
 class LineIndex:
-    """In how many documents each line occurs: a table with one row of arrays per `shard`."""
+    """In how many documents each line occurs: a table with one row of arrays per `shard`.
+
+    Lines in fewer than `min_documents` documents are left out, and count as being in none.
+    """
 
     shards: DataFrame
     n_shards: int
+    min_documents: int = 1
 
     def size(self) -> int:
         """The bytes of all arrays."""
@@ -49,15 +56,28 @@ class LineIndex:
         return self.shards.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def index_lines(docs: DataFrame, lines_per_shard: int = 1 << 19) -> LineIndex:
-    """Count the documents of every distinct line of `text`, and build the shards in parallel."""
+def index_lines(
+    docs: DataFrame, lines_per_shard: int = 1 << 19, min_documents: int = 1, max_lines: int = 0
+) -> LineIndex:
+    """Count the documents of every distinct line of `text`, and build the shards in parallel.
+
+    If there are more than `max_lines`, those in fewer than `min_documents` documents are left out.
+    Documents will still ask for them, so the fingerprints then have 64 bits instead of 16.
+    """
     texts = docs.select(utf8("text").alias("text"))
     partial = map_batches(texts, _count_lines, "high long, low long, n long")
     counts = materialize(partial.groupBy("high", "low").agg(F.sum("n").alias("n")))
-    n_shards = max(math.ceil(counts.count() / lines_per_shard), 1)
+    n_lines, n_indexed = counts.agg(F.count("*"), F.count_if(F.col("n") >= min_documents)).first()
+    if n_lines <= max_lines:
+        n_indexed, min_documents = n_lines, 1
+    n_shards = max(math.ceil(n_indexed / lines_per_shard), 1)
+    check_bytes = 8 if min_documents > 1 else 2
+
+    indexed = counts.where(F.col("n") >= min_documents)
+    sharded = indexed.withColumn("shard", F.pmod("high", F.lit(n_shards))).groupBy("shard")
     schema = ", ".join(["shard long", *(f"{name} binary" for name in CountShard.COLUMNS)])
-    sharded = counts.withColumn("shard", F.pmod("high", F.lit(n_shards))).groupBy("shard")
-    return LineIndex(rematerialize(counts, sharded.applyInArrow(_build_shard, schema)), n_shards)
+    shards = sharded.applyInArrow(lambda own: _build_shard(own, check_bytes), schema)
+    return LineIndex(rematerialize(counts, shards), n_shards, min_documents)
 
 
 def clean_lines(
@@ -69,14 +89,18 @@ def clean_lines(
     """Drop every line whose key occurs in at least `min_documents` documents.
 
     Returns each row as the struct `doc`, with its `n_lines`, the numbers of its `dropped` lines,
-    counted from 0, and the `text` of the other lines. The `index` is by default that of `docs`.
+    counted from 0, and the `text` of the other lines. The `index` is by default that of `docs`,
+    without the rare lines if they might make it too large to send.
 
     An index of up to `max_broadcast_bytes` is sent to the documents. A larger one stays where it
     is, and the documents send their hashes to its shards. The result is the same.
     """
     if min_documents < 1:
         raise ValueError("min_documents must be at least 1")
-    index = index or index_lines(docs)
+    max_lines = max_broadcast_bytes // _MAX_BYTES_PER_LINE
+    index = index or index_lines(docs, min_documents=min_documents, max_lines=max_lines)
+    if min_documents < index.min_documents:
+        raise ValueError(f"The index lacks the lines of fewer than {index.min_documents} documents")
     probe = _probe_in_place if index.size() <= max_broadcast_bytes else _probe_at_shards
     probed = probe(docs, index, min_documents)
     probed = probed.withColumn("lines", F.split(F.coalesce("doc.text", F.lit("")), "\n"))
@@ -130,8 +154,8 @@ def _count_lines(batches: Batches) -> Batches:
             yield from counts.rename_columns({"n_count_distinct": "n"}).to_batches()
 
 
-def _build_shard(counts: pa.Table) -> pa.Table:
-    shard = CountShard.build(_hashes(counts), counts["n"].to_numpy())
+def _build_shard(counts: pa.Table, check_bytes: int) -> pa.Table:
+    shard = CountShard.build(_hashes(counts), counts["n"].to_numpy(), check_bytes)
     return pa.Table.from_pylist([{"shard": counts["shard"][0].as_py(), **shard.to_row()}])
 
 

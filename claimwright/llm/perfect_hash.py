@@ -60,7 +60,7 @@ class PerfectHash:
 
 @dataclass
 class CountShard:
-    """Counts by key. A 16-bit fingerprint per slot turns away all but 1 in 65,536 foreign keys."""
+    """Counts by key. A fingerprint of b bits per slot lets only 1 in 2^b foreign keys through."""
 
     slot_of: PerfectHash
     fingerprints: np.ndarray
@@ -69,20 +69,24 @@ class CountShard:
     COLUMNS = ("bits", "level_sizes", "fingerprints", "counts")
 
     @classmethod
-    def build(cls, keys: np.ndarray, counts: np.ndarray) -> "CountShard":
-        """The shard of one or more distinct keys. Counts take as few bytes as the largest needs."""
+    def build(cls, keys: np.ndarray, counts: np.ndarray, check_bytes: int = 2) -> "CountShard":
+        """The shard of one or more distinct keys, with fingerprints of `check_bytes` each.
+
+        Counts take as few bytes as the largest needs.
+        """
         slot_of = PerfectHash.build(keys)
         by_slot = np.argsort(slot_of.slots(keys))
         width = np.min_scalar_type(counts.max()).itemsize
-        return cls(slot_of, _fingerprints(keys)[by_slot], counts[by_slot].astype(f"<u{width}"))
+        fingerprints = _fingerprints(keys[by_slot], check_bytes)
+        return cls(slot_of, fingerprints, counts[by_slot].astype(f"<u{width}"))
 
     @classmethod
     def from_row(cls, row: dict[str, bytes]) -> "CountShard":
         """The shard that `to_row` stored."""
-        bits, level_sizes, fingerprints, counts = (row[name] for name in cls.COLUMNS)
+        bits, level_sizes, *by_slot = (row[name] for name in cls.COLUMNS)
         slot_of = PerfectHash(np.frombuffer(bits, "<u8"), np.frombuffer(level_sizes, "<i8"))
-        width = 2 * len(counts) // len(fingerprints)
-        return cls(slot_of, np.frombuffer(fingerprints, "<u2"), np.frombuffer(counts, f"<u{width}"))
+        n_keys = int(np.bitwise_count(slot_of.bits).sum())
+        return cls(slot_of, *(np.frombuffer(data, f"<u{len(data) // n_keys}") for data in by_slot))
 
     def to_row(self) -> dict[str, bytes]:
         """The arrays as the values of binary `COLUMNS`."""
@@ -91,8 +95,8 @@ class CountShard:
 
     def probe(self, keys: np.ndarray) -> np.ndarray:
         """The count of each key; 0 for a foreign one."""
-        slots = self.slot_of.slots(keys)
-        is_own = (slots >= 0) & (self.fingerprints[slots] == _fingerprints(keys))
+        slots, expected = self.slot_of.slots(keys), _fingerprints(keys, self.fingerprints.itemsize)
+        is_own = (slots >= 0) & (self.fingerprints[slots] == expected)
         return np.where(is_own, self.counts[slots], 0).astype(np.int64)
 
 
@@ -100,5 +104,5 @@ def _positions(keys: np.ndarray, level: int, size: int) -> np.ndarray:
     return (scramble(scramble(keys[:, 0] + level) ^ keys[:, 1]) % size).astype(np.int64)
 
 
-def _fingerprints(keys: np.ndarray) -> np.ndarray:
-    return (keys[:, 1] >> 48).astype("<u2")
+def _fingerprints(keys: np.ndarray, n_bytes: int) -> np.ndarray:
+    return (keys[:, 1] >> 64 - 8 * n_bytes).astype(f"<u{n_bytes}")

@@ -74,6 +74,28 @@ def test_new_documents_can_be_cleaned_with_an_earlier_index(spark, max_broadcast
     assert clean_lines(new, 2, index, max_broadcast_bytes).first().text == prose(2, 600)
 
 
+def test_wide_fingerprints_turn_every_foreign_key_away():
+    keys, counts = random_keys(5000), np.arange(5000) + 10
+    shard = CountShard.from_row(CountShard.build(keys, counts, check_bytes=8).to_row())
+    assert shard.probe(keys).tolist() == counts.tolist()
+    assert not shard.probe(random_keys(1_000_000, seed=1)).any()
+
+
+@pytest.mark.parametrize("max_broadcast_bytes, is_joined", [(1000, False), (0, True)])
+def test_too_many_lines_are_indexed_without_the_rare_ones(spark, max_broadcast_bytes, is_joined):
+    rows = SHARED + ODD_DOCUMENTS
+    cleaned = clean_lines(table(spark, rows), 3, max_broadcast_bytes=max_broadcast_bytes)
+    assert ("Join" in cleaned._jdf.queryExecution().executedPlan().toString()) == is_joined
+    found = cleaned.select("doc.doc_id", "n_lines", "dropped", "text")
+    assert in_order(found) == in_order(brute_force(rows, 3))
+
+
+def test_an_index_refuses_a_threshold_below_its_own(spark):
+    docs = table(spark, SHARED)
+    with pytest.raises(ValueError, match="fewer than 3"):
+        clean_lines(docs, 2, index_lines(docs, min_documents=3))
+
+
 def test_a_small_index_is_probed_without_a_join(spark):
     plan = clean_lines(table(spark, SHARED))._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan
