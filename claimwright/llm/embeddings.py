@@ -1,12 +1,12 @@
 """Near-duplicate vectors by an exact, tiled comparison along the principal axes.
 
-Unit vectors are rotated onto their principal axes, sorted by the first coordinate and cut into
-tiles. Tiles too far apart on that axis are never compared. For the others the dot products are
-accumulated over the leading dimensions first. What the remaining dimensions can add is at most the
-product of their norms, so a pair is given up as soon as it cannot reach the threshold. The few
+Unit vectors are ordered by their first principal coordinate and cut into blocks. A task gets two
+blocks, unless they are too far apart on that axis, and compares them tile by tile. The dot products
+are accumulated over the leading dimensions first. What the remaining dimensions can add is at most
+the product of their norms, so a pair is given up as soon as it cannot reach the threshold. The few
 pairs that last are checked in double precision.
 
-No link is missed. The price is that the number of tile pairs grows with the square of the distinct
+No link is missed. The price is that the number of block pairs grows with the square of the distinct
 vectors unless they are spread widely along the first axis.
 
 A cosine equal to the threshold links. Other columns are ignored, and an empty table gives an empty
@@ -14,35 +14,34 @@ result.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import combinations_with_replacement, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.llm.groups import Forest, group_leaders
 from claimwright.llm.tasks import Batches, map_batches, reduce_arrays
 from claimwright.operators.joins import lookup
 from claimwright.operators.skew import HotKeys
-from claimwright.storage import materialize
+from claimwright.storage import materialize, release
 
 _MATCHES = "node long, root long, n_links long"
-_TILES = (
-    "tile long, low double, high double, nodes binary, copies binary, vectors binary, kind string"
-)
 
 # Bounds are checked once the dimensions so far hold these shares of the variance.
-_STAGE_SHARES = (0.45, 0.7, 0.9)
+_STAGE_SHARES = (0.5, 0.7, 0.9)
 # More than single precision can lose in a bound, so that rounding never rules a pair out.
 _SLACK = 1e-3
 _ROWS_AT_ONCE = 128
+_BANDS = 128
+_MAX_TASKS = 1 << 16
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.9, tile_size: int = 4096
+    vectors: DataFrame, threshold: float = 0.9, tile_size: int = 4096, block_values: int = 1 << 22
 ) -> DataFrame:
     """Link the rows of `vec_id` and `embedding` whose cosine is at least `threshold`.
 
@@ -52,35 +51,47 @@ def near_duplicate_vectors(
     A vector that is null, zero or has a null or non-finite component links with nothing, and
     neither do vectors of different lengths. Repeated rows are copies of each other. A null id names
     no component. Equal vectors are compared once, and pairs are counted but never listed.
+
+    A block has up to about `block_values` components, and a task needs 40 bytes for each. A vector
+    is shuffled once per block within its reach, so larger blocks shuffle less.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     is_finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
-    is_usable = (is_finite & F.exists("embedding", lambda x: x != 0)).eqNullSafe(True)
+    is_usable = is_finite & F.exists("embedding", lambda x: x != 0)
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    usable = rows.where(is_usable)
 
     summary = F.min("vec_id").alias("first"), F.count("*").alias("copies")
-    nodes = usable.groupBy("embedding").agg(*summary)
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
+    nodes = rows.where(is_usable).groupBy("embedding").agg(*summary)
+    names = {"node": F.monotonically_increasing_id(), "digest": _digest()}
+    nodes = materialize(nodes.withColumns(names))
     lengths = nodes.select(F.size("embedding").alias("length")).groupBy("length").count()
-    matches = [
-        _matches(nodes.where(F.size("embedding") == length), length, count, threshold, tile_size)
-        for length, count in lengths.where("count > 1").collect()
-    ]
+    matches = []
+    for length, count in lengths.where("count > 1").collect():
+        # Fewer blocks than this would make fewer pairs of them than there are cores.
+        n_blocks = math.isqrt(2 * vectors.sparkSession.sparkContext.defaultParallelism)
+        block_size = min(math.ceil(block_values / length), max(tile_size, -(-count // n_blocks)))
+        alike = nodes.where(F.size("embedding") == length)
+        matches.append(_matches(alike, length, threshold, tile_size, block_size))
     matches = matches or [vectors.sparkSession.createDataFrame([], _MATCHES)]
     matches = materialize(reduce(DataFrame.union, matches))
 
     leaders = group_leaders(nodes, matches.select("node", "root").toDF("a", "b"))
     degrees = matches.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     verdicts = nodes.join(degrees.join(leaders, "node"), "node", "left").select(
-        "embedding",
+        "digest",
         (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("leader", "first").alias("component_id"),
+        F.coalesce("leader", "first").alias("leader"),
+    )
+    verdicts = materialize(verdicts.where("n_links > 0"))
+    release(nodes, matches)
+
+    named = rows.select("vec_id", F.when(is_usable, _digest()).alias("digest"))
+    result = lookup(named, verdicts, ["digest"], hot=HotKeys.of(named, "digest")).select(
+        "vec_id",
+        F.zeroifnull("n_links").alias("n_links"),
+        F.coalesce("leader", "vec_id").alias("component_id"),
     )
-    linked = lookup(usable, verdicts, ["embedding"], hot=HotKeys.of(usable, "embedding"))
-    alone = rows.where(~is_usable).select("vec_id", F.lit(0), "vec_id")
-    result = linked.select("vec_id", "n_links", "component_id").union(alone)
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
@@ -96,141 +107,176 @@ class Axes:
 
 
 class Tile:
-    """Vectors ready for comparison: per stage, its coordinates and the norm of all later ones."""
+    """Vectors ready for comparison, such that one matrix product takes bounds through a stage.
+
+    A stage's factors are its coordinates, the norm of all later ones, and the norm that the stage
+    before it used. That one is negated on the left, so the product takes the looser bound back.
+    """
 
     def __init__(self, vectors: np.ndarray, axes: Axes):
         self.vectors = vectors
         self.norms = np.linalg.norm(vectors, axis=1)
         rotated = (vectors @ axes.rotation / self.norms[:, None]).astype(np.float32)
-        self.coordinates = [rotated[:, start:end].copy() for start, end in axes.stages]
-        self.suffix_norms = [np.linalg.norm(rotated[:, end:], axis=1) for _, end in axes.stages]
-
-    def links(self, other: "Tile", threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The positions here and in `other` of the pairs that reach `threshold`, in portions."""
+        self.left_factors, self.right_factors = [], []
+        earlier = rotated[:, :0]
+        for start, end in axes.stages:
+            suffix = np.linalg.norm(rotated[:, end:], axis=1, keepdims=True)
+            self.left_factors.append(np.hstack([rotated[:, start:end], suffix, -earlier]))
+            self.right_factors.append(np.hstack([rotated[:, start:end], suffix, earlier]))
+            earlier = suffix
+
+    def links(
+        self, other: "Tile", threshold: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In portions: positions here, positions in `other`, and which of their pairs are linked.
+
+        Within one tile, each pair is given once.
+        """
         for start in range(0, len(self.vectors), _ROWS_AT_ONCE):
             rows = np.arange(start, min(start + _ROWS_AT_ONCE, len(self.vectors)))
             rows, columns = self.contenders(rows, other, threshold)
+            if not len(rows):
+                continue
             products = self.vectors[rows] @ other.vectors[columns].T
-            cosines = products / np.outer(self.norms[rows], other.norms[columns])
-            left, right = np.nonzero(cosines >= threshold)
-            yield rows[left], columns[right]
+            linked = products / np.outer(self.norms[rows], other.norms[columns]) >= threshold
+            if other is self:
+                linked &= rows[:, None] < columns
+            yield rows, columns, linked
 
     def contenders(
         self, rows: np.ndarray, other: "Tile", threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """Those of `rows`, and of the rows of `other`, that are in a pair no bound rules out."""
-        columns, products = np.arange(len(other.vectors)), None
-        for stage, own in enumerate(self.coordinates):
-            theirs = other.coordinates[stage]
-            products = own[rows] @ theirs[columns].T + products if stage else own[rows] @ theirs.T
-            bounds = np.outer(self.suffix_norms[stage][rows], other.suffix_norms[stage][columns])
-            bounds += products
-            can_reach = bounds >= threshold - _SLACK
-            live_rows, live_columns = can_reach.any(axis=1), can_reach.any(axis=0)
-            rows, columns = rows[live_rows], columns[live_columns]
+        columns, needed, bounds = np.arange(len(other.vectors)), threshold - _SLACK, None
+        for own, theirs in zip(self.left_factors, other.right_factors, strict=True):
+            if bounds is None:
+                bounds = own[rows] @ theirs.T
+            else:
+                bounds += own[rows] @ theirs[columns].T
+            live_rows = bounds.max(axis=1) >= needed
+            rows, bounds = rows[live_rows], bounds[live_rows]
             if not len(rows):
-                break
-            products = products[np.ix_(live_rows, live_columns)]
+                return rows, columns[:0]
+            live_columns = bounds.max(axis=0) >= needed
+            columns, bounds = columns[live_columns], bounds.compress(live_columns, axis=1)
         return rows, columns
 
 
+def meet_in_blocks(nodes: DataFrame, axis: np.ndarray, reach: float, block_size: int) -> DataFrame:
+    """Copy `nodes` so that any two within `reach` of each other on `axis` meet in one `cell`.
+
+    A cell is a pair of blocks, and `side` says which of them a row is from: -1 or 1, or 0 where a
+    block meets itself. The blocks are cut from a histogram of the axis. Within a band of it the
+    nodes are dealt out by hash, so a crowd in one place fills as many blocks as it needs.
+    """
+    banded = _with_band(nodes, axis)
+    sizes = dict(banded.groupBy("band").count().collect())
+    starts = np.cumsum([0, *(sizes.get(band, 0) for band in range(_BANDS))])
+    listed, bands_in_reach = F.lit(starts.tolist()), math.ceil(reach * _BANDS / 2)
+
+    def start_of(offset: int) -> Column:
+        return F.get(listed, F.greatest(F.lit(0), F.least(F.col("band") + offset, F.lit(_BANDS))))
+
+    place = start_of(0) + F.pmod(F.xxhash64("node"), start_of(1) - start_of(0))
+    span = start_of(-bands_in_reach), start_of(bands_in_reach + 1) - 1
+    partners = F.sequence(*(F.floor(end / block_size) for end in span))
+    paired = banded.withColumn("own", F.floor(place / block_size))
+    paired = paired.withColumn("other", F.explode(partners))
+
+    later = F.greatest("own", "other")
+    cell = F.shiftright(later * (later + 1), 1) + F.least("own", "other")
+    side = F.sign(F.col("own") - F.col("other")).cast("int")
+    n_tasks = min(math.comb(math.ceil(starts[-1] / block_size) + 1, 2), _MAX_TASKS)
+    return (
+        paired.select(*nodes.columns, cell.alias("cell"), side.alias("side"))
+        .repartitionById(n_tasks, (F.col("cell") % n_tasks).cast("int"))
+        .sortWithinPartitions("cell", "side")
+    )
+
+
+def _digest() -> Column:
+    """A 128-bit hash of `embedding`, by which rows find their result without their vectors."""
+    return F.array(*(F.xxhash64(F.lit(seed), "embedding") for seed in range(2)))
+
+
 def _matches(
-    nodes: DataFrame, length: int, count: int, threshold: float, tile_size: int
+    nodes: DataFrame, length: int, threshold: float, tile_size: int, block_size: int
 ) -> DataFrame:
-    """For each pair of tiles, its linked nodes with their number of links and a common root."""
+    """For each pair of blocks, its linked nodes with their number of links and a common root."""
     moments = reduce_arrays(nodes.select("embedding"), _second_moments, np.add, np.float64)
     axes = nodes.sparkSession.sparkContext.broadcast(Axes(moments.reshape(length, length)))
 
-    def with_lead(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch.append_column("lead", pa.array(_units(batch) @ axes.value.rotation[:, 0]))
-
-    nodes = nodes.select("node", "copies", "embedding")
-    led = map_batches(nodes, with_lead, f"{nodes.schema.toDDL()}, lead double")
-    # Ranges are estimated, so they aim a little below a full tile.
-    in_order = led.repartitionByRange(math.ceil(1.2 * count / tile_size), "lead", "node")
-    in_order = in_order.sortWithinPartitions("lead")
-    tiles = materialize(map_batches(in_order, lambda rows: _cut_tiles(rows, tile_size), _TILES))
-
-    pairs = _tiles_in_reach(tiles, math.sqrt(2 - 2 * threshold) + _SLACK)
-    for side in ("left", "right"):
-        content = F.struct("nodes", "copies", "vectors", "kind").alias(side)
-        key = f"{side}_tile"
-        pairs = pairs.join(tiles.select(F.col("tile").alias(key), content), key)
-    return map_batches(pairs, lambda rows: _compare(rows, axes.value, threshold), _MATCHES)
-
-
-def _tiles_in_reach(tiles: DataFrame, reach: float) -> DataFrame:
-    """A band join: each tile with itself and the later ones that begin within `reach` of it."""
-    first, last = F.floor(F.col("low") * 64 / reach), F.floor(F.col("high") * 64 / reach) + 64
-    left = tiles.select("tile", "low", "high", F.explode(F.sequence(first, last)).alias("band"))
-    right = tiles.select(F.struct("low", "tile").alias("other"), first.alias("band"))
-    is_later = F.col("other") >= F.struct("low", "tile")
-    return (
-        left.join(right, "band")
-        .where(is_later & (F.col("other.low") <= F.col("high") + reach))
-        .select(F.col("tile").alias("left_tile"), F.col("other.tile").alias("right_tile"))
-    )
+    def compare(batches: Batches) -> Batches:
+        for _, parts in groupby(_cut_tiles(batches, tile_size), lambda rows: rows["cell"][0]):
+            yield _compare_cell(list(parts), axes.value, threshold)
 
+    axis, reach = axes.value.rotation[:, 0], math.sqrt(2 - 2 * threshold) + _SLACK
+    cells = meet_in_blocks(nodes.select("node", "copies", "embedding"), axis, reach, block_size)
+    return map_batches(cells, compare, _MATCHES)
 
-def _stored(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["embedding"].flatten().to_numpy().reshape(len(batch), -1)
 
+def _with_band(nodes: DataFrame, axis: np.ndarray) -> DataFrame:
+    """Add the `band` of the range from -1 to 1 in which a unit vector lies on `axis`."""
 
-def _in_range(vectors: np.ndarray) -> np.ndarray:
-    """The vectors as doubles, each scaled by a power of two so that its norm cannot overflow."""
-    values = vectors.astype(np.float64)
-    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
+    # Dividing by the largest component keeps the squares from overflowing.
+    largest, scale = F.array_max(F.transform("embedding", F.abs)).cast("double"), F.col("scale")
+    along = total(F.zip_with("embedding", F.lit(axis.tolist()), lambda x, w: x / scale * w))
+    norm = F.sqrt(total(F.transform("embedding", lambda x: (x / scale) * (x / scale))))
+    band = ((along / norm + 1) * _BANDS / 2).cast("int")
+    return nodes.withColumn("scale", largest).withColumn("band", F.least(band, F.lit(_BANDS - 1)))
 
-def _units(batch: pa.RecordBatch) -> np.ndarray:
-    vectors = _in_range(_stored(batch))
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+def _in_range(batch: pa.RecordBatch) -> np.ndarray:
+    """The vectors as doubles, each scaled by a power of two so that its norm cannot overflow."""
+    values = batch["embedding"].flatten().to_numpy().reshape(len(batch), -1).astype(np.float64)
+    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
 def _second_moments(batches: Batches) -> Iterator[np.ndarray]:
-    return (units.T @ units for units in map(_units, batches))
+    for vectors in map(_in_range, batches):
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        yield units.T @ units
 
 
 def _cut_tiles(batches: Batches, tile_size: int) -> Batches:
+    """Runs of at most `tile_size` rows that share their cell and side."""
     for batch in batches:
-        for start in range(0, len(batch), tile_size):
-            rows = batch.slice(start, tile_size)
-            yield pa.record_batch(
-                {
-                    "tile": rows["node"][:1],
-                    "low": rows["lead"][:1],
-                    "high": rows["lead"][-1:],
-                    "nodes": [rows["node"].to_numpy().tobytes()],
-                    "copies": [rows["copies"].to_numpy().tobytes()],
-                    "vectors": [_stored(rows).tobytes()],
-                    "kind": [_stored(rows).dtype.str],
-                }
-            )
-
-
-def _compare(batches: Batches, axes: Axes, threshold: float) -> Batches:
-    for batch in batches:
-        for left, right in zip(batch["left"], batch["right"], strict=True):
-            yield _compare_tiles(left.as_py(), right.as_py(), axes, threshold)
-
-
-def _compare_tiles(left: dict, right: dict, axes: Axes, threshold: float) -> pa.RecordBatch:
-    sides = [left] if left["nodes"] == right["nodes"] else [left, right]
-    nodes, copies = (
-        np.concatenate([np.frombuffer(side[name], np.int64) for side in sides])
-        for name in ("nodes", "copies")
-    )
-    stored = (np.frombuffer(side["vectors"], side["kind"]) for side in sides)
-    tiles = [Tile(_in_range(values.reshape(-1, len(axes.rotation))), axes) for values in stored]
-    first_right = len(nodes) - len(tiles[-1].vectors)
-
-    forest, n_links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
-    for a, b in tiles[0].links(tiles[-1], threshold):
-        b = b + first_right
-        a, b = a[a < b], b[a < b]
-        np.add.at(n_links, a, copies[b])
-        np.add.at(n_links, b, copies[a])
-        forest.link(a, b)
-    matches = pa.record_batch({"node": nodes, "root": nodes[forest.roots], "n_links": n_links})
-    return matches.filter(n_links > 0)
+        changes = np.diff(batch["cell"].to_numpy()) | np.diff(batch["side"].to_numpy())
+        for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+            yield from (batch[at : min(at + tile_size, end)] for at in range(start, end, tile_size))
+
+
+def _compare_cell(parts: Sequence[pa.RecordBatch], axes: Axes, threshold: float) -> pa.RecordBatch:
+    nodes = np.concatenate([part["node"].to_numpy() for part in parts])
+    copies = np.concatenate([part["copies"].to_numpy() for part in parts]).astype(np.float64)
+    tiles = [Tile(_in_range(part), axes) for part in parts]
+    sides = [part["side"][0].as_py() for part in parts]
+    starts = np.cumsum([0, *map(len, parts)])
+
+    forest, n_links = Forest(len(nodes)), np.zeros(len(nodes))
+    for left, right in combinations_with_replacement(range(len(tiles)), 2):
+        if sides[left] != -sides[right]:
+            continue
+        spanning = []
+        for rows, columns, linked in tiles[left].links(tiles[right], threshold):
+            rows, columns, linked = rows + starts[left], columns + starts[right], linked * 1.0
+            n_links[rows] += linked @ copies[columns]
+            n_links[columns] += copies[rows] @ linked
+            spanning.append(_spanning_links(rows, columns, linked))
+        if spanning:
+            forest.link(*np.hstack(spanning))
+    found = {"node": nodes, "root": nodes[forest.roots], "n_links": n_links.astype(np.int64)}
+    return pa.record_batch(found).filter(n_links > 0)
+
+
+def _spanning_links(rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """A few links that connect the same items as all the pairs marked 1 in `linked`.
+
+    Each column keeps one of its rows, and rows that share a column are linked to each other.
+    """
+    used = np.flatnonzero(linked.any(axis=0))
+    kept = [rows[linked.argmax(axis=0)[used]], columns[used]]
+    return np.hstack([kept, rows[np.argwhere(np.triu(linked @ linked.T, 1)).T]])

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from claimwright.llm.embeddings import Axes, Tile, near_duplicate_vectors
+from claimwright.llm.embeddings import Axes, Tile, meet_in_blocks, near_duplicate_vectors
 from claimwright.llm.queries import embedding_duplicates
 from tests.llm.support import in_order, smallest_ids, specified, table
 from tests.support.comparing import assert_same_rows
@@ -41,11 +41,12 @@ def brute_force(rows, threshold):
     return [(ids[at], degrees[at], leaders[at], ids[at] == leaders[at]) for at in items]
 
 
-def test_links_and_groups_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("block_values", [1 << 22, 24 * 100])
+def test_links_and_groups_equal_those_of_all_pairs(spark, block_values):
     vectors = clustered(400, 24)
     crowd = (np.array(vectors[0]) + np.random.default_rng(0).normal(0, 0.01, (100, 24))).tolist()
     rows = list(enumerate([*vectors, *crowd, *[vectors[1]] * 100]))
-    found = near_duplicate_vectors(table(spark, rows, VECTORS), tile_size=64)
+    found = near_duplicate_vectors(table(spark, rows, VECTORS), 0.9, 64, block_values)
     assert in_order(found) == in_order(brute_force(rows, 0.9))
 
 
@@ -62,8 +63,24 @@ def test_the_threshold_is_decided_in_double_precision():
     angles = [0, math.acos(0.9) - 1e-11, -math.acos(0.9) - 1e-11]
     vectors = np.array([[math.cos(angle), math.sin(angle)] for angle in angles])
     tile = Tile(vectors, Axes(vectors.T @ vectors))
-    ((left, right),) = tile.links(tile, 0.9)
-    assert [(a, b) for a, b in zip(left, right, strict=True) if a < b] == [(0, 1)]
+    ((rows, columns, linked),) = tile.links(tile, 0.9)
+    assert [(rows[a], columns[b]) for a, b in np.argwhere(linked)] == [(0, 1)]
+
+
+def test_near_vectors_meet_once_and_a_crowd_is_split_into_blocks(spark):
+    leads = np.append(np.linspace(-1, 1, 400), [0.3] * 200)
+    rows = [(at, [lead, math.sqrt(1 - lead**2)]) for at, lead in enumerate(leads.tolist())]
+    nodes = table(spark, rows, VECTORS).selectExpr("vec_id AS node", "embedding")
+    placed = meet_in_blocks(nodes, np.array([1.0, 0.0]), reach=0.1, block_size=50).toPandas()
+
+    meetings = np.zeros((len(rows), len(rows)), int)
+    for _, cell in placed.groupby("cell"):
+        sides = cell["side"].to_numpy()
+        meetings[np.ix_(cell["node"], cell["node"])] += sides[:, None] == -sides
+        assert len(cell) < 150
+    apart = np.abs(leads[:, None] - leads)
+    assert (meetings[apart <= 0.1] == 1).all() and meetings.max() == 1
+    assert not meetings[apart > 0.6].any()
 
 
 def test_bounds_rule_out_unrelated_vectors():
