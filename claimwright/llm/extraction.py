@@ -10,7 +10,9 @@ Repeated rows and null ids each get their result, other columns are ignored, and
 gives an empty result.
 """
 
+import re
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from functools import lru_cache, reduce
 from itertools import chain, groupby
 from operator import itemgetter
@@ -35,6 +37,10 @@ _BYTES_AT_ONCE = 16 << 20
 _DOMINANT_SHARE = 2 / 3
 _HINT_FACTOR = 4
 _MAX_LINK_SHARE = 0.6
+_MAX_BYLINE_CHARS = 40
+_COMMENT_COUNT = re.compile(
+    r"(\d+|no|one) (comments?|reply|replies|responses?)|(comments|replies) \(\d+\)", re.IGNORECASE
+)
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
@@ -90,9 +96,33 @@ def main_text(page: Element, wrapper: Pattern) -> str:
         region, pattern = parts[inner]
     if region.parts and region.parts[0].tag == "h2":
         titles = []  # The article has its own, so the one above it names the site.
+    if region.tag != "article":
+        region = _without_thread(region, pattern)
     return "\n".join([*titles, *_blocks(region, pattern, region.tag == "article", region is page)])
 
 
+def _without_thread(region: Element, pattern: Pattern) -> Element:
+    """Leave out unmarked reader comments: signed records that follow the prose of some pages."""
+    parts = [(part, fit) for part, fit in pattern.match(region) if not part.is_furniture]
+    if not any(fit.prose and part.tag not in HEADING_TAGS for part, fit in parts[:-1]):
+        return region
+    last, fit = parts[-1]
+    is_list = last.tag in ("div", "section") and fit.optional and fit.has_records
+    if not (is_list and all(map(_is_signed, last.parts))):
+        return region
+    return replace(region, parts=[part for part in region.parts if part is not last])
+
+
+def _is_signed(record: Element) -> bool:
+    """Whether this is some text under a short line, such as a name, that is no section heading."""
+    if record.tag != "div" or len(record.parts) < 2 or record.parts[0].tag in ("h1", "h2", "h3"):
+        return False
+    first = record.parts[0]
+    while first.parts:
+        first = first.parts[0]
+    return len(first.text) <= _MAX_BYLINE_CHARS
+
+
 def _dominant(parts: list[tuple[Element, Pattern]], at_top: bool) -> int | None:
     """The position of the part that holds the whole article, if one does."""
     weights = [
@@ -138,13 +168,16 @@ def _blocks(
 def _is_aside(element: Element, pattern: Pattern, in_article: bool) -> bool:
     """Whether this is a list of links or holds reader comments.
 
-    Comments are articles within the article, or records under a heading that every page has.
+    Comments are articles within the article, whatever follows a heading that counts them, or
+    records under a heading that every page has.
     """
     if in_article and element.tag == "article":
         return True
     if element.tag not in LAYOUT_TAGS and element.tag not in ("ol", "ul"):
         return False
     first, fit = next(pattern.match(element))
+    if first.tag in HEADING_TAGS and _COMMENT_COUNT.fullmatch(first.parts[0].text):
+        return True
     has_fixed_heading = first.tag in HEADING_TAGS and not any(_blocks(first, fit))
     return pattern.link_share > _MAX_LINK_SHARE or has_fixed_heading and pattern.has_records
 

@@ -36,11 +36,13 @@ _LEAF_TAGS = HEADING_TAGS | {"p"}
 # Words in a tag, class, id or role that mark the top of a page, and other things around an article.
 _HEADER_WORDS = frozenset("banner header masthead menu nav navbar navigation".split())
 _FURNITURE_WORDS = _HEADER_WORDS | frozenset(
-    """ad ads advert advertisement adverts aside breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog fieldset footer form modal newsletter
-    notice pagination popup promo related replies share sidebar social sponsor sponsored
-    subscribe""".split()
+    """ad ads advert advertisement advertising adverts aside breadcrumb breadcrumbs colophon comment
+    comments complementary consent contentinfo cookie cookies copyright dialog fieldset footer form
+    modal newsletter notice pagination popup promo related replies share sidebar signup social
+    sponsor sponsored subscribe toolbar topbar""".split()
 )
+# Names that begin like this say what an element is about or lies beside, not what it is.
+_LABEL_PREFIXES = ("category-", "has-", "no-", "tag-", "topic-", "with-", "without-")
 _MAX_DEPTH = 64
 
 _MARKUP = re.compile(
@@ -49,6 +51,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# The words of a name in camel case. Shorter ones also turn up by chance in generated names.
+_CAMEL_WORD = re.compile("[A-Za-z][a-z]{3,}")
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -150,7 +154,7 @@ class _Page:
         self._open_tags[element.tag] -= 1
         if not element.parts:
             return element.tag
-        # Names such as "has-sidebar", and forms, are also found on what encloses a whole page.
+        # Names such as "sidebar-left", and forms, are also found on what encloses a whole page.
         may_enclose = element.tag in LAYOUT_TAGS and not element.is_header
         if element.has_title and (element.has_landmark or may_enclose):
             element.is_furniture = False
@@ -176,11 +180,14 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
 
     The symbol has the tag's first name that holds no serial number.
     """
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = {tag, *re.findall("[a-z]+", names)} if tag not in ("main", "h1") else set()
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    is_furniture = is_hidden or bool(words & _FURNITURE_WORDS)
-    lasting = [name for name in names.split() if not re.search(r"[-_\d]\d", name)]
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    given = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+    names = " ".join(name for name in given if not name.lower().startswith(_LABEL_PREFIXES))
+    words = {tag, *re.findall("[a-z]+", names.lower()), *map(str.lower, _CAMEL_WORD.findall(names))}
+    if tag in ("main", "h1"):
+        words.clear()
+    style = values.get("style", "").lower().replace(" ", "")
+    is_furniture = "hidden" in values or "display:none" in style or bool(words & _FURNITURE_WORDS)
+    lasting = [name for name in names.lower().split() if not re.search(r"[-_\d]\d", name)]
     symbol = ".".join([tag, *lasting[:1]]) + "!" * is_furniture
     return symbol, is_furniture, bool(words & _HEADER_WORDS)

@@ -74,6 +74,9 @@ def test_mismatches_become_slots_options_and_repeats(pages, expected):
         ("<main><section>a</section><section>a far longer one</section>", "a\na far longer one"),
         ("<h1>T</h1><div class=x><p>much more than the title</div>", "T\nmuch more than the title"),
         ("<article><p>a<div class=ad-top>no</div><p><a href=x>b</a><td>c<td>d", "a\nb\nc\nd"),
+        ("<article class='post category-social tag-cookies'><h2>T</h2><p>a", "T\na"),
+        ("<article><p>a<div class=shareTools>no</div><div CLASS=xAdK>b</div>", "a\nb"),
+        ("<article><p>a<div><h3>2 comments</h3><p>no</div><h3>2 ways</h3>", "a\n2 ways"),
     ],
 )
 def test_single_pages(source, expected):
@@ -102,6 +105,8 @@ def test_the_wrapper_finds_what_a_single_page_cannot():
         "<div>{links}</div><div><h1>{title}</h1>{body}</div><div><h3>Talk</h3>{talk}</div>",
         "<div class=x1>{links}</div><div class=x2><p>{title}{body}</div><div class=x3>{talk}</div>",
         "<main><h1>{title}</h1>{body}<section><h2>Talk</h2>{talk}</section></main>",
+        "<main><h1>{title}</h1><div class=x1>{body}</div><div class=x2>{talk}</div></main>",
+        "<div class=x1><h1>{title}</h1>{body}<div class=x2><h3>{n} replies</h3>{talk}</div></div>",
         "<form><div>{links}</div><div class='post-{n} post'><h1>{title}</h1>{body}</div></form>",
         "<div class=with-sidebar><div><h1>{title}</h1>{body}</div><div class=sidebar>{teaser}",
     ],
@@ -122,6 +127,20 @@ def test_common_layouts(layout):
     assert [extract(source, *site).split("\n") for source in site] == [article(n) for n in range(6)]
 
 
+@pytest.mark.parametrize("lead, least", [("h2", 0), ("b", 2)])
+def test_headed_steps_and_interviews_are_not_taken_for_comments(lead, least):
+    def turns(n):
+        return [(f"Turn {n}.{at}", prose(10 * n + at, 8)) for at in range(least + n)]
+
+    def page(n):
+        records = "".join(f"<div><{lead}>{name}</{lead}><p>{said}</div>" for name, said in turns(n))
+        return f"<main><h1>Title {n}</h1><p>{prose(n, 12)}<div class=x>{records}</div></main>"
+
+    site = [page(n) for n in range(5)]
+    expected = ["Title 4", prose(4, 12), *(text for turn in turns(4) for text in turn)]
+    assert extract(site[4], *site).split("\n") == expected
+
+
 def test_copies_of_a_page_are_not_taken_for_template():
     copies = [f"<h1>Title</h1><p>The same long text<p>{number}" for number in range(5)]
     assert extract(*copies) == "Title\nThe same long text\n0"
