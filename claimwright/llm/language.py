@@ -99,7 +99,9 @@ def learn_languages(
 
     An n-gram joins a language if its rate there is at least `min_relative_rate` times its highest
     rate in any language, which keeps quotations and wrong labels out. The filters never exceed
-    `max_bytes`: more n-grams only raise the false positive rates, which are measured.
+    `max_bytes`: more n-grams raise the false positive rates, which are measured. A language with
+    more n-grams than slots would fill its filter and match nothing, so its filter takes only those
+    that make up one slot's share of its text, which always fit.
     """
     labelled = docs.where(F.isnotnull("lang")).select("lang", utf8("text").alias("text"))
     schema = "lang string, gram long, n long"
@@ -112,21 +114,26 @@ def learn_languages(
     if not totals:
         return LanguageFilters([], orders, np.zeros((1, 2), np.uint8), np.zeros(0))
 
-    numbered = [(row.lang, bit, row.n) for bit, row in enumerate(totals)]
-    numbered = docs.sparkSession.createDataFrame(numbered, "lang string, bit int, total long")
+    n_planes = (len(totals) + 7) // 8
+    wanted = 2 * _SLOTS_PER_GRAM * max(row.grams for row in totals)
+    n_slots = 1 << max(min(wanted, max_bytes // n_planes).bit_length() - 1, 1)
+    shape = n_planes, n_slots
+
+    numbered = docs.sparkSession.createDataFrame(
+        [(row.lang, bit, row.n, row.grams <= n_slots) for bit, row in enumerate(totals)],
+        "lang string, bit int, total long, all_fit boolean",
+    )
     rate = F.col("n") / F.col("total")
     members = (
         counts.join(F.broadcast(numbered), "lang")
         .withColumn("relative", rate / F.max(rate).over(Window.partitionBy("gram")))
         .where(F.col("relative") >= min_relative_rate)
+        .where(F.col("all_fit") | (rate >= 1 / n_slots))
         .select("gram", "bit")
     )
-    n_planes = (len(totals) + 7) // 8
-    wanted = 2 * _SLOTS_PER_GRAM * max(row.grams for row in totals)
-    shape = n_planes, 1 << max(min(wanted, max_bytes // n_planes).bit_length() - 1, 1)
     planes = reduce_arrays(members, lambda rows: [_insert(rows, shape)], np.bitwise_or, np.uint8)
     release(counts)
-    planes = planes.reshape(shape)
+    planes = np.zeros(shape, np.uint8) if planes is None else planes.reshape(shape)
     filled = [np.count_nonzero(planes[bit // 8] & 1 << bit % 8) for bit in range(len(totals))]
     rates = (np.array(filled) / shape[1]) ** len(_PROBES)
     return LanguageFilters([row.lang for row in totals], orders, planes, rates)

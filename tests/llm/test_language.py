@@ -58,6 +58,16 @@ def test_false_positives_of_crowded_filters_are_taken_off(spark):
     assert np.abs(crowded.shares([foreign.encode()])).max() < 0.05
 
 
+def test_a_long_tail_of_rare_ngrams_does_not_fill_the_filters(spark):
+    # Made-up strings of ideographs stand in for the rare n-grams of a very large corpus.
+    rare = np.random.default_rng(0).integers(0x4E00, 0x9FA0, (len(SYLLABLES), 25_000))
+    tail = [doc(0, "".join(map(chr, own)), lang) for lang, own in zip(SYLLABLES, rare, strict=True)]
+    small = learn_languages(table(spark, TRAINING * 8 + tail), max_bytes=8192)
+    assert small.false_positive_rates.max() < 0.25
+    rows = [doc(at, prose(at, 30, lang), lang) for at, lang in enumerate([*SYLLABLES] * 3, 100)]
+    assert in_order(keep_identified(table(spark, rows), small)) == in_order(table(spark, rows))
+
+
 def test_more_than_eight_languages_take_further_planes(spark):
     rows = [doc(at, f"{letter * 3}a {letter}o", letter) for at, letter in enumerate("bcdfghjklmn")]
     many = learn_languages(table(spark, rows))
