@@ -18,7 +18,7 @@ from claimwright.llm.lines import drop_common_lines
 from claimwright.llm.mixing import balanced_mixture, sample_mixture
 from claimwright.llm.near_duplicates import drop_near_duplicates
 from claimwright.llm.packing import pack_documents
-from claimwright.storage import materialize
+from claimwright.storage import materialize, rematerialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed pieces of `documents`. Every stage is written to shared Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """The packed pieces of `documents`. Every stage is written to shared Parquet and read again.
+
+    A stage's files are released once the next is written, so at most two are stored at a time.
+    """
+    first, *later = (stage for _, stage in STAGES)
+    docs = materialize(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
+    for stage in later:
+        docs = rematerialize(docs, stage(spark, docs, sf_dir))
     return docs

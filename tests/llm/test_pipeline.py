@@ -2,10 +2,12 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from claimwright import storage
 from claimwright.storage import materialize
 from tests.llm.support import DOCUMENTS, ODD_DOCUMENTS, SYLLABLES, doc, prose, table
 
@@ -37,6 +39,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert ids["packing"] == ids["source_mixing"]
 
 
+def test_a_run_leaves_no_copy_of_the_texts_in_scratch_space(spark, tmp_path, monkeypatch):
+    scratch = storage.Folder(spark, str(tmp_path / "scratch"))
+    monkeypatch.setattr(storage, "scratch_folder", lambda _: scratch.temporary_child("step").path)
+    rows = [dict(zip(DOCUMENTS.names, doc(at, prose(at)), strict=True)) for at in range(20)]
+    pq.write_table(pa.Table.from_pylist(rows, DOCUMENTS), tmp_path / "documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+    files = tmp_path.glob("scratch/**/*.parquet")
+    stored = {name for file in files for name in pq.read_schema(file).names}
+    assert "ids" in stored and "text" not in stored
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     pq.write_table(DOCUMENTS.empty_table(), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
