@@ -38,7 +38,11 @@ def unscored_view(
     frame_days: Sequence[int],
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """`merged_view` with each claim's policy and history, ready for `with_fraud_flags`."""
+    """`merged_view` with each claim's policy and history, ready for `with_fraud_flags`.
+
+    The steps are those of a stored run, but the history comes first. It reads the claims of hot
+    customers twice, which would repeat the policy join when no layer is stored in between.
+    """
     run_time = in_utc(run_time)
     hot = HotKeys.of(bronze, "customer_id", "policy_id")
     claims = with_customer_history(merged_view(bronze, carry), frame_days, hot)

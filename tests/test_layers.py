@@ -10,6 +10,8 @@ from claimwright.layers.enriched import enrich_claims, merge_enriched
 from claimwright.layers.freshness import StalePoliciesError, require_fresh
 from claimwright.layers.gold import score_claims
 from claimwright.layers.kpi import daily_kpi
+from claimwright.layers.views import current_gold
+from claimwright.sources.dataset import Dataset
 from tests.support.comparing import assert_same_rows, by_key, column, tuples
 from tests.support.faults import Stopped, StoppingLake, restart_until_done, stopping_at_rename
 from tests.support.rows import at, claim, claims_frame, policies_frame, policy
@@ -149,3 +151,11 @@ def test_a_frame_spans_thirty_days_and_keeps_undated_claims_apart(spark):
 def test_a_row_without_an_id_adds_its_amount_and_flag_but_no_claim(spark):
     gold = gold_of(spark, claim(), claim(None, policy_id="unknown"))
     assert tuples(daily_kpi(gold)) == [(date(2025, 6, 1), 1, 200.0, 1)]
+
+
+def test_the_gold_view_equals_gold_built_layer_by_layer(spark, folders):
+    data = Dataset(spark, folders["awkward"])
+    silver = claims_silver.refine_claims(data.claims_bronze, data.period.now).where("is_valid")
+    active = policy_silver.active_policies(data.policy_raw, data.period.today)
+    layered = score_claims(enrich_claims(silver, active, data.period.now))
+    assert_same_rows(current_gold(data).select(layered.columns), layered)

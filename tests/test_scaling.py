@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimwright.layers.loads import split_deliveries
 from claimwright.layers.versions import current_claims, current_policies
 from claimwright.layers.views import current_gold
-from claimwright.network import sharing, visits
+from claimwright.network import communities, sharing, visits
 from claimwright.operators.frames import with_frame_totals
 from claimwright.operators.joins import lookup
 from claimwright.operators.latest import lookup_latest
@@ -134,6 +134,14 @@ def test_gold_needs_no_broadcast_no_single_task_and_no_python(spark, folders, co
     assert not re.search("Broadcast|Cartesian|SinglePartition|EvalPython", plan)
 
 
+def test_gold_without_hot_keys_takes_six_shuffles(spark, folders, configured, capsys, monkeypatch):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(HotKeys, "of", lambda *_: NO_HOT_KEYS)
+    plan = plan_of(current_gold(Dataset(spark, folders["awkward"])), capsys)
+    # Claims by delivery, claim, customer and policy; policies to be ranked and to be joined.
+    assert len(re.findall(r"^\(\d+\) Exchange$", plan, re.MULTILINE)) == 6
+
+
 def scanned_rows(result):
     """How many rows the Parquet scans of a plan deliver when it is run."""
     result.collect()
@@ -198,6 +206,23 @@ def test_known_shares_spread_a_hot_key_like_a_sample_does(lopsided):
     assert largest_task_share(lookup(lopsided, sizes, ["key"], hot=hot), "count") < 0.12
 
 
+def test_a_community_is_salted_in_every_turn_in_which_it_is_large(spark, monkeypatch):
+    is_salted = []
+
+    def watched(facts, dimension, keys, *how, hot):
+        if "volume" in dimension.columns:
+            parts = dimension.where("community = 'hospital:chain'").select(hot.parts(keys))
+            is_salted.append(parts.first()[0] > 8)
+        return lookup(facts, dimension, keys, *how, hot=hot)
+
+    monkeypatch.setattr(communities, "lookup", watched)
+    venues = [f"hospital:{n if n % 3 else 'chain'}" for n in range(300)]
+    edges = [(f"u{n}", venue, 100, venue) for n, venue in enumerate(venues)]
+    schema = "customer string, venue string, weight long, community string"
+    communities.find_communities(frame(spark, edges, schema))
+    assert len(is_salted) >= 4 and all(is_salted)
+
+
 def sizes_of_rewritten(module, column, monkeypatch):
     """A list that gets the size of each table with `column` that a loop of `module` stores."""
     sizes = []
