@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimwright.functions.rules import coverage_columns
 from claimwright.layers.versions import newest_claim_rows
 from claimwright.operators.joins import lookup
-from claimwright.operators.skew import HotKeys
+from claimwright.operators.skew import ROUTE, HotKeys
 from claimwright.periods import in_utc
 from claimwright.schemas import CLAIMS_ENRICHED
 from claimwright.sources.lake import Lake
@@ -26,8 +26,9 @@ class MergeCounts(NamedTuple):
 
 
 def policy_terms(active: DataFrame) -> DataFrame:
-    """The columns of a policy that its claims take over."""
+    """The columns of a policy that its claims take over, and its route to them if it has one."""
     return active.select(
+        *(name for name in active.columns if name == ROUTE),
         "policy_id",
         "policy_start_date",
         "policy_end_date",

@@ -29,7 +29,13 @@ def refine_policies(policy_raw: DataFrame, run_date: date) -> DataFrame:
 
 def active_policies(policy_raw: DataFrame, run_date: date) -> DataFrame:
     """What the active table holds after a refresh on `run_date`."""
-    return refine_policies(policy_raw, run_date).where(F.col("policy_status") == ACTIVE)
+    return active_among(current_policies(policy_raw), run_date)
+
+
+def active_among(policies: DataFrame, run_date: date) -> DataFrame:
+    """Those of the current `policies` that are active on `run_date`, with that status."""
+    judged = policies.withColumn("policy_status", policy_status(run_date))
+    return judged.where(F.col("policy_status") == ACTIVE)
 
 
 def stored_policies(lake: Lake) -> DataFrame:

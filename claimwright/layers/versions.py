@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.rules import is_usable_policy
-from claimwright.operators.latest import latest_per_key, latest_with_totals
+from claimwright.operators.latest import latest_per_key, latest_with_totals, routed_latest
+from claimwright.operators.skew import NO_HOT_KEYS, HotKeys
 from claimwright.schemas import CLAIMS_BRONZE, POLICY_RAW
 
 
@@ -62,9 +63,17 @@ def current_policies(policy_raw: DataFrame, *columns: str) -> DataFrame:
     Unusable rows are dropped first, so a broken amendment never hides the version before it.
     """
     wanted = ["policy_id", *columns] if columns else POLICY_RAW.names
-    usable = policy_raw.where(is_usable_policy())
-    versions = usable.select(deciding_columns(POLICY_PRECEDENCE, wanted))
-    return newest_policy_rows(versions, ["policy_id"]).select(wanted)
+    return routed_policies(policy_raw, NO_HOT_KEYS, wanted).select(wanted)
+
+
+def routed_policies(
+    policy_raw: DataFrame, hot: HotKeys, wanted: Sequence[str] = tuple(POLICY_RAW.names)
+) -> DataFrame:
+    """At least the `wanted` columns of `current_policies`, placed for a `lookup` with `hot`."""
+    deciding = deciding_columns(POLICY_PRECEDENCE, wanted)
+    versions = policy_raw.where(is_usable_policy()).select(deciding)
+    order = [name for name in deciding if name != "policy_id"]
+    return routed_latest(versions, ["policy_id"], order, hot)
 
 
 def known_policies(policy_raw: DataFrame, *columns: str) -> DataFrame:

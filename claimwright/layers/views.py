@@ -10,8 +10,13 @@ from claimwright.functions.rules import STANDARD_RULES, is_valid_claim
 from claimwright.layers.claims_silver import WITHIN_DELIVERY
 from claimwright.layers.enriched import with_policy
 from claimwright.layers.gold import with_customer_history, with_fraud_flags
-from claimwright.layers.policy_silver import active_policies
-from claimwright.layers.versions import CLAIM_PRECEDENCE, deciding_columns, newest_claim_rows
+from claimwright.layers.policy_silver import active_among
+from claimwright.layers.versions import (
+    CLAIM_PRECEDENCE,
+    deciding_columns,
+    newest_claim_rows,
+    routed_policies,
+)
 from claimwright.operators.skew import HotKeys
 from claimwright.periods import end_of, in_utc
 from claimwright.sources.dataset import Dataset
@@ -46,8 +51,8 @@ def unscored_view(
     run_time = in_utc(run_time)
     hot = HotKeys.of(bronze, "customer_id", "policy_id")
     claims = with_customer_history(merged_view(bronze, carry), frame_days, hot)
-    enriched = with_policy(claims, active_policies(policy_raw, run_time.date()), hot)
-    return enriched.withColumn("ingestion_time", F.lit(run_time))
+    active = active_among(routed_policies(policy_raw, hot), run_time.date())
+    return with_policy(claims, active, hot).withColumn("ingestion_time", F.lit(run_time))
 
 
 def gold_view(

@@ -34,9 +34,11 @@ def lookup(
     Other skew is split by adaptive execution. Spark can do that only for a join that sits directly
     on two shuffles, and joining on a computed route keeps it from reusing either side's earlier
     partitioning. Nothing is hinted: a side is broadcast only if Spark measures it to be small.
+
+    A dimension from `routed_latest`, for the same `hot` keys, has its routes and stays where it is.
     """
-    left, right = hot.route(facts, keys), hot.route_copies(dimension, keys)
-    return equi_join(left, right, [ROUTE, *keys], how, nulls_match).drop(ROUTE)
+    routed = dimension if ROUTE in dimension.columns else hot.route_copies(dimension, keys)
+    return equi_join(hot.route(facts, keys), routed, [ROUTE, *keys], how, nulls_match).drop(ROUTE)
 
 
 def equi_join(

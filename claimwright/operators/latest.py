@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwright.operators.joins import equi_join
-from claimwright.operators.skew import NO_HOT_KEYS, ROUTE
+from claimwright.operators.joins import lookup
+from claimwright.operators.skew import NO_HOT_KEYS, ROUTE, HotKeys
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -18,7 +18,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     reaches its reducer as one row per task. The hash leads the partitioning because Spark's sort
     is fast only when the first eight bytes of a key differ, and business ids share a long prefix.
     """
-    return _routed_latest(rows, keys, order).drop(ROUTE)
+    return routed_latest(rows, keys, order).drop(ROUTE)
+
+
+def routed_latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
+    """`latest_per_key`, with the `ROUTE` that a `lookup` with the same `hot` keys joins on.
+
+    Unless some key is hot, ranking and joining then share one shuffle. Otherwise the winners are
+    shuffled again, which is cheaper than a second scan for the versions of the hot keys.
+    """
+    ranking = Window.partitionBy(ROUTE, *keys).orderBy(*map(F.desc_nulls_last, order))
+    ranked = NO_HOT_KEYS.route(rows, keys).withColumn("_rank", F.row_number().over(ranking))
+    winners = ranked.where("_rank = 1").drop("_rank")
+    return hot.route_copies(winners, keys) if hot.has_any(keys) else winners
 
 
 def lookup_latest(
@@ -28,8 +42,7 @@ def lookup_latest(
 
     The join runs where the versions were ranked, so they are shuffled only once.
     """
-    routed, latest = NO_HOT_KEYS.route(facts, keys), _routed_latest(versions, keys, order)
-    return equi_join(routed, latest, [ROUTE, *keys], "left").drop(ROUTE)
+    return lookup(facts, routed_latest(versions, keys, order), keys)
 
 
 def latest_with_totals(
@@ -42,9 +55,3 @@ def latest_with_totals(
     grouped = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
     summary = grouped.agg(F.max(F.struct(*order)).alias("_latest"), *totals)
     return summary.select("*", "_latest.*").drop("_hash", "_latest")
-
-
-def _routed_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    ranking = Window.partitionBy(ROUTE, *keys).orderBy(*map(F.desc_nulls_last, order))
-    ranked = NO_HOT_KEYS.route(rows, keys).withColumn("_rank", F.row_number().over(ranking))
-    return ranked.where("_rank = 1").drop("_rank")

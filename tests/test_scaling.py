@@ -12,7 +12,7 @@ from claimwright.layers.views import current_gold
 from claimwright.network import communities, sharing, visits
 from claimwright.operators.frames import with_frame_totals
 from claimwright.operators.joins import lookup
-from claimwright.operators.latest import lookup_latest
+from claimwright.operators.latest import latest_per_key, lookup_latest, routed_latest
 from claimwright.operators.running import Timeline, accumulate, total
 from claimwright.operators.skew import NO_HOT_KEYS, HotKeys
 from claimwright.sketches.membership import known_id_filter, screen_unknown_ids
@@ -123,6 +123,13 @@ def test_a_join_to_the_latest_versions_reuses_their_shuffle(lopsided, capsys):
     assert len(re.findall(r"^\(\d+\) Exchange$", plan, re.MULTILINE)) == 2
 
 
+def test_a_join_to_the_latest_versions_spreads_a_hot_key(lopsided):
+    facts, hot = lopsided.selectExpr("id AS fact", "key"), HotKeys.of(lopsided, "key")
+    joined = lookup(facts, routed_latest(lopsided, ["key"], ["id"], hot), ["key"], hot=hot)
+    assert largest_task_share(joined, "id") < 0.12
+    assert_same_rows(joined, lookup(facts, latest_per_key(lopsided, ["key"], ["id"]), ["key"]))
+
+
 def test_policy_cleaning_reaches_the_scan(spark, folders, capsys):
     plan = plan_of(current_policies(Dataset(spark, folders["small"]).policy_raw), capsys)
     assert re.search(r"PushedFilters: .*GreaterThan\(sum_insured,0\.0\)", plan)
@@ -134,12 +141,12 @@ def test_gold_needs_no_broadcast_no_single_task_and_no_python(spark, folders, co
     assert not re.search("Broadcast|Cartesian|SinglePartition|EvalPython", plan)
 
 
-def test_gold_without_hot_keys_takes_six_shuffles(spark, folders, configured, capsys, monkeypatch):
+def test_gold_without_hot_keys_takes_five_shuffles(spark, folders, configured, capsys, monkeypatch):
     configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(HotKeys, "of", lambda *_: NO_HOT_KEYS)
     plan = plan_of(current_gold(Dataset(spark, folders["awkward"])), capsys)
-    # Claims by delivery, claim, customer and policy; policies to be ranked and to be joined.
-    assert len(re.findall(r"^\(\d+\) Exchange$", plan, re.MULTILINE)) == 6
+    # Claims by delivery, claim, customer and policy; policies once, to be ranked and joined.
+    assert len(re.findall(r"^\(\d+\) Exchange$", plan, re.MULTILINE)) == 5
 
 
 def scanned_rows(result):
