@@ -6,6 +6,7 @@ which rows are, so any cheaper table with a similar mix of keys may be measured
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ class HotKeys:
         """
         route = F.xxhash64(*keys)
         if self.has_any(keys):
-            salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+            salt = F.xxhash64(F.spark_partition_id(), *starmap(_hashable, rows.dtypes))
             route = route.bitwiseXOR(F.pmod(salt, self.parts(keys)))
         return rows.withColumn(ROUTE, route)
 
@@ -92,6 +93,12 @@ class HotKeys:
         return self._parts.get(tuple(keys), self._parts.get((keys[0],)))
 
 
+def _hashable(name: str, kind: str) -> Column:
+    """A column of any name, as text if it holds maps or variants, which Spark does not hash."""
+    column = F.col("`" + name.replace("`", "``") + "`")
+    return column.cast("string") if "map<" in kind or "variant" in kind else column
+
+
 def _parts_by_hash(key: Sequence[str], sample_sizes: Mapping[int, int]) -> Column | None:
     """Parts are rounded up to powers of two, so a row is tested against only a few sets."""
     hashes = defaultdict(list)

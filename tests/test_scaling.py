@@ -71,6 +71,13 @@ def test_salting_spreads_exact_copies_too(lopsided):
     assert largest_task_share(salted, "count") < 0.2
 
 
+def test_salting_takes_maps_variants_and_any_column_name(lopsided):
+    tags = F.create_map(F.lit("id"), "id")
+    facts = lopsided.select("key", tags.alias("a.`b"), F.to_variant_object(tags).alias("raw"))
+    salted = lookup(facts, lopsided.groupBy("key").count(), ["key"], hot=HotKeys.of(facts, "key"))
+    assert largest_task_share(salted, "count") < 0.12
+
+
 def test_adaptive_execution_can_split_a_lookup_into_an_aggregate(lopsided, configured):
     configured(
         {
