@@ -51,13 +51,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: the one with the smallest `doc_id`.
 
-    A null id comes last. Of rows that agree in id and text, any one stays.
+    A null id comes last. Of rows that agree in id and text, the one whose other columns sort first
+    as JSON stays, so neither the order of the rows nor a repeated task changes the result.
     """
     rank = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", document_key().alias("key"))
     grouped = _group(docs, rank, shingle_words, max_distance)
     winners = grouped.where("rank.key = leader.key").select("rank.key").distinct()
+    others = F.to_json(F.col("doc").dropFields("text"))
     # Spark thins out repeated rows before the shuffle, which the join then reuses.
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy(others))
     once = with_keys(docs).withColumn("copy", copy).where("copy = 1")
     return once.join(winners, "key", "left_semi").select("doc.*")
 

@@ -149,6 +149,19 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert in_order(drop_near_duplicates(table(spark, rows))) == in_order(table(spark, leading))
 
 
+@pytest.mark.parametrize("direction", [F.asc, F.desc])
+def test_the_order_of_rows_does_not_decide_between_equal_ids_and_texts(spark, direction):
+    docs = table(spark, [doc(1, prose(1), source=source) for source in ("books", "news", "web")])
+    tagged = docs.withColumn("tags", F.create_map("source", "lang"))
+    kept = drop_near_duplicates(tagged.repartition(1).sortWithinPartitions(direction("source")))
+    assert [(row.source, row.tags) for row in kept.collect()] == [("books", {"books": "north"})]
+
+
+def test_repeated_rows_are_thinned_before_their_texts_are_shuffled(spark, capsys):
+    drop_near_duplicates(table(spark, [doc(1, prose(1))] * 3)).explain("formatted")
+    assert "row_number(), 1, Partial" in capsys.readouterr().out
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(table(spark, [])).collect() == []
     assert near_classes(table(spark, [], PRINTS)).collect() == []
