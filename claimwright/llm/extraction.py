@@ -64,7 +64,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     no wrapper, is judged alone. Null or empty `html` gives an empty text. Copies of a page are
     recognised, so their text is not mistaken for template.
     """
-    wrappers = learn_wrappers(pages) if wrappers is None else wrappers
+    wrappers = learn_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
     hosted = pages.select("page_id", "url", _host(), utf8("html").alias("html"))
     wrapped = lookup(hosted, wrappers, ["host"], hot=HotKeys.of(hosted, "host"))
     return map_batches(wrapped, _extract, f"{hosted.schema[:2].toDDL()}, text string")
