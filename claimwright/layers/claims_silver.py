@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from claimwright.functions.rules import claim_error, is_valid_claim
-from claimwright.layers.versions import newest_claim_rows
+from claimwright.layers.versions import newest_claim_rows, newest_stored_claims
 from claimwright.periods import in_utc
 from claimwright.schemas import CLAIMS_SILVER, schema_of
 from claimwright.sources.lake import Lake
@@ -29,7 +29,7 @@ def refine_claims(
     bronze: DataFrame, run_time: datetime, keys: Sequence[str] = WITHIN_DELIVERY
 ) -> DataFrame:
     """The surviving record per key, stamped and marked valid or with its reason for rejection."""
-    return newest_claim_rows(bronze, keys).withColumns(
+    return newest_stored_claims(bronze, keys).withColumns(
         {
             "ingestion_time": F.lit(in_utc(run_time)),
             "is_valid": is_valid_claim(),

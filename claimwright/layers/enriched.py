@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.rules import coverage_columns
-from claimwright.layers.versions import newest_claim_rows
+from claimwright.layers.versions import newest_stored_claims
 from claimwright.operators.joins import lookup
 from claimwright.operators.skew import ROUTE, HotKeys
 from claimwright.periods import in_utc
@@ -54,7 +54,7 @@ def enrich_claims(
 
     Hot policies are measured on `silver` unless they are given.
     """
-    claims = newest_claim_rows(silver, ["claim_id"])
+    claims = newest_stored_claims(silver, ["claim_id"])
     has_policy = F.isnotnull("policy_status")
     audit_columns = {
         "is_valid_claim": F.col("is_valid"),

@@ -2,8 +2,8 @@
 
 A full run shuffles and rewrites the whole history every ten minutes. Here new silver rows arrive
 as a stream, together with the claims whose policy has changed. Of the history, only the months and
-key ranges that a batch touches are scanned, and they are filtered by semi-joins, which Spark
-broadcasts as long as the changes are small enough.
+key ranges that a batch touches are scanned, and they are sifted where they are read, so that
+little more than the affected claims is shuffled.
 
 The tables end up as after a first full run, in which the records without an id count as versions
 of one claim. Only a row's `ingestion_time` differs: it stays that of the last run that touched its
@@ -12,7 +12,7 @@ claim. The gold snapshot is not maintained.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.rules import STANDARD_RULES, FraudRules
@@ -22,14 +22,16 @@ from claimwright.layers.export import Export
 from claimwright.layers.gold import with_customer_history, with_fraud_flags
 from claimwright.layers.kpi import daily_kpi
 from claimwright.operators.joins import lookup
+from claimwright.operators.sieve import KeySieve, only_matching, sift
 from claimwright.operators.skew import HotKeys
 from claimwright.schemas import CLAIM_DELIVERED, CLAIMS_ENRICHED, CLAIMS_GOLD
 from claimwright.sources.lake import Lake
 from claimwright.sources.streams import drain
 from claimwright.sources.tables import Snapshot
-from claimwright.storage import materialize, release
+from claimwright.storage import materialize, release, rematerialize
 
 _VISIT = ["customer_id", "claim_date"]
+_COPIED = [name for name in CLAIMS_GOLD.names if name in CLAIMS_ENRICHED.names]
 
 
 def catch_up_gold(
@@ -51,18 +53,22 @@ def catch_up_gold(
     # An upsert never matches a null id, so each batch takes that claim out and puts it back.
     no_id = lake.spark.sql("SELECT CAST(NULL AS string) AS claim_id")
 
-    def refresh(batch: DataFrame, token: str) -> None:
-        arrived = materialize(batch)
+    def refresh(arrived: DataFrame, token: str) -> None:
         hot = HotKeys.of(arrived, "policy_id", *_VISIT)
 
         ids = arrived.select("claim_id").union(no_id).distinct()
-        replaced = materialize(_as_delivered(lake.claims_enriched.read_matching(ids, before=token)))
+        replaced = materialize(_as_delivered(lake.claims_enriched.read_many(ids, before=token)))
         versions = arrived.unionByName(replaced).withColumn("is_valid", F.lit(True))
         enriched = enrich_claims(versions, active, run_time, hot)
         current = lake.claims_enriched.upsert(enriched, token, remove=no_id, check_keys=False)
 
-        touched = current.select(_VISIT).union(replaced.select(_VISIT))
-        context = materialize(_claims_near(lake, touched, rules.frame_days, hot))
+        scratch = [replaced]
+        if lake.claims_enriched.is_blank(before=token):
+            context = current.select(*_COPIED, F.lit(True).alias("is_affected"))
+        else:
+            touched = current.select(_VISIT).union(replaced.select(_VISIT))
+            context = _claims_near(lake, touched, rules.frame_days, hot)
+            scratch.append(context)
         affected = _rescore(context, rules)
         rescored = lake.claims_gold.upsert(affected, token, remove=no_id, check_keys=False)
 
@@ -70,7 +76,7 @@ def catch_up_gold(
         days = materialize(days.distinct())
         lake.daily_kpi.replace(_with_days_recounted(lake, days, hot), token)
         export.add_gold_changes(rescored, token)
-        release(arrived, replaced, context, days)
+        release(*scratch, days)
 
     accepted = lake.claims_silver.stream(lake.bookmark(stream_name))
     outdated = lake.claims_to_rejudge.stream(lake.bookmark(f"{stream_name}_outdated"))
@@ -96,15 +102,18 @@ def _queue_outdated_claims(lake: Lake, active: DataFrame, token: str) -> None:
         return
     terms = policy_terms(active)
     in_force = F.struct(*terms.drop("policy_id").columns)
-    claims = _as_delivered(lake.claims_enriched.read(), in_force.alias("judged_by"))
+    claims = lake.claims_enriched.read()
+    applied = claims.select(terms.columns).distinct().select("policy_id", in_force.alias("applied"))
+    differing = lookup(applied, terms, ["policy_id"]).where(F.col("applied") != in_force)
+    outdated = materialize(differing.select("policy_id", "applied.*"))
     hot = HotKeys.of(lake.claims_silver.read(), "policy_id")
-    compared = lookup(claims, terms, ["policy_id"], hot=hot)
-    lake.claims_to_rejudge.append(compared.where(F.col("judged_by") != in_force), token)
+    lake.claims_to_rejudge.append(_as_delivered(only_matching(claims, outdated, hot)), token)
+    release(outdated)
 
 
-def _as_delivered(enriched: DataFrame, *more: Column) -> DataFrame:
+def _as_delivered(enriched: DataFrame) -> DataFrame:
     renamed = enriched.withColumnRenamed("claim_source_file", "source_file")
-    return renamed.select(*CLAIM_DELIVERED.names, *more)
+    return renamed.select(CLAIM_DELIVERED.names)
 
 
 def _claims_near(lake: Lake, touched: DataFrame, frame_days: int, hot: HotKeys) -> DataFrame:
@@ -114,7 +123,7 @@ def _claims_near(lake: Lake, touched: DataFrame, frame_days: int, hot: HotKeys)
     stretch and the next, and their frames reach back no further than the stretch before.
     """
     stretch, offset = F.floor(F.unix_date("claim_date") / (frame_days + 1)), F.col("offset")
-    nearby = (
+    nearby = materialize(
         touched.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
         .groupBy("customer_id", (stretch + offset).alias("stretch"))
         .agg((F.max(offset) >= 0).alias("is_affected"))
@@ -122,11 +131,12 @@ def _claims_near(lake: Lake, touched: DataFrame, frame_days: int, hot: HotKeys)
 
     def near_a_change(claims: DataFrame) -> DataFrame:
         placed, place = claims.withColumn("stretch", stretch), ["customer_id", "stretch"]
-        return lookup(placed, nearby, place, "inner", nulls_match=True, hot=hot)
+        caught, _ = sift(placed, KeySieve.of(nearby.select(place)))
+        return lookup(caught, nearby, place, "inner", nulls_match=True, hot=hot)
 
-    copied = [name for name in CLAIMS_GOLD.names if name in CLAIMS_ENRICHED.names]
     months = _months_of(nearby.select("stretch").distinct(), frame_days + 1)
-    return lake.claims_enriched.read_filtered(near_a_change, months).select(*copied, "is_affected")
+    near = lake.claims_enriched.read_filtered(near_a_change, months)
+    return rematerialize(nearby, near.select(*_COPIED, "is_affected"))
 
 
 def _months_of(stretches: DataFrame, length: int) -> DataFrame:

@@ -10,7 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.rules import is_usable_policy
-from claimwright.operators.latest import latest_per_key, latest_with_totals, routed_latest
+from claimwright.operators.latest import (
+    latest_per_key,
+    latest_with_totals,
+    routed_latest,
+    sifted_latest,
+)
 from claimwright.operators.skew import NO_HOT_KEYS, HotKeys
 from claimwright.schemas import CLAIMS_BRONZE, POLICY_RAW
 
@@ -34,7 +39,12 @@ def deciding_columns(precedence: Sequence[str], wanted: Sequence[str]) -> list[s
 
 def newest_claim_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One claim row per key, null being a value, judged on the bronze columns that are present."""
-    return _newest(rows, keys, CLAIM_PRECEDENCE)
+    return latest_per_key(rows, keys, _order(rows, keys, CLAIM_PRECEDENCE))
+
+
+def newest_stored_claims(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`newest_claim_rows` for rows that are cheap to read again. Only rivals are shuffled."""
+    return sifted_latest(rows, keys, _order(rows, keys, CLAIM_PRECEDENCE))
 
 
 def summarize_claim_rows(
@@ -47,7 +57,7 @@ def summarize_claim_rows(
 
 def newest_policy_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One policy row per key, judged on the raw columns that are present."""
-    return _newest(rows, keys, POLICY_PRECEDENCE)
+    return latest_per_key(rows, keys, _order(rows, keys, POLICY_PRECEDENCE))
 
 
 def current_claims(bronze: DataFrame, *columns: str) -> DataFrame:
@@ -92,6 +102,6 @@ def known_policies(policy_raw: DataFrame, *columns: str) -> DataFrame:
     return policies.select("policy_id", *columns, "is_usable", "records", "usable_records")
 
 
-def _newest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+def _order(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> list[str]:
     judged = set(rows.columns) - set(keys)
-    return latest_per_key(rows, keys, [name for name in precedence if name in judged])
+    return [name for name in precedence if name in judged]

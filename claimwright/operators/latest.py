@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.operators.joins import lookup
+from claimwright.operators.sieve import KeySieve, sift
 from claimwright.operators.skew import NO_HOT_KEYS, ROUTE, HotKeys
 
 
@@ -21,6 +22,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return routed_latest(rows, keys, order).drop(ROUTE)
 
 
+def sifted_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`latest_per_key` for stored `rows`, which it reads three times.
+
+    A row that is alone with its key has won already, so only the others are sorted and shuffled.
+    """
+    rivals, alone = sift(rows, KeySieve.of_repeats(rows, keys).stored())
+    return alone.unionByName(latest_per_key(rivals, keys, order))
+
+
 def routed_latest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys = NO_HOT_KEYS
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """A Spark session with the settings the jobs run best under."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,20 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+@contextmanager
+def overriding(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Give a setting of the session another value for a while."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process's JVM."""
     master = spark.sparkContext.master

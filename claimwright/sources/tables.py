@@ -22,11 +22,12 @@ from pyspark.sql.types import BooleanType, DateType, StringType, StructType
 
 from claimwright.functions.rules import all_present
 from claimwright.operators.joins import lookup, may_be_among
+from claimwright.operators.sieve import only_matching, without_matching
 from claimwright.operators.skew import NO_HOT_KEYS, HotKeys
 from claimwright.schemas import schema_of
 from claimwright.sources.files import file_stream
 from claimwright.sources.names import CatalogEntry
-from claimwright.storage import Folder
+from claimwright.storage import Folder, without_sorting, writer
 
 _RESET, _FULL, _PART, _MERGED = "reset", "full", "part", "merged"
 _MONTH = "stored_month"
@@ -147,7 +148,8 @@ class Table:
         Each half can then be handed to one table of this schema on the same file system.
         """
         sided = self._conform(rows).withColumn("met", condition.eqNullSafe(True))
-        return halves(self._write_out(sided, "met").folder)
+        with without_sorting(rows.sparkSession, subfolders=2):
+            return halves(self._write_out(sided, "met").folder)
 
     def stage_apart(self, rows: DataFrame, group: Column) -> Staged:
         """Write `rows` such that no file mixes values of `group`."""
@@ -190,6 +192,10 @@ class Table:
         """The version at which the table was last replaced or reset; 0 if it never was."""
         return max((w.number for w in self._writes() if w.kind in (_FULL, _RESET)), default=0)
 
+    def is_blank(self, before: str | None = None) -> bool:
+        """Whether nothing was written since the last reset, up to the write `before`."""
+        return not self._live_writes(before)
+
     def has_write(self, token: str) -> bool:
         """Whether a write with this token has been completed."""
         return self._find(token) is not None
@@ -248,7 +254,7 @@ class Table:
 
     def _write_out(self, rows: DataFrame, *subfolders: str) -> Staged:
         pending = self._new_pending()
-        rows.write.partitionBy(*subfolders).parquet(pending.path)
+        writer(rows).partitionBy(*subfolders).parquet(pending.path)
         return Staged(pending)
 
     def _publish(self, staged: Staged, kind: str, token: str | None) -> _Write:
@@ -271,6 +277,8 @@ class KeyedTable(Table):
     """
 
     MIN_BYTES_TO_FOLD = 64 << 20
+    # Spark broadcasts the keys of smaller changes by itself.
+    MIN_BYTES_TO_SIFT = 256 << 10
 
     def __init__(
         self,
@@ -307,6 +315,12 @@ class KeyedTable(Table):
             return self._resolve(writes, by_key=matching, within=wanted)
         return self._resolve(writes, by_value=matching, within=wanted)
 
+    def read_many(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
+        """`read_matching` for more keys than can be broadcast. Few other rows are shuffled."""
+        keys = wanted.select(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys))
+        writes = self._live_writes(before)
+        return self._resolve(writes, by_key=lambda rows: only_matching(rows, keys), within=keys)
+
     def upsert(
         self,
         rows: DataFrame | Staged,
@@ -366,7 +380,7 @@ class KeyedTable(Table):
         gone = source.where(self._can_match()).select(self.keys)
         gone = gone if remove is None else gone.union(remove.select(self.keys))
         unmatched = lookup(self.read(), gone, self.keys, "left_anti", nulls_match=True)
-        unmatched.withColumn("is_unmatched", F.lit(True)).write.parquet(pending.path, "append")
+        writer(unmatched.withColumn("is_unmatched", F.lit(True))).parquet(pending.path, "append")
 
     def _can_match(self) -> Column:
         return F.lit(True) if self.nulls_match else all_present(*self.keys)
@@ -394,7 +408,11 @@ class KeyedTable(Table):
         if len(writes) > 1:
             later = by_key(self._changes(writes[1:]))
             gone = later.where(self._can_match() | F.col("is_removal")).select(self.keys)
-            kept = lookup(rows, gone, self.keys, "left_anti", nulls_match=True)
+            changed_bytes = sum((self.folder / write.name).size() for write in writes[1:])
+            if changed_bytes > self.MIN_BYTES_TO_SIFT:
+                kept = without_matching(rows, gone)
+            else:
+                kept = lookup(rows, gone, self.keys, "left_anti", nulls_match=True)
             rows = kept.unionByName(by_value(self._newest(later) if len(writes) > 2 else later))
         return rows.where("is_removal IS NULL").drop("is_removal", "is_unmatched", "write", _MONTH)
 

@@ -1,13 +1,13 @@
 """Folders on the cluster's shared file system, and scratch space that outlives any executor."""
 
 import tempfile
-from contextlib import closing
+from contextlib import AbstractContextManager, closing
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from claimwright.session import is_local
+from claimwright.session import is_local, overriding
 
 # What this process has made for its own use, and may therefore remove.
 _scratch_paths: set[str] = set()
@@ -101,6 +101,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, shared).temporary_child("claimwright").path
 
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of Parquet that compresses with Zstandard, unless the session names a codec."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return rows.write.option("compression", codec)
+
+
+def without_sorting(spark: SparkSession, subfolders: int) -> AbstractContextManager:
+    """A context in which a task fills so many `subfolders` at once, and sorts only for the rest."""
+    return overriding(spark, "spark.sql.maxConcurrentOutputFileWriters", subfolders + 1)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared scratch space and read them back.
 
@@ -108,7 +119,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = Folder(spark, scratch_folder(spark))
-    rows.write.parquet(f"{folder.path}/rows")
+    writer(rows).parquet(f"{folder.path}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _materialized[stored] = folder
     return stored
