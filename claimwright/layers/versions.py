@@ -60,11 +60,15 @@ def newest_policy_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_per_key(rows, keys, _order(rows, keys, POLICY_PRECEDENCE))
 
 
-def current_claims(bronze: DataFrame, *columns: str) -> DataFrame:
-    """`claim_id` and `columns` of each identified claim's latest version, valid or not."""
+def current_claims(bronze: DataFrame, *columns: str, sifted: bool = False) -> DataFrame:
+    """`claim_id` and `columns` of each identified claim's latest version, valid or not.
+
+    If `sifted`, bronze is read three times, and only claims with several versions are shuffled.
+    """
     wanted = ["claim_id", *columns]
     versions = bronze.select(deciding_columns(CLAIM_PRECEDENCE, wanted))
-    return newest_claim_rows(versions.where(F.isnotnull("claim_id")), ["claim_id"]).select(wanted)
+    newest = newest_stored_claims if sifted else newest_claim_rows
+    return newest(versions.where(F.isnotnull("claim_id")), ["claim_id"]).select(wanted)
 
 
 def current_policies(policy_raw: DataFrame, *columns: str) -> DataFrame:

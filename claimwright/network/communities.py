@@ -10,13 +10,14 @@ In a ring each member uses the policies of only one or two others, and moves of
 assemble such a chain. So policies that are connected by their customers start in one community.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.network.sharing import shared_ties
 from claimwright.operators.graph import connected_components
-from claimwright.operators.joins import lookup
-from claimwright.operators.skew import HotKeys
+from claimwright.operators.joins import equi_join, lookup
+from claimwright.operators.skew import ROUTE, HotKeys, task_count
 from claimwright.storage import materialize, release
 
 # Weights are whole numbers, so that their sums do not depend on the order of the rows.
@@ -54,17 +55,24 @@ def find_communities(edges: DataFrame) -> DataFrame:
 
     `cohesion` is the share of the members' ties, by weight, that stay inside the community.
     Turns go on until modularity stops rising. Ties go to the smallest community id, so the result
-    is repeatable.
+    is repeatable. The edges are laid out once by each side, and a move shuffles one offer per edge.
     """
     edges = materialize(edges)
     hubs = HotKeys.of(edges, *_SIDES)
-    total_weight = edges.agg(F.sum("weight")).first()[0] or 1
+    total_weight, n_edges = edges.agg(F.sum("weight"), F.count("*")).first()
+    total_weight, tasks = total_weight or 1, task_count(edges.sparkSession, n_edges)
     edges = materialize(_with_degrees(edges, hubs))
+    edges_by = {side: _laid_out(edges, side, hubs, tasks) for side in _SIDES}
 
     def move(side: str, other_side: str, placed: DataFrame) -> DataFrame:
-        neighbours = placed.select(other_side, "community")
-        ties = lookup(edges.drop("community"), neighbours, [other_side], "inner", hot=hubs)
-        return materialize(_best_moves(ties, side, placed, total_weight))
+        neighbours = _with_volume(placed, other_side, total_weight)
+        neighbours = hubs.route_copies(neighbours, [other_side])
+        offers = equi_join(edges_by[other_side], neighbours, [ROUTE, other_side], "inner")
+        is_hub = hubs.parts([side]) > 1
+        # Any other node has so few offers that one task can both add them up and choose.
+        groups = offers.where(is_hub), offers.where(~is_hub).repartition(tasks, side)
+        of_hubs, of_others = (_best_moves(group, side, total_weight) for group in groups)
+        return materialize(of_others.union(of_hubs))
 
     def turn(venues: DataFrame) -> tuple[float, DataFrame, DataFrame]:
         customers = move("customer", "venue", venues)
@@ -72,10 +80,14 @@ def find_communities(edges: DataFrame) -> DataFrame:
         return (venues.agg(F.sum("gain")).first()[0] or 0) / total_weight, customers, venues
 
     start = edges.selectExpr("venue", "community", "venue_degree AS degree")
-    modularity, customers, venues = turn(materialize(start.distinct()))
-    while (following := turn(venues))[0] > modularity + _ROUNDING_ERROR:
-        release(customers, venues)
-        modularity, customers, venues = following
+    try:
+        modularity, customers, venues = turn(materialize(start.distinct()))
+        while (following := turn(venues))[0] > modularity + _ROUNDING_ERROR:
+            release(customers, venues)
+            modularity, customers, venues = following
+    finally:
+        for kept in edges_by.values():
+            kept.unpersist()
     return _describe(customers, venues)
 
 
@@ -104,17 +116,30 @@ def _with_degrees(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     return described
 
 
-def _best_moves(ties: DataFrame, side: str, placed: DataFrame, total_weight: int) -> DataFrame:
-    """Per node of `side`, the community where its ties most exceed what chance would give."""
+def _laid_out(edges: DataFrame, side: str, hubs: HotKeys, tasks: int) -> DataFrame:
+    """The edges kept on the executors, so that joins on `side` neither shuffle nor sort them."""
+    routed = hubs.route(edges.drop("community", f"{side}_degree"), [side])
+    kept = routed.repartition(tasks, ROUTE, side).sortWithinPartitions(ROUTE, side)
+    # Spark relies on the layout of kept rows only once they have been computed.
+    kept.persist(StorageLevel.DISK_ONLY).count()
+    return kept
+
+
+def _with_volume(placed: DataFrame, side: str, total_weight: int) -> DataFrame:
+    """Each node of `side` with its `community` and the `volume` of that on this side."""
     volumes = placed.groupBy("community").agg(F.sum("degree").alias("volume"))
     large = HotKeys.of_shares(volumes, "community", F.col("volume") / total_weight)
-    pulls = ties.groupBy(side, "community").agg(
+    return lookup(placed.select(side, "community"), volumes, ["community"], hot=large)
+
+
+def _best_moves(offers: DataFrame, side: str, total_weight: int) -> DataFrame:
+    """Per node of `side`, the community where its ties most exceed what chance would give."""
+    pulls = offers.groupBy(side, "community", "volume").agg(
         F.sum("weight").alias("inside"), F.max(f"{side}_degree").alias("degree")
     )
     expected = RESOLUTION * F.col("degree") * (F.col("volume") / total_weight)
     option = F.struct((expected - F.col("inside")).alias("loss"), "community", "inside", "degree")
-    options = lookup(pulls, volumes, ["community"], hot=large).groupBy(F.xxhash64(side), side)
-    best = options.agg(F.min(option).alias("best"))
+    best = pulls.groupBy(F.xxhash64(side), side).agg(F.min(option).alias("best"))
     return best.select(side, "best.*").withColumn("gain", -F.col("loss")).drop("loss")
 
 

@@ -44,6 +44,6 @@ def fraud_ring_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     edges = communities.venue_edges(
         sharing.policy_ties(data.claims_bronze, data.policy_raw),
-        visits.visit_edges(current_claims(data.claims_bronze, *visits.SIDES)),
+        visits.visit_edges(current_claims(data.claims_bronze, *visits.SIDES, sifted=True)),
     )
     return communities.find_communities(edges)

@@ -4,6 +4,7 @@ Sizes are estimated from a sample of fixed size. They decide only where rows are
 which rows are, so any cheaper table with a similar mix of keys may be measured instead.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import starmap
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 ROUTE = "_route"
 SAMPLE_ROWS_PER_PART = 32
+ROWS_PER_TASK = 250_000
 
 _PARTS_PER_TASK = 4
 _MIN_PARTS = 128
@@ -25,6 +27,11 @@ def part_count(spark: SparkSession) -> int:
     return min(max(_PARTS_PER_TASK * tasks, _MIN_PARTS), _MAX_PARTS)
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks keep all cores busy and give none much more than `ROWS_PER_TASK` rows."""
+    return max(math.ceil(n_rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
 def size_sample(rows: DataFrame) -> DataFrame:
     """About `SAMPLE_ROWS_PER_PART` random rows per part, and never more than twice as many."""
     size = SAMPLE_ROWS_PER_PART * part_count(rows.sparkSession)

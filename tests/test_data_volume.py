@@ -10,6 +10,7 @@ from claimwright.layers.claims_silver import refine_claims
 from claimwright.layers.export import Export
 from claimwright.layers.incremental import catch_up_gold
 from claimwright.layers.policy_silver import active_policies
+from claimwright.network import communities
 from claimwright.operators import sieve
 from claimwright.operators.latest import latest_per_key, sifted_latest
 from claimwright.storage import materialize
@@ -110,3 +111,22 @@ def test_a_late_claim_does_not_shuffle_the_history(spark, lake, bronze, active,
     catch_up_gold(lake, export, REPORT_TIME)
     assert 0 < shuffled(steps, "customer_id") < ROWS / 2
     assert column(lake.claims_gold.read(), "claim_count_30d") == [*[1] * (ROWS - 1), 2, 2]
+
+
+def test_a_move_between_communities_shuffles_each_edge_once(spark, written, monkeypatch):
+    edges = spark.range(ROWS).selectExpr(
+        "string(id DIV 2) AS customer", "concat('hospital:', id % 500) AS venue", "100L AS weight"
+    )
+    per_move = []
+
+    def store(rows):
+        written.clear()
+        stored = materialize(rows)
+        if "gain" in rows.columns:
+            per_move.append(shuffled(written, rows.columns[0]))
+        return stored
+
+    monkeypatch.setattr(communities, "materialize", store)
+    found = communities.find_communities(edges.withColumn("community", F.col("venue")))
+    assert column(found, "community_hospitals") == [2] * ROWS
+    assert set(per_move) == {ROWS}
