@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType, StructType
 
 from claimwright.functions.rules import all_present
-from claimwright.operators.joins import lookup, may_be_among
+from claimwright.operators.joins import equi_join, lookup, may_be_among
 from claimwright.operators.sieve import only_matching, without_matching
 from claimwright.operators.skew import NO_HOT_KEYS, HotKeys
 from claimwright.schemas import schema_of
 from claimwright.sources.files import file_stream
 from claimwright.sources.names import CatalogEntry
-from claimwright.storage import Folder, without_sorting, writer
+from claimwright.storage import Folder, materialize, without_sorting, writer
 
 _RESET, _FULL, _PART, _MERGED = "reset", "full", "part", "merged"
 _MONTH = "stored_month"
@@ -347,7 +347,7 @@ class KeyedTable(Table):
             if check_keys:
                 self._refuse_repeated_keys(staged.folder)
             if is_whole and self._live_writes():
-                self._add_unmatched(staged.folder, remove)
+                self._add_unmatched(staged.folder, remove, covers_most)
             write = self._publish(staged, _FULL if is_whole else _PART, token)
             self.compact_if_due()
         own = self._changes([write]).where("is_removal IS NULL AND is_unmatched IS NULL")
@@ -375,11 +375,17 @@ class KeyedTable(Table):
         removals = remove.select(*self.keys, F.lit(True).alias("is_removal"))
         return self._write_out(self._conform(rows).unionByName(removals, allowMissingColumns=True))
 
-    def _add_unmatched(self, pending: Folder, remove: DataFrame | None) -> None:
+    def _add_unmatched(self, pending: Folder, remove: DataFrame | None, are_few: bool) -> None:
         source = self.spark.read.schema(self.schema).parquet(pending.path)
         gone = source.where(self._can_match()).select(self.keys)
         gone = gone if remove is None else gone.union(remove.select(self.keys))
-        unmatched = lookup(self.read(), gone, self.keys, "left_anti", nulls_match=True)
+        stored = self.read()
+        if are_few:
+            # Only keys are compared, so the rows that are replaced anyway are never shuffled.
+            keys = equi_join(stored.select(self.keys), gone, self.keys, "left_anti", True)
+            unmatched = only_matching(stored, materialize(keys))
+        else:
+            unmatched = lookup(stored, gone, self.keys, "left_anti", nulls_match=True)
         writer(unmatched.withColumn("is_unmatched", F.lit(True))).parquet(pending.path, "append")
 
     def _can_match(self) -> Column:

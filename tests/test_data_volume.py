@@ -130,3 +130,12 @@ def test_a_move_between_communities_shuffles_each_edge_once(spark, written, monk
     found = communities.find_communities(edges.withColumn("community", F.col("venue")))
     assert column(found, "community_hospitals") == [2] * ROWS
     assert set(per_move) == {ROWS}
+
+
+def test_a_second_run_does_not_shuffle_the_rows_that_it_replaces(spark, lake, written):
+    rows = spark.range(ROWS).selectExpr("nullif(id, 0) AS key", "1 AS value")
+    table = lake.keyed("values", rows.schema, ["key"])
+    table.upsert(rows)
+    table.upsert(rows.where("NOT key <=> 1").withColumn("value", F.lit(2)), covers_most=True)
+    assert column(table.read(), "value") == [1, 1, *[2] * (ROWS - 1)]
+    assert shuffled(written, "value") < ROWS / 10
