@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType
 
 from claimwright.functions.times import utc_date
 from claimwright.layers.versions import newest_claim_rows
-from claimwright.operators.joins import lookup
+from claimwright.operators.sieve import only_matching, without_matching
 from claimwright.operators.skew import HotKeys
 from claimwright.schemas import CLAIMS_BRONZE, schema_of
 from claimwright.sources.lake import Lake
@@ -22,12 +22,10 @@ def split_deliveries(bronze: DataFrame, cutoff: datetime) -> tuple[DataFrame, Da
 
     The file that follows an outage can be huge, so it is spread over many tasks.
     """
-    later = materialize(bronze.where(F.col("landed_at") >= cutoff).select("source_file").distinct())
+    is_later = (F.col("landed_at") >= cutoff) & F.isnotnull("source_file")
+    later = materialize(bronze.where(is_later).select("source_file").distinct())
     hot = HotKeys.of(bronze, "source_file")
-    return (
-        lookup(bronze, later, ["source_file"], "left_anti", hot=hot),
-        lookup(bronze, later, ["source_file"], "left_semi", hot=hot),
-    )
+    return without_matching(bronze, later, hot), only_matching(bronze, later, hot)
 
 
 def apply_quarterly_loads(lake: Lake, bronze: DataFrame) -> DataFrame:

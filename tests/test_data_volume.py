@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimwright.layers.claims_silver import refine_claims
 from claimwright.layers.export import Export
 from claimwright.layers.incremental import catch_up_gold
+from claimwright.layers.loads import split_deliveries
 from claimwright.layers.policy_silver import active_policies
 from claimwright.network import communities
 from claimwright.operators import sieve
@@ -139,3 +140,11 @@ def test_a_second_run_does_not_shuffle_the_rows_that_it_replaces(spark, lake, wr
     table.upsert(rows.where("NOT key <=> 1").withColumn("value", F.lit(2)), covers_most=True)
     assert column(table.read(), "value") == [1, 1, *[2] * (ROWS - 1)]
     assert shuffled(written, "value") < ROWS / 10
+
+
+def test_splitting_deliveries_leaves_the_earlier_ones_in_place(spark, bronze, as_if_large):
+    late = [claim(name, source_file=name, landed_at=REPORT_TIME) for name in ("b.csv", None)]
+    rows = bronze.union(claims_frame(spark, claim("early", source_file="b.csv"), *late))
+    earlier, later = split_deliveries(rows, REPORT_TIME)
+    assert (earlier.count(), column(later, "claim_id")) == (ROWS + 1, ["b.csv", "early"])
+    assert shuffled([*steps_of(earlier), *steps_of(later)], "claim_amount") < ROWS / 10
