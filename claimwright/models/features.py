@@ -10,13 +10,14 @@ from claimwright.layers.versions import current_claims, current_policies
 from claimwright.models.amounts import AmountModel, common_values
 from claimwright.operators.frames import with_frame_totals
 from claimwright.operators.joins import lookup
-from claimwright.operators.skew import HotKeys
+from claimwright.operators.skew import NO_HOT_KEYS, HotKeys, task_count
 from claimwright.schemas import CLAIM_RECORD, POLICY_RECORD
 from claimwright.storage import materialize
 
 _BURST_DAYS = 7
 _USUAL_DAYS = 182
 _REPEAT_DAYS = 3
+_CASE = ["customer_id", "hospital_id", "diagnosis_code"]
 
 
 def behaviour_features(bronze: DataFrame) -> DataFrame:
@@ -29,35 +30,11 @@ def behaviour_features(bronze: DataFrame) -> DataFrame:
     claimants      customers who claim on its policy
     delay          log of the days from treatment until the claim was recorded
     """
-    claims = materialize(current_claims(bronze, *CLAIM_RECORD.names[1:]))
-    count = {"claims": F.lit(1)}
-    frames = {"near": (-_BURST_DAYS, _BURST_DAYS), "usual": (-_USUAL_DAYS, _USUAL_DAYS)}
-    repeat_frame = {"alike": (-_REPEAT_DAYS, _REPEAT_DAYS)}
-    case = ["customer_id", "hospital_id", "diagnosis_code"]
-    usage = claims.groupBy("policy_id").agg(F.count_distinct("customer_id").alias("claimants"))
+    return _with_context(bronze).select(*CLAIM_RECORD.names, *_filled(_behaviour()))
 
-    hot = HotKeys.of(claims, "customer_id", case, "policy_id")
-    rows = with_frame_totals(claims, ["customer_id"], "claim_date", count, frames, hot)
-    rows = with_frame_totals(rows, case, "claim_date", count, repeat_frame, hot)
-    rows = lookup(rows, usage, ["policy_id"], hot=hot)
-    common = common_values(claims)
-    rows = AmountModel.fit(claims, ("claim_type", "diagnosis_code")).predict(rows, common)
 
-    expected_near = 1 + (F.col("claims_usual") - 1) * _BURST_DAYS / _USUAL_DAYS
-    days_to_record = F.datediff(utc_date("created_timestamp"), "claim_date")
-    features = {
-        "amount_excess": F.log(positive_amount()) - F.log("expected_amount"),
-        "activity": F.log("claims_usual"),
-        "burst": F.log(F.col("claims_near") / expected_near),
-        "repeats": F.log("claims_alike"),
-        "claimants": F.col("claimants"),
-        "delay": F.log1p(F.abs(days_to_record)),
-    }
-    return rows.select(*claims.columns, *_filled(features))
-
-
-def with_policy_features(claims: DataFrame, bronze: DataFrame, policy_raw: DataFrame) -> DataFrame:
-    """Add how each claim fits its policy, expired or not.
+def behaviour_and_policy_features(bronze: DataFrame, policy_raw: DataFrame) -> DataFrame:
+    """The `behaviour_features`, and how each claim fits its policy, expired or not.
 
     no_policy      1 if there is no usable policy with its id
     not_holder     1 if someone else holds the policy
@@ -65,15 +42,57 @@ def with_policy_features(claims: DataFrame, bronze: DataFrame, policy_raw: DataF
     share_of_sum   the share of the insured sum that it claims, at most 1
     """
     policies = current_policies(policy_raw, *POLICY_RECORD.names[1:])
-    terms = policies.withColumnRenamed("customer_id", "holder_id")
-    rows = lookup(claims, terms, ["policy_id"], hot=HotKeys.of(bronze, "policy_id"))
+    rows = _with_context(bronze, policies.withColumnRenamed("customer_id", "holder_id"))
     features = {
         "no_policy": F.isnull("holder_id"),
         "not_holder": F.col("holder_id") != F.col("customer_id"),
         "not_covered": F.isnotnull("holder_id") & F.isnotnull("claim_date") & ~is_covered(),
         "share_of_sum": F.least(F.zeroifnull(positive_amount() / F.col("sum_insured")), F.lit(1.0)),
     }
-    return rows.select(*claims.columns, *_filled(features))
+    return rows.select(*CLAIM_RECORD.names, *_filled(_behaviour() | features))
+
+
+def _with_context(bronze: DataFrame, terms: DataFrame | None = None) -> DataFrame:
+    """Each claim's latest version with what is known of its customer, treatment and policy.
+
+    All that belongs to a policy is gathered first, so that the claims are shuffled for it once.
+    """
+    claims = materialize(current_claims(bronze, *CLAIM_RECORD.names[1:], sifted=True))
+    hot = HotKeys.of(claims, "customer_id", _CASE, "policy_id")
+    amounts = AmountModel.fit(claims, ("claim_type", "diagnosis_code"))
+    rows = amounts.predict(_with_neighbours(claims, hot), common_values(claims))
+    days_to_record = F.datediff(utc_date("created_timestamp"), "claim_date")
+    usage = claims.groupBy("policy_id").agg(F.count_distinct("customer_id").alias("claimants"))
+    if terms is not None:
+        usage = usage.join(terms, "policy_id", "left")
+    return lookup(rows.withColumn("days_to_record", days_to_record), usage, ["policy_id"], hot=hot)
+
+
+def _with_neighbours(claims: DataFrame, hot: HotKeys) -> DataFrame:
+    """Count the claims around each. Unless its customer is hot, all frames share one shuffle."""
+    count = {"claims": F.lit(1)}
+    frames = {"near": (-_BURST_DAYS, _BURST_DAYS), "usual": (-_USUAL_DAYS, _USUAL_DAYS)}
+    repeat_frame = {"alike": (-_REPEAT_DAYS, _REPEAT_DAYS)}
+
+    def counted(rows: DataFrame, among: HotKeys) -> DataFrame:
+        rows = with_frame_totals(rows, ["customer_id"], "claim_date", count, frames, among)
+        return with_frame_totals(rows, _CASE, "claim_date", count, repeat_frame, among)
+
+    is_hot, tasks = hot.parts(["customer_id"]) > 1, task_count(claims.sparkSession, claims.count())
+    ordinary = claims.where(~is_hot).repartition(tasks, "customer_id")
+    return counted(ordinary, NO_HOT_KEYS).union(counted(claims.where(is_hot), hot))
+
+
+def _behaviour() -> dict[str, Column]:
+    expected_near = 1 + (F.col("claims_usual") - 1) * _BURST_DAYS / _USUAL_DAYS
+    return {
+        "amount_excess": F.log(positive_amount()) - F.log("expected_amount"),
+        "activity": F.log("claims_usual"),
+        "burst": F.log(F.col("claims_near") / expected_near),
+        "repeats": F.log("claims_alike"),
+        "claimants": F.col("claimants"),
+        "delay": F.log1p(F.abs("days_to_record")),
+    }
 
 
 def _filled(features: dict[str, Column]) -> list[Column]:

@@ -11,6 +11,7 @@ from claimwright.layers.export import Export
 from claimwright.layers.incremental import catch_up_gold
 from claimwright.layers.loads import split_deliveries
 from claimwright.layers.policy_silver import active_policies
+from claimwright.models.fraud_probability import model_inputs
 from claimwright.network import communities
 from claimwright.operators import sieve
 from claimwright.operators.latest import latest_per_key, sifted_latest
@@ -148,3 +149,10 @@ def test_splitting_deliveries_leaves_the_earlier_ones_in_place(spark, bronze, as
     earlier, later = split_deliveries(rows, REPORT_TIME)
     assert (earlier.count(), column(later, "claim_id")) == (ROWS + 1, ["b.csv", "early"])
     assert shuffled([*steps_of(earlier), *steps_of(later)], "claim_amount") < ROWS / 10
+
+
+def test_model_inputs_count_all_neighbours_in_one_shuffle(spark, bronze, configured):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    inputs = model_inputs(bronze, policies_frame(spark, policy()))
+    assert shuffled(steps_of(inputs), "hospital_id") == ROWS
+    assert column(inputs, "not_holder") == [0.0, *[1.0] * (ROWS - 1)]
