@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from claimwright.functions.rules import claim_error, is_valid_claim
-from claimwright.layers.versions import newest_claim_rows, newest_stored_claims
+from claimwright.layers.versions import newest_stored_claims
 from claimwright.periods import in_utc
 from claimwright.schemas import CLAIMS_SILVER, schema_of
 from claimwright.sources.lake import Lake
 from claimwright.sources.streams import drain
 from claimwright.sources.tables import Staged, halves
-from claimwright.storage import Folder
+from claimwright.storage import Folder, writer
 
 ACROSS_DELIVERIES = ("customer_id", "claim_date")
 WITHIN_DELIVERY = ("source_file", *ACROSS_DELIVERIES)
@@ -89,7 +89,7 @@ def _append_backlog(lake: Lake, backlog: Folder) -> None:
             accepted, rejected = halves(backlog / f"batches/{token}")
         else:
             rivals = regrouped.where(F.col("batch") == number)
-            accepted, rejected = _split(lake, newest_claim_rows(rivals, WITHIN_DELIVERY))
+            accepted, rejected = _split(lake, newest_stored_claims(rivals, WITHIN_DELIVERY))
         lake.claims_silver.append(accepted, token)
         lake.claims_rejects.append(rejected, token)
 
@@ -103,6 +103,6 @@ def _regroup(backlog: Folder, tokens: Sequence[str]) -> DataFrame:
             staged = spark.read.schema(CLAIMS_SILVER).parquet(f"{backlog.path}/batches/{token}")
             dealt = staged.select(*CLAIMS_SILVER.names, batch).hint("rebalance", "batch")
             pending = backlog / f"_pending/{uuid4().hex}"
-            dealt.write.partitionBy("batch").parquet(pending.path)
+            writer(dealt).partitionBy("batch").parquet(pending.path)
             pending.rename_to(target)
     return spark.read.schema(schema_of(CLAIMS_SILVER, batch=LongType())).parquet(regrouped.path)

@@ -15,6 +15,7 @@ from claimwright.models.fraud_probability import model_inputs
 from claimwright.network import communities
 from claimwright.operators import sieve
 from claimwright.operators.latest import latest_per_key, sifted_latest
+from claimwright.plans.claims_run import bronze_to_gold
 from claimwright.storage import materialize
 from tests.support.comparing import assert_same_rows, column
 from tests.support.rows import REPORT_TIME, claim, claims_frame, frame, policies_frame, policy
@@ -156,3 +157,9 @@ def test_model_inputs_count_all_neighbours_in_one_shuffle(spark, bronze, configu
     inputs = model_inputs(bronze, policies_frame(spark, policy()))
     assert shuffled(steps_of(inputs), "hospital_id") == ROWS
     assert column(inputs, "not_holder") == [0.0, *[1.0] * (ROWS - 1)]
+
+
+def test_a_run_shuffles_whole_claims_only_to_their_policies(lake, bronze, active, written):
+    lake.claims_bronze.append(bronze)
+    bronze_to_gold(lake, active, REPORT_TIME, "run")
+    assert lake.claims_gold.read().count() == shuffled(written, "diagnosis_code") == ROWS
