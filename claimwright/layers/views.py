@@ -17,6 +17,7 @@ from claimwright.layers.versions import (
     newest_claim_rows,
     routed_policies,
 )
+from claimwright.operators.sieve import KeySieve, sift
 from claimwright.operators.skew import HotKeys
 from claimwright.periods import end_of, in_utc
 from claimwright.sources.dataset import Dataset
@@ -24,12 +25,23 @@ from claimwright.sources.dataset import Dataset
 _SCORING_INPUTS = ("claim_id", "policy_id", "customer_id", "claim_amount", "claim_date")
 
 
-def merged_view(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def rival_sieves(bronze: DataFrame) -> list[KeySieve]:
+    """Sieves for the records that compete with another. They serve any part of `bronze` too."""
+    return [KeySieve.of_repeats(bronze, keys).stored() for keys in (WITHIN_DELIVERY, ["claim_id"])]
+
+
+def merged_view(
+    bronze: DataFrame, carry: Sequence[str] = (), rivals: Sequence[KeySieve] = ()
+) -> DataFrame:
     """The claims that reach gold: valid survivors of their delivery, the newest per claim id.
 
-    Only the bronze columns that scoring needs, and those in `carry`, are read and shuffled.
+    Only the bronze columns that scoring needs, and those in `carry`, are read and shuffled. Given
+    the `rival_sieves`, the records that compete with no other are not shuffled at all.
     """
     wanted = [*_SCORING_INPUTS, *carry]
+    if rivals:
+        contested, alone = sift(bronze, *rivals)
+        return alone.where(is_valid_claim()).select(wanted).union(merged_view(contested, carry))
     deciding = deciding_columns(CLAIM_PRECEDENCE, wanted)
     delivered = bronze.select(*dict.fromkeys([*deciding, *WITHIN_DELIVERY]))
     silver = newest_claim_rows(delivered, WITHIN_DELIVERY).where(is_valid_claim())
@@ -42,6 +54,7 @@ def unscored_view(
     run_time: datetime,
     frame_days: Sequence[int],
     carry: Sequence[str] = (),
+    rivals: Sequence[KeySieve] = (),
 ) -> DataFrame:
     """`merged_view` with each claim's policy and history, ready for `with_fraud_flags`.
 
@@ -50,17 +63,21 @@ def unscored_view(
     """
     run_time = in_utc(run_time)
     hot = HotKeys.of(bronze, "customer_id", "policy_id")
-    claims = with_customer_history(merged_view(bronze, carry), frame_days, hot)
+    claims = with_customer_history(merged_view(bronze, carry, rivals), frame_days, hot)
     active = active_among(routed_policies(policy_raw, hot), run_time.date())
     return with_policy(claims, active, hot).withColumn("ingestion_time", F.lit(run_time))
 
 
 def gold_view(
-    bronze: DataFrame, policy_raw: DataFrame, run_time: datetime, carry: Sequence[str] = ()
+    bronze: DataFrame,
+    policy_raw: DataFrame,
+    run_time: datetime,
+    carry: Sequence[str] = (),
+    rivals: Sequence[KeySieve] = (),
 ) -> DataFrame:
     """What gold holds after a first run, with the policy's terms and the `carry` columns."""
     frame_days = [STANDARD_RULES.frame_days]
-    return with_fraud_flags(unscored_view(bronze, policy_raw, run_time, frame_days, carry))
+    return with_fraud_flags(unscored_view(bronze, policy_raw, run_time, frame_days, carry, rivals))
 
 
 def current_gold(data: Dataset, *carry: str) -> DataFrame:
@@ -68,11 +85,14 @@ def current_gold(data: Dataset, *carry: str) -> DataFrame:
     return gold_view(data.claims_bronze, data.policy_raw, data.period.now, carry)
 
 
-def gold_view_at_close(bronze: DataFrame, policy_raw: DataFrame, day: date) -> DataFrame:
+def gold_view_at_close(
+    bronze: DataFrame, policy_raw: DataFrame, day: date, rivals: Sequence[KeySieve] = ()
+) -> DataFrame:
     """`gold_view` as it stood at the end of `day`, from the rows known by then."""
     cutoff = end_of(day)
     return gold_view(
         bronze.where(F.col("landed_at") < cutoff),
         policy_raw.where(F.col("ingestion_date") < cutoff),
         cutoff - timedelta(seconds=1),
+        rivals=rivals,
     )

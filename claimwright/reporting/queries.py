@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.layers.kpi import daily_kpi
-from claimwright.layers.views import current_gold, gold_view_at_close, merged_view
+from claimwright.layers.views import (
+    current_gold,
+    gold_view,
+    gold_view_at_close,
+    merged_view,
+    rival_sieves,
+)
 from claimwright.reporting import dashboards, development, restatement
 from claimwright.sources.dataset import Dataset
 from claimwright.sources.lake import Lake
@@ -47,7 +53,9 @@ def claim_reserve_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _gold_then_and_now(data: Dataset) -> tuple[DataFrame, DataFrame]:
+    bronze, policy_raw = data.claims_bronze, data.policy_raw
+    rivals = rival_sieves(bronze)
     return (
-        gold_view_at_close(data.claims_bronze, data.policy_raw, data.period.previous_close),
-        current_gold(data),
+        gold_view_at_close(bronze, policy_raw, data.period.previous_close, rivals),
+        gold_view(bronze, policy_raw, data.period.now, rivals=rivals),
     )

@@ -11,6 +11,7 @@ from claimwright.layers.export import Export
 from claimwright.layers.incremental import catch_up_gold
 from claimwright.layers.loads import split_deliveries
 from claimwright.layers.policy_silver import active_policies
+from claimwright.layers.views import merged_view, rival_sieves
 from claimwright.models.fraud_probability import model_inputs
 from claimwright.network import communities
 from claimwright.operators import sieve
@@ -163,3 +164,13 @@ def test_a_run_shuffles_whole_claims_only_to_their_policies(lake, bronze, active
     lake.claims_bronze.append(bronze)
     bronze_to_gold(lake, active, REPORT_TIME, "run")
     assert lake.claims_gold.read().count() == shuffled(written, "diagnosis_code") == ROWS
+
+
+def test_a_view_ranks_only_the_records_that_compete(spark, bronze, as_if_large):
+    newer = {"created_timestamp": REPORT_TIME}
+    withdrawn = claim("other", customer_id="u1", claim_amount=-1.0, **newer)
+    corrected = claim("c2", customer_id="u2", claim_amount=5.0, source_file="b.csv", **newer)
+    rows = bronze.union(claims_frame(spark, withdrawn, corrected))
+    merged = merged_view(rows, rivals=rival_sieves(rows))
+    assert_same_rows(merged, merged_view(rows))
+    assert shuffled(steps_of(merged), "claim_amount") < ROWS / 10
