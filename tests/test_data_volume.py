@@ -17,9 +17,18 @@ from claimwright.network import communities
 from claimwright.operators import sieve
 from claimwright.operators.latest import latest_per_key, sifted_latest
 from claimwright.plans.claims_run import bronze_to_gold
+from claimwright.reporting.queries import kpi_restatement
 from claimwright.storage import materialize
 from tests.support.comparing import assert_same_rows, column
-from tests.support.rows import REPORT_TIME, claim, claims_frame, frame, policies_frame, policy
+from tests.support.rows import (
+    REPORT_TIME,
+    claim,
+    claims_frame,
+    frame,
+    policies_frame,
+    policy,
+    write_dataset,
+)
 
 ROWS = 1000
 
@@ -174,3 +183,12 @@ def test_a_view_ranks_only_the_records_that_compete(spark, bronze, as_if_large):
     merged = merged_view(rows, rivals=rival_sieves(rows))
     assert_same_rows(merged, merged_view(rows))
     assert shuffled(steps_of(merged), "claim_amount") < ROWS / 10
+
+
+def test_restating_ranks_only_the_records_that_compete(spark, tmp_path, written):
+    claims = [claim(f"c{n}", customer_id=f"u{n}") for n in range(ROWS)]
+    late = {"created_timestamp": REPORT_TIME, "landed_at": REPORT_TIME, "source_file": "b.csv"}
+    folder = write_dataset(tmp_path, claims_bronze=[*claims, claim(claim_amount=150.0, **late)])
+    (day,) = kpi_restatement(spark, folder).collect()
+    assert (day.change_kind, day.new_amount - day.old_amount) == ("restated", 50)
+    assert shuffled(written, "created_timestamp") < ROWS / 10
