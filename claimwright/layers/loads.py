@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from claimwright.functions.times import utc_date
-from claimwright.layers.versions import newest_claim_rows
+from claimwright.layers.versions import newest_stored_claims
 from claimwright.operators.sieve import only_matching, without_matching
 from claimwright.operators.skew import HotKeys
 from claimwright.schemas import CLAIMS_BRONZE, schema_of
 from claimwright.sources.lake import Lake
-from claimwright.storage import materialize, scratch_folder
+from claimwright.storage import materialize, scratch_folder, without_sorting, writer
 
 _LOADED_CLAIMS = schema_of(CLAIMS_BRONZE, load_quarter=DateType())
 
+# Each file that a task has open buffers a row group.
+_OPEN_QUARTERS = 4
+
 
 def split_deliveries(bronze: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows of the deliveries that had landed in full before `cutoff`, and all other rows.
@@ -32,17 +35,20 @@ def apply_quarterly_loads(lake: Lake, bronze: DataFrame) -> DataFrame:
     """Upsert each quarter's arrivals by claim id, oldest first, and return the table.
 
     The later load wins even if its record is older. One pass deduplicates all loads and lays them
-    out by quarter, so each upsert reads only its own rows.
+    out by quarter, so each upsert reads only its own rows. Compaction waits for the last load.
     """
     table = lake.keyed("claims_by_load", _LOADED_CLAIMS, ["claim_id"])
     table.create()
 
     staging = f"{scratch_folder(lake.spark)}/loads"
     arrivals = bronze.withColumn("load_quarter", F.trunc(utc_date("landed_at"), "quarter"))
-    newest = newest_claim_rows(arrivals, ["claim_id", "load_quarter"])
-    newest.write.partitionBy("load_quarter").parquet(staging)
+    newest = newest_stored_claims(arrivals, ["claim_id", "load_quarter"])
+    with without_sorting(bronze.sparkSession, _OPEN_QUARTERS):
+        writer(newest).partitionBy("load_quarter").parquet(staging)
     loads = lake.spark.read.schema(_LOADED_CLAIMS).parquet(staging)
 
-    for (quarter,) in sorted(loads.select("load_quarter").distinct().collect()):
-        table.upsert(loads.where(F.col("load_quarter") == quarter))
+    quarters = sorted(quarter for (quarter,) in loads.select("load_quarter").distinct().collect())
+    for quarter in quarters:
+        load = loads.where(F.col("load_quarter") == quarter)
+        table.upsert(load, more_follow=quarter != quarters[-1])
     return table.read()

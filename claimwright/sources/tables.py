@@ -22,7 +22,7 @@ from pyspark.sql.types import BooleanType, DateType, StringType, StructType
 
 from claimwright.functions.rules import all_present
 from claimwright.operators.joins import equi_join, lookup, may_be_among
-from claimwright.operators.sieve import only_matching, without_matching
+from claimwright.operators.sieve import KeySieve, only_matching, sift, without_matching
 from claimwright.operators.skew import NO_HOT_KEYS, HotKeys
 from claimwright.schemas import schema_of
 from claimwright.sources.files import file_stream
@@ -328,6 +328,7 @@ class KeyedTable(Table):
         remove: DataFrame | None = None,
         check_keys: bool = True,
         covers_most: bool = False,
+        more_follow: bool = False,
     ) -> DataFrame:
         """Replace the stored rows that share a key with `rows` and insert the others.
 
@@ -338,6 +339,8 @@ class KeyedTable(Table):
 
         If the source `covers_most` keys, the few other rows are copied beside it, so that nothing
         is left to compact. A table with a catalog entry is always written that way.
+
+        While `more_follow` at once, the table is compacted only if its writes grow too many.
         """
         write, is_whole = self._find(token), covers_most or self.entry is not None
         if write is None:
@@ -349,7 +352,10 @@ class KeyedTable(Table):
             if is_whole and self._live_writes():
                 self._add_unmatched(staged.folder, remove, covers_most)
             write = self._publish(staged, _FULL if is_whole else _PART, token)
-            self.compact_if_due()
+            if more_follow:
+                super().compact_if_due()
+            else:
+                self.compact_if_due()
         own = self._changes([write]).where("is_removal IS NULL AND is_unmatched IS NULL")
         return own.select(self.schema.names)
 
@@ -415,11 +421,12 @@ class KeyedTable(Table):
             later = by_key(self._changes(writes[1:]))
             gone = later.where(self._can_match() | F.col("is_removal")).select(self.keys)
             changed_bytes = sum((self.folder / write.name).size() for write in writes[1:])
-            if changed_bytes > self.MIN_BYTES_TO_SIFT:
+            if is_large := changed_bytes > self.MIN_BYTES_TO_SIFT:
                 kept = without_matching(rows, gone)
             else:
                 kept = lookup(rows, gone, self.keys, "left_anti", nulls_match=True)
-            rows = kept.unionByName(by_value(self._newest(later) if len(writes) > 2 else later))
+            newest = self._newest(later, is_large and within is None) if len(writes) > 2 else later
+            rows = kept.unionByName(by_value(newest))
         return rows.where("is_removal IS NULL").drop("is_removal", "is_unmatched", "write", _MONTH)
 
     def _narrowed(self, compacted: DataFrame, within: DataFrame) -> DataFrame:
@@ -430,12 +437,15 @@ class KeyedTable(Table):
             compacted = compacted.where(may_be_among(months, _MONTH))
         return compacted
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
+    def _newest(self, changes: DataFrame, sifted: bool) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("write")))
-        newest = changes.where(self._can_match()).withColumn("age", age).where("age = 1")
+        rivals, alone = changes.where(self._can_match()), changes.limit(0)
+        if sifted:
+            rivals, alone = sift(rivals, KeySieve.of_repeats(rivals, self.keys))
+        newest = rivals.withColumn("age", age).where("age = 1").drop("age").unionByName(alone)
         keyless = changes.where(~self._can_match())
         cleared = keyless.where("is_removal").agg(F.coalesce(F.max("write"), F.lit(""))).scalar()
-        return newest.drop("age").unionByName(keyless.where(F.col("write") >= cleared))
+        return newest.unionByName(keyless.where(F.col("write") >= cleared))
 
     def _refuse_repeated_keys(self, pending: Folder) -> None:
         schema = schema_of(self.schema, is_removal=BooleanType())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimwright.layers.claims_silver import refine_claims
 from claimwright.layers.export import Export
 from claimwright.layers.incremental import catch_up_gold
-from claimwright.layers.loads import split_deliveries
+from claimwright.layers.loads import apply_quarterly_loads, split_deliveries
 from claimwright.layers.policy_silver import active_policies
 from claimwright.layers.views import merged_view, rival_sieves
 from claimwright.models.fraud_probability import model_inputs
@@ -18,6 +18,7 @@ from claimwright.operators import sieve
 from claimwright.operators.latest import latest_per_key, sifted_latest
 from claimwright.plans.claims_run import bronze_to_gold
 from claimwright.reporting.queries import kpi_restatement
+from claimwright.sources.tables import KeyedTable
 from claimwright.storage import materialize
 from tests.support.comparing import assert_same_rows, column
 from tests.support.rows import (
@@ -192,3 +193,12 @@ def test_restating_ranks_only_the_records_that_compete(spark, tmp_path, written)
     (day,) = kpi_restatement(spark, folder).collect()
     assert (day.change_kind, day.new_amount - day.old_amount) == ("restated", 50)
     assert shuffled(written, "created_timestamp") < ROWS / 10
+
+
+def test_replayed_loads_are_shuffled_only_to_be_compacted_once(lake, bronze, written, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MIN_BYTES_TO_FOLD", 0)
+    monkeypatch.setattr(KeyedTable, "MIN_BYTES_TO_SIFT", 0)
+    landed_at = F.expr("landed_at + make_interval(0, 3 * length(claim_id))")
+    stored = apply_quarterly_loads(lake, bronze.withColumn("landed_at", landed_at))
+    assert all("-merged-" in file for file in stored.inputFiles())
+    assert stored.count() == shuffled(written, "claim_amount") == ROWS
