@@ -8,7 +8,7 @@ from claimwright.functions import rules
 from claimwright.functions.text import is_blank
 from claimwright.functions.times import utc_month
 from claimwright.operators.joins import lookup
-from claimwright.operators.skew import HotKeys
+from claimwright.operators.skew import HotKeys, task_count
 from claimwright.schemas import CLAIM_RECORD
 
 
@@ -38,10 +38,17 @@ def rejected_policies(policy_raw: DataFrame) -> DataFrame:
 def profile_columns(bronze: DataFrame) -> DataFrame:
     """Nulls, exact distinct values, padding and length per claim column and month of arrival.
 
-    All columns go through one shuffle, keyed by value, so no month or column is a task of its own.
+    Values are counted within small shares of the rows, then across them. Both steps have tasks in
+    proportion to the rows, so the distinct values that one holds do not grow with the table.
     """
-    cells = bronze.select(
-        utc_month("landed_at").alias("landed_month"),
+    tasks = task_count(bronze.sparkSession, bronze.count())
+    records = bronze.select(utc_month("landed_at").alias("landed_month"), *CLAIM_RECORD.names)
+    salt = F.xxhash64(F.spark_partition_id(), *records.columns)
+    shares = records.withColumn("share", F.pmod(salt, F.lit(tasks)).cast("int"))
+    cell = ["landed_month", "at", "value"]
+    cells = shares.repartition(tasks, "share", "landed_month").select(
+        "share",
+        "landed_month",
         F.posexplode(F.array(*map(_as_text, CLAIM_RECORD))).alias("at", "value"),
     )
     value, rows = F.col("value"), F.col("count")
@@ -49,8 +56,11 @@ def profile_columns(bronze: DataFrame) -> DataFrame:
     is_text = name.isin([field.name for field in CLAIM_RECORD if field.dataType == StringType()])
     is_padded = value.startswith(" ") | value.endswith(" ")
     return (
-        cells.groupBy("landed_month", "at", "value")
+        cells.groupBy("share", *cell)
         .count()
+        .repartition(tasks, *cell)
+        .groupBy(cell)
+        .agg(F.sum(rows).alias("count"))
         .groupBy("landed_month", "at")
         .agg(
             name.alias("column_name"),

@@ -14,9 +14,10 @@ from claimwright.layers.policy_silver import active_policies
 from claimwright.layers.views import merged_view, rival_sieves
 from claimwright.models.fraud_probability import model_inputs
 from claimwright.network import communities
-from claimwright.operators import sieve
+from claimwright.operators import sieve, skew
 from claimwright.operators.latest import latest_per_key, sifted_latest
 from claimwright.plans.claims_run import bronze_to_gold
+from claimwright.quality.records import profile_columns
 from claimwright.reporting.queries import kpi_restatement
 from claimwright.sources.tables import KeyedTable
 from claimwright.storage import materialize
@@ -202,3 +203,15 @@ def test_replayed_loads_are_shuffled_only_to_be_compacted_once(lake, bronze, wri
     stored = apply_quarterly_loads(lake, bronze.withColumn("landed_at", landed_at))
     assert all("-merged-" in file for file in stored.inputFiles())
     assert stored.count() == shuffled(written, "claim_amount") == ROWS
+
+
+def test_the_profile_counts_values_in_tasks_of_bounded_size(bronze, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", ROWS // 20)
+    profile = profile_columns(bronze)
+    counting = [
+        step.execute().getNumPartitions()
+        for step in steps_of(profile)
+        if step.nodeName() == "HashAggregate" and " value#" in step.groupingExpressions().toString()
+    ]
+    assert set(counting) == {20}
+    assert column(profile, "distinct_values") == [*[1] * 7, ROWS, ROWS]
