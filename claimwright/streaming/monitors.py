@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from claimwright.functions import rules
 from claimwright.functions.money import sum_or_zero
+from claimwright.operators.skew import ROWS_PER_TASK, task_count
+from claimwright.session import overriding
 from claimwright.sources.lake import Lake
 from claimwright.sources.streams import drain_into
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_SECONDS_PER_WEEK = 7 * 86_400
+
 
 def monitor_intake(lake: Lake, records: DataFrame, length: str = "10 minutes") -> DataFrame:
     """Catch up the table of volumes and rejects per window of record time, and return it."""
@@ -30,15 +35,25 @@ def monitor_intake(lake: Lake, records: DataFrame, length: str = "10 minutes") -
     return table.read()
 
 
-def monitor_hospital_surges(lake: Lake, records: DataFrame, min_records: int = 5) -> DataFrame:
+def monitor_hospital_surges(
+    lake: Lake, records: DataFrame, min_records: int = 5, expected_records: int = 0
+) -> DataFrame:
     """Catch up the table of hospitals with `min_records` in a sliding week, and return it.
 
     Counts only grow, so a window that has reached the table never has to leave it.
+
+    A task holds all windows that its records lie in. So records are first dealt out by hospital and
+    week, to tasks in proportion to the `expected_records`; new state gets as many partitions.
     """
+    spark = records.sparkSession
+    tasks = task_count(spark, expected_records)
+    billed = records.where(F.isnotnull("hospital_id") & (F.col("claim_amount") > 0))
+    if expected_records > ROWS_PER_TASK:
+        week_number = F.floor(F.unix_seconds("created_timestamp") / _SECONDS_PER_WEEK)
+        billed = billed.repartition(tasks, "hospital_id", week_number)
     week = F.window("created_timestamp", "7 days", "1 day")
     surges = (
-        records.where(F.isnotnull("hospital_id") & (F.col("claim_amount") > 0))
-        .groupBy("hospital_id", week["start"].alias("window_start"))
+        billed.groupBy("hospital_id", week["start"].alias("window_start"))
         .agg(
             F.count("*").alias("records"),
             F.sum("claim_amount").alias("total_amount"),
@@ -47,5 +62,7 @@ def monitor_hospital_surges(lake: Lake, records: DataFrame, min_records: int = 5
         .where(F.col("records") >= min_records)
     )
     table = lake.keyed("hospital_surges", surges.schema, ["hospital_id", "window_start"])
-    drain_into(surges, lake.checkpoint("hospital_surges"), table)
+    partitions = max(tasks, int(spark.conf.get(_PARTITIONS_SETTING)))
+    with overriding(spark, _PARTITIONS_SETTING, partitions):
+        drain_into(surges, lake.checkpoint("hospital_surges"), table)
     return table.read()

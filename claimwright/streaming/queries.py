@@ -31,7 +31,9 @@ def stream_intake_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_hospital_surges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hospitals with at least five claim records in a sliding seven-day window."""
-    return monitors.monitor_hospital_surges(*_feed(spark, sf_dir, "hospital_surges"))
+    lake, records = _feed(spark, sf_dir, "hospital_surges")
+    size = Dataset(spark, sf_dir).claims_bronze.count()
+    return monitors.monitor_hospital_surges(lake, records, expected_records=size)
 
 
 def stream_customer_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:

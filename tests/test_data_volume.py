@@ -19,8 +19,10 @@ from claimwright.operators.latest import latest_per_key, sifted_latest
 from claimwright.plans.claims_run import bronze_to_gold
 from claimwright.quality.records import profile_columns
 from claimwright.reporting.queries import kpi_restatement
+from claimwright.session import RESULTS_LAKE_SETTING
 from claimwright.sources.tables import KeyedTable
 from claimwright.storage import materialize
+from claimwright.streaming.queries import stream_hospital_surges
 from tests.support.comparing import assert_same_rows, column
 from tests.support.rows import (
     REPORT_TIME,
@@ -215,3 +217,15 @@ def test_the_profile_counts_values_in_tasks_of_bounded_size(bronze, as_if_large,
     ]
     assert set(counting) == {20}
     assert column(profile, "distinct_values") == [*[1] * 7, ROWS, ROWS]
+
+
+def test_the_state_of_surges_is_divided_by_the_size_of_the_feed(
+    spark, tmp_path, configured, monkeypatch
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1)
+    configured({RESULTS_LAKE_SETTING: str(tmp_path / "results")})
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    folder = write_dataset(tmp_path / "tables", claims_bronze=[claim()] * 10)
+    assert column(stream_hospital_surges(spark, folder), "records") == [10] * 7
+    assert len(list(tmp_path.glob("results/checkpoints/hospital_surges/state/0/[0-9]*"))) == 10
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
