@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from claimwright.layers.claims_silver import refine_claims
+from claimwright.layers.enriched import merge_enriched
 from claimwright.layers.export import Export
 from claimwright.layers.incremental import catch_up_gold
 from claimwright.layers.loads import apply_quarterly_loads, split_deliveries
@@ -229,3 +230,10 @@ def test_the_state_of_surges_is_divided_by_the_size_of_the_feed(
     assert column(stream_hospital_surges(spark, folder), "records") == [10] * 7
     assert len(list(tmp_path.glob("results/checkpoints/hospital_surges/state/0/[0-9]*"))) == 10
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
+def test_merging_ranks_only_the_claims_with_several_versions(spark, lake, bronze, active, written):
+    resent = claims_frame(spark, claim(source_file="b.csv"))
+    silver = lake.claims_silver.append(refine_claims(bronze.union(resent), REPORT_TIME))
+    assert merge_enriched(lake, silver, active, REPORT_TIME, "run") == (ROWS + 1, ROWS)
+    assert shuffled(written, "landed_at") < ROWS / 10
