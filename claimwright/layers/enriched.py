@@ -43,7 +43,7 @@ def with_policy(claims: DataFrame, active: DataFrame, hot: HotKeys) -> DataFrame
 
     Claims without an active policy stay. Those on `hot` policies are spread over many tasks.
     """
-    insured = lookup(claims, policy_terms(active), ["policy_id"], hot=hot)
+    insured = lookup(claims, policy_terms(active), ["policy_id"], hot=hot, in_bulk=True)
     return insured.withColumns(coverage_columns())
 
 

@@ -36,16 +36,24 @@ def merged_view(
     """The claims that reach gold: valid survivors of their delivery, the newest per claim id.
 
     Only the bronze columns that scoring needs, and those in `carry`, are read and shuffled. Given
-    the `rival_sieves`, the records that compete with no other are not shuffled at all.
+    the `rival_sieves`, the records that compete with no other are not shuffled at all, and those
+    without a rival in their delivery only once.
     """
     wanted = [*_SCORING_INPUTS, *carry]
-    if rivals:
-        contested, alone = sift(bronze, *rivals)
-        return alone.where(is_valid_claim()).select(wanted).union(merged_view(contested, carry))
     deciding = deciding_columns(CLAIM_PRECEDENCE, wanted)
     delivered = bronze.select(*dict.fromkeys([*deciding, *WITHIN_DELIVERY]))
-    silver = newest_claim_rows(delivered, WITHIN_DELIVERY).where(is_valid_claim())
-    return newest_claim_rows(silver.select(deciding), ["claim_id"]).select(wanted)
+
+    def newest_valid(survivors: DataFrame) -> DataFrame:
+        silver = survivors.where(is_valid_claim()).select(deciding)
+        return newest_claim_rows(silver, ["claim_id"]).select(wanted)
+
+    if not rivals:
+        return newest_valid(newest_claim_rows(delivered, WITHIN_DELIVERY))
+    by_delivery, by_id = rivals
+    contested, unopposed = sift(delivered, by_delivery)
+    versions, alone = sift(unopposed, by_id)
+    survivors = versions.unionByName(newest_claim_rows(contested, WITHIN_DELIVERY))
+    return alone.where(is_valid_claim()).select(wanted).union(newest_valid(survivors))
 
 
 def unscored_view(

@@ -28,10 +28,12 @@ def with_frame_totals(
 
     This is one range window after one shuffle of the rows. The frames of a `hot` key are worked out
     beforehand from its daily sums, which the calendar keeps few. Its rows are spread over many
-    partitions of the window, and each of those is sent the finished totals of its day.
+    partitions of the window, and each of those is sent the finished totals of its day. The tasks
+    of the window grow in number with the table that `hot` was measured on.
     """
     is_hot = hot.parts(keys) > 1
-    day_number = F.unix_date(day).cast("long").alias("_day")
+    epoch_day = F.unix_date(day).cast("long")
+    day_number = epoch_day.alias("_day")
     values = [value.alias(f"_{name}") for name, value in measures.items()]
 
     def totals_within(*partition: str) -> Column:
@@ -44,22 +46,24 @@ def with_frame_totals(
             )
         )
 
-    timeline = hot.route(rows, keys).select("*", day_number, *values)
+    routed = hot.route(rows, keys)
     if not hot.has_any(keys):
+        timeline = hot.deal_if_large(routed, keys).select("*", day_number, *values)
         summed = timeline.withColumn("_totals", totals_within(ROUTE, *keys))
         return summed.select(*rows.columns, "_totals.*")
 
     hot_days = (
         rows.where(is_hot)
-        .groupBy(*keys, day_number)
+        .groupBy(*keys, day, day_number)
         .agg(*(F.sum(value).alias(f"_{name}") for name, value in measures.items()))
-        .select(*keys, "_day", totals_within(*keys).alias("_finished"))
+        .select(*keys, day, totals_within(*keys).alias("_finished"))
     )
-    partition = [ROUTE, *keys, "_hot_day"]
+    both = routed.unionByName(hot.route_copies(hot_days, keys), allowMissingColumns=True)
+    hot_day, partition = F.when(is_hot, epoch_day), [ROUTE, *keys, "_hot_day"]
     finished = F.first("_finished", True).over(Window.partitionBy(partition).orderBy("_day"))
     return (
-        timeline.unionByName(hot.route_copies(hot_days, keys), allowMissingColumns=True)
-        .withColumn("_hot_day", F.when(is_hot, F.col("_day")))
+        hot.deal(both, keys, hot_day)
+        .select("*", day_number, *values, hot_day.alias("_hot_day"))
         .withColumn("_totals", F.coalesce(finished, totals_within(*partition)))
         .where(F.isnull("_finished"))
         .select(*rows.columns, "_totals.*")

@@ -1,6 +1,6 @@
 """Joins from many rows to few that do not pile one key onto one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from claimwright.operators.skew import NO_HOT_KEYS, ROUTE, HotKeys
+from claimwright.operators.skew import NO_HOT_KEYS, ROUTE, HotKeys, flipped_route
 
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -25,6 +25,7 @@ def lookup(
     how: str = "left",
     nulls_match: bool = False,
     hot: HotKeys = NO_HOT_KEYS,
+    in_bulk: bool = False,
 ) -> DataFrame:
     """Join `facts` to a `dimension` that has few rows per key, keeping one copy of the keys.
 
@@ -36,18 +37,35 @@ def lookup(
     partitioning. Nothing is hinted: a side is broadcast only if Spark measures it to be small.
 
     A dimension from `routed_latest`, for the same `hot` keys, has its routes and stays where it is.
+
+    `in_bulk` suits short keys and about as many facts as `hot` was measured on. They travel without
+    their hash. If the session's tasks are too few for them, the dimension is dealt into more and
+    the facts follow it, unless it is broadcast. Only salting spreads a large key then.
     """
     routed = dimension if ROUTE in dimension.columns else hot.route_copies(dimension, keys)
-    return equi_join(hot.route(facts, keys), routed, [ROUTE, *keys], how, nulls_match).drop(ROUTE)
+    facts, computed = hot.route(facts, keys), {}
+    if in_bulk:
+        computed = {ROUTE: flipped_route(keys)}
+        facts, routed = facts.withColumns(computed), hot.deal_if_large(routed, keys)
+    return equi_join(facts, routed, [ROUTE, *keys], how, nulls_match, computed).drop(ROUTE)
 
 
 def equi_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    nulls_match: bool = False,
+    computed: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Join on equally named `keys`, optionally letting null match null; the left keys remain."""
+    """Join on equally named `keys`, optionally letting null match null; the left keys remain.
+
+    A left key that is `computed` is compared by that value, which is not shuffled.
+    """
+    values = {key: F.col(key) for key in keys} | dict(computed or {})
     twins = {key: f"_right_{key}" for key in keys}
     condition = [
-        F.col(key).eqNullSafe(F.col(twin)) if nulls_match else F.col(key) == F.col(twin)
+        values[key].eqNullSafe(F.col(twin)) if nulls_match else values[key] == F.col(twin)
         for key, twin in twins.items()
     ]
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())

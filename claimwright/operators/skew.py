@@ -7,15 +7,19 @@ which rows are, so any cheaper table with a similar mix of keys may be measured
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimwright.session import overriding
+
 ROUTE = "_route"
 SAMPLE_ROWS_PER_PART = 32
 ROWS_PER_TASK = 250_000
 
+_TASKS_SETTING = "spark.sql.shuffle.partitions"
 _PARTS_PER_TASK = 4
 _MIN_PARTS = 128
 _MAX_PARTS = 32_768
@@ -23,7 +27,7 @@ _MAX_PARTS = 32_768
 
 def part_count(spark: SparkSession) -> int:
     """Into how many equal parts a table must be cut for every task to get a few."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get(_TASKS_SETTING))
     return min(max(_PARTS_PER_TASK * tasks, _MIN_PARTS), _MAX_PARTS)
 
 
@@ -32,20 +36,43 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(math.ceil(n_rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
 
 
-def size_sample(rows: DataFrame) -> DataFrame:
+def sized_for(*tables: DataFrame) -> AbstractContextManager:
+    """A context in which shuffles have enough tasks to sort any of the stored `tables` in memory.
+
+    Only jobs that run inside it are affected. A session that has enough tasks is left alone.
+    """
+    spark = tables[0].sparkSession
+    tasks = _raised_tasks(spark, max(table.count() for table in tables))
+    return overriding(spark, _TASKS_SETTING, tasks) if tasks else nullcontext()
+
+
+def size_sample(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """About `SAMPLE_ROWS_PER_PART` random rows per part, and never more than twice as many."""
     size = SAMPLE_ROWS_PER_PART * part_count(rows.sparkSession)
-    return rows.sample(size / max(rows.count(), size), seed=0).limit(2 * size)
+    n_rows = rows.count() if n_rows is None else n_rows
+    return rows.sample(size / max(n_rows, size), seed=0).limit(2 * size)
+
+
+def flipped_route(keys: Sequence[str]) -> Column:
+    """The `ROUTE` with the hash of its `keys` taken out, or put back if it was taken out.
+
+    A hash does not compress, whereas the part number that remains costs a shuffle next to nothing.
+    """
+    return F.col(ROUTE).bitwiseXOR(F.xxhash64(*keys))
 
 
 class HotKeys:
     """Which values of some key columns are large, and into how many parts each is cut.
 
-    A longer key that was not measured itself counts as hot wherever its first column is.
+    A longer key that was not measured itself counts as hot wherever its first column is. `tasks`
+    is the number of tasks that the measured table needs, if the session's are too few for it.
     """
 
-    def __init__(self, sample_sizes: Mapping[tuple[str, ...], Mapping[int, int]]):
+    def __init__(
+        self, sample_sizes: Mapping[tuple[str, ...], Mapping[int, int]], tasks: int | None = None
+    ):
         self._parts = {key: _parts_by_hash(key, sizes) for key, sizes in sample_sizes.items()}
+        self.tasks = tasks
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str | Sequence[str]) -> "HotKeys":
@@ -54,13 +81,14 @@ class HotKeys:
         Only hashes are collected, and at most two per part for each key.
         """
         kinds = [(key,) if isinstance(key, str) else tuple(key) for key in keys]
-        sample = size_sample(rows.select(sorted({name for kind in kinds for name in kind})))
+        n_rows = rows.count()
+        sample = size_sample(rows.select(sorted({name for kind in kinds for name in kind})), n_rows)
         hashes = sample.select(F.posexplode(F.array(*(F.xxhash64(*kind) for kind in kinds))))
         large = hashes.groupBy("pos", "col").count().where(F.col("count") > SAMPLE_ROWS_PER_PART)
         sizes = {kind: {} for kind in kinds}
         for at, key_hash, size in large.collect():
             sizes[kinds[at]][key_hash] = size
-        return cls(sizes)
+        return cls(sizes, _raised_tasks(rows.sparkSession, n_rows))
 
     @classmethod
     def of_shares(cls, totals: DataFrame, key: str, share: Column) -> "HotKeys":
@@ -96,10 +124,26 @@ class HotKeys:
         copies = rows.withColumn(ROUTE, F.explode(F.sequence(F.lit(0), self.parts(keys) - 1)))
         return copies.withColumn(ROUTE, F.xxhash64(*keys).bitwiseXOR(F.col(ROUTE)))
 
+    def deal(self, routed: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+        """Shuffle `routed` rows into enough tasks, by their `ROUTE`, `keys` and `more`."""
+        flipped = flipped_route(keys)
+        light, by = routed.withColumn(ROUTE, flipped), [flipped, *keys, *more]
+        dealt = light.repartition(self.tasks, *by) if self.tasks else light.repartition(*by)
+        return dealt.withColumn(ROUTE, flipped)
+
+    def deal_if_large(self, routed: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """`deal`, unless the shuffle that Spark plans by itself has enough tasks."""
+        return self.deal(routed, keys) if self.tasks else routed
+
     def _find(self, keys: Sequence[str]) -> Column | None:
         return self._parts.get(tuple(keys), self._parts.get((keys[0],)))
 
 
+def _raised_tasks(spark: SparkSession, n_rows: int) -> int | None:
+    tasks = min(math.ceil(n_rows / ROWS_PER_TASK), _MAX_PARTS)
+    return tasks if tasks > int(spark.conf.get(_TASKS_SETTING)) else None
+
+
 def _hashable(name: str, kind: str) -> Column:
     """A column of any name, as text if it holds maps or variants, which Spark does not hash."""
     column = F.col("`" + name.replace("`", "``") + "`")

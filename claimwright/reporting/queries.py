@@ -10,6 +10,7 @@ from claimwright.layers.views import (
     merged_view,
     rival_sieves,
 )
+from claimwright.operators.skew import sized_for
 from claimwright.reporting import dashboards, development, restatement
 from claimwright.sources.dataset import Dataset
 from claimwright.sources.lake import Lake
@@ -34,10 +35,11 @@ def gold_flag_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def kpi_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The KPIs published at the previous close, brought up to date day by day."""
-    old_kpi, new_kpi = map(daily_kpi, _gold_then_and_now(Dataset(spark, sf_dir)))
-    lake = Lake.temporary(spark)
-    restatement.published_kpi(lake).replace(old_kpi)
-    return restatement.restate_kpi(lake, new_kpi)
+    data, lake = Dataset(spark, sf_dir), Lake.temporary(spark)
+    with sized_for(data.claims_bronze, data.policy_raw):
+        old_kpi, new_kpi = map(daily_kpi, _gold_then_and_now(data))
+        restatement.published_kpi(lake).replace(old_kpi)
+        return restatement.restate_kpi(lake, new_kpi)
 
 
 def claim_development_triangle(spark: SparkSession, sf_dir: str) -> DataFrame:

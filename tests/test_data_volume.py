@@ -12,7 +12,7 @@ from claimwright.layers.export import Export
 from claimwright.layers.incremental import catch_up_gold
 from claimwright.layers.loads import apply_quarterly_loads, split_deliveries
 from claimwright.layers.policy_silver import active_policies
-from claimwright.layers.views import merged_view, rival_sieves
+from claimwright.layers.views import gold_view, merged_view, rival_sieves
 from claimwright.models.fraud_probability import model_inputs
 from claimwright.network import communities
 from claimwright.operators import sieve, skew
@@ -89,6 +89,25 @@ def shuffled(steps, name):
     return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in carrying)
 
 
+def shuffles_of(steps, name):
+    """The number of tasks and the column names of each shuffle that carries the column `name`."""
+    found = [
+        (step.numPartitions(), set(step.schema().fieldNames()))
+        for step in steps
+        if step.nodeName() == "Exchange"
+    ]
+    return [(tasks, names) for tasks, names in found if name in names]
+
+
+def claims_with_group(members):
+    """Claims in separate deliveries. The first `members` share one customer and one policy."""
+    owners = [1 if n < members else n + 1 for n in range(ROWS)]
+    return [
+        claim(f"c{n}", customer_id=f"u{owner}", policy_id=f"p{owner}", source_file=f"{n}.csv")
+        for n, owner in enumerate(owners)
+    ]
+
+
 @pytest.mark.parametrize("word_bits", [0, 20])
 def test_sifting_is_exact_also_when_the_sieve_is_full(spark, monkeypatch, word_bits):
     monkeypatch.setattr(sieve, "_WORD_BITS", word_bits)
@@ -199,6 +218,38 @@ def test_restating_ranks_only_the_records_that_compete(spark, tmp_path, written)
     assert shuffled(written, "created_timestamp") < ROWS / 10
 
 
+def test_a_correction_in_another_delivery_is_ranked_only_by_its_id(bronze, as_if_large):
+    newer = {"source_file": "b.csv", "claim_amount": 5.0, "created_timestamp": REPORT_TIME}
+    rows = bronze.union(bronze.withColumns({name: F.lit(value) for name, value in newer.items()}))
+    merged = merged_view(rows, rivals=rival_sieves(rows))
+    assert column(merged, "claim_amount") == [5.0] * ROWS
+    assert shuffled(steps_of(merged), "source_file") < ROWS / 10
+
+
+@pytest.mark.parametrize("members", [0, ROWS // 3])
+def test_gold_sorts_claims_in_tasks_of_bounded_size(spark, as_if_large, monkeypatch, members):
+    bronze = materialize(claims_frame(spark, *claims_with_group(members)))
+    policies = policies_frame(spark, policy(), policy(f"p{ROWS}"))
+    expected = gold_view(bronze, policies, REPORT_TIME).toArrow()
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", ROWS // 10)
+    gold = gold_view(bronze, policies, REPORT_TIME)
+    assert_same_rows(gold, expected)
+    shuffles = shuffles_of(steps_of(gold), "claim_id")
+    scoring = [(tasks, names) for tasks, names in shuffles if "created_timestamp" not in names]
+    assert [tasks for tasks, _ in scoring] == [10, 10]
+    assert all(names.isdisjoint({"_day", "_billed"}) for _, names in scoring)
+
+
+def test_restating_sizes_its_shuffles_by_the_claims(spark, tmp_path, written, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", ROWS // 10)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    folder = write_dataset(tmp_path, claims_bronze=claims_with_group(3), policy_raw=[policy()])
+    (day,) = kpi_restatement(spark, folder).collect()
+    assert (day.change_kind, day.new_claims, day.new_fraud_cases) == ("unchanged", ROWS, ROWS - 3)
+    assert {tasks for tasks, _ in shuffles_of(written, "policy_id")} == {10}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_replayed_loads_are_shuffled_only_to_be_compacted_once(lake, bronze, written, monkeypatch):
     monkeypatch.setattr(KeyedTable, "MIN_BYTES_TO_FOLD", 0)
     monkeypatch.setattr(KeyedTable, "MIN_BYTES_TO_SIFT", 0)
