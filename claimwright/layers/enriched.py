@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimwright.functions.rules import coverage_columns
 from claimwright.layers.versions import newest_stored_claims
 from claimwright.operators.joins import lookup
-from claimwright.operators.skew import ROUTE, HotKeys
+from claimwright.operators.skew import ROUTE, HotKeys, sized_for
 from claimwright.periods import in_utc
 from claimwright.schemas import CLAIMS_ENRICHED
 from claimwright.sources.lake import Lake
@@ -77,8 +77,9 @@ def merge_enriched(
 ) -> MergeCounts:
     """Upsert all of `silver`, enriched, by claim id. Repeating a `run_id` changes nothing."""
     lake.claims_enriched.create()
-    enriched = enrich_claims(silver, active, run_time, hot)
-    merged = lake.claims_enriched.upsert(enriched, run_id, check_keys=False, covers_most=True)
+    with sized_for(silver):
+        enriched = enrich_claims(silver, active, run_time, hot)
+        merged = lake.claims_enriched.upsert(enriched, run_id, check_keys=False, covers_most=True)
     counts = MergeCounts(silver.count(), merged.count())
     log.info("Merged claims: %d rows before deduplication, %d after", *counts)
     return counts

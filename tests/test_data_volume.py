@@ -12,6 +12,7 @@ from claimwright.layers.export import Export
 from claimwright.layers.incremental import catch_up_gold
 from claimwright.layers.loads import apply_quarterly_loads, split_deliveries
 from claimwright.layers.policy_silver import active_policies
+from claimwright.layers.queries import claims_policy_merge
 from claimwright.layers.views import gold_view, merged_view, rival_sieves
 from claimwright.models.fraud_probability import model_inputs
 from claimwright.network import communities
@@ -288,3 +289,23 @@ def test_merging_ranks_only_the_claims_with_several_versions(spark, lake, bronze
     silver = lake.claims_silver.append(refine_claims(bronze.union(resent), REPORT_TIME))
     assert merge_enriched(lake, silver, active, REPORT_TIME, "run") == (ROWS + 1, ROWS)
     assert shuffled(written, "landed_at") < ROWS / 10
+
+
+def test_merging_sizes_its_shuffles_by_silver(lake, bronze, active, request, monkeypatch):
+    silver = lake.claims_silver.append(refine_claims(bronze, REPORT_TIME))
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", ROWS // 10)
+    steps = request.getfixturevalue("written")
+    assert merge_enriched(lake, silver, active, REPORT_TIME, "run") == (ROWS, ROWS)
+    assert {tasks for tasks, _ in shuffles_of(steps, "policy_id")} == {10}
+
+
+def test_a_first_merge_sizes_its_shuffles_by_its_larger_input(
+    spark, tmp_path, written, monkeypatch
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", ROWS // 10)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    policies = [policy(f"p{n}") for n in range(ROWS)]
+    folder = write_dataset(tmp_path, claims_bronze=[claim()], policy_raw=policies)
+    assert column(claims_policy_merge(spark, folder), "claim_within_policy") == ["YES"]
+    assert {tasks for tasks, _ in shuffles_of(written, "policy_id")} == {10}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
